@@ -1,0 +1,58 @@
+"""Looking at the model table before trusting a model with it."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from cartcast.features.candidates import model_rows, stored_train_rows
+from cartcast.features.columns import FEATURES
+from cartcast.functions.eval_sets import is_test, is_train
+from cartcast.operators.correlation import pairwise_correlations
+from cartcast.operators.histograms import area_under_roc, compare_samples
+from cartcast.sources.tables import Tables
+
+
+def count_nulls(rows: DataFrame) -> DataFrame:
+    """One row per column of ``rows`` with its nulls among train and test rows, from one pass."""
+    per_column = [
+        F.struct(
+            F.lit(name).alias("column_name"),
+            F.count_if(is_train()).alias("train_rows"),
+            F.count_if(is_train() & F.isnull(name)).alias("train_nulls"),
+            F.count_if(is_test()).alias("test_rows"),
+            F.count_if(is_test() & F.isnull(name)).alias("test_nulls"),
+        )
+        for name in rows.columns
+    ]
+    only_in_test = (F.col("test_nulls") > 0) & (F.col("train_nulls") == 0)
+    return (
+        rows.agg(F.array(*per_column).alias("columns"))
+        .select(F.inline("columns"))
+        .withColumn("null_only_in_test", only_in_test)
+    )
+
+
+def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the nulls of every model table column, and flag those that only test rows have."""
+    return count_nulls(model_rows(Tables(spark, data_dir)))
+
+
+def feature_auc(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how well each feature alone tells bought candidates from the rest, by exact AUC."""
+    train_rows = model_rows(Tables(spark, data_dir)).where(is_train())
+    areas = area_under_roc(train_rows, FEATURES, F.col("reordered") == 1)
+    return areas.withColumnRenamed("column_name", "feature")
+
+
+def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Correlate all features with each other and with the label, to spot redundant ones."""
+    train_rows = stored_train_rows(Tables(spark, data_dir))
+    pairs = pairwise_correlations(train_rows, sorted([*FEATURES, "reordered"]))
+    return pairs.withColumnsRenamed({"column_a": "feature_a", "column_b": "feature_b"})
+
+
+def train_test_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare each feature's distribution between the rows trained on and the rows to score."""
+    comparison = compare_samples(model_rows(Tables(spark, data_dir)), FEATURES, is_train())
+    return comparison.toDF(
+        "feature", "train_values", "test_values", "train_mean", "test_mean", "ks_distance"
+    )
