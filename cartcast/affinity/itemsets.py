@@ -20,7 +20,7 @@ from cartcast.workspace import materialize
 
 
 def frequent_sets(lines: DataFrame, min_baskets: int = 5, one_in: int = 1000) -> DataFrame:
-    """Sets of two or more products found in ``min_baskets`` baskets and one in ``one_in`` of all."""
+    """Sets of two or more products in ``min_baskets`` baskets and one in ``one_in`` of all."""
     all_baskets = lines.select("order_id").distinct().count()
     threshold = max(min_baskets, math.ceil(all_baskets / one_in))
     growing = _seeds(stored_baskets(lines, threshold), threshold)

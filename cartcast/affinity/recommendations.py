@@ -87,11 +87,12 @@ def recommend_new_products(
     is_overall = F.col("list") == _OVERALL_LIST
     skipped_by = F.when(is_overall, F.col("aisle_id")).otherwise(F.col("product_id"))
     weight = F.col("in_aisle") * F.col("share_of_aisle") + typical_products * F.col("share_of_all")
+    score = weight / (F.col("in_all") + typical_products)
     scored = (
         _list_heads(owned, length)
         .join(lists, ["list", "place"])
         .where(~F.array_contains("skip", skipped_by))
-        .select("user_id", "product_id", (weight / (F.col("in_all") + typical_products)).alias("score"))
+        .select("user_id", "product_id", score.alias("score"))
     )
     best = top_k(scored, ["user_id"], [F.desc("score"), "product_id"], length, "list_rank")
     return best.select("user_id", "list_rank", "product_id", "score")

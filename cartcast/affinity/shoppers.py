@@ -66,7 +66,8 @@ def segment_profiles(profiles: DataFrame, segments: int = SEGMENTS, starts: int
         return no_rows(spark, "user_id long, num_lines long, segment int, squared_distance double")
 
     def cluster(seed: int) -> KMeansModel:
-        return KMeans(k=segments, seed=seed, maxIter=100, tol=2e-3, predictionCol="segment").fit(points)
+        k_means = KMeans(k=segments, seed=seed, maxIter=100, tol=2e-3, predictionCol="segment")
+        return k_means.fit(points)
 
     attempts = map_concurrently(spark, cluster, range(starts))
     assigned = min(attempts, key=lambda model: model.summary.trainingCost).transform(points)

@@ -35,13 +35,15 @@ def product_vectors(pairs: DataFrame, all_baskets: int, dimensions: int = DIMENS
     """A ``vector`` for each product that some other accompanies more often than chance would."""
     spark = pairs.sparkSession
     lift = F.col("weight") / F.col("src_baskets") * all_baskets / F.col("dst_baskets")
-    company = both_directions(pairs.where(lift > 1).select("src", "dst", F.log(lift).alias("rating")))
+    above_chance = pairs.where(lift > 1).select("src", "dst", F.log(lift).alias("rating"))
+    company = both_directions(above_chance)
     entries = company.count()
     if entries == 0:
         return no_rows(spark, "product_id long, vector array<float>")
 
     numbers = _small_numbers(company.select(F.col("src").alias("product_id")).distinct())
-    ratings = company.join(numbers.toDF("src", "user"), "src").join(numbers.toDF("dst", "item"), "dst")
+    as_user, as_item = numbers.toDF("src", "user"), numbers.toDF("dst", "item")
+    ratings = company.join(as_user, "src").join(as_item, "dst")
     factorisation = ALS(rank=dimensions, maxIter=6, implicitPrefs=True, regParam=0.1, seed=0)
     factorisation.setNumBlocks(min(entries // _PAIRS_PER_BLOCK + 1, task_count(spark)))
     factors = factorisation.fit(ratings).userFactors.toDF("number", "vector")
@@ -53,7 +55,7 @@ def _small_numbers(product_ids: DataFrame) -> DataFrame:
     stored = materialize(product_ids.withColumn("series", F.lit(0)), "product-ids")
     sliced = slice_hot_groups(stored, "series", ["product_id"])
     numbered = with_running_totals(sliced, ["series"], ["product_id"], {"number": F.lit(1)})
-    return materialize(numbered.select("product_id", F.col("number").cast("int")), "product-numbers")
+    return materialize(numbered.select("product_id", F.col("number").cast("int")), "numbers")
 
 
 def find_substitutes(lines: DataFrame, products: DataFrame, count: int = SUBSTITUTES) -> DataFrame:

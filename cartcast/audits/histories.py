@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from cartcast.functions.eval_sets import is_held_out, is_prior
 from cartcast.operators.joins import shuffle_join
 from cartcast.sources.tables import Tables
+from cartcast.workspace import materialize
 
 
 def sequence_faults(orders: DataFrame) -> DataFrame:
@@ -35,20 +36,28 @@ def sequence_faults(orders: DataFrame) -> DataFrame:
 def wrong_flags(orders: DataFrame, prior_lines: DataFrame, train_lines: DataFrame) -> DataFrame:
     """Per order and product, the lines whose ``reordered`` flag the history does not bear out.
 
-    A line is a reorder if its user has the product in any order with a smaller number.
+    A line is a reorder if its user has the product in any order with a smaller number. One
+    aggregation finds the few pairs of user and product that have a wrong line, and only those are
+    joined back to the lines.
     """
     lines = prior_lines.withColumn("line_set", F.lit("prior")).union(
         train_lines.withColumn("line_set", F.lit("train"))
     )
     purchases = shuffle_join(lines, orders, "order_id")
-    pair = ["user_id", "product_id"]
-    firsts = purchases.groupBy(*pair).agg(F.min("order_number").alias("first_number"))
+    pair, number = ["user_id", "product_id"], F.col("order_number")
+    flagged_too_early = F.min(F.when(F.col("reordered") == 1, number)) == F.min(number)
+    left_unflagged = F.max(F.when(F.col("reordered") == 0, number)) > F.min(number)
+    histories = purchases.groupBy(*pair).agg(
+        F.min(number).alias("first_number"), (flagged_too_early | left_unflagged).alias("is_faulty")
+    )
+    faulty = materialize(histories.where("is_faulty"), "faulty-pairs")
+    alike = ("user_id", "order_number", "expected_flag")
     return (
-        shuffle_join(purchases, firsts, pair)
-        .withColumn("expected_flag", (F.col("order_number") > F.col("first_number")).cast("long"))
+        purchases.join(faulty, pair)
+        .withColumn("expected_flag", (number > F.col("first_number")).cast("long"))
         .where(F.col("reordered") != F.col("expected_flag"))
-        .groupBy("line_set", "order_id", "product_id", "user_id", "order_number", "expected_flag")
-        .agg(F.count("*").alias("wrong_lines"))
+        .groupBy("line_set", "order_id", "product_id")
+        .agg(*[F.max(name).alias(name) for name in alike], F.count("*").alias("wrong_lines"))
     )
 
 

@@ -131,7 +131,7 @@ def build_parser() -> argparse.ArgumentParser:
             )
         if _takes(job, "pace"):
             command.add_argument("--files-per-batch", type=int, help="the most files in one batch")
-            command.add_argument("--poll-interval", help="keep running, looking for files this often")
+            command.add_argument("--poll-interval", help="keep looking for files, this often")
     return parser
 
 

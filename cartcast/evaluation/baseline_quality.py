@@ -93,7 +93,9 @@ def bootstrap_f1(
     )
 
 
-def candidate_coverage(candidates: DataFrame, orders: DataFrame, train_lines: DataFrame) -> DataFrame:
+def candidate_coverage(
+    candidates: DataFrame, orders: DataFrame, train_lines: DataFrame
+) -> DataFrame:
     """Per held-out order: its candidates and, if its basket is known, the share they cover."""
     served = candidates.groupBy("order_id").agg(
         F.count("*").alias("candidates"), F.sum("reordered").alias("covered")
@@ -125,7 +127,8 @@ def f1_confidence_interval(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put error bars on the baseline's best F1, to tell a model's real gain from noise."""
     tables = Tables(spark, data_dir)
     train_rows = materialize(baseline_candidates(tables).where(is_train()), "train-rows")
-    return bootstrap_f1(train_rows, baseline_bucket(), baseline_cutoff(train_rows, tables.train_lines))
+    choice = baseline_cutoff(train_rows, tables.train_lines)
+    return bootstrap_f1(train_rows, baseline_bucket(), choice)
 
 
 def held_out_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

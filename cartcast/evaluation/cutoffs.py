@@ -40,7 +40,8 @@ def by_cutoff(buckets: DataFrame) -> GroupedData:
     """One group per ``cutoff``, each holding all buckets. The groups exist even without buckets."""
     cutoff = F.explode(F.sequence(F.lit(LOWEST_CUTOFF), F.lit(HIGHEST_CUTOFF))).alias("cutoff")
     blanks = buckets.sparkSession.range(1, numPartitions=1).select(cutoff)
-    return buckets.select("*", cutoff).unionByName(blanks, allowMissingColumns=True).groupBy("cutoff")
+    repeated = buckets.select("*", cutoff)
+    return repeated.unionByName(blanks, allowMissingColumns=True).groupBy("cutoff")
 
 
 def total_from_cutoff(name: str) -> Column:
@@ -54,10 +55,11 @@ def with_pooled_f1(counts: DataFrame) -> DataFrame:
     Products that are new to a user are never candidates, yet they are in the real basket. Dividing
     the positives by the reorder share counts them in as misses.
     """
-    basket_lines = F.try_divide("positives", "reorder_share")
+    precision = F.try_divide("hits", "selected")
+    recall = F.try_divide("hits", F.try_divide("positives", "reorder_share"))
     return counts.withColumns(
-        {"precision": F.try_divide("hits", "selected"), "recall": F.try_divide("hits", basket_lines)}
-    ).withColumn("f1", harmonic_mean(F.col("precision"), F.col("recall")))
+        {"precision": precision, "recall": recall, "f1": harmonic_mean(precision, recall)}
+    )
 
 
 def choose_cutoff(buckets: DataFrame, train_lines: DataFrame) -> CutoffChoice:

@@ -14,7 +14,7 @@ MODEL_TABLE = "model_table"
 
 
 def attach_orders(history: DataFrame, upcoming_orders: DataFrame) -> DataFrame:
-    """Pair each order with its user's history, and add how long ago each product was last bought."""
+    """Pair each order with its user's history, adding how long ago each product was bought."""
     idle_days = F.col("uf_days_bw_first_last_order") - F.col("upf_last_order_day")
     return fan_out_join(history, upcoming_orders, "user_id", "order_id").withColumns(
         {

@@ -1,6 +1,6 @@
 """Features that describe the past: of a user, of a product, and of the two together."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cartcast.features.columns import FEATURE_GROUPS
@@ -16,24 +16,26 @@ from cartcast.sources.tables import Tables
 from cartcast.workspace import materialize
 
 
-def describe_users(volumes: DataFrame, spans: DataFrame) -> DataFrame:
-    """The ``uf_`` features, from catalogued purchase volumes and the users' order spans."""
-    per_user = volumes.groupBy("user_id").agg(
-        F.sum("lines").alias("lines"),
-        F.try_divide(F.sum("reordered_lines"), F.sum("lines_after_first_order")).alias(
-            "uf_perc_reorder"
-        ),
-        F.count("*").alias("uf_num_products"),
-        F.count_distinct("aisle_id").alias("uf_num_aisles"),
-        F.count_distinct("department_id").alias("uf_num_departments"),
-    )
+def with_user_features(volumes: DataFrame, spans: DataFrame) -> DataFrame:
+    """Add the ``uf_`` features to catalogued purchase volumes, given the users' order spans.
+
+    No user has more rows here than the catalogue has products, so the window cannot be skewed.
+    """
+    user = Window.partitionBy("user_id")
+    reorders, later_lines = F.sum("reordered_lines"), F.sum("lines_after_first_order")
+    totals = {
+        "user_lines": F.sum("lines").over(user),
+        "uf_perc_reorder": F.try_divide(reorders.over(user), later_lines.over(user)),
+        "uf_num_products": F.count("*").over(user),
+        "uf_num_aisles": F.size(F.collect_set("aisle_id").over(user)).cast("long"),
+        "uf_num_departments": F.size(F.collect_set("department_id").over(user)).cast("long"),
+    }
     orders = F.col("uf_num_orders")
-    return (
-        shuffle_join(per_user, spans, "user_id")
-        .withColumn("uf_num_products_per_order", F.col("lines") / orders)
-        .withColumn("uf_avg_days_bw_orders", F.col("uf_days_bw_first_last_order") / orders)
-        .select("user_id", *FEATURE_GROUPS["user"])
-    )
+    rates = {
+        "uf_num_products_per_order": F.col("user_lines") / orders,
+        "uf_avg_days_bw_orders": F.col("uf_days_bw_first_last_order") / orders,
+    }
+    return shuffle_join(volumes.withColumns(totals), spans, "user_id").withColumns(rates)
 
 
 def describe_products(volumes: DataFrame, orders: DataFrame) -> DataFrame:
@@ -53,11 +55,12 @@ def describe_products(volumes: DataFrame, orders: DataFrame) -> DataFrame:
     )
 
 
-def describe_user_products(stats: DataFrame, users: DataFrame, *carried: str) -> DataFrame:
+def describe_user_products(stats: DataFrame, *carried: str) -> DataFrame:
     """The ``upf_`` features that need no held-out order, followed by the ``carried`` columns.
 
-    A product can only be reordered after its first purchase, so reorder rates are taken over the
-    orders and days since then. A zero or unknown divisor gives null.
+    ``stats`` are purchase statistics joined with their user's span. A product can only be
+    reordered after its first purchase, so reorder rates are taken over the orders and days since
+    then. A zero or unknown divisor gives null.
     """
     orders, days = F.col("uf_num_orders"), F.col("uf_days_bw_first_last_order")
     orders_since_first = orders - F.col("first_order_number")
@@ -69,7 +72,7 @@ def describe_user_products(stats: DataFrame, users: DataFrame, *carried: str) ->
         "last_order_day",
         "avg_cart_order",
     )
-    return shuffle_join(stats, users, "user_id").select(
+    return stats.select(
         "user_id",
         "product_id",
         (F.col("num_orders") / orders).alias("upf_perc_all_orders"),
@@ -84,34 +87,32 @@ def describe_user_products(stats: DataFrame, users: DataFrame, *carried: str) ->
 def history_features(orders: DataFrame, prior_lines: DataFrame, products: DataFrame) -> DataFrame:
     """All features of the past, one row per user and catalogued product in their prior orders.
 
-    The basket lines are read and shuffled once. In their summary no user has more rows than the
-    catalogue, so the steps keyed by user cannot be skewed.
+    The basket lines are read once. Their summary is shuffled by user once, and that partitioning
+    serves the user features, the order spans and a caller's join with held-out orders.
     """
     timeline = place_on_timeline(orders)
     summary = with_categories(purchase_summary(timeline, prior_lines), products)
     summary = materialize(summary, "purchase-summary")
-    users = describe_users(summary, user_spans(timeline))
     popularity = broadcast_if_small(describe_products(summary, orders), products.count())
-    bought_before = summary.where(F.col("num_orders") > 0)
-    return describe_user_products(
-        bought_before, users, *FEATURE_GROUPS["user"], *FEATURE_GROUPS["category"]
-    ).join(popularity, "product_id")
+    bought_before = with_user_features(summary, user_spans(timeline)).where(F.col("num_orders") > 0)
+    carried = (*FEATURE_GROUPS["user"], *FEATURE_GROUPS["category"])
+    return describe_user_products(bought_before, *carried).join(popularity, "product_id")
 
 
 def user_product_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Express each user's history with a product as purchase and reorder rates."""
     tables = Tables(spark, data_dir)
     timeline = prior_timeline(tables.orders)
-    return describe_user_products(
-        purchase_stats(timeline, tables.prior_lines), user_spans(timeline)
-    )
+    stats = purchase_stats(timeline, tables.prior_lines)
+    return describe_user_products(shuffle_join(stats, user_spans(timeline), "user_id"))
 
 
 def user_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Describe how each user shops: rhythm, basket size, reorder share and variety."""
     tables = Tables(spark, data_dir)
     volumes = with_categories(purchase_volumes(tables.orders, tables.prior_lines), tables.products)
-    return describe_users(volumes, user_spans(prior_timeline(tables.orders)))
+    described = with_user_features(volumes, user_spans(prior_timeline(tables.orders)))
+    return described.select("user_id", *FEATURE_GROUPS["user"]).distinct()
 
 
 def product_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -67,6 +67,6 @@ def load_catalog_csv(
     targets = [schemas.PRODUCTS, schemas.AISLES, schemas.DEPARTMENTS]
     entries = {}
     for target, rows in load_tables(lines, targets, output_folder(spark, output_dir)).items():
-        id_column, name_column = schemas.TYPED_TABLES[target].names[:2]
-        entries[target] = rows.withColumnsRenamed({id_column: "entry_id", name_column: "entry_name"})
+        entry_id, entry_name = schemas.TYPED_TABLES[target].names[:2]
+        entries[target] = rows.withColumnsRenamed({entry_id: "entry_id", entry_name: "entry_name"})
     return _stack(entries)

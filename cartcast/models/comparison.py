@@ -9,9 +9,9 @@ from cartcast.features.columns import FEATURE_GROUPS, FEATURES
 from cartcast.models.reorder_model import (
     MODEL_SEED,
     ReorderModel,
+    TrainingSet,
     TreeParameters,
     fit_reorder_model,
-    training_set,
 )
 from cartcast.models.splits import split_by_user, user_side
 from cartcast.models.tuning import auc_of_models
@@ -39,16 +39,17 @@ def ablation_table(fit_rows: DataFrame, validate_rows: DataFrame) -> DataFrame:
         group: [name for name in FEATURES if name not in dropped]
         for group, dropped in {"none": (), **FEATURE_GROUPS}.items()
     }
-    with training_set(fit_rows) as prepared:
+    with TrainingSet(fit_rows) as training:
         models = map_concurrently(
-            spark, lambda names: prepared.fit(TreeParameters().classifier(), names), kept.values()
+            spark, lambda names: training.fit(TreeParameters().classifier(), names), kept.values()
         )
     areas = dict(zip(kept, auc_of_models(models, validate_rows)))
     rows = [
         (group, len(kept[group]), auc, None if auc is None else areas["none"] - auc)
         for group, auc in areas.items()
     ]
-    return literal_rows(spark, rows, "dropped_group string, num_features int, auc double, auc_loss double")
+    schema = "dropped_group string, num_features int, auc double, auc_loss double"
+    return literal_rows(spark, rows, schema)
 
 
 def fit_rivals(fit_rows: DataFrame) -> dict[str, ReorderModel]:
@@ -58,8 +59,8 @@ def fit_rivals(fit_rows: DataFrame) -> dict[str, ReorderModel]:
         "p_forest": RandomForestClassifier(maxDepth=7, minInstancesPerNode=25, seed=MODEL_SEED),
         "p_logistic": LogisticRegression(regParam=0.001, tol=1e-4),
     }
-    with training_set(fit_rows) as prepared:
-        models = map_concurrently(fit_rows.sparkSession, prepared.fit, classifiers.values())
+    with TrainingSet(fit_rows) as training:
+        models = map_concurrently(fit_rows.sparkSession, training.fit, classifiers.values())
     return dict(zip(classifiers, models))
 
 
@@ -74,7 +75,7 @@ def feature_group_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def compare_classifiers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score all train candidates with three kinds of classifier, to see if a cheaper one will do."""
+    """Score all train candidates with three kinds of classifier, to see if a cheaper one does."""
     rows = stored_train_rows(Tables(spark, data_dir))
     fit_rows, _ = split_by_user(rows)
     rivals = fit_rivals(fit_rows)

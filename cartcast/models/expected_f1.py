@@ -62,4 +62,5 @@ def best_baskets(candidates: DataFrame, chance: str) -> DataFrame:
 
 def expected_f1_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each test order its own basket size, taking purchase rates as chances."""
-    return best_baskets(baseline_candidates(Tables(spark, data_dir)).where(is_test()), PURCHASE_RATE)
+    test_rows = baseline_candidates(Tables(spark, data_dir)).where(is_test())
+    return best_baskets(test_rows, PURCHASE_RATE)

@@ -9,34 +9,22 @@ from pyspark.sql import functions as F
 from cartcast.features.candidates import model_rows
 from cartcast.features.columns import DAY_FEATURES, FEATURES
 from cartcast.functions.eval_sets import is_train
+from cartcast.operators.histograms import column_medians
 from cartcast.sources.tables import Tables
 from cartcast.workspace import materialize
 
 VECTOR = "features"
 
-# A median's rank is off by at most the number of values divided by this.
-_MEDIAN_ACCURACY = 2_000
-
 
 def feature_value(name: str) -> Column:
-    """The feature as a double. Ids are plain numbers, and days are cut to whole days."""
-    column = F.col(name).cast("long") if name in DAY_FEATURES else F.col(name)
-    return column.cast("double")
+    """The feature as a model sees it: ids are plain numbers, and days are cut to whole days."""
+    return F.col(name).cast("long").alias(name) if name in DAY_FEATURES else F.col(name)
 
 
 def median_table(rows: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
-    """Per feature: its values, its nulls and an approximate median, which is 0 without values."""
-    values = rows.select(*[feature_value(name).alias(name) for name in features])
-    summaries = [
-        F.struct(
-            F.lit(name).alias("feature"),
-            F.count(name).alias("num_values"),
-            (F.count("*") - F.count(name)).alias("num_nulls"),
-            F.zeroifnull(F.percentile_approx(name, 0.5, _MEDIAN_ACCURACY)).alias("median_value"),
-        )
-        for name in features
-    ]
-    return values.agg(F.array(*summaries).alias("summaries")).select(F.inline("summaries"))
+    """Per feature: its values, its nulls and its median, which is 0 without values."""
+    medians = column_medians(rows.select(*map(feature_value, features)), features)
+    return medians.fillna(0).toDF("feature", "num_values", "num_nulls", "median_value")
 
 
 def learn_medians(rows: DataFrame, features: Sequence[str] = FEATURES) -> dict[str, float]:
@@ -47,7 +35,7 @@ def learn_medians(rows: DataFrame, features: Sequence[str] = FEATURES) -> dict[s
 
 def filled_values(medians: Mapping[str, float]) -> Column:
     """An array of the features named in ``medians``, in that order, with nulls filled."""
-    return F.array(*[F.coalesce(feature_value(name), F.lit(fill)) for name, fill in medians.items()])
+    return F.array(*[F.coalesce(feature_value(name), F.lit(medians[name])) for name in medians])
 
 
 def with_vector(rows: DataFrame, medians: Mapping[str, float]) -> DataFrame:

@@ -17,7 +17,7 @@ from cartcast.features.purchases import basket_sizes
 from cartcast.functions.arithmetic import clamp
 from cartcast.functions.eval_sets import is_held_out, is_prior, is_test, is_train
 from cartcast.models.splits import FIT, user_side
-from cartcast.operators.joins import shuffle_join
+from cartcast.operators.joins import fan_out_join, shuffle_join
 from cartcast.sources.tables import Tables
 from cartcast.workspace import materialize
 
@@ -40,8 +40,10 @@ def _habit_inputs() -> list[Column]:
     return [F.col("usual"), F.col("latest") - F.col("usual"), doubt, doubt * F.col("usual")]
 
 
-def _regress(rows: DataFrame, inputs: Sequence[Column], target: str, is_example: Column) -> DataFrame:
-    """Add ``prediction`` to all rows. With no example to learn from, it is the user's usual value."""
+def _regress(
+    rows: DataFrame, inputs: Sequence[Column], target: str, is_example: Column
+) -> DataFrame:
+    """Add ``prediction`` to all rows. Without examples to learn from, it is the usual value."""
     numbers = F.array(*[F.coalesce(value.cast("double"), F.lit(0.0)) for value in inputs])
     rows = materialize(rows, "regression-rows").withColumn("features", array_to_vector(numbers))
     examples = rows.where(is_example & F.isnotnull(target))
@@ -55,8 +57,9 @@ def predict_sizes(orders: DataFrame, prior_lines: DataFrame, train_lines: DataFr
     """The predicted number of different products in each held-out order of a known user."""
     size = F.coalesce("basket_size", F.lit(0))
     prior = shuffle_join(orders.where(is_prior()), basket_sizes(prior_lines), "order_id", "left")
-    held_out = shuffle_join(orders.where(is_held_out()), basket_sizes(train_lines), "order_id", "left")
-    rows = shuffle_join(held_out, _habits(prior, size), "user_id").withColumns(
+    held_out = orders.where(is_held_out())
+    held_out = shuffle_join(held_out, basket_sizes(train_lines), "order_id", "left")
+    rows = fan_out_join(_habits(prior, size), held_out, "user_id", "order_id").withColumns(
         {
             "side": F.when(is_test(), "test").otherwise(user_side()),
             "actual_size": F.when(is_train(), size),
@@ -79,7 +82,7 @@ def predict_gaps(orders: DataFrame) -> DataFrame:
     """The predicted days before each test order of a known user, learned from the train orders."""
     gap = "days_since_prior_order"
     habits = _habits(orders.where(is_prior()), F.col(gap))
-    rows = shuffle_join(orders.where(is_held_out()), habits, "user_id")
+    rows = fan_out_join(habits, orders.where(is_held_out()), "user_id", "order_id")
     return (
         _regress(rows, _habit_inputs(), gap, is_train())
         .where(is_test())

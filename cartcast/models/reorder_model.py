@@ -1,10 +1,9 @@
 """The reorder classifier: median filling, then gradient-boosted trees."""
 
 import math
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 from dataclasses import dataclass
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
 from pyspark.ml.classification import (
     GBTClassificationModel,
@@ -12,6 +11,7 @@ from pyspark.ml.classification import (
     ProbabilisticClassificationModel,
     ProbabilisticClassifier,
 )
+from pyspark.ml.feature import VectorSlicer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,11 +25,12 @@ from cartcast.sources.tables import write_parquet
 TREES = 10
 MODEL_SEED = 0
 
+_ROW_KEY = ("order_id", "product_id")
 _CLASS_CHANCES = "class_chances"
 _SLOTS_SCHEMA = "slot int, feature string, median_value double"
 # Declaring both classes keeps a model binary even if its rows happen to show only one.
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
-_FEWEST_ROWS_PER_TASK, _MOST_ROWS_PER_TASK = 50_000, 2_000_000
+_FEWEST_ROWS_PER_TASK, _MOST_ROWS_PER_TASK = 50_000, 500_000
 
 
 class TreeParameters(NamedTuple):
@@ -59,7 +60,8 @@ class ReorderModel:
     def score(self, rows: DataFrame, name: str = "probability") -> DataFrame:
         """Add the chance that each candidate is bought. Works on streams as well."""
         scored = self.classifier.transform(with_vector(rows, self.medians))
-        return scored.withColumn(name, vector_to_array(_CLASS_CHANCES)[1]).drop(VECTOR, _CLASS_CHANCES)
+        chance = vector_to_array(_CLASS_CHANCES)[1]
+        return scored.withColumn(name, chance).drop(VECTOR, _CLASS_CHANCES)
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Store a boosted-tree model at ``path``, replacing an earlier one."""
@@ -78,52 +80,55 @@ class ReorderModel:
         return cls(medians, GBTClassificationModel.load(f"{path}/trees"))
 
 
-@dataclass(frozen=True)
 class TrainingSet:
-    """Cached labelled rows and their medians, on which any number of models can be fitted."""
+    """Labelled model table rows as cached vectors, on which any number of models can be fitted.
 
-    rows: DataFrame
-    medians: dict[str, float]
+    Use it in a ``with`` block, which releases the cache. MLlib places its splits by a sample that
+    depends on row order. The rows are therefore laid out by their key, so that the same rows give
+    the same model, also after an executor is lost.
+    """
+
+    def __init__(self, stored_rows: DataFrame, fits_at_once: int = 1):
+        tasks = _tasks_per_fit(stored_rows, fits_at_once)
+        self.medians = learn_medians(stored_rows)
+        laid_out = stored_rows.repartition(tasks, *_ROW_KEY).sortWithinPartitions(*_ROW_KEY)
+        label = F.col("reordered").cast("double").alias("label", metadata=_TWO_CLASSES)
+        self.examples = with_vector(laid_out, self.medians).select(label, VECTOR)
+
+    def __enter__(self) -> Self:
+        self.examples.persist()
+        return self
+
+    def __exit__(self, *_) -> None:
+        self.examples.unpersist()
 
     def fit(
         self, classifier: ProbabilisticClassifier, features: Sequence[str] = FEATURES
     ) -> ReorderModel:
-        medians = {name: self.medians[name] for name in features}
-        fitted = classifier.fit(with_vector(self.rows, medians).select("label", VECTOR))
+        """Fit the classifier on all features, or on some of them."""
+        examples = self.examples
+        if tuple(features) != FEATURES:
+            slots = [FEATURES.index(name) for name in features]
+            sliced = VectorSlicer(inputCol=VECTOR, outputCol="kept", indices=slots)
+            examples = sliced.transform(examples).select("label", F.col("kept").alias(VECTOR))
+        fitted = classifier.fit(examples)
         fitted.setProbabilityCol(_CLASS_CHANCES).setRawPredictionCol("").setPredictionCol("")
-        return ReorderModel(medians, fitted)
+        return ReorderModel({name: self.medians[name] for name in features}, fitted)
 
 
-@contextmanager
-def training_set(stored_rows: DataFrame) -> Iterator[TrainingSet]:
-    """Prepare labelled model table rows for fitting, and release them afterwards.
-
-    Medians and tree splits come from samples that depend on row order. The rows are therefore laid
-    out by their key, so that the same rows give the same model, also after an executor is lost.
-    """
+def _tasks_per_fit(stored_rows: DataFrame, fits_at_once: int) -> int:
+    """Enough tasks to fill a fit's share of the cores. More cost time at every level of a tree."""
     row_count = stored_rows.count()
     if row_count == 0:
         raise ValueError("There are no train rows to fit a model on.")
-    cores = stored_rows.sparkSession.sparkContext.defaultParallelism
-    tasks = max(
-        min(math.ceil(row_count / _FEWEST_ROWS_PER_TASK), cores),
-        math.ceil(row_count / _MOST_ROWS_PER_TASK),
-    )
-    rows = (
-        stored_rows.repartition(tasks, "order_id", "product_id")
-        .sortWithinPartitions("order_id", "product_id")
-        .select(F.col("reordered").cast("double").alias("label", metadata=_TWO_CLASSES), *FEATURES)
-        .persist()
-    )
-    try:
-        yield TrainingSet(rows, learn_medians(rows))
-    finally:
-        rows.unpersist()
+    cores = stored_rows.sparkSession.sparkContext.defaultParallelism / fits_at_once
+    wanted = min(row_count / _FEWEST_ROWS_PER_TASK, cores)
+    return math.ceil(max(wanted, row_count / _MOST_ROWS_PER_TASK))
 
 
 def fit_reorder_model(
-    stored_rows: DataFrame, parameters: TreeParameters = TreeParameters()
+    stored_rows: DataFrame, parameters: TreeParameters = TreeParameters(), fits_at_once: int = 1
 ) -> ReorderModel:
     """Fit medians and boosted trees on labelled model table rows."""
-    with training_set(stored_rows) as prepared:
-        return prepared.fit(parameters.classifier())
+    with TrainingSet(stored_rows, fits_at_once) as training:
+        return training.fit(parameters.classifier())

@@ -71,10 +71,10 @@ def _partition_moments(
         sums += centred @ presence.T
         squares += (centred * centred) @ presence.T
         products += centred @ centred.T
-        for other, has_value in enumerate(is_present):
+        for j, has_value in enumerate(is_present):
             shared = values if has_value.all() else values.compress(has_value, axis=1)
-            lowest[:, other] = np.fmin(lowest[:, other], np.fmin.reduce(shared, 1, initial=np.inf))
-            highest[:, other] = np.fmax(highest[:, other], np.fmax.reduce(shared, 1, initial=-np.inf))
+            lowest[:, j] = np.fmin(lowest[:, j], np.fmin.reduce(shared, axis=1, initial=np.inf))
+            highest[:, j] = np.fmax(highest[:, j], np.fmax.reduce(shared, axis=1, initial=-np.inf))
 
     a, b = np.triu_indices(width, k=1)
     moments = [counts[a, b], sums[a, b], sums[b, a], squares[a, b], squares[b, a], products[a, b]]

@@ -54,7 +54,8 @@ def _small_star(links: DataFrame) -> DataFrame:
 
 def _are_stars(links: DataFrame) -> bool:
     """Whether every node that points to a lesser one has no other link."""
-    nodes = both_directions(links).groupBy("src").agg(F.min("dst").alias("least"), F.count("*").alias("links"))
+    neighbourhoods = both_directions(links).groupBy("src")
+    nodes = neighbourhoods.agg(F.min("dst").alias("least"), F.count("*").alias("links"))
     return nodes.where((F.col("least") < F.col("src")) & (F.col("links") > 1)).isEmpty()
 
 
@@ -65,10 +66,8 @@ def weighted_pagerank(edges: DataFrame, iterations: int, damping: float) -> Data
     broadcast to the edges while the counted nodes are few, and joined by shuffle beyond that.
     """
     directed = both_directions(edges)
-    nodes = materialize(
-        directed.groupBy("src").agg(F.count("*").alias("degree"), F.sum("weight").alias("strength")),
-        "nodes",
-    )
+    degree, strength = F.count("*").alias("degree"), F.sum("weight").alias("strength")
+    nodes = materialize(directed.groupBy("src").agg(degree, strength), "nodes")
     node_count = nodes.count()
     share = (F.col("weight") / F.col("strength")).alias("share")
     flows = materialize(directed.join(nodes, "src").select("src", "dst", share), "flows")

@@ -23,14 +23,33 @@ def cumulate(histogram: DataFrame, key: str, value: str, counts: Sequence[str])
     return with_group_totals(with_running_totals(sliced, [key], [value], so_far), [key], in_all)
 
 
+def column_medians(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Per column: ``num_values``, ``num_nulls`` and the lower ``median``, null without values.
+
+    Unlike a quantile sketch, the result does not depend on the order in which rows arrive.
+    """
+    histogram = (
+        rows.select(_each_value(columns))
+        .groupBy("column_no", F.zeroifnull("value").alias("level"))
+        .agg(F.count("value").alias("present"), F.count_if(F.isnull("value")).alias("missing"))
+    )
+    half_reached = 2 * F.col("present_so_far") >= F.greatest("present_in_all", F.lit(1))
+    return _per_column(
+        cumulate(histogram, "column_no", "level", ["present"]),
+        columns,
+        total("present").alias("num_values"),
+        total("missing").alias("num_nulls"),
+        F.min(F.when(half_reached, F.col("level"))).alias("median"),
+    )
+
+
 def two_sample_histogram(rows: DataFrame, columns: Sequence[str], in_first: Column) -> DataFrame:
     """For each of ``columns`` (by index) and each non-null value, its rows in two samples.
 
     The counts are ``first`` and ``second``, cumulated along ``value``.
     """
-    values = F.array(*[F.col(name).cast("double") for name in columns])
     histogram = (
-        rows.select(in_first.alias("in_first"), F.posexplode(values).alias("column_no", "value"))
+        rows.select(in_first.alias("in_first"), _each_value(columns))
         .where(F.isnotnull("value"))
         .groupBy("column_no", "value")
         .agg(F.count_if("in_first").alias("first"), F.count_if(~F.col("in_first")).alias("second"))
@@ -75,6 +94,11 @@ def compare_samples(rows: DataFrame, columns: Sequence[str], in_first: Column) -
     )
 
 
+def _each_value(columns: Sequence[str]) -> Column:
+    """A row per column, with its index ``column_no`` and its ``value`` as a double."""
+    return F.posexplode(F.array(*columns).cast("array<double>")).alias("column_no", "value")
+
+
 def _per_column(histogram: DataFrame, columns: Sequence[str], *aggregates: Column) -> DataFrame:
     """Aggregate by ``column_name``. A blank row per column keeps those that have no values."""
     names = literal_rows(

@@ -24,7 +24,8 @@ def nearest_in_group(points: DataFrame, group: str, k: int, block_rows: int = 10
     tiled = facing_each_block(with_blocks(points, [group], "id", block_rows))
     tile = [group, "block", "other_block"]
     asking = tiled.select(*tile, "id", "vector", "excluded")
-    offered = tiled.select(group, "other_block", "block", "id", "vector").toDF(*tile, "id", "vector")
+    mirrored = tiled.select(group, "other_block", "block", "id", "vector")
+    offered = mirrored.toDF(*tile, "id", "vector")
     per_tile = (
         asking.groupBy(*tile)
         .cogroup(offered.groupBy(*tile))

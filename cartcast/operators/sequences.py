@@ -35,7 +35,8 @@ def slice_hot_groups(rows: DataFrame, key: str, order: Sequence[str]) -> DataFra
         return rows.withColumn(SLICE, F.lit(None).cast("int"))
 
     # One row in `slice_rows` starts a slice, which gives a few cuts per task at any data size.
-    slice_rows = max(sum(hot.values()) // (_SLICES_PER_TASK * task_count(spark)), group_rows // 4, 1)
+    slices = _SLICES_PER_TASK * task_count(spark)
+    slice_rows = max(sum(hot.values()) // slices, group_rows // 4, 1)
     is_hot = F.col(key).isin(list(hot))
     starts_slice = F.pmod(F.xxhash64(key, *order), F.lit(slice_rows)) == 0
     cut_rows = rows.where(is_hot & starts_slice).select(key, *order)
@@ -48,7 +49,7 @@ def slice_hot_groups(rows: DataFrame, key: str, order: Sequence[str]) -> DataFra
 def with_running_totals(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], totals: Mapping[str, Column]
 ) -> DataFrame:
-    """Add, for each named non-null value, its sum over the group's rows up to and including each."""
+    """Add, for each named non-null value, its sum over the group up to and including each row."""
     so_far = (
         Window.partitionBy(*keys, SLICE)
         .orderBy(*order)
@@ -59,11 +60,8 @@ def with_running_totals(
     earlier = Window.partitionBy(*keys).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
     slice_totals = _per_slice(local, keys, F.max_by(F.struct(*totals), F.struct(*order)))
     carried = F.struct(*[F.sum(f"summary.{name}").over(earlier).alias(name) for name in totals])
-    return (
-        _carry(local, keys, slice_totals, carried)
-        .withColumns({name: F.col(name) + F.coalesce(f"carried.{name}", F.lit(0)) for name in totals})
-        .drop("carried")
-    )
+    completed = {name: F.col(name) + F.zeroifnull(f"carried.{name}") for name in totals}
+    return _carry(local, keys, slice_totals, carried).withColumns(completed).drop("carried")
 
 
 def with_group_totals(
@@ -74,7 +72,7 @@ def with_group_totals(
     whole_group = Window.partitionBy(*keys)
     carried = F.struct(*[F.sum(f"summary.{name}").over(whole_group).alias(name) for name in totals])
     whole_slice = Window.partitionBy(*keys, SLICE)
-    local = rows.withColumns({name: F.sum(value).over(whole_slice) for name, value in totals.items()})
+    local = rows.withColumns({name: F.sum(totals[name]).over(whole_slice) for name in totals})
     return (
         _carry(local, keys, _per_slice(rows, keys, sums), carried)
         .withColumns({name: F.coalesce(f"carried.{name}", name) for name in totals})
@@ -113,9 +111,12 @@ def _per_slice(rows: DataFrame, keys: Sequence[str], summary: Column) -> DataFra
     return rows.where(F.col(SLICE).isNotNull()).groupBy(*keys, SLICE).agg(summary.alias("summary"))
 
 
-def _carry(rows: DataFrame, keys: Sequence[str], summaries: DataFrame, carried: Column) -> DataFrame:
+def _carry(
+    rows: DataFrame, keys: Sequence[str], summaries: DataFrame, carried: Column
+) -> DataFrame:
     """Give each row of a hot group what its slice takes over from the group's other slices."""
-    return rows.join(summaries.select(*keys, SLICE, carried.alias("carried")), [*keys, SLICE], "left")
+    in_slice = [*keys, SLICE]
+    return rows.join(summaries.select(*in_slice, carried.alias("carried")), in_slice, "left")
 
 
 def _count_at_most(ascending: Column, size: int, value: Column) -> Column:

@@ -22,6 +22,8 @@ from cartcast.workspace import materialize
 
 ship_with_tasks(__name__)
 
+_ROUNDING = 1e-9
+
 
 @dataclass(frozen=True)
 class Banding:
@@ -72,15 +74,14 @@ def similar_sets(sets: DataFrame, threshold: float, miss_chance: float = 0.02) -
 
     banding = Banding.choose(sets.count(), threshold, miss_chance)
     hashed = originals.select("id", "items").mapInArrow(banding.keys, "id long, bucket long")
-    candidates = _mates(materialize(hashed, "band-keys"), "bucket").distinct()
-    verified = _measure(candidates, sets).where(F.col("similarity") >= threshold)
+    verified = _matches_in_buckets(materialize(hashed, "band-keys"), sets, threshold)
     for end in ("id", "other_id"):
         verified = _extend_to_copies(verified, end, copies)
     between_sets = verified.withColumns(
         {"id": F.least("id", "other_id"), "other_id": F.greatest("id", "other_id")}
     )
-    between_copies = _mates(copies, "original", "shared").withColumn("similarity", F.lit(1.0))
-    return between_sets.unionByName(between_copies)
+    between_copies = _meet(_in_blocks(copies, "original"), "original")
+    return between_sets.union(between_copies.select("id", "other_id", "shared", F.lit(1.0)))
 
 
 def _copies(sets: DataFrame) -> DataFrame:
@@ -94,25 +95,31 @@ def _copies(sets: DataFrame) -> DataFrame:
     return materialize(sets.join(repeated, "fingerprint").select("id", "original", size), "copies")
 
 
-def _mates(members: DataFrame, group: str, *carried: str) -> DataFrame:
-    """``id < other_id`` for members of the same group, joined tile by tile."""
-    spark = members.sparkSession
-    tiled = facing_each_block(with_blocks(members, [group], "id", FAN_OUT_ROWS.of(spark)))
+def _in_blocks(members: DataFrame, group: str) -> DataFrame:
+    return with_blocks(members, [group], "id", FAN_OUT_ROWS.of(members.sparkSession))
+
+
+def _meet(blocked: DataFrame, group: str, *shown: str) -> DataFrame:
+    """Join a group's members tile by tile: ``id < other_id``, and what is ``shown`` of each."""
+    tiled = facing_each_block(blocked)
     tile = [group, "block", "other_block"]
-    mirrored = tiled.select(group, "other_block", "block", "id").toDF(*tile, "other_id")
-    pairs = shuffle_join(tiled.repartition(task_count(spark), *tile), mirrored, tile)
-    return pairs.where(F.col("id") < F.col("other_id")).select("id", "other_id", *carried)
+    mirrored = tiled.select(group, "other_block", "block", "id", *shown)
+    others = mirrored.toDF(*tile, *[f"other_{name}" for name in ("id", *shown)])
+    spread = tiled.repartition(task_count(blocked.sparkSession), *tile)
+    return shuffle_join(spread, others, tile).where(F.col("id") < F.col("other_id"))
 
 
-def _measure(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    contents = sets.select("id", "items")
-    both = shuffle_join(
-        shuffle_join(pairs, contents, "id"), contents.toDF("other_id", "other_items"), "other_id"
-    )
+def _matches_in_buckets(band_keys: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+    """Sets are compared inside the join, so only those that are similar enough make a row."""
+    members = shuffle_join(_in_blocks(band_keys, "bucket"), sets.select("id", "items"), "id")
     shared = F.size(F.array_intersect("items", "other_items")).cast("long")
-    union_size = F.size("items") + F.size("other_items") - F.col("shared")
-    return both.withColumn("shared", shared).select(
-        "id", "other_id", "shared", (F.col("shared") / union_size).alias("similarity")
+    sizes = F.size("items") + F.size("other_items")
+    similarity = shared / (sizes - shared)
+    return (
+        _meet(members, "bucket", "items")
+        .where(shared * (1 + threshold) >= sizes * threshold - _ROUNDING)
+        .select("id", "other_id", shared.alias("shared"), similarity.alias("similarity"))
+        .distinct()
     )
 
 

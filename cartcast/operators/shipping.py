@@ -6,5 +6,5 @@ from pyspark import cloudpickle
 
 
 def ship_with_tasks(module_name: str) -> None:
-    """Send the module's functions along with each task, so executors need not install the package."""
+    """Send the module's functions with each task, so executors need not install the package."""
     cloudpickle.register_pickle_by_value(sys.modules[module_name])

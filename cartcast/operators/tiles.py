@@ -16,7 +16,8 @@ def with_blocks(
     """
     sizes = members.groupBy(*group).count().where(F.col("count") > 1)
     blocks = sizes.select(*group, F.ceil(F.col("count") / block_rows).alias("blocks"))
-    return members.join(blocks, list(group)).withColumn("block", F.pmod(F.xxhash64(member_id), "blocks"))
+    block = F.pmod(F.xxhash64(member_id), "blocks")
+    return members.join(blocks, list(group)).withColumn("block", block)
 
 
 def facing_each_block(blocked: DataFrame) -> DataFrame:

@@ -44,7 +44,7 @@ def assemble(parts: DataFrame) -> DataFrame:
 
 def take_apart(baskets: DataFrame) -> DataFrame:
     """Stored baskets as parts again. The first part of each carries its count of lines."""
-    parts = baskets.select(*_HEADER, "num_lines", F.posexplode_outer("items").alias("place", "item"))
+    parts = baskets.select("*", F.posexplode_outer("items").alias("place", "item"))
     line_count = F.when(F.col("place") == 0, F.col("num_lines"))
     return parts.select(*_HEADER, line_count.alias("num_lines"), "item.*")
 

@@ -18,6 +18,7 @@ from cartcast.streaming.runner import Pace, accumulate, append_batch, read_strea
 from cartcast.workspace import output_folder
 
 _COUNTED_STATUS = {"skipped_lines": SKIPPED, "rejected_lines": REJECTED, "loaded_rows": LOADED}
+_COUNTS_KEY = ("target_table", "export_day")
 _COUNTS_SCHEMA = (
     "target_table string, export_day date, skipped_lines long, rejected_lines long, "
     "loaded_rows long, last_exported_at timestamp"
@@ -27,7 +28,8 @@ _COUNTS_SCHEMA = (
 def daily_counts(classified: DataFrame) -> DataFrame:
     """Lines of each status per table and UTC day of export, whatever the session's time zone."""
     epoch_day = F.floor(F.unix_seconds("exported_at") / (24 * 60 * 60)).cast("int")
-    return classified.groupBy("target_table", F.date_from_unix_date(epoch_day).alias("export_day")).agg(
+    export_day = F.date_from_unix_date(epoch_day).alias("export_day")
+    return classified.groupBy("target_table", export_day).agg(
         *[F.count_if(has_status(status)).alias(name) for name, status in _COUNTED_STATUS.items()],
         F.max("exported_at").alias("last_exported_at"),
     )
@@ -38,12 +40,14 @@ def stream_ingest_files(
 ) -> DataFrame:
     """Append arriving CSV lines to the typed tables or the quarantine, and keep daily counts."""
     folder = output_folder(spark, output_dir)
-    counts = KeyedTable(spark, f"{folder}/daily_loads", _COUNTS_SCHEMA, ["target_table", "export_day"])
+    counts = KeyedTable(spark, f"{folder}/daily_loads", _COUNTS_SCHEMA, _COUNTS_KEY)
     combiners = {**dict.fromkeys(_COUNTED_STATUS, F.sum), "last_exported_at": F.max}
 
     def load(classified: DataFrame, batch_no: int) -> None:
         outputs = rows_by_destination(classified)
-        map_concurrently(spark, lambda name: append_batch(outputs[name], folder, name, batch_no), outputs)
+        map_concurrently(
+            spark, lambda name: append_batch(outputs[name], folder, name, batch_no), outputs
+        )
         accumulate(counts, daily_counts(classified), combiners, batch_no)
 
     lines = read_stream(spark, data_dir, schemas.DELIVERED_LINES, pace)

@@ -32,6 +32,11 @@ class Pace:
     files_per_batch: int | None = None
     poll_interval: str | None = None
 
+    def trigger(self) -> dict:
+        if self.poll_interval:
+            return {"processingTime": self.poll_interval}
+        return {"availableNow": True}
+
 
 def read_stream(spark: SparkSession, data_dir: str, name: str, pace: Pace) -> DataFrame:
     """An input table as a stream of its files, with its declared schema."""
@@ -44,7 +49,10 @@ def read_stream(spark: SparkSession, data_dir: str, name: str, pace: Pace) -> Da
 
 
 def run_stream(
-    stream: DataFrame, checkpoint_dir: str, apply_batch: Callable[[DataFrame, int], None], pace: Pace
+    stream: DataFrame,
+    checkpoint_dir: str,
+    apply_batch: Callable[[DataFrame, int], None],
+    pace: Pace,
 ) -> None:
     """Hand every batch and its number to ``apply_batch``, and wait for the stream to end.
 
@@ -58,8 +66,7 @@ def run_stream(
             batch.write.parquet(f"{scratch}/batch")
             apply_batch(spark.read.schema(batch.schema).parquet(f"{scratch}/batch"), batch_no)
 
-    trigger = {"processingTime": pace.poll_interval} if pace.poll_interval else {"availableNow": True}
-    writer = stream.writeStream.foreachBatch(store_and_apply).trigger(**trigger)
+    writer = stream.writeStream.foreachBatch(store_and_apply).trigger(**pace.trigger())
     query = writer.option("checkpointLocation", checkpoint_dir).start()
     try:
         query.awaitTermination()
