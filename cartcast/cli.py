@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cartcast.affinity import itemsets, network, pairs, recommendations, shoppers, substitutes
 from cartcast.audits import histories, integrity
-from cartcast.evaluation import baseline_quality, feature_checks, replay
+from cartcast.evaluation import baseline_quality, feature_checks, model_quality, replay
 from cartcast.features import candidates, exchange, history, orders, purchases
 from cartcast.ingest import catalog_history, deliveries, files, order_merge, stats_refresh
 from cartcast.insights import buy_again, categories, habits, reorder_rates
@@ -44,6 +44,7 @@ JOBS = (
     histories.reordered_flag_audit,
     integrity.integrity_audit,
     candidates.model_table,
+    exchange.import_model_table,
     exchange.model_table_json_import,
     history.user_product_features,
     history.user_features,
@@ -61,21 +62,27 @@ JOBS = (
     comparison.feature_group_ablation,
     comparison.compare_classifiers,
     expected_f1.expected_f1_baskets,
+    expected_f1.model_expected_f1_baskets,
     explanations.explain_predictions,
     inputs.feature_medians,
     inputs.feature_vectors,
     next_order.next_basket_size,
     next_order.next_order_gap,
+    scoring.train_model,
+    scoring.score_stored,
     scoring.score_with_saved_model,
     splits.user_holdout_split,
     tuning.tune_reorder_model,
     validation.tune_model_cutoff,
     validation.validation_scores,
     validation.out_of_fold_scores,
-    validation.model_score_buckets,
     baseline_quality.mean_order_f1_sweep,
     baseline_quality.held_out_coverage,
     baseline_quality.f1_confidence_interval,
+    model_quality.model_score_buckets,
+    model_quality.model_order_f1_sweep,
+    model_quality.model_error_slices,
+    model_quality.model_gain_interval,
     feature_checks.null_profile,
     feature_checks.feature_auc,
     feature_checks.feature_correlations,

@@ -1,97 +1,17 @@
 """How good the baseline is per order, how sure that is, and what no candidate list can reach."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartcast.evaluation.cutoffs import CutoffChoice, by_cutoff, total_from_cutoff, with_pooled_f1
+from cartcast.evaluation.bootstrap import f1_interval
+from cartcast.evaluation.cutoffs import order_f1_sweep
 from cartcast.features.purchases import basket_sizes
-from cartcast.functions.arithmetic import total
-from cartcast.functions.draws import poisson_of_mean_one, uniform
 from cartcast.functions.eval_sets import is_held_out, is_train
 from cartcast.models.baseline import baseline_bucket, baseline_candidates, baseline_cutoff
 from cartcast.operators.joins import shuffle_join
-from cartcast.sources.literals import no_rows
 from cartcast.sources.tables import Tables
 from cartcast.workspace import materialize
 
-RESAMPLES = 600
-_INTERVAL_SCHEMA = (
-    "cutoff int, num_users long, f1 double, std_error double, f1_low double, f1_high double"
-)
-
-
-def order_f1_sweep(train_rows: DataFrame, bucket: Column, train_lines: DataFrame) -> DataFrame:
-    """The mean over orders of each order's own F1, at every cutoff.
-
-    As the cutoff falls, an order's F1 changes only where one of its buckets joins the prediction.
-    Adding those changes up per bucket avoids a row for every order and cutoff.
-    """
-    per_bucket = train_rows.groupBy("order_id", bucket.alias("score_bucket")).agg(
-        F.count("*").alias("added"), F.sum("reordered").alias("added_hits")
-    )
-    # An order has at most 101 buckets.
-    downward = Window.partitionBy("order_id").orderBy(F.desc("score_bucket"))
-    predicted, hits = F.sum("added").over(downward), F.sum("added_hits").over(downward)
-    bought = F.coalesce("basket_size", F.lit(0))
-
-    def f1(right: Column, guessed: Column) -> Column:
-        return F.coalesce(F.try_divide(2 * right, guessed + bought), F.lit(1.0))
-
-    f1_before = f1(hits - F.col("added_hits"), predicted - F.col("added"))
-    steps = shuffle_join(per_bucket, basket_sizes(train_lines), "order_id", "left").select(
-        "score_bucket",
-        (predicted == F.col("added")).alias("is_top_bucket"),
-        f1_before.alias("f1_before"),
-        f1(hits, predicted).alias("f1_after"),
-    )
-    buckets = steps.groupBy("score_bucket").agg(
-        F.count_if("is_top_bucket").alias("orders"),
-        F.sum(F.when(F.col("is_top_bucket"), F.col("f1_before"))).alias("f1_if_empty"),
-        F.sum(F.col("f1_after") - F.col("f1_before")).alias("f1_change"),
-    )
-    summed_f1 = total("f1_if_empty") + total_from_cutoff("f1_change")
-    return by_cutoff(buckets).agg(
-        total("orders").alias("num_orders"),
-        (total("orders") - total_from_cutoff("orders")).alias("empty_predictions"),
-        F.try_divide(summed_f1, total("orders")).alias("mean_f1"),
-    )
-
-
-def bootstrap_f1(
-    train_rows: DataFrame, bucket: Column, choice: CutoffChoice, resamples: int = RESAMPLES
-) -> DataFrame:
-    """The standard error and 95% interval of the chosen F1; no row if no cutoff was chosen.
-
-    This is the Poisson bootstrap: a user's weight in a resample is a hashed draw, so all
-    resamples are summed on the map side in one pass over the users.
-    """
-    if choice.cutoff is None:
-        return no_rows(train_rows.sparkSession, _INTERVAL_SCHEMA)
-    is_selected, is_bought = bucket >= choice.cutoff, F.col("reordered") == 1
-    counted = {"selected": is_selected, "hits": is_selected & is_bought, "positives": is_bought}
-    users = train_rows.groupBy("user_id").agg(
-        *[F.count_if(condition).alias(name) for name, condition in counted.items()]
-    )
-    drawn = (
-        users.withColumn("resample", F.explode(F.sequence(F.lit(1), F.lit(resamples))))
-        .withColumn("weight", poisson_of_mean_one(uniform("bootstrap", 0, "user_id", "resample")))
-        .groupBy("resample")
-        .agg(
-            F.count("*").alias("users"),
-            F.lit(choice.reorder_share).alias("reorder_share"),
-            *[F.sum(F.col("weight") * F.col(name)).alias(name) for name in counted],
-        )
-    )
-    resampled_f1 = F.coalesce("f1", F.lit(0.0))
-    return with_pooled_f1(drawn).agg(
-        F.lit(choice.cutoff).alias("cutoff"),
-        F.max("users").alias("num_users"),
-        F.lit(choice.f1).alias("f1"),
-        F.stddev(resampled_f1).alias("std_error"),
-        F.percentile(resampled_f1, 0.025).alias("f1_low"),
-        F.percentile(resampled_f1, 0.975).alias("f1_high"),
-    )
-
 
 def candidate_coverage(
     candidates: DataFrame, orders: DataFrame, train_lines: DataFrame
@@ -128,7 +48,7 @@ def f1_confidence_interval(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     train_rows = materialize(baseline_candidates(tables).where(is_train()), "train-rows")
     choice = baseline_cutoff(train_rows, tables.train_lines)
-    return bootstrap_f1(train_rows, baseline_bucket(), choice)
+    return f1_interval(train_rows, (baseline_bucket(), choice))
 
 
 def held_out_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

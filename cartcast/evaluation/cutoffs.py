@@ -7,11 +7,13 @@ costs the same at any data size. Buckets and cutoffs are whole numbers and compa
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from cartcast.features.orders import train_totals
+from cartcast.features.purchases import basket_sizes
 from cartcast.functions.arithmetic import harmonic_mean, total
+from cartcast.operators.joins import shuffle_join
 from cartcast.workspace import materialize
 
 logger = logging.getLogger(__name__)
@@ -49,17 +51,15 @@ def total_from_cutoff(name: str) -> Column:
     return total(F.when(F.col("score_bucket") >= F.col("cutoff"), F.col(name)))
 
 
-def with_pooled_f1(counts: DataFrame) -> DataFrame:
-    """Add precision, recall and F1 to ``selected``, ``hits``, ``positives`` and ``reorder_share``.
+def pooled_scores(selected: str, hits: str, reorder_share: Column) -> dict[str, Column]:
+    """Precision, recall and F1 from the two named counts and the count ``positives``.
 
     Products that are new to a user are never candidates, yet they are in the real basket. Dividing
     the positives by the reorder share counts them in as misses.
     """
-    precision = F.try_divide("hits", "selected")
-    recall = F.try_divide("hits", F.try_divide("positives", "reorder_share"))
-    return counts.withColumns(
-        {"precision": precision, "recall": recall, "f1": harmonic_mean(precision, recall)}
-    )
+    precision = F.try_divide(hits, selected)
+    recall = F.try_divide(hits, F.try_divide("positives", reorder_share))
+    return {"precision": precision, "recall": recall, "f1": harmonic_mean(precision, recall)}
 
 
 def choose_cutoff(buckets: DataFrame, train_lines: DataFrame) -> CutoffChoice:
@@ -70,7 +70,8 @@ def choose_cutoff(buckets: DataFrame, train_lines: DataFrame) -> CutoffChoice:
         total("positives").alias("positives"),
     )
     share = train_totals(train_lines).select("reorder_share").scalar()
-    sweep = materialize(with_pooled_f1(counts.withColumn("reorder_share", share)), "cutoff-sweep")
+    scores = pooled_scores("selected", "hits", F.col("reorder_share"))
+    sweep = materialize(counts.withColumn("reorder_share", share).withColumns(scores), "sweep")
     best = sweep.where(F.isnotnull("f1")).orderBy(F.desc("f1"), "cutoff").first()
     if best is None:
         logger.warning("No cutoff selects a product that was bought.")
@@ -78,3 +79,40 @@ def choose_cutoff(buckets: DataFrame, train_lines: DataFrame) -> CutoffChoice:
     logger.info("Chose the cutoff %.2f, with an F1 of %.4f.", best.cutoff / 100, best.f1)
     marked = sweep.withColumn("is_best", F.col("cutoff") == best.cutoff)
     return CutoffChoice(marked, best.cutoff, best.f1, best.reorder_share)
+
+
+def order_f1_sweep(train_rows: DataFrame, bucket: Column, train_lines: DataFrame) -> DataFrame:
+    """The mean over orders of each order's own F1, at every cutoff.
+
+    As the cutoff falls, an order's F1 changes only where one of its buckets joins the prediction.
+    Adding those changes up per bucket avoids a row for every order and cutoff.
+    """
+    per_bucket = train_rows.groupBy("order_id", bucket.alias("score_bucket")).agg(
+        F.count("*").alias("added"), F.sum("reordered").alias("added_hits")
+    )
+    # An order has at most 101 buckets.
+    downward = Window.partitionBy("order_id").orderBy(F.desc("score_bucket"))
+    predicted, hits = F.sum("added").over(downward), F.sum("added_hits").over(downward)
+    bought = F.coalesce("basket_size", F.lit(0))
+
+    def f1(right: Column, guessed: Column) -> Column:
+        return F.coalesce(F.try_divide(2 * right, guessed + bought), F.lit(1.0))
+
+    f1_before = f1(hits - F.col("added_hits"), predicted - F.col("added"))
+    steps = shuffle_join(per_bucket, basket_sizes(train_lines), "order_id", "left").select(
+        "score_bucket",
+        (predicted == F.col("added")).alias("is_top_bucket"),
+        f1_before.alias("f1_before"),
+        f1(hits, predicted).alias("f1_after"),
+    )
+    buckets = steps.groupBy("score_bucket").agg(
+        F.count_if("is_top_bucket").alias("orders"),
+        F.sum(F.when(F.col("is_top_bucket"), F.col("f1_before"))).alias("f1_if_empty"),
+        F.sum(F.col("f1_after") - F.col("f1_before")).alias("f1_change"),
+    )
+    summed_f1 = total("f1_if_empty") + total_from_cutoff("f1_change")
+    return by_cutoff(buckets).agg(
+        total("orders").alias("num_orders"),
+        (total("orders") - total_from_cutoff("orders")).alias("empty_predictions"),
+        F.try_divide(summed_f1, total("orders")).alias("mean_f1"),
+    )

@@ -2,15 +2,22 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from cartcast.features.candidates import model_rows
 from cartcast.features.columns import COUNT_FEATURES, DAY_FEATURES, MODEL_TABLE_SCHEMA
+from cartcast.functions.eval_sets import is_test, is_train
 from cartcast.sources.json_export import read_json_export, write_json_export
-from cartcast.sources.tables import Tables, write_table
+from cartcast.sources.tables import Tables, cast_to, table_path, write_table
 from cartcast.workspace import output_folder, scratch_scope
 
 TRAINING_INPUT = "training_input"
 
+_NARROWED = {name: StructField(name, IntegerType()) for name in (*DAY_FEATURES, *COUNT_FEATURES)}
+_INPUT_SCHEMA = StructType([_NARROWED.get(field.name, field) for field in MODEL_TABLE_SCHEMA]).add(
+    "label", IntegerType()
+)
+
 
 def import_model_table(spark: SparkSession, export_path: str, output_dir: str) -> DataFrame:
     """Store an exported model table as training input, and return the stored rows.
@@ -19,11 +26,17 @@ def import_model_table(spark: SparkSession, export_path: str, output_dir: str) -
     Train and test rows go to separate partitions, so either set is read without the other.
     """
     rows = read_json_export(spark, export_path, MODEL_TABLE_SCHEMA)
-    narrowed = {name: F.col(name).cast("int") for name in (*DAY_FEATURES, *COUNT_FEATURES)}
-    typed = rows.withColumns({**narrowed, "label": F.col("reordered").cast("int")})
+    typed = cast_to(rows.withColumn("label", F.col("reordered")), _INPUT_SCHEMA)
     return write_table(typed, output_dir, TRAINING_INPUT, partition_by=["eval_set"])
 
 
+def read_training_input(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """The train rows and the test rows that an import has stored in ``folder``."""
+    rows = spark.read.schema(_INPUT_SCHEMA).parquet(table_path(folder, TRAINING_INPUT))
+    rows = rows.select(*_INPUT_SCHEMA.names)
+    return rows.where(is_train()), rows.where(is_test())
+
+
 def model_table_json_import(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

@@ -14,11 +14,15 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartcast.functions.eval_sets import is_test
+from cartcast.features.candidates import model_rows
+from cartcast.functions.eval_sets import is_test, is_train
 from cartcast.functions.id_lists import id_list
 from cartcast.models.baseline import PURCHASE_RATE, baseline_candidates
+from cartcast.models.reorder_model import fit_reorder_model
 from cartcast.operators.shipping import ship_with_tasks
+from cartcast.settings import task_count
 from cartcast.sources.tables import Tables
+from cartcast.workspace import materialize
 
 ship_with_tasks(__name__)
 
@@ -49,7 +53,9 @@ def best_baskets(candidates: DataFrame, chance: str) -> DataFrame:
     An order's candidates are distinct catalogued products, which bounds its array.
     """
     entry = F.struct((-F.least(F.col(chance), F.lit(1.0))).alias("rank_key"), "product_id")
-    ranked = candidates.groupBy("order_id").agg(F.sort_array(F.collect_list(entry)).alias("ranked"))
+    # The search costs far more per byte than a scan, so Spark must not merge its tasks by size.
+    spread = candidates.repartition(task_count(candidates.sparkSession), "order_id")
+    ranked = spread.groupBy("order_id").agg(F.sort_array(F.collect_list(entry)).alias("ranked"))
     best_sizes = F.pandas_udf(_best_sizes, "expected_f1 double, basket_size int")
     chances = F.transform("ranked.rank_key", lambda key: -key)
     return ranked.withColumn("best", best_sizes(chances)).select(
@@ -64,3 +70,10 @@ def expected_f1_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each test order its own basket size, taking purchase rates as chances."""
     test_rows = baseline_candidates(Tables(spark, data_dir)).where(is_test())
     return best_baskets(test_rows, PURCHASE_RATE)
+
+
+def model_expected_f1_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each test order its own basket size, from the reorder model's probabilities."""
+    rows = materialize(model_rows(Tables(spark, data_dir)), "model-rows")
+    model = fit_reorder_model(rows.where(is_train()))
+    return best_baskets(model.score(rows.where(is_test())), "probability")

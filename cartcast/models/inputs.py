@@ -51,12 +51,12 @@ def feature_medians(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each candidate's 24 features in slot order, and the slots (from 1) that were filled."""
     rows = materialize(model_rows(Tables(spark, data_dir)), "model-rows")
-    null_slots = [F.when(F.isnull(name), slot) for slot, name in enumerate(FEATURES, start=1)]
+    slot_if_null = [F.isnull(name).cast("int") * slot for slot, name in enumerate(FEATURES, 1)]
     return rows.select(
         "order_id",
         "product_id",
         "eval_set",
         F.col("reordered").cast("int").alias("label"),
         filled_values(learn_medians(rows.where(is_train()))).alias("features"),
-        F.array_compact(F.array(*null_slots)).alias("filled_slots"),
+        F.array_remove(F.array(*slot_if_null), 0).alias("filled_slots"),
     )

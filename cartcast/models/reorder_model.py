@@ -63,11 +63,11 @@ class ReorderModel:
         chance = vector_to_array(_CLASS_CHANCES)[1]
         return scored.withColumn(name, chance).drop(VECTOR, _CLASS_CHANCES)
 
-    def save(self, spark: SparkSession, path: str) -> None:
-        """Store a boosted-tree model at ``path``, replacing an earlier one."""
+    def save(self, spark: SparkSession, path: str) -> DataFrame:
+        """Replace the boosted-tree model at ``path``; return its stored features and medians."""
         slots = [(slot, *entry) for slot, entry in enumerate(self.medians.items(), start=1)]
         self.classifier.write().overwrite().save(f"{path}/trees")
-        write_parquet(literal_rows(spark, slots, _SLOTS_SCHEMA).coalesce(1), f"{path}/slots")
+        return write_parquet(literal_rows(spark, slots, _SLOTS_SCHEMA).coalesce(1), f"{path}/slots")
 
     @staticmethod
     def is_saved(spark: SparkSession, path: str) -> bool:

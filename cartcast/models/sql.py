@@ -1,6 +1,29 @@
-"""The baseline's results stated plainly in DuckDB SQL, for the tests to compare with."""
+"""The model inputs and the baseline's results in DuckDB SQL, for the tests to compare with."""
 
-from cartcast.features.sql import MODEL_TABLE, USER_PRODUCT_STATS
+from cartcast.features.columns import FEATURES
+from cartcast.features.sql import MODEL_TABLE, TRAINING_INPUT, USER_PRODUCT_STATS
+
+_WITH_INPUT = f"""
+WITH input AS MATERIALIZED ({TRAINING_INPUT}), train AS (FROM input WHERE eval_set = 'train')
+"""
+_LOWER_MEDIAN = "ifnull(list_sort(list({0}))[(count({0}) + 1) // 2], 0)::DOUBLE"
+
+FEATURE_MEDIANS = _WITH_INPUT + "UNION ALL".join(
+    f"""
+    SELECT '{name}' AS feature, count({name}) AS num_values, count(*) - num_values AS num_nulls,
+           {_LOWER_MEDIAN.format(name)} AS median_value
+    FROM train
+    """
+    for name in FEATURES
+)
+
+_FILLED = [f"ifnull({name}, (SELECT {_LOWER_MEDIAN.format(name)} FROM train))" for name in FEATURES]
+
+FEATURE_VECTORS = f"""{_WITH_INPUT}
+SELECT order_id, product_id, eval_set, label, [{", ".join(_FILLED)}] AS features,
+       [slot::INT FOR slot IN range(1, 25) IF given[slot] IS NULL] AS filled_slots
+FROM (SELECT *, [{", ".join(FEATURES)}] AS given FROM input)
+"""
 
 BASELINE_ROWS = f"""
 SELECT order_id, user_id, product_id, eval_set, reordered, num_orders AS lines, uf_num_orders,

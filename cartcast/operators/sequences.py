@@ -5,21 +5,21 @@ groups into consecutive slices. Each slice is windowed on its own, and one summa
 carries the result across the cuts. When no group is hot the slice is a null literal, and the
 optimizer reduces every function below to a single ordinary window.
 
-The order columns must be non-null numbers that together identify a row within its group.
+The order columns must together identify a row within its group.
 """
 
-from collections.abc import Mapping, Sequence
+import math
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 from cartcast.operators.hot_keys import hot_keys
 from cartcast.settings import HOT_GROUP_ROWS, task_count
-from cartcast.sources.literals import literal_value
+from cartcast.workspace import materialize
 
 SLICE = "slice"
-_SLICES_PER_TASK = 8
+_SLICES_PER_TASK = 4
 
 
 def slice_hot_groups(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
@@ -34,16 +34,13 @@ def slice_hot_groups(rows: DataFrame, key: str, order: Sequence[str]) -> DataFra
     if not hot:
         return rows.withColumn(SLICE, F.lit(None).cast("int"))
 
-    # One row in `slice_rows` starts a slice, which gives a few cuts per task at any data size.
-    slices = _SLICES_PER_TASK * task_count(spark)
-    slice_rows = max(sum(hot.values()) // slices, group_rows // 4, 1)
+    full_slices = math.ceil(sum(hot.values()) / group_rows)
+    slices = _SLICES_PER_TASK * min(full_slices, task_count(spark))
     is_hot = F.col(key).isin(list(hot))
-    starts_slice = F.pmod(F.xxhash64(key, *order), F.lit(slice_rows)) == 0
-    cut_rows = rows.where(is_hot & starts_slice).select(key, *order)
-    cuts = [row.asDict() for row in cut_rows.collect()]
-    sorted_cuts = F.sort_array(literal_value(cuts, ArrayType(cut_rows.schema)))
-    cuts_passed = _count_at_most(sorted_cuts, len(cuts), F.struct(key, *order))
-    return rows.withColumn(SLICE, F.when(is_hot, cuts_passed))
+    ranges = rows.where(is_hot).repartitionByRange(slices, key, *order)
+    # The ranges come from a sample. Storing them keeps every later step on the same cuts.
+    sliced = materialize(ranges.withColumn(SLICE, F.spark_partition_id()), "hot-groups")
+    return rows.where(~is_hot | F.isnull(key)).unionByName(sliced, allowMissingColumns=True)
 
 
 def with_running_totals(
@@ -94,7 +91,15 @@ def with_next(
     return _with_neighbour(rows, keys, order, value, name, F.lead, F.min_by)
 
 
-def _with_neighbour(rows, keys, order, value, name, shift, facing_end) -> DataFrame:
+def _with_neighbour(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    value: str,
+    name: str,
+    shift: Callable[[Column | str], Column],
+    facing_end: Callable[[Column, Column], Column],
+) -> DataFrame:
     # Boxing tells a neighbour whose value is null from a neighbour in another slice.
     boxed = F.struct(F.col(value).alias("value"))
     inside = shift(boxed).over(Window.partitionBy(*keys, SLICE).orderBy(*order))
@@ -117,13 +122,3 @@ def _carry(
     """Give each row of a hot group what its slice takes over from the group's other slices."""
     in_slice = [*keys, SLICE]
     return rows.join(summaries.select(*in_slice, carried.alias("carried")), in_slice, "left")
-
-
-def _count_at_most(ascending: Column, size: int, value: Column) -> Column:
-    """How many elements of a sorted array are at most ``value``, by binary search."""
-    steps = F.array(*[F.lit(1 << bit) for bit in range(size.bit_length(), -1, -1)])
-
-    def advance(found: Column, step: Column) -> Column:
-        return F.when(F.get(ascending, found + step - 1) <= value, found + step).otherwise(found)
-
-    return F.aggregate(steps, F.lit(0), advance)

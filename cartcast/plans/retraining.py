@@ -16,7 +16,7 @@ from cartcast.features.candidates import model_table, read_model_table
 from cartcast.functions.eval_sets import is_train
 from cartcast.ingest.files import ingest_csv_folder
 from cartcast.models.reorder_model import TreeParameters
-from cartcast.models.validation import holdout_cutoff
+from cartcast.models.validation import holdout_scores, model_cutoff
 from cartcast.plans.prediction import CUTOFF_SWEEP, refit_and_publish
 from cartcast.sources.filesystem import child_names, is_complete
 from cartcast.sources.literals import literal_rows
@@ -52,7 +52,8 @@ def features_stage(run: Run) -> int:
 
 def cutoff_stage(run: Run) -> int:
     train_rows = read_model_table(run.spark, run.folder("features")).where(is_train())
-    choice = holdout_cutoff(train_rows, Tables(run.spark, run.folder("ingest")).train_lines)
+    train_lines = Tables(run.spark, run.folder("ingest")).train_lines
+    choice = model_cutoff(holdout_scores(train_rows), train_lines)
     return write_table(choice.sweep, run.folder("cutoff"), CUTOFF_SWEEP).count()
 
 

@@ -5,20 +5,19 @@ are left out.
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StringType, StructField, StructType
 
-from cartcast.sources.tables import replacing_writer
+from cartcast.sources.tables import cast_to, replacing_writer
 
 
 def write_json_export(rows: DataFrame, path: str) -> None:
     """Replace the export at ``path``."""
-    replacing_writer(_cast_to(rows, _as_exported(rows.schema))).json(path, ignoreNullFields=True)
+    replacing_writer(cast_to(rows, _as_exported(rows.schema))).json(path, ignoreNullFields=True)
 
 
 def read_json_export(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read an export back as ``schema``. Nothing is inferred, and a damaged line is an error."""
-    return _cast_to(spark.read.json(path, schema=_as_exported(schema), mode="FAILFAST"), schema)
+    return cast_to(spark.read.json(path, schema=_as_exported(schema), mode="FAILFAST"), schema)
 
 
 def _as_exported(schema: StructType) -> StructType:
@@ -30,7 +29,3 @@ def _as_exported(schema: StructType) -> StructType:
             for field in schema
         ]
     )
-
-
-def _cast_to(rows: DataFrame, schema: StructType) -> DataFrame:
-    return rows.select(*[F.col(field.name).cast(field.dataType) for field in schema])

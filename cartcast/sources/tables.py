@@ -3,6 +3,8 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cartcast.sources import schemas
 from cartcast.sources.filesystem import is_complete
@@ -57,6 +59,11 @@ class Tables:
         return self[schemas.DELIVERED_LINES]
 
 
+def cast_to(rows: DataFrame, schema: StructType) -> DataFrame:
+    """The schema's columns in its order and types. Fractions are cut toward zero."""
+    return rows.select(*[F.col(field.name).cast(field.dataType) for field in schema])
+
+
 def replacing_writer(rows: DataFrame) -> DataFrameWriter:
     """A writer that replaces earlier output and marks its folder once the write is committed."""
     return rows.write.mode("overwrite").option(
