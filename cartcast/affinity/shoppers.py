@@ -30,7 +30,7 @@ def look_alikes(purchases: DataFrame, min_products: int = 10, threshold: float =
         .agg(F.sort_array(F.collect_list("product_id")).alias("items"))
         .where(F.size("items") >= min_products)
     )
-    pairs = similar_sets(sets, threshold).select("id", "other_id", "shared", "similarity")
+    pairs = similar_sets(sets, threshold)
     return pairs.toDF("user_id", "other_user_id", "shared_products", "similarity")
 
 

@@ -80,8 +80,10 @@ def similar_sets(sets: DataFrame, threshold: float, miss_chance: float = 0.02) -
     between_sets = verified.withColumns(
         {"id": F.least("id", "other_id"), "other_id": F.greatest("id", "other_id")}
     )
-    between_copies = _meet(_in_blocks(copies, "original"), "original")
-    return between_sets.union(between_copies.select("id", "other_id", "shared", F.lit(1.0)))
+    between_copies = _meet(_in_blocks(copies, "original"), "original").select(
+        "id", "other_id", "shared", F.lit(1.0).alias("similarity")
+    )
+    return between_copies.unionByName(between_sets)
 
 
 def _copies(sets: DataFrame) -> DataFrame:

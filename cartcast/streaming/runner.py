@@ -41,7 +41,7 @@ class Pace:
 def read_stream(spark: SparkSession, data_dir: str, name: str, pace: Pace) -> DataFrame:
     """An input table as a stream of its files, with its declared schema."""
     schema = SCHEMAS[name]
-    reader = spark.readStream.schema(schema).option("maxFileAge", _ANY_AGE)
+    reader = spark.readStream.schema(schema).options(maxFileAge=_ANY_AGE, recursiveFileLookup=True)
     if pace.files_per_batch:
         reader = reader.option("maxFilesPerTrigger", pace.files_per_batch)
     # A plain path must be a folder, while a pattern also matches a table that is a single file.
