@@ -51,13 +51,16 @@ def wrong_flags(orders: DataFrame, prior_lines: DataFrame, train_lines: DataFram
         F.min(number).alias("first_number"), (flagged_too_early | left_unflagged).alias("is_faulty")
     )
     faulty = materialize(histories.where("is_faulty"), "faulty-pairs")
-    alike = ("user_id", "order_number", "expected_flag")
+    # Grouping by a struct does not lean on the join's partitioning, which leaves Spark free to
+    # split a huge order.
+    line = F.struct("line_set", "order_id", "product_id", "user_id", number, "expected_flag")
     return (
         purchases.join(faulty, pair)
         .withColumn("expected_flag", (number > F.col("first_number")).cast("long"))
         .where(F.col("reordered") != F.col("expected_flag"))
-        .groupBy("line_set", "order_id", "product_id")
-        .agg(*[F.max(name).alias(name) for name in alike], F.count("*").alias("wrong_lines"))
+        .groupBy(line.alias("line"))
+        .agg(F.count("*").alias("wrong_lines"))
+        .select("line.*", "wrong_lines")
     )
 
 

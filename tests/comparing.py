@@ -8,6 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from cartcast.sources.schemas import SCHEMAS
+from tests.sessions import as_arrow
 
 
 def run_sql(data_dir: str, sql: str, **extra_tables: pa.Table) -> pa.Table:
@@ -38,10 +39,7 @@ def _sorted(table: pa.Table) -> pa.Table:
 
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Same columns, types and rows, in any row order. Doubles may differ by rounding only."""
-    actual, expected = (
-        _sorted(rows if isinstance(rows, pa.Table) else rows.toArrow())
-        for rows in (actual, expected)
-    )
+    actual, expected = _sorted(as_arrow(actual)), _sorted(as_arrow(expected))
     assert [(field.name, _kind(field.type)) for field in actual.schema] == [
         (field.name, _kind(field.type)) for field in expected.schema
     ]

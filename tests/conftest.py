@@ -1,7 +1,9 @@
 """The Spark session and the data folders that the tests share."""
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import ExitStack
+from functools import cache
 
 import pytest
 
@@ -28,8 +30,7 @@ def spark():
     local = {
         "spark.master": "local[*]",
         "spark.driver.memory": "6g",
-        # Tiny inputs never repay the optimising JIT compiler.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
     }
@@ -74,6 +75,24 @@ def data_dir(request) -> str:
     return request.getfixturevalue(f"{request.param}_dir")
 
 
+@pytest.fixture(scope="module")
+def result_of(request, spark):
+    """A function that gives the rows of one of the test module's ``JOBS`` on a data folder.
+
+    All of them are run side by side on first use, as each leaves most cores idle on small input.
+    """
+
+    @cache
+    def run_all(folder):
+        def run(job):
+            return job(spark, folder).toArrow()
+
+        with ThreadPoolExecutor(os.cpu_count()) as pool:
+            return {job: pool.submit(run, job) for job in request.module.JOBS}
+
+    return lambda job, folder: run_all(folder)[job].result()
+
+
 @pytest.fixture(scope="session")
 def sample_rows(spark, sample_dir):
     """The stored model table of the sample."""

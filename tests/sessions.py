@@ -5,6 +5,7 @@ from collections.abc import Iterator, Mapping
 from contextlib import contextmanager, redirect_stdout
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -30,8 +31,12 @@ def plan_of(rows: DataFrame, mode: str = "simple") -> str:
     return text.getvalue()
 
 
-def frame(rows: DataFrame, *sort_by: str) -> pd.DataFrame:
-    return rows.toArrow().to_pandas().sort_values(list(sort_by), ignore_index=True)
+def as_arrow(rows: DataFrame | pa.Table) -> pa.Table:
+    return rows if isinstance(rows, pa.Table) else rows.toArrow()
+
+
+def frame(rows: DataFrame | pa.Table, *sort_by: str) -> pd.DataFrame:
+    return as_arrow(rows).to_pandas().sort_values(list(sort_by), ignore_index=True)
 
 
 def tuples(rows: DataFrame) -> list[tuple]:

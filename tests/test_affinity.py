@@ -20,8 +20,8 @@ OWNED = f"SELECT DISTINCT user_id, product_id, aisle_id FROM ({CATALOGUED_PURCHA
 
 
 @pytest.mark.parametrize("job", JOBS)
-def test_job_matches_its_sql(spark, data_dir, job):
-    assert_matches_sql(job(spark, data_dir), data_dir, JOBS[job])
+def test_job_matches_its_sql(result_of, data_dir, job):
+    assert_matches_sql(result_of(job, data_dir), data_dir, JOBS[job])
 
 
 @pytest.mark.parametrize(

@@ -71,6 +71,7 @@ def test_the_lines_of_a_huge_order_are_split_over_tasks(spark, one_huge_order, c
         {
             "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
+            "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
             "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
         }
     )

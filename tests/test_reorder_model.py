@@ -17,6 +17,25 @@ from tests.measures import auc, bootstrap_weights, pooled_f1
 from tests.sessions import frame
 
 KEY = ["order_id", "product_id"]
+JOBS = (
+    comparison.compare_classifiers,
+    comparison.feature_group_ablation,
+    comparison.feature_importance,
+    expected_f1.model_expected_f1_baskets,
+    explanations.explain_predictions,
+    model_quality.model_error_slices,
+    model_quality.model_gain_interval,
+    model_quality.model_order_f1_sweep,
+    model_quality.model_score_buckets,
+    validation.out_of_fold_scores,
+    validation.tune_model_cutoff,
+    validation.validation_scores,
+)
+
+
+@pytest.fixture(scope="module")
+def on_sample(result_of, sample_dir):
+    return lambda job: result_of(job, sample_dir)
 
 
 @pytest.fixture(scope="module")
@@ -25,8 +44,8 @@ def train_frame(sample_frame):
 
 
 @pytest.fixture(scope="module")
-def scores(spark, sample_dir):
-    return frame(validation.validation_scores(spark, sample_dir), *KEY)
+def scores(on_sample):
+    return frame(on_sample(validation.validation_scores), *KEY)
 
 
 @pytest.fixture(scope="module")
@@ -78,8 +97,8 @@ def test_the_fit_rows_alone_in_any_layout_give_the_same_model(sample_rows, score
     assert auc_of_models([model], validate_rows) == pytest.approx([expected_auc])
 
 
-def test_each_fold_is_scored_by_a_model_of_the_others(spark, sample_dir, sample_rows, train_frame):
-    found = frame(validation.out_of_fold_scores(spark, sample_dir), *KEY)
+def test_each_fold_is_scored_by_a_model_of_the_others(on_sample, sample_rows, train_frame):
+    found = frame(on_sample(validation.out_of_fold_scores), *KEY)
     assert found[KEY].equals(train_frame[KEY])
     users = found.groupby("fold").user_id.nunique() / found.user_id.nunique()
     assert users.between(0.25, 0.42).all() and users.sum() == pytest.approx(1)
@@ -90,19 +109,19 @@ def test_each_fold_is_scored_by_a_model_of_the_others(spark, sample_dir, sample_
     np.testing.assert_allclose(frame(alone, *KEY).probability, found.probability[found.fold == 1])
 
 
-def test_the_cutoff_sweep_is_that_of_the_validation_scores(spark, sample_dir, unseen):
-    buckets = model_quality.model_score_buckets(spark, sample_dir)
+def test_the_cutoff_sweep_is_that_of_the_validation_scores(on_sample, sample_dir, unseen):
+    buckets = on_sample(model_quality.model_score_buckets)
     found = frame(buckets, "score_bucket").set_index("score_bucket")
     assert found.num_rows.equals(unseen.groupby("score_bucket").size())
     np.testing.assert_allclose(found.observed_rate, unseen.groupby("score_bucket").reordered.mean())
-    sweep = validation.tune_model_cutoff(spark, sample_dir)
-    assert_same_rows(sweep, run_sql(sample_dir, sql.SWEEP_OF_BUCKETS, buckets=buckets.toArrow()))
+    sweep = on_sample(validation.tune_model_cutoff)
+    assert_same_rows(sweep, run_sql(sample_dir, sql.SWEEP_OF_BUCKETS, buckets=buckets))
     baseline_sweep = run_sql(sample_dir, sql.BASELINE_SWEEP).to_pandas()
     assert frame(sweep).f1.max() >= 0.9 * baseline_sweep.f1.max()
 
 
-def test_mean_order_f1_counts_first_time_products_as_misses(spark, sample_dir, unseen):
-    found = frame(model_quality.model_order_f1_sweep(spark, sample_dir), "cutoff")
+def test_mean_order_f1_counts_first_time_products_as_misses(on_sample, sample_dir, unseen):
+    found = frame(on_sample(model_quality.model_order_f1_sweep), "cutoff")
     lines = run_sql(sample_dir, "FROM order_products_train").to_pandas()
     sizes = lines.groupby("order_id").product_id.nunique()
     sizes = sizes.reindex(unseen.order_id.unique(), fill_value=0)
@@ -115,8 +134,8 @@ def test_mean_order_f1_counts_first_time_products_as_misses(spark, sample_dir, u
     np.testing.assert_allclose(found.mean_f1, expected)
 
 
-def test_error_slices_divide_up_the_validation_rows(spark, sample_dir, unseen, reorder_share):
-    found = frame(model_quality.model_error_slices(spark, sample_dir), "slice")
+def test_error_slices_divide_up_the_validation_rows(on_sample, unseen, reorder_share):
+    found = frame(on_sample(model_quality.model_error_slices), "slice")
     chosen = best_selection(unseen, unseen.score_bucket, reorder_share)
     rows = unseen.assign(num_rows=1, selected=chosen, hits=chosen * unseen.reordered)
     counts = ["num_rows", "selected", "hits"]
@@ -134,8 +153,8 @@ def test_error_slices_divide_up_the_validation_rows(spark, sample_dir, unseen, r
         np.testing.assert_allclose(reported, expected)
 
 
-def test_the_gain_interval_agrees_with_a_paired_bootstrap(spark, sample_dir, unseen, reorder_share):
-    (found,) = model_quality.model_gain_interval(spark, sample_dir).collect()
+def test_the_gain_interval_agrees_with_a_paired_bootstrap(on_sample, unseen, reorder_share):
+    (found,) = frame(on_sample(model_quality.model_gain_interval)).itertuples()
     rate_buckets = np.floor(100 * unseen.upf_perc_all_orders + 0.5 + 1e-9)
     model = best_selection(unseen, unseen.score_bucket, reorder_share)
     baseline = best_selection(unseen, rate_buckets, reorder_share)
@@ -181,8 +200,8 @@ def test_fitting_without_rows_is_an_error(sample_rows):
         fit_reorder_model(sample_rows.limit(0))
 
 
-def test_a_users_history_with_the_product_matters_most(spark, sample_dir):
-    found = frame(comparison.feature_importance(spark, sample_dir), "importance_rank")
+def test_a_users_history_with_the_product_matters_most(on_sample):
+    found = frame(on_sample(comparison.feature_importance), "importance_rank")
     assert found.sort_values("slot").feature.tolist() == list(FEATURES)
     assert found.equals(found.sort_values(["importance", "slot"], ascending=[False, True]))
     assert found.importance.sum() == pytest.approx(1)
@@ -190,8 +209,8 @@ def test_a_users_history_with_the_product_matters_most(spark, sample_dir):
     assert is_user_product[0] and found.importance[is_user_product].sum() > 0.5
 
 
-def test_dropping_the_user_product_features_costs_most(spark, sample_dir, unseen):
-    found = frame(comparison.feature_group_ablation(spark, sample_dir)).set_index("dropped_group")
+def test_dropping_the_user_product_features_costs_most(on_sample, unseen):
+    found = frame(on_sample(comparison.feature_group_ablation)).set_index("dropped_group")
     sizes = {"none": 24, "user_product": 13, "user": 16, "product": 21, "category": 22}
     assert found.num_features.to_dict() == sizes
     assert found.auc["none"] == pytest.approx(auc(unseen.probability, unseen.reordered))
@@ -199,8 +218,8 @@ def test_dropping_the_user_product_features_costs_most(spark, sample_dir, unseen
     assert found.auc_loss.idxmax() == "user_product"
 
 
-def test_all_three_classifiers_hold_up_on_new_users(spark, sample_dir, scores, unseen):
-    found = frame(comparison.compare_classifiers(spark, sample_dir), *KEY)
+def test_all_three_classifiers_hold_up_on_new_users(on_sample, scores, unseen):
+    found = frame(on_sample(comparison.compare_classifiers), *KEY)
     np.testing.assert_allclose(found.p_boosted, scores.probability)
     for name in ("p_boosted", "p_forest", "p_logistic"):
         assert_rivals_the_purchase_rate(found[name], unseen)
@@ -213,8 +232,8 @@ def test_contributions_add_up_to_the_log_odds(final_model, sample_rows):
     np.testing.assert_allclose(explained, log_odds, atol=1e-9)
 
 
-def test_every_predicted_product_gets_its_strongest_reasons(spark, sample_dir, final_scores):
-    found = frame(explanations.explain_predictions(spark, sample_dir), *KEY, "reason_rank")
+def test_every_predicted_product_gets_its_strongest_reasons(on_sample, final_scores):
+    found = frame(on_sample(explanations.explain_predictions), *KEY, "reason_rank")
     predicted = final_scores[final_scores.probability >= SERVING_CUTOFF / 100]
     assert found[found.reason_rank == 1][KEY].values.tolist() == predicted[KEY].values.tolist()
     assert found.reason_rank.max() == explanations.REASONS
@@ -223,8 +242,8 @@ def test_every_predicted_product_gets_its_strongest_reasons(spark, sample_dir, f
     assert len(by_rate) > 0 and by_rate.feature_value.equals(by_rate.upf_perc_all_orders)
 
 
-def test_baskets_sized_by_the_model_reach_its_best_expected_f1(spark, sample_dir, final_scores):
-    found = frame(expected_f1.model_expected_f1_baskets(spark, sample_dir), "order_id")
+def test_baskets_sized_by_the_model_reach_its_best_expected_f1(on_sample, final_scores):
+    found = frame(on_sample(expected_f1.model_expected_f1_baskets), "order_id")
     expected = final_scores.groupby("order_id").probability.agg(
         lambda chances: expected_f1.expected_f1_by_size(np.sort(chances)[::-1]).max()
     )

@@ -3,6 +3,7 @@
 import pandas as pd
 import pytest
 
+from cartcast import workspace
 from cartcast.evaluation.sql import HELD_OUT_COVERAGE
 from cartcast.features.candidates import model_table, read_model_table
 from cartcast.features.sql import MODEL_TABLE
@@ -43,9 +44,9 @@ def modification_times(folder):
     return {path: path.stat().st_mtime_ns for path in folder.rglob("*")}
 
 
-def test_the_full_run_publishes_the_tuned_models_baskets(spark, sample_dir, configure, tmp_path):
+def test_the_full_run_publishes_the_tuned_models_baskets(spark, sample_dir, monkeypatch, tmp_path):
     output, scratch = tmp_path / "out", str(tmp_path / "scratch")
-    configure({"spark.checkpoint.dir": scratch})
+    monkeypatch.setattr(workspace, "shared_root", lambda _: scratch)
     returned = dict(predict_test_baskets(spark, sample_dir, str(output)).collect())
     assert child_names(spark, scratch) == []
 
