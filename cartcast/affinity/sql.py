@@ -1,6 +1,6 @@
 """The affinity jobs' results stated plainly in DuckDB SQL, for the tests to compare with."""
 
-from cartcast.features.sql import PRIOR_PURCHASES
+from cartcast.features.sql import CATALOGUED_PURCHASES, PRIOR_PURCHASES
 
 _MEMBERS = "SELECT DISTINCT order_id, product_id FROM order_products_prior"
 _BASKET_COUNT = "SELECT count(DISTINCT order_id) FROM order_products_prior"
@@ -91,3 +91,24 @@ FROM owned AS a JOIN owned AS b ON a.product_id = b.product_id AND a.user_id < b
 GROUP BY a.user_id, b.user_id, a.size, b.size
 HAVING similarity >= 0.5
 """
+
+OWNED_PRODUCTS = f"SELECT DISTINCT user_id, product_id, aisle_id FROM ({CATALOGUED_PURCHASES})"
+
+UNBOUGHT_BEST_SELLERS = f"""
+WITH owned AS ({OWNED_PRODUCTS}), ranked AS (
+    SELECT product_id, row_number() OVER (ORDER BY count(*) DESC, product_id) AS place
+    FROM owned
+    GROUP BY product_id
+)
+SELECT user_id, product_id
+FROM (SELECT user_id, unnest(range(1, count(*) + 11)) AS place FROM owned GROUP BY user_id)
+JOIN ranked USING (place)
+ANTI JOIN owned USING (user_id, product_id)
+QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY place) <= 10
+"""
+
+TRAIN_PURCHASES = """
+SELECT DISTINCT user_id, product_id
+FROM order_products_train JOIN user_orders USING (order_id)
+WHERE eval_set = 'train'
+"""

@@ -83,8 +83,15 @@ def find_substitutes(lines: DataFrame, products: DataFrame, count: int = SUBSTIT
         )
     )
     nearest = nearest_in_group(materialize(points, "product-vectors"), "aisle_id", count)
-    return nearest.select("id", "rank", "other_id", "similarity").toDF(
-        "product_id", "list_rank", "substitute_id", "similarity"
+    listed = nearest.withColumnsRenamed(
+        {"id": "product_id", "rank": "list_rank", "other_id": "substitute_id"}
+    )
+    names = products.select("product_id", "product_name")
+    named = listed.join(names, "product_id").join(
+        names.toDF("substitute_id", "substitute_name"), "substitute_id"
+    )
+    return named.select(
+        "product_id", "product_name", "list_rank", "substitute_id", "substitute_name", "similarity"
     )
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cartcast.affinity import itemsets, network, pairs, recommendations, shoppers, substitutes
 from cartcast.audits import histories, integrity
 from cartcast.evaluation import baseline_quality, feature_checks, model_quality, replay
-from cartcast.features import candidates, exchange, history, orders, purchases
+from cartcast.features import candidates, exchange, history, orders, purchases, rewind
 from cartcast.ingest import catalog_history, deliveries, files, order_merge, stats_refresh
 from cartcast.insights import buy_again, categories, habits, reorder_rates
 from cartcast.models import (
@@ -44,6 +44,7 @@ JOBS = (
     histories.reordered_flag_audit,
     integrity.integrity_audit,
     candidates.model_table,
+    rewind.rewound_model_table,
     exchange.import_model_table,
     exchange.model_table_json_import,
     history.user_product_features,
@@ -87,6 +88,7 @@ JOBS = (
     feature_checks.feature_auc,
     feature_checks.feature_correlations,
     feature_checks.train_test_drift,
+    feature_checks.candidate_recency_curve,
     replay.buy_again_ranking_quality,
     replay.rolling_backtest,
     retraining.retrain,
@@ -98,6 +100,7 @@ JOBS = (
     habits.repurchase_intervals,
     habits.repurchase_survival,
     habits.purchase_streaks,
+    habits.reorder_reminders,
     reorder_rates.reorder_rate_drivers,
     itemsets.frequent_product_sets,
     network.product_families,

@@ -7,7 +7,7 @@ from cartcast.features.candidates import model_rows, stored_train_rows
 from cartcast.features.columns import FEATURES
 from cartcast.functions.eval_sets import is_test, is_train
 from cartcast.operators.correlation import pairwise_correlations
-from cartcast.operators.histograms import area_under_roc, compare_samples
+from cartcast.operators.histograms import area_under_roc, compare_samples, cumulate
 from cartcast.sources.tables import Tables
 
 
@@ -31,6 +31,22 @@ def count_nulls(rows: DataFrame) -> DataFrame:
     )
 
 
+def recency_curve(train_rows: DataFrame) -> DataFrame:
+    """Rows and bought rows by the orders since the last purchase, with their running shares."""
+    histogram = train_rows.groupBy(F.col("upf_orders_since_last_order").alias("orders_since")).agg(
+        F.lit(0).alias("series"),
+        F.count("*").alias("num_rows"),
+        F.sum("reordered").alias("positives"),
+    )
+    return cumulate(histogram, "series", "orders_since", ["num_rows", "positives"]).select(
+        "orders_since",
+        "num_rows",
+        "positives",
+        F.try_divide("num_rows_so_far", "num_rows_in_all").alias("rows_kept"),
+        F.try_divide("positives_so_far", "positives_in_all").alias("positives_kept"),
+    )
+
+
 def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the nulls of every model table column, and flag those that only test rows have."""
     return count_nulls(model_rows(Tables(spark, data_dir)))
@@ -56,3 +72,8 @@ def train_test_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return comparison.toDF(
         "feature", "train_values", "test_values", "train_mean", "test_mean", "ks_distance"
     )
+
+
+def candidate_recency_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show the rows saved and the reorders lost if long-unbought products were no candidates."""
+    return recency_curve(model_rows(Tables(spark, data_dir)).where(is_train()))

@@ -134,3 +134,13 @@ SELECT h AS history_orders, num_orders, count(*) FILTER (is_predicted) AS predic
 FROM (SELECT h, count(*) AS num_orders FROM later_orders GROUP BY h) LEFT JOIN per_product USING (h)
 GROUP BY h, num_orders
 """
+
+RECENCY_CURVE = f"""
+SELECT upf_orders_since_last_order AS orders_since, count(*) AS num_rows,
+       count(*) FILTER (reordered = 1) AS positives,
+       sum(num_rows) OVER recent / sum(num_rows) OVER () AS rows_kept,
+       sum(positives) OVER recent / nullif(sum(positives) OVER (), 0) AS positives_kept
+FROM ({TRAIN_ROWS})
+GROUP BY upf_orders_since_last_order
+WINDOW recent AS (ORDER BY upf_orders_since_last_order)
+"""

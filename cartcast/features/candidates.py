@@ -1,14 +1,14 @@
 """The model table: every held-out order paired with each product its user bought before."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartcast.features.columns import MODEL_TABLE_SCHEMA
 from cartcast.features.history import history_features
 from cartcast.functions.eval_sets import is_held_out, is_train
 from cartcast.operators.joins import fan_out_join, shuffle_join
-from cartcast.sources.tables import Tables, table_path, write_table
-from cartcast.workspace import materialize, output_folder, scratch_scope
+from cartcast.sources.tables import Tables, table_path, write_parquet, write_table
+from cartcast.workspace import output_folder, scratch_path, scratch_scope
 
 MODEL_TABLE = "model_table"
 
@@ -45,15 +45,17 @@ def with_labels(candidates: DataFrame) -> DataFrame:
     return candidates.withColumn("reordered", label).drop("basket")
 
 
+def model_rows_for(history: DataFrame, held_out: DataFrame) -> DataFrame:
+    """The model table's columns for these held-out orders, from history features."""
+    return with_labels(attach_orders(history, held_out)).select(*MODEL_TABLE_SCHEMA.names)
+
+
 def build_model_table(
     orders: DataFrame, prior_lines: DataFrame, train_lines: DataFrame, products: DataFrame
 ) -> DataFrame:
     """Features and label of every candidate. Only the label depends on the train baskets."""
-    candidates = attach_orders(
-        history_features(orders, prior_lines, products),
-        held_out_orders(orders, train_lines, products),
-    )
-    return with_labels(candidates).select(*MODEL_TABLE_SCHEMA.names)
+    history = history_features(orders, prior_lines, products)
+    return model_rows_for(history, held_out_orders(orders, train_lines, products))
 
 
 def model_rows(tables: Tables) -> DataFrame:
@@ -61,9 +63,16 @@ def model_rows(tables: Tables) -> DataFrame:
     return build_model_table(tables.orders, tables.prior_lines, tables.train_lines, tables.products)
 
 
+def stored_model_rows(tables: Tables, wanted: Column | None = None) -> DataFrame:
+    """All model rows or the ``wanted`` ones, in scratch space, for a caller that rereads them."""
+    path = scratch_path(tables.spark, "model-rows")
+    with scratch_scope(tables.spark):
+        rows = model_rows(tables)
+        return write_parquet(rows if wanted is None else rows.where(wanted), path)
+
+
 def stored_train_rows(tables: Tables) -> DataFrame:
-    """The model table's train rows in scratch space, for a caller that reads them repeatedly."""
-    return materialize(model_rows(tables).where(is_train()), "train-rows")
+    return stored_model_rows(tables, is_train())
 
 
 def read_model_table(spark: SparkSession, folder: str) -> DataFrame:

@@ -113,6 +113,23 @@ FROM (
 
 TRAIN_ROWS = f"SELECT * FROM ({MODEL_TABLE}) WHERE eval_set = 'train'"
 
+REWOUND_MODEL_TABLE = f"""
+WITH relabelled AS (
+    SELECT order_id, user_id, order_number, days_since_prior_order,
+           if(history_position = last_position, 'train', 'prior') AS eval_set
+    FROM ({PRIOR_ORDERS})
+), lines AS (
+    FROM order_products_prior
+)
+FROM (
+    WITH user_orders AS (FROM relabelled),
+         order_products_prior AS (
+             FROM lines SEMI JOIN (FROM relabelled WHERE eval_set = 'prior') USING (order_id)),
+         order_products_train AS (FROM lines)
+    {MODEL_TABLE}
+)
+"""
+
 _NARROWED = [f"trunc({name})::INT AS {name}" for name in (*DAY_FEATURES, *COUNT_FEATURES)]
 
 TRAINING_INPUT = f"""

@@ -3,14 +3,19 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartcast.features.purchases import with_categories
+from cartcast.features.orders import prior_timeline, user_spans
+from cartcast.features.purchases import basket_products, prior_purchases, with_categories
 from cartcast.features.sequences import IN_HISTORY, PAIR, dated_purchases, number_purchases
 from cartcast.functions.arithmetic import total
 from cartcast.operators.histograms import cumulate
+from cartcast.operators.joins import shuffle_join
 from cartcast.operators.sequences import with_previous, with_running_totals
 from cartcast.operators.top_k import top_k
 from cartcast.sources.tables import Tables
 
+HABIT_PURCHASES = 3
+LAPSE_INTERVALS = 3
+
 
 def interval_summary(purchases: DataFrame) -> DataFrame:
     """Per product: the mean, median and 90th percentile of the days between a user's purchases.
@@ -99,6 +104,34 @@ def streak_summary(purchases: DataFrame) -> DataFrame:
     )
 
 
+def due_dates(timeline: DataFrame, prior_lines: DataFrame) -> DataFrame:
+    """When each habit is next due, in days after its user's last prior order.
+
+    A habit is a product bought in several orders over more than one day. It is ``upcoming`` until
+    its usual interval has passed, then ``overdue``, and after a few such intervals ``lapsed``.
+    """
+    day, times = "days_since_first_order", F.count("*")
+    habits = (
+        prior_purchases(timeline, basket_products(prior_lines))
+        .groupBy(*PAIR)
+        .agg(
+            times.alias("times_bought"),
+            F.try_divide(F.max(day) - F.min(day), times - 1).alias("usual_days"),
+            F.max(day).alias("last_day"),
+        )
+        .where((F.col("times_bought") >= HABIT_PURCHASES) & (F.col("usual_days") > 0))
+    )
+    usual, idle = F.col("usual_days"), F.col("uf_days_bw_first_last_order") - F.col("last_day")
+    status = F.when(idle < usual, "upcoming").when(idle < LAPSE_INTERVALS * usual, "overdue")
+    return shuffle_join(habits, user_spans(timeline), "user_id").select(
+        *PAIR,
+        "times_bought",
+        "usual_days",
+        (usual - idle).alias("due_in_days"),
+        status.otherwise("lapsed").alias("status"),
+    )
+
+
 def repurchase_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how many days pass before users buy each product again."""
     tables = Tables(spark, data_dir)
@@ -115,3 +148,9 @@ def purchase_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell live habits from lapsed ones by the runs of orders in which a user bought a product."""
     tables = Tables(spark, data_dir)
     return streak_summary(dated_purchases(tables.orders, tables.prior_lines))
+
+
+def reorder_reminders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Say when each user will run out of each regular product, going by their own rhythm."""
+    tables = Tables(spark, data_dir)
+    return due_dates(prior_timeline(tables.orders), tables.prior_lines)

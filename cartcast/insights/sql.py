@@ -1,6 +1,6 @@
 """The reports' results stated plainly in DuckDB SQL, for the tests to compare with."""
 
-from cartcast.features.sql import CATALOGUED_PURCHASES, PRIOR_PURCHASES
+from cartcast.features.sql import CATALOGUED_PURCHASES, PRIOR_PURCHASES, USER_ORDER_STATS
 
 DISTINCT_PURCHASES = f"""
 SELECT DISTINCT user_id, product_id, history_position, last_position, days_since_first_order
@@ -144,3 +144,20 @@ SELECT user_id, product_id, count(*) FILTER (starts_run) AS num_streaks,
 FROM measured
 GROUP BY user_id, product_id
 """
+
+DUE_DATES = f"""
+WITH gaps AS (
+    SELECT *, days_since_first_order - lag(days_since_first_order) OVER (
+        PARTITION BY user_id, product_id ORDER BY history_position) AS gap
+    FROM ({DISTINCT_PURCHASES})
+), habits AS (
+    SELECT user_id, product_id, count(*) AS times_bought, mean(gap) AS usual_days,
+           min(days_bw_first_last_order - days_since_first_order) AS idle
+    FROM gaps JOIN ({USER_ORDER_STATS}) USING (user_id)
+    GROUP BY user_id, product_id
+)
+SELECT * EXCLUDE (idle), usual_days - idle AS due_in_days,
+       if(idle >= 3 * usual_days, 'lapsed', if(due_in_days > 0, 'upcoming', 'overdue')) AS status
+FROM habits
+WHERE times_bought >= 3 AND usual_days > 0
+"""

@@ -6,12 +6,11 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartcast.features.candidates import model_rows
+from cartcast.features.candidates import model_rows, stored_model_rows
 from cartcast.features.columns import DAY_FEATURES, FEATURES
 from cartcast.functions.eval_sets import is_train
 from cartcast.operators.histograms import column_medians
 from cartcast.sources.tables import Tables
-from cartcast.workspace import materialize
 
 VECTOR = "features"
 
@@ -50,7 +49,7 @@ def feature_medians(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each candidate's 24 features in slot order, and the slots (from 1) that were filled."""
-    rows = materialize(model_rows(Tables(spark, data_dir)), "model-rows")
+    rows = stored_model_rows(Tables(spark, data_dir))
     slot_if_null = [F.isnull(name).cast("int") * slot for slot, name in enumerate(FEATURES, 1)]
     return rows.select(
         "order_id",

@@ -3,11 +3,13 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartcast.features.candidates import model_rows
 from cartcast.functions.draws import uniform
 from cartcast.functions.eval_sets import is_train
-from cartcast.models.baseline import baseline_candidates
-from cartcast.sources.tables import Tables
+from cartcast.sources.tables import Tables, write_table
+from cartcast.workspace import output_folder, scratch_scope
 
+HOLDOUT_SPLIT = "holdout_split"
 FIT, VALIDATE = "fit", "validate"
 FIT_SHARE = 0.8
 SPLIT_SEED = 1
@@ -29,11 +31,14 @@ def split_by_user(train_rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     return train_rows.where(user_side() == FIT), train_rows.where(user_side() == VALIDATE)
 
 
-def user_holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show each train user's side of the 80/20 split, with their rows and bought rows."""
-    train_rows = baseline_candidates(Tables(spark, data_dir)).where(is_train())
-    return train_rows.groupBy("user_id").agg(
-        user_side().alias("side"),
-        F.count("*").alias("num_rows"),
-        F.sum("reordered").alias("positives"),
+def user_holdout_split(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Store the train rows as a fit and a validate partition; show each user's side and rows."""
+    folder = output_folder(spark, output_dir)
+    with scratch_scope(spark):
+        rows = model_rows(Tables(spark, data_dir)).where(is_train()).withColumn("side", user_side())
+        stored = write_table(rows, folder, HOLDOUT_SPLIT, partition_by=["side"])
+    return stored.groupBy("user_id", "side").agg(
+        F.count("*").alias("num_rows"), F.sum("reordered").alias("positives")
     )

@@ -92,3 +92,27 @@ FROM (
 )
 GROUP BY ALL
 """
+
+KNOWN_SIZES = """
+WITH sized AS (
+    SELECT *,
+           (SELECT count(DISTINCT product_id) FROM order_products_prior AS line
+            WHERE line.order_id = o.order_id) AS prior_size,
+           (SELECT count(DISTINCT product_id) FROM order_products_train AS line
+            WHERE line.order_id = o.order_id) AS train_size
+    FROM user_orders AS o
+)
+SELECT order_id, user_id, eval_set,
+       mean(prior_size) FILTER (eval_set = 'prior') OVER (PARTITION BY user_id) AS mean_prior_size,
+       if(eval_set = 'train', train_size, NULL) AS actual_size
+FROM sized
+QUALIFY eval_set IN ('train', 'test') AND mean_prior_size IS NOT NULL
+"""
+
+KNOWN_GAPS = """
+SELECT order_id, user_id, mean_prior_days, days_since_prior_order AS actual_days
+FROM user_orders
+JOIN (SELECT user_id, mean(days_since_prior_order) AS mean_prior_days
+      FROM user_orders WHERE eval_set = 'prior' GROUP BY user_id) USING (user_id)
+WHERE eval_set = 'test'
+"""

@@ -1,10 +1,15 @@
 """Finding the keys that would overload a task."""
 
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartcast.settings import task_count
 
+# Pieces reach their tasks by hash, so it takes several per task to load the tasks evenly.
+_PIECES_PER_TASK = 4
+
 
 def hot_keys(rows: DataFrame, key: str, more_than: int) -> dict:
     """Row counts of the largest groups that exceed ``more_than`` rows.
@@ -14,3 +19,8 @@ def hot_keys(rows: DataFrame, key: str, more_than: int) -> dict:
     sizes = rows.where(F.col(key).isNotNull()).groupBy(key).count()
     largest = sizes.where(F.col("count") > more_than).orderBy(F.desc("count"), key)
     return dict(largest.take(task_count(rows.sparkSession)))
+
+
+def pieces_for(spark: SparkSession, row_count: int, rows_per_task: int) -> int:
+    """Into how many pieces to cut this many hot rows."""
+    return _PIECES_PER_TASK * min(math.ceil(row_count / rows_per_task), task_count(spark))

@@ -1,14 +1,14 @@
 """Joins for the cases in which Spark's size estimates mislead it."""
 
-import math
 from collections.abc import Sequence
-from itertools import chain
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from cartcast.operators.hot_keys import hot_keys
+from cartcast.operators.hot_keys import hot_keys, pieces_for
 from cartcast.settings import BROADCAST_ROWS, FAN_OUT_ROWS, task_count
+from cartcast.sources.literals import literal_rows
 
 
 def shuffle_join(
@@ -51,13 +51,19 @@ def fan_out_join(left: DataFrame, right: DataFrame, key: str, right_id: str) ->
     shares by ``right_id`` and its left rows are copied to every share.
     """
     spark = left.sparkSession
-    share_rows, tasks = FAN_OUT_ROWS.of(spark), task_count(spark)
-    hot = hot_keys(right, key, share_rows)
+    most_rows = FAN_OUT_ROWS.of(spark)
+    hot = hot_keys(right, key, most_rows)
     if not hot:
         return shuffle_join(left, right, key)
-    shares_by_key = {value: min(math.ceil(size / share_rows), tasks) for value, size in hot.items()}
-    lookup = F.create_map(*map(F.lit, chain.from_iterable(shares_by_key.items())))
-    shares = F.coalesce(lookup[F.col(key)], F.lit(1)).cast("long")
-    copied = left.withColumn("salt", F.explode(F.sequence(F.lit(0), shares - 1)))
-    dealt = right.withColumn("salt", F.pmod(F.xxhash64(right_id), shares))
-    return shuffle_join(copied.repartition(tasks, key, "salt"), dealt, [key, "salt"]).drop("salt")
+    share_counts = [(value, pieces_for(spark, size, most_rows)) for value, size in hot.items()]
+    schema = StructType([right.schema[key]]).add("shares", "long")
+    salted_keys = broadcast_if_small(literal_rows(spark, share_counts, schema), len(hot))
+
+    def with_salt(rows: DataFrame, salt: Column) -> DataFrame:
+        return rows.join(salted_keys, key, "left").withColumn("salt", salt).drop("shares")
+
+    shares = F.coalesce("shares", F.lit(1))
+    copied = with_salt(left, F.explode(F.sequence(F.lit(0), shares - 1)))
+    dealt = with_salt(right, F.pmod(F.xxhash64(right_id), shares))
+    spread = copied.repartition(task_count(spark), key, "salt")
+    return shuffle_join(spread, dealt, [key, "salt"]).drop("salt")

@@ -8,34 +8,33 @@ optimizer reduces every function below to a single ordinary window.
 The order columns must together identify a row within its group.
 """
 
-import math
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cartcast.operators.hot_keys import hot_keys
+from cartcast.operators.hot_keys import hot_keys, pieces_for
 from cartcast.settings import HOT_GROUP_ROWS, task_count
 from cartcast.workspace import materialize
 
 SLICE = "slice"
-_SLICES_PER_TASK = 4
 
 
 def slice_hot_groups(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
     """Add the column ``slice``: rising along ``order`` in hot groups, null in all others.
 
-    The slices also serve for finer groups that share the key and order, such as a user's
-    purchases of one product.
+    A group is hot if it is large and holds over twice a task's fair share of the rows. The slices
+    also serve finer groups with the same key and order, such as a user's purchases of a product.
     """
     spark = rows.sparkSession
     group_rows = HOT_GROUP_ROWS.of(spark)
-    hot = hot_keys(rows, key, group_rows)
+    large = hot_keys(rows, key, group_rows)
+    fair_share = rows.count() / task_count(spark) if large else 0
+    hot = {value: size for value, size in large.items() if size > 2 * fair_share}
     if not hot:
         return rows.withColumn(SLICE, F.lit(None).cast("int"))
 
-    full_slices = math.ceil(sum(hot.values()) / group_rows)
-    slices = _SLICES_PER_TASK * min(full_slices, task_count(spark))
+    slices = pieces_for(spark, sum(hot.values()), group_rows)
     is_hot = F.col(key).isin(list(hot))
     ranges = rows.where(is_hot).repartitionByRange(slices, key, *order)
     # The ranges come from a sample. Storing them keeps every later step on the same cuts.

@@ -19,7 +19,7 @@ class Setting:
         return int(spark.conf.get(self.key, str(self.default)))
 
 
-# A group with more rows than this is sorted by several tasks instead of one.
+# A group with more rows than this may be sorted by several tasks instead of one.
 HOT_GROUP_ROWS = Setting("spark.cartcast.hotGroupRows", 20_000)
 
 # A join key that multiplies rows by more than this is spread over several tasks.

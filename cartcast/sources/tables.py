@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cartcast.sources import schemas
-from cartcast.sources.filesystem import is_complete
+from cartcast.sources.filesystem import child_names, is_complete
 
 
 def table_path(folder: str, name: str) -> str:
@@ -30,6 +30,13 @@ class Tables:
     def __getitem__(self, name: str) -> DataFrame:
         return read_table(self.spark, self.data_dir, name)
 
+    def create_views(self) -> None:
+        """Make each table that the folder holds available to ``spark.sql`` under its name."""
+        present = child_names(self.spark, self.data_dir)
+        for name in schemas.SCHEMAS:
+            if f"{name}.parquet" in present:
+                self[name].createOrReplaceTempView(name)
+
     @property
     def orders(self) -> DataFrame:
         return self[schemas.ORDERS]

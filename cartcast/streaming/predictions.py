@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartcast.features.candidates import attach_orders, held_out_orders, with_labels
+from cartcast.features.candidates import attach_orders, held_out_orders, model_rows_for
 from cartcast.features.history import history_features
 from cartcast.functions.eval_sets import is_test, is_train
 from cartcast.models.baskets import SERVING_CUTOFF, chosen_products
@@ -32,12 +32,12 @@ def prepare_serving(spark: SparkSession, data_dir: str, folder: str) -> None:
         if not ReorderModel.is_saved(spark, model_path(folder)):
             train_orders = tables.orders.where(is_train())
             known = held_out_orders(train_orders, tables.train_lines, tables.products)
-            train_rows = with_labels(attach_orders(spark.read.parquet(history_path), known))
+            train_rows = model_rows_for(spark.read.parquet(history_path), known)
             fit_reorder_model(materialize(train_rows, "train-rows")).save(spark, model_path(folder))
 
 
 def predict_orders(
-    orders: DataFrame, history: DataFrame, model: ReorderModel, cutoff: int = SERVING_CUTOFF
+    orders: DataFrame, history: DataFrame, model: ReorderModel, cutoff: int
 ) -> DataFrame:
     """A basket for each of the stored ``orders``, also for those whose user has no history."""
     candidates = attach_orders(narrow_to(history, orders, ["user_id"]), orders)
@@ -52,7 +52,11 @@ def predict_orders(
 
 
 def stream_basket_predictions(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = Pace()
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    pace: Pace = Pace(),
+    cutoff: int = SERVING_CUTOFF,
 ) -> DataFrame:
     """Append a predicted basket for each arriving test order, from stored features and model."""
     folder = output_folder(spark, output_dir)
@@ -61,7 +65,8 @@ def stream_basket_predictions(
     model = ReorderModel.load(spark, model_path(folder))
 
     def predict(orders: DataFrame, batch_no: int) -> None:
-        append_batch(predict_orders(orders, history, model), folder, LIVE_PREDICTIONS, batch_no)
+        baskets = predict_orders(orders, history, model, cutoff)
+        append_batch(baskets, folder, LIVE_PREDICTIONS, batch_no)
 
     test_orders = read_stream(spark, data_dir, schemas.ORDERS, pace).where(is_test())
     run_stream(test_orders, f"{folder}/checkpoints/{LIVE_PREDICTIONS}", predict, pace)

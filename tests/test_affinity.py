@@ -16,7 +16,6 @@ JOBS = {
     network.product_families: sql.PRODUCT_FAMILIES,
     network.product_centrality: sql.PRODUCT_CENTRALITY,
 }
-OWNED = f"SELECT DISTINCT user_id, product_id, aisle_id FROM ({CATALOGUED_PURCHASES})"
 
 
 @pytest.mark.parametrize("job", JOBS)
@@ -64,7 +63,7 @@ def test_similar_shoppers_are_exact_and_few_are_missed(spark, data_dir):
 
 
 def test_recommendations_equal_scoring_the_whole_catalogue(spark, messy_dir, tight_limits):
-    owned = run_sql(messy_dir, OWNED).to_pandas()
+    owned = run_sql(messy_dir, sql.OWNED_PRODUCTS).to_pandas()
     buyers = owned.groupby("product_id").size()
     aisle_of = owned.groupby("product_id").aisle_id.first()
     aisle_buyers = owned.groupby("aisle_id").size()
@@ -80,19 +79,8 @@ def test_recommendations_equal_scoring_the_whole_catalogue(spark, messy_dir, tig
 
 
 def test_recommendations_hit_about_as_often_as_best_sellers_and_vary_more(spark, sample_dir):
-    best_sellers = f"""
-        WITH owned AS ({OWNED}), popular AS (
-            SELECT product_id, count(*) AS buyers FROM owned GROUP BY ALL ORDER BY 2 DESC LIMIT 500)
-        SELECT user_id, product_id
-        FROM (FROM (SELECT DISTINCT user_id FROM owned), popular)
-        ANTI JOIN owned USING (user_id, product_id)
-        QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY buyers DESC, product_id) <= 10
-    """
-    bought_next = """
-        SELECT DISTINCT user_id, product_id
-        FROM order_products_train JOIN user_orders USING (order_id) WHERE eval_set = 'train'
-    """
-    plain, bought = (run_sql(sample_dir, text).to_pandas() for text in (best_sellers, bought_next))
+    plain = run_sql(sample_dir, sql.UNBOUGHT_BEST_SELLERS).to_pandas()
+    bought = run_sql(sample_dir, sql.TRAIN_PURCHASES).to_pandas()
     found = frame(recommendations.first_time_recommendations(spark, sample_dir))
     assert len(found) == len(plain)
     assert len(found.merge(bought)) >= 0.9 * len(plain.merge(bought))

@@ -49,8 +49,11 @@ def test_the_prediction_file_has_sorted_ids_and_keeps_empty_baskets(spark, tmp_p
         assert (header, sorted(records)) == ("order_id,products", lines)
 
 
-def test_four_users_in_five_are_on_the_fit_side(spark, sample_dir, sample_frame):
-    found = frame(splits.user_holdout_split(spark, sample_dir), "user_id").set_index("user_id")
+def test_four_users_in_five_are_on_the_fit_side(spark, sample_dir, sample_frame, tmp_path):
+    users = splits.user_holdout_split(spark, sample_dir, str(tmp_path))
+    found = frame(users, "user_id").set_index("user_id")
+    for side, rows in found.groupby("side").num_rows.sum().items():
+        assert spark.read.parquet(f"{tmp_path}/holdout_split.parquet/side={side}").count() == rows
     labels = sample_frame[sample_frame.eval_set == "train"].groupby("user_id").reordered
     assert found.num_rows.equals(labels.size())
     assert all(found.positives == labels.sum())

@@ -17,6 +17,7 @@ JOBS = {
     feature_checks.feature_auc: sql.FEATURE_AUC,
     feature_checks.feature_correlations: sql.FEATURE_CORRELATIONS,
     feature_checks.train_test_drift: sql.TRAIN_TEST_DRIFT,
+    feature_checks.candidate_recency_curve: sql.RECENCY_CURVE,
     replay.buy_again_ranking_quality: sql.RANKING_QUALITY,
     replay.rolling_backtest: sql.ROLLING_BACKTEST,
 }

@@ -3,9 +3,10 @@ import json
 import pytest
 from py4j.protocol import Py4JJavaError
 
-from cartcast.features import candidates, exchange, history, orders, purchases, sql
+from cartcast.features import candidates, exchange, history, orders, purchases, rewind, sql
 from cartcast.features.columns import FEATURES, MODEL_TABLE_SCHEMA
 from cartcast.sources.json_export import write_json_export
+from cartcast.sources.tables import Tables
 from tests.comparing import assert_matches_sql, assert_same_rows
 from tests.made_up import BIG, basket, order, write_tables
 
@@ -18,6 +19,7 @@ JOBS = {
     history.user_features: sql.USER_FEATURES,
     history.product_features: sql.PRODUCT_FEATURES,
     candidates.model_table: sql.MODEL_TABLE,
+    rewind.rewound_model_table: sql.REWOUND_MODEL_TABLE,
     exchange.model_table_json_import: sql.TRAINING_INPUT,
 }
 
@@ -153,6 +155,13 @@ def test_features_do_not_depend_on_train_baskets_and_a_new_table_replaces_the_ol
     assert_same_rows(stored.drop("reordered"), shop_table.drop("reordered"))
 
 
+def test_rewinding_hides_the_held_out_order_and_all_later_ones(spark, tmp_path):
+    tables = Tables(spark, write_tables(tmp_path, **SHOP))
+    (row,) = rewind.rewind(tables.orders, tables.prior_lines, tables.products, steps=2).collect()
+    assert (row.order_id, row.product_id, row.reordered) == (12, MILK, 1)
+    assert (row.uf_num_orders, row.uf_num_products, row.pf_perc_all_orders) == (1, 1, 1.0)
+
+
 def test_json_export_quotes_integers_and_leaves_out_nulls(shop_table, tmp_path):
     write_json_export(shop_table.where("order_id = 33"), str(tmp_path))
     (line,) = [line for file in tmp_path.glob("*.json") for line in file.read_text().splitlines()]

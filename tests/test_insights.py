@@ -14,6 +14,7 @@ JOBS = {
     habits.repurchase_intervals: sql.REPURCHASE_INTERVALS,
     habits.repurchase_survival: sql.SURVIVAL_CURVES,
     habits.purchase_streaks: sql.PURCHASE_STREAKS,
+    habits.reorder_reminders: sql.DUE_DATES,
     reorder_rates.reorder_rate_drivers: sql.RATES_BY_FACTOR,
 }
 
@@ -54,6 +55,11 @@ def test_a_product_never_rebought_is_at_risk_until_the_history_ends(spark, one_s
     assert curve.survival.tolist() == pytest.approx([2 / 3, 1 / 3, 1 / 3])
 
 
+def test_only_a_regular_product_gets_a_reminder(spark, one_shopper):
+    reminders = habits.reorder_reminders(spark, one_shopper)
+    assert tuples(reminders) == [(1, MILK, 5, 3.75, 3.75, "upcoming")]
+
+
 def test_estimated_buyers_are_close_and_lines_exact(spark, data_dir):
     key = ["grain", "group_id"]
     found = frame(categories.approx_buyer_reach(spark, data_dir), *key)

@@ -3,36 +3,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from cartcast.functions.eval_sets import is_test
-from cartcast.models import next_order
+from cartcast.models import next_order, sql
 from cartcast.models.splits import FIT, user_side
 from cartcast.sources.tables import Tables
 from tests.comparing import assert_matches_sql, assert_same_rows
 from tests.sessions import frame
 
-KNOWN_SIZES = """
-WITH sized AS (
-    SELECT *,
-           (SELECT count(DISTINCT product_id) FROM order_products_prior AS line
-            WHERE line.order_id = o.order_id) AS prior_size,
-           (SELECT count(DISTINCT product_id) FROM order_products_train AS line
-            WHERE line.order_id = o.order_id) AS train_size
-    FROM user_orders AS o
-)
-SELECT order_id, user_id, eval_set,
-       mean(prior_size) FILTER (eval_set = 'prior') OVER (PARTITION BY user_id) AS mean_prior_size,
-       if(eval_set = 'train', train_size, NULL) AS actual_size
-FROM sized
-QUALIFY eval_set IN ('train', 'test') AND mean_prior_size IS NOT NULL
-"""
-
-KNOWN_GAPS = """
-SELECT order_id, user_id, mean_prior_days, days_since_prior_order AS actual_days
-FROM user_orders
-JOIN (SELECT user_id, mean(days_since_prior_order) AS mean_prior_days
-      FROM user_orders WHERE eval_set = 'prior' GROUP BY user_id) USING (user_id)
-WHERE eval_set = 'test'
-"""
-
 
 def error(predicted, actual):
     return np.sqrt(((predicted - actual) ** 2).mean())
@@ -40,13 +16,13 @@ def error(predicted, actual):
 
 def test_every_held_out_order_of_a_known_user_gets_a_size(spark, data_dir):
     sizes = next_order.next_basket_size(spark, data_dir)
-    assert_matches_sql(sizes.drop("side", "predicted_size"), data_dir, KNOWN_SIZES)
+    assert_matches_sql(sizes.drop("side", "predicted_size"), data_dir, sql.KNOWN_SIZES)
     assert frame(sizes).predicted_size.between(0, np.inf, inclusive="left").all()
 
 
 def test_every_test_order_of_a_known_user_gets_a_gap(spark, data_dir):
     gaps = next_order.next_order_gap(spark, data_dir)
-    assert_matches_sql(gaps.drop("predicted_days"), data_dir, KNOWN_GAPS)
+    assert_matches_sql(gaps.drop("predicted_days"), data_dir, sql.KNOWN_GAPS)
     assert frame(gaps).predicted_days.between(0, 30).all()
 
 

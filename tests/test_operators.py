@@ -34,7 +34,7 @@ def any_limits(request):
 @pytest.fixture
 def groups(spark):
     rng = random.Random(1)
-    keys = rng.choices([0, BIG, None, *range(1, 41)], [30, 10, 2, *[1] * 40], k=900)
+    keys = rng.choices([0, BIG, None, *range(1, 41)], [40, 40, 2, *[1] * 40], k=1000)
     rows = [(key, place, rng.choice([None, 1, 5])) for place, key in enumerate(keys)]
     return literal_rows(spark, rng.sample(rows, len(rows)), "key long, place long, value long")
 

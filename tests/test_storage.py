@@ -12,6 +12,7 @@ from cartcast.sources import tables
 from cartcast.sources.keyed_table import KeyedTable
 from cartcast.sources.literals import literal_rows
 from cartcast.workspace import materialize, scratch_scope, shared_root
+from tests.made_up import add_file, basket
 from tests.sessions import tuples
 
 SCHEMA = "key long, value string"
@@ -60,6 +61,13 @@ def test_a_write_without_a_commit_marker_is_an_error(spark, tmp_path, monkeypatc
         tables.write_table(spark.range(1), str(tmp_path), "numbers")
 
 
+def test_the_tables_of_a_folder_can_be_queried_in_sql(spark, tmp_path):
+    add_file(tmp_path, "order_products_train", basket(1, 10, 20, reordered=[10]))
+    session = spark.newSession()
+    tables.Tables(session, str(tmp_path)).create_views()
+    assert session.sql("SELECT max(product_id) FROM order_products_train").first()[0] == 20
+
+
 def test_a_scratch_scope_removes_what_it_and_its_threads_stored_and_nothing_else(spark):
     def files_of(rows):
         return [Path(uri.removeprefix("file://")) for uri in rows.inputFiles()]
