@@ -32,6 +32,10 @@ from cartcast.streaming import assembly, counts, ingest, predictions, timeline
 from cartcast.streaming.runner import Pace
 
 JOBS = (
+    # whole runs
+    prediction.predict_test_baskets,
+    retraining.retrain,
+    # loading
     files.ingest_csv_folder,
     catalog_history.product_catalog_history,
     deliveries.rejected_csv_lines,
@@ -40,9 +44,11 @@ JOBS = (
     deliveries.load_catalog_csv,
     order_merge.merge_order_deliveries,
     stats_refresh.refresh_user_product_stats,
+    # audits
     histories.order_sequence_audit,
     histories.reordered_flag_audit,
     integrity.integrity_audit,
+    # features
     candidates.model_table,
     rewind.rewound_model_table,
     exchange.import_model_table,
@@ -54,6 +60,7 @@ JOBS = (
     orders.order_timeline,
     orders.history_totals,
     purchases.user_product_stats,
+    # models
     baseline.baseline_score_buckets,
     baseline.baseline_cutoff_sweep,
     baseline.baseline_test_baskets,
@@ -77,6 +84,7 @@ JOBS = (
     validation.tune_model_cutoff,
     validation.validation_scores,
     validation.out_of_fold_scores,
+    # evaluation
     baseline_quality.mean_order_f1_sweep,
     baseline_quality.held_out_coverage,
     baseline_quality.f1_confidence_interval,
@@ -91,8 +99,7 @@ JOBS = (
     feature_checks.candidate_recency_curve,
     replay.buy_again_ranking_quality,
     replay.rolling_backtest,
-    retraining.retrain,
-    prediction.predict_test_baskets,
+    # reports
     buy_again.buy_again_top10,
     buy_again.top_reordered_per_aisle,
     categories.category_reorder_rollup,
@@ -102,6 +109,7 @@ JOBS = (
     habits.purchase_streaks,
     habits.reorder_reminders,
     reorder_rates.reorder_rate_drivers,
+    # affinity
     itemsets.frequent_product_sets,
     network.product_families,
     network.product_centrality,
@@ -111,6 +119,7 @@ JOBS = (
     shoppers.similar_shoppers,
     shoppers.shopper_segments,
     substitutes.product_substitutes,
+    # streams
     assembly.stream_basket_assembly,
     counts.stream_product_counts,
     counts.stream_user_product_state,
@@ -124,6 +133,13 @@ def _takes(job: Callable, parameter: str) -> bool:
     return parameter in inspect.signature(job).parameters
 
 
+def _setting(text: str) -> tuple[str, str]:
+    key, separator, value = text.partition("=")
+    if not separator:
+        raise argparse.ArgumentTypeError(f"expected KEY=VALUE, not {text!r}")
+    return key, value
+
+
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="cartcast", description=__doc__)
     commands = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
@@ -135,6 +151,14 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("input_dir", help="the folder to read")
         command.add_argument("output_dir", help="the folder that receives the results")
         command.add_argument("--show", type=int, default=0, metavar="N", help="print N result rows")
+        command.add_argument(
+            "--conf",
+            action="append",
+            default=[],
+            type=_setting,
+            metavar="KEY=VALUE",
+            help="a Spark or cartcast setting; may be repeated",
+        )
         if _takes(job, "single_file"):
             command.add_argument(
                 "--many-files", action="store_true", help="write the CSV output in parallel parts"
@@ -162,7 +186,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     arguments = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("cartcast").setLevel(logging.INFO)
-    with build_session(f"cartcast {arguments.job.__name__}") as spark:
+    with build_session(f"cartcast {arguments.job.__name__}", dict(arguments.conf)) as spark:
         result = run(spark, arguments)
         if arguments.show:
             result.show(arguments.show)

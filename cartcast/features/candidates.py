@@ -1,12 +1,15 @@
 """The model table: every held-out order paired with each product its user bought before."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartcast.features.columns import MODEL_TABLE_SCHEMA
 from cartcast.features.history import history_features
 from cartcast.functions.eval_sets import is_held_out, is_train
 from cartcast.operators.joins import fan_out_join, shuffle_join
+from cartcast.settings import MODEL_TABLE_DIR
 from cartcast.sources.tables import Tables, table_path, write_parquet, write_table
 from cartcast.workspace import output_folder, scratch_path, scratch_scope
 
@@ -50,38 +53,48 @@ def model_rows_for(history: DataFrame, held_out: DataFrame) -> DataFrame:
     return with_labels(attach_orders(history, held_out)).select(*MODEL_TABLE_SCHEMA.names)
 
 
-def build_model_table(
-    orders: DataFrame, prior_lines: DataFrame, train_lines: DataFrame, products: DataFrame
-) -> DataFrame:
+def build_model_table(tables: Tables) -> DataFrame:
     """Features and label of every candidate. Only the label depends on the train baskets."""
-    history = history_features(orders, prior_lines, products)
-    return model_rows_for(history, held_out_orders(orders, train_lines, products))
+    return model_rows_for(
+        history_features(tables.orders, tables.prior_lines, tables.products),
+        held_out_orders(tables.orders, tables.train_lines, tables.products),
+    )
+
+
+def read_model_table(spark: SparkSession, folder: str) -> DataFrame:
+    """The model table that an earlier job stored in ``folder``."""
+    return spark.read.schema(MODEL_TABLE_SCHEMA).parquet(table_path(folder, MODEL_TABLE))
+
+
+def reused_model_table(spark: SparkSession) -> DataFrame | None:
+    """The stored model table that the session has been told to reuse, if any."""
+    folder = spark.conf.get(MODEL_TABLE_DIR, None)
+    return read_model_table(spark, folder) if folder else None
 
 
 def model_rows(tables: Tables) -> DataFrame:
     """The model table of a data folder, for a caller that reads it once."""
-    return build_model_table(tables.orders, tables.prior_lines, tables.train_lines, tables.products)
+    reused = reused_model_table(tables.spark)
+    return build_model_table(tables) if reused is None else reused
 
 
-def stored_model_rows(tables: Tables, wanted: Column | None = None) -> DataFrame:
-    """All model rows or the ``wanted`` ones, in scratch space, for a caller that rereads them."""
+def stored_model_rows(tables: Tables, eval_sets: Sequence[str] = ("train", "test")) -> DataFrame:
+    """Model table rows in storage, for a caller that reads them repeatedly."""
+    is_wanted = F.col("eval_set").isin(*eval_sets)
+    reused = reused_model_table(tables.spark)
+    if reused is not None:
+        return reused.where(is_wanted)
     path = scratch_path(tables.spark, "model-rows")
     with scratch_scope(tables.spark):
-        rows = model_rows(tables)
-        return write_parquet(rows if wanted is None else rows.where(wanted), path)
+        return write_parquet(build_model_table(tables).where(is_wanted), path)
 
 
 def stored_train_rows(tables: Tables) -> DataFrame:
-    return stored_model_rows(tables, is_train())
-
-
-def read_model_table(spark: SparkSession, folder: str) -> DataFrame:
-    """The model table that an earlier job stored in ``folder``."""
-    return spark.read.schema(MODEL_TABLE_SCHEMA).parquet(table_path(folder, MODEL_TABLE))
+    return stored_model_rows(tables, ["train"])
 
 
 def model_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Build the model table, replace the stored one and return what was stored."""
     with scratch_scope(spark):
-        rows = model_rows(Tables(spark, data_dir))
+        rows = build_model_table(Tables(spark, data_dir))
         return write_table(rows, output_folder(spark, output_dir), MODEL_TABLE)

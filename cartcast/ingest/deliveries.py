@@ -1,6 +1,7 @@
 """Loading deliveries that wait, one row per line, in the table ``raw_csv_lines``.
 
-Loaded rows keep the file and line they came from. Nothing is deduplicated here.
+Loaded rows keep the file and line they came from, and nothing is deduplicated. They are stored as
+``delivered_<table>``, so that a load can never replace the table that they are meant to update.
 """
 
 from collections.abc import Sequence
@@ -19,10 +20,10 @@ _ORIGIN = ("file_name", "line_no")
 
 
 def load_tables(lines: DataFrame, targets: Sequence[str], folder: str) -> dict[str, DataFrame]:
-    """Replace each target's table in ``folder`` by its delivered rows; return the stored tables."""
+    """Replace each target's earlier load in ``folder``; return the stored tables."""
 
     def load(target: str) -> DataFrame:
-        return write_table(delivered_rows(lines, target, *_ORIGIN), folder, target)
+        return write_table(delivered_rows(lines, target, *_ORIGIN), folder, f"delivered_{target}")
 
     return dict(zip(targets, map_concurrently(lines.sparkSession, load, targets)))
 

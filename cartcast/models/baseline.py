@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartcast.evaluation.cutoffs import CutoffChoice, choose_cutoff, score_buckets
-from cartcast.features.candidates import held_out_orders, with_labels
+from cartcast.features.candidates import held_out_orders, reused_model_table, with_labels
 from cartcast.features.orders import history_lengths
 from cartcast.features.purchases import prior_purchases
 from cartcast.functions.arithmetic import rounded_percent
@@ -23,7 +23,10 @@ PURCHASE_RATE = "upf_perc_all_orders"
 
 
 def baseline_candidates(tables: Tables) -> DataFrame:
-    """The model table's rows with only the keys, the label and the purchase rate's terms."""
+    """The model table's rows with at least the keys, the label and the purchase rate's terms."""
+    reused = reused_model_table(tables.spark)
+    if reused is not None:
+        return reused
     catalogued = tables.prior_lines.join(tables.products, "product_id", "left_semi")
     lines = prior_purchases(tables.orders, catalogued).groupBy("user_id", "product_id").count()
     history = shuffle_join(lines, history_lengths(tables.orders), "user_id")

@@ -1,7 +1,4 @@
-"""Tuning knobs, read from the Spark session so that ``--conf`` can set them.
-
-They decide how work is spread over a cluster, never what a job returns.
-"""
+"""The jobs' own settings, read from the Spark session so that ``--conf`` can set them."""
 
 from dataclasses import dataclass
 
@@ -37,6 +34,9 @@ BUFFER_ITEMS = Setting("spark.cartcast.bufferItems", 4_000_000)
 # How many independent writes or model fits are submitted at once.
 CONCURRENT_JOBS = Setting("spark.cartcast.concurrentJobs", 8)
 
+# The folder of a stored model table, for the jobs that only read one to use instead of rebuilding.
+MODEL_TABLE_DIR = "spark.cartcast.modelTableDir"
+
 
 def task_count(spark: SparkSession) -> int:
     """How many tasks a shuffle is spread over in this session."""

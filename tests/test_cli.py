@@ -1,19 +1,27 @@
 import inspect
 from contextlib import nullcontext
+from pathlib import Path
 
 import pytest
 
 from cartcast import cli
 from cartcast.features.sql import USER_ORDER_STATS
+from cartcast.models.sql import BASELINE_BUCKETS, FEATURE_VECTORS
+from cartcast.settings import MODEL_TABLE_DIR
 from cartcast.sources.filesystem import child_names
 from tests.comparing import assert_matches_sql
 from tests.made_up import add_file, order, write_tables
 
 
 @pytest.fixture
-def command(spark, monkeypatch):
+def command(spark, configure, monkeypatch):
     """The command line, run in the shared session."""
-    monkeypatch.setattr(cli, "build_session", lambda name: nullcontext(spark))
+
+    def shared_session(name, settings):
+        configure(settings)
+        return nullcontext(spark)
+
+    monkeypatch.setattr(cli, "build_session", shared_session)
     return lambda *words: cli.main([str(word) for word in words])
 
 
@@ -23,6 +31,11 @@ def test_help_lists_every_job(capsys):
     assert {job.__name__ for job in cli.JOBS} <= set(capsys.readouterr().out.split())
 
 
+def test_the_readme_lists_every_job():
+    readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
+    assert [job.__name__ for job in cli.JOBS if f"`{job.__name__}`" not in readme] == []
+
+
 def test_every_job_takes_a_session_an_input_folder_and_perhaps_an_output_folder():
     for job in cli.JOBS:
         session, _, *others = inspect.signature(job).parameters
@@ -36,6 +49,17 @@ def test_a_report_is_stored_under_its_name(spark, command, messy_dir, tmp_path,
     assert "days_bw_first_last_order" in capsys.readouterr().out
 
 
+@pytest.mark.parametrize(
+    ("job", "sql"),
+    [("feature_vectors", FEATURE_VECTORS), ("baseline_score_buckets", BASELINE_BUCKETS)],
+    ids=["model", "baseline"],
+)
+def test_a_stored_model_table_can_be_reused(spark, command, messy_dir, tmp_path, job, sql):
+    command("model_table", messy_dir, tmp_path)
+    command(job, tmp_path / "no tables", tmp_path, "--conf", f"{MODEL_TABLE_DIR}={tmp_path}")
+    assert_matches_sql(spark.read.parquet(f"{tmp_path}/{job}.parquet"), messy_dir, sql)
+
+
 def test_the_chosen_cutoff_is_reported(command, messy_dir, tmp_path, caplog):
     command("baseline_test_baskets", messy_dir, tmp_path, "--many-files")
     assert list(tmp_path.glob("predictions.csv/*.csv"))
