@@ -13,15 +13,18 @@ from cartcast.sources.tables import Tables
 
 def count_nulls(rows: DataFrame) -> DataFrame:
     """One row per column of ``rows`` with its nulls among train and test rows, from one pass."""
+    in_train, in_test = is_train(), is_test()
+    train_rows = F.count_if(in_train).alias("train_rows")
+    test_rows = F.count_if(in_test).alias("test_rows")
     per_column = [
         F.struct(
             F.lit(name).alias("column_name"),
-            F.count_if(is_train()).alias("train_rows"),
-            F.count_if(is_train() & F.isnull(name)).alias("train_nulls"),
-            F.count_if(is_test()).alias("test_rows"),
-            F.count_if(is_test() & F.isnull(name)).alias("test_nulls"),
+            train_rows,
+            F.count_if(in_train & is_null).alias("train_nulls"),
+            test_rows,
+            F.count_if(in_test & is_null).alias("test_nulls"),
         )
-        for name in rows.columns
+        for name, is_null in zip(rows.columns, map(F.isnull, rows.columns))
     ]
     only_in_test = (F.col("test_nulls") > 0) & (F.col("train_nulls") == 0)
     return (

@@ -15,10 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartcast.features.candidates import stored_model_rows
-from cartcast.functions.eval_sets import is_test, is_train
+from cartcast.functions.eval_sets import is_test
 from cartcast.functions.id_lists import id_list
 from cartcast.models.baseline import PURCHASE_RATE, baseline_candidates
-from cartcast.models.reorder_model import fit_reorder_model
+from cartcast.models.reorder_model import fit_final_model
 from cartcast.operators.shipping import ship_with_tasks
 from cartcast.settings import task_count
 from cartcast.sources.tables import Tables
@@ -74,5 +74,4 @@ def expected_f1_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
 def model_expected_f1_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each test order its own basket size, from the reorder model's probabilities."""
     rows = stored_model_rows(Tables(spark, data_dir))
-    model = fit_reorder_model(rows.where(is_train()))
-    return best_baskets(model.score(rows.where(is_test())), "probability")
+    return best_baskets(fit_final_model(rows).score(rows.where(is_test())), "probability")

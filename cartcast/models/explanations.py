@@ -15,10 +15,10 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from cartcast.features.candidates import stored_model_rows
-from cartcast.functions.eval_sets import is_test, is_train
+from cartcast.functions.eval_sets import is_test
 from cartcast.models.baskets import SERVING_CUTOFF
 from cartcast.models.inputs import filled_values
-from cartcast.models.reorder_model import ReorderModel, fit_reorder_model
+from cartcast.models.reorder_model import ReorderModel, fit_final_model
 from cartcast.sources.literals import literal_value
 from cartcast.sources.tables import Tables
 from cartcast.workspace import scratch_scope
@@ -101,4 +101,4 @@ def _leaf_credits(nodes: dict[int, Row], node_id: int, credits: np.ndarray) -> I
 def explain_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name the three features that did most to put each product into a predicted test basket."""
     rows = stored_model_rows(Tables(spark, data_dir))
-    return main_reasons(fit_reorder_model(rows.where(is_train())), rows.where(is_test()))
+    return main_reasons(fit_final_model(rows), rows.where(is_test()))

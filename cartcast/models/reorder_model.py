@@ -1,5 +1,6 @@
 """The reorder classifier: median filling, then gradient-boosted trees."""
 
+import logging
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -17,11 +18,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartcast.features.columns import FEATURES
+from cartcast.functions.eval_sets import is_train
 from cartcast.models.inputs import VECTOR, learn_medians, with_vector
 from cartcast.sources.filesystem import is_complete
 from cartcast.sources.literals import literal_rows
 from cartcast.sources.tables import write_parquet
 
+logger = logging.getLogger(__name__)
+
 TREES = 10
 MODEL_SEED = 0
 
@@ -89,7 +93,11 @@ class TrainingSet:
     """
 
     def __init__(self, stored_rows: DataFrame, fits_at_once: int = 1):
-        tasks = _tasks_per_fit(stored_rows, fits_at_once)
+        spark, row_count = stored_rows.sparkSession, stored_rows.count()
+        if row_count == 0:
+            logger.warning("There are no rows to learn from, so the model will expect no purchase.")
+            stored_rows, row_count = _blank_example(spark), 1
+        tasks = _tasks_per_fit(row_count, spark.sparkContext.defaultParallelism / fits_at_once)
         self.medians = learn_medians(stored_rows)
         laid_out = stored_rows.repartition(tasks, *_ROW_KEY).sortWithinPartitions(*_ROW_KEY)
         label = F.col("reordered").cast("double").alias("label", metadata=_TWO_CLASSES)
@@ -116,12 +124,13 @@ class TrainingSet:
         return ReorderModel({name: self.medians[name] for name in features}, fitted)
 
 
-def _tasks_per_fit(stored_rows: DataFrame, fits_at_once: int) -> int:
+def _blank_example(spark: SparkSession) -> DataFrame:
+    """One unbought candidate of all zeros. MLlib refuses to fit on nothing."""
+    return spark.range(1).withColumns(dict.fromkeys((*_ROW_KEY, *FEATURES, "reordered"), F.lit(0)))
+
+
+def _tasks_per_fit(row_count: int, cores: float) -> int:
     """Enough tasks to fill a fit's share of the cores. More cost time at every level of a tree."""
-    row_count = stored_rows.count()
-    if row_count == 0:
-        raise ValueError("There are no train rows to fit a model on.")
-    cores = stored_rows.sparkSession.sparkContext.defaultParallelism / fits_at_once
     wanted = min(row_count / _FEWEST_ROWS_PER_TASK, cores)
     return math.ceil(max(wanted, row_count / _MOST_ROWS_PER_TASK))
 
@@ -132,3 +141,13 @@ def fit_reorder_model(
     """Fit medians and boosted trees on labelled model table rows."""
     with TrainingSet(stored_rows, fits_at_once) as training:
         return training.fit(parameters.classifier())
+
+
+def fit_final_model(
+    stored_rows: DataFrame, parameters: TreeParameters = TreeParameters()
+) -> ReorderModel:
+    """Fit on all train rows of a model table. Test rows alone are an error, not a blind guess."""
+    train_rows = stored_rows.where(is_train())
+    if train_rows.isEmpty() and not stored_rows.isEmpty():
+        raise ValueError("There are test rows to score, but no train rows to fit a model on.")
+    return fit_reorder_model(train_rows, parameters)

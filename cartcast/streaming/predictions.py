@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from cartcast.features.candidates import attach_orders, held_out_orders, model_rows_for
 from cartcast.features.history import history_features
-from cartcast.functions.eval_sets import is_test, is_train
+from cartcast.functions.eval_sets import is_test
 from cartcast.models.baskets import SERVING_CUTOFF, chosen_products
-from cartcast.models.reorder_model import ReorderModel, fit_reorder_model
+from cartcast.models.reorder_model import ReorderModel, fit_final_model
 from cartcast.models.scoring import model_path
 from cartcast.operators.joins import narrow_to
 from cartcast.sources import schemas
@@ -30,10 +30,9 @@ def prepare_serving(spark: SparkSession, data_dir: str, folder: str) -> None:
             history = history_features(tables.orders, tables.prior_lines, tables.products)
             write_parquet(history, history_path)
         if not ReorderModel.is_saved(spark, model_path(folder)):
-            train_orders = tables.orders.where(is_train())
-            known = held_out_orders(train_orders, tables.train_lines, tables.products)
-            train_rows = model_rows_for(spark.read.parquet(history_path), known)
-            fit_reorder_model(materialize(train_rows, "train-rows")).save(spark, model_path(folder))
+            held_out = held_out_orders(tables.orders, tables.train_lines, tables.products)
+            rows = model_rows_for(spark.read.parquet(history_path), held_out)
+            fit_final_model(materialize(rows, "model-rows")).save(spark, model_path(folder))
 
 
 def predict_orders(

@@ -9,7 +9,7 @@ from cartcast.features.columns import FEATURES
 from cartcast.functions.eval_sets import is_test, is_train
 from cartcast.models import comparison, expected_f1, explanations, scoring, sql, validation
 from cartcast.models.baskets import SERVING_CUTOFF
-from cartcast.models.reorder_model import ReorderModel, fit_reorder_model
+from cartcast.models.reorder_model import ReorderModel, fit_final_model, fit_reorder_model
 from cartcast.models.splits import split_by_user, user_fold
 from cartcast.models.tuning import auc_of_models
 from tests.comparing import assert_same_rows, run_sql
@@ -195,9 +195,15 @@ def test_a_feature_without_values_and_a_single_label_can_be_fitted(sample_rows):
     assert auc_of_models([model], rows) == [None]
 
 
-def test_fitting_without_rows_is_an_error(sample_rows):
+def test_test_rows_without_train_rows_are_an_error(sample_rows):
     with pytest.raises(ValueError, match="no train rows"):
-        fit_reorder_model(sample_rows.limit(0))
+        fit_final_model(sample_rows.where(is_test()))
+
+
+def test_empty_tables_give_a_sweep_without_a_best_cutoff(spark, empty_dir, caplog):
+    sweep = frame(validation.tune_model_cutoff(spark, empty_dir))
+    assert (len(sweep), sweep.selected.sum(), sweep.is_best.sum()) == (98, 0, 0)
+    assert "no rows to learn from" in caplog.text
 
 
 def test_a_users_history_with_the_product_matters_most(on_sample):
