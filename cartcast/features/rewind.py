@@ -11,7 +11,7 @@ from cartcast.features.candidates import held_out_orders, model_rows_for
 from cartcast.features.history import history_features
 from cartcast.features.orders import HISTORY_ORDER
 from cartcast.functions.eval_sets import is_prior
-from cartcast.operators.joins import rows_with_keys
+from cartcast.operators.joins import keys_of
 from cartcast.operators.top_k import top_k
 from cartcast.sources.tables import Tables, write_table
 from cartcast.workspace import materialize, output_folder, scratch_scope
@@ -24,13 +24,13 @@ def rewind(
 ) -> DataFrame:
     """Train rows for each user's prior order that is ``steps`` from the end of their history.
 
-    No feature sees that order or a later one, of this user or any other.
+    All users are rewound together, so no feature sees any user's undone orders.
     """
     past = orders.where(is_prior())
     latest_first = [F.desc(name) for name in HISTORY_ORDER]
     undone = materialize(top_k(past, ["user_id"], latest_first, steps), "undone-orders")
     held_out = undone.where(F.col("rank") == steps).withColumn("eval_set", F.lit("train"))
-    their_lines = rows_with_keys(prior_lines, held_out, ["order_id"])
+    their_lines = prior_lines.join(keys_of(held_out, ["order_id"]), "order_id", "left_semi")
     return model_rows_for(
         history_features(past.join(undone, "order_id", "left_anti"), prior_lines, products),
         held_out_orders(held_out, their_lines, products),

@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 from cartcast.operators.hot_keys import hot_keys, pieces_for
 from cartcast.settings import BROADCAST_ROWS, FAN_OUT_ROWS, task_count
 from cartcast.sources.literals import literal_rows
+from cartcast.workspace import materialize
 
 
 def shuffle_join(
@@ -31,17 +32,25 @@ def broadcast_if_small(rows: DataFrame, at_most_rows: int) -> DataFrame:
     return F.broadcast(rows) if at_most_rows <= BROADCAST_ROWS.of(rows.sparkSession) else rows
 
 
-def rows_with_keys(table: DataFrame, stored_batch: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows of a large table whose key occurs in a batch; unshuffled if the batch is small."""
-    wanted = stored_batch.select(*keys).distinct()
-    return table.join(broadcast_if_small(wanted, stored_batch.count()), list(keys), "left_semi")
+def _is_small(stored_batch: DataFrame) -> bool:
+    return stored_batch.count() <= BROADCAST_ROWS.of(stored_batch.sparkSession)
+
+
+def keys_of(stored_batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A batch's distinct keys, made ready for a semi join with a large table.
+
+    Those of a small batch are broadcast. Others are stored, because Spark cannot split a skewed
+    join whose other side is an aggregation.
+    """
+    distinct = stored_batch.select(*keys).distinct()
+    return F.broadcast(distinct) if _is_small(stored_batch) else materialize(distinct, "keys")
 
 
 def narrow_to(table: DataFrame, stored_batch: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Cut a large table down before it is joined with a batch, if that takes no shuffle."""
-    is_small = stored_batch.count() <= BROADCAST_ROWS.of(table.sparkSession)
-    wanted = F.broadcast(stored_batch.select(*keys).distinct())
-    return table.join(wanted, list(keys), "left_semi") if is_small else table
+    if not _is_small(stored_batch):
+        return table
+    return table.join(F.broadcast(stored_batch.select(*keys).distinct()), list(keys), "left_semi")
 
 
 def fan_out_join(left: DataFrame, right: DataFrame, key: str, right_id: str) -> DataFrame:

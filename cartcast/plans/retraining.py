@@ -25,6 +25,8 @@ from cartcast.workspace import scratch_scope
 
 logger = logging.getLogger(__name__)
 
+_ATTEMPTS = "progress/attempts"
+_ATTEMPT_SCHEMA = "input_dir string, first_stage string"
 _RECORD_SCHEMA = "stage_no int, stage string, attempt int, output_rows long"
 
 
@@ -85,7 +87,8 @@ def retrain(
 
     Returns one row per stage, with the attempt that finished it and the rows it stored.
     """
-    run = Run(spark, input_dir, output_dir.rstrip("/"), single_file)
+    run = Run(spark, input_dir.rstrip("/"), output_dir.rstrip("/"), single_file)
+    _check_same_delivery(run)
     records = {stage: run.folder(f"progress/finished/{stage}") for stage in stages}
     attempt = None
     for stage_no, (stage, work) in enumerate(stages.items(), start=1):
@@ -100,10 +103,20 @@ def retrain(
     return spark.read.schema(_RECORD_SCHEMA).parquet(*records.values())
 
 
+def _check_same_delivery(run: Run) -> None:
+    """Refuse to pass off the finished stages of one delivery as those of another."""
+    if not child_names(run.spark, run.folder(_ATTEMPTS)):
+        return
+    attempts = run.spark.read.schema(_ATTEMPT_SCHEMA).parquet(run.folder(_ATTEMPTS))
+    other = attempts.where(F.col("input_dir") != run.input_dir).first()
+    if other:
+        raise ValueError(f"{run.output_dir} holds a run on {other.input_dir}. Use a new folder.")
+
+
 def _begin_attempt(run: Run, first_stage: str) -> int:
     """Record that an attempt has begun, so that it is counted even if it finishes nothing."""
-    folder = run.folder("progress/attempts")
+    folder = run.folder(_ATTEMPTS)
     attempt = len(child_names(run.spark, folder)) + 1
-    started = literal_rows(run.spark, [(first_stage,)], "first_stage string")
+    started = literal_rows(run.spark, [(run.input_dir, first_stage)], _ATTEMPT_SCHEMA)
     write_parquet(started.withColumn("started_at", F.now()), f"{folder}/attempt={attempt}")
     return attempt

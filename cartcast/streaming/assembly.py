@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from cartcast.functions.arithmetic import total
 from cartcast.functions.eval_sets import is_prior
-from cartcast.operators.joins import rows_with_keys
 from cartcast.sources import schemas
 from cartcast.sources.keyed_table import KeyedTable
 from cartcast.streaming.runner import Pace, is_applied, read_stream, run_stream
@@ -58,8 +57,8 @@ def stream_basket_assembly(
 
     def extend(parts: DataFrame, batch_no: int) -> None:
         if not is_applied(baskets, batch_no):
-            touched = rows_with_keys(baskets.read(), parts, ["order_id"])
-            baskets.upsert(assemble(parts.unionByName(take_apart(touched))), version=batch_no)
+            earlier_parts = take_apart(baskets.lookup(parts))
+            baskets.upsert(assemble(parts.unionByName(earlier_parts)), version=batch_no)
 
     headers = read_stream(spark, data_dir, schemas.ORDERS, pace).where(is_prior()).select(*_HEADER)
     lines = read_stream(spark, data_dir, schemas.PRIOR_LINES, pace).select(

@@ -40,7 +40,7 @@ def stream_product_counts(
             return
         volumes = purchase_volumes(narrow_to(tables.orders, lines, ["order_id"]), lines)
         volumes = materialize(volumes, "batch-volumes")
-        known = narrow_to(buyers.read(), volumes, _PAIR).withColumn("is_known", F.lit(True))
+        known = buyers.lookup(volumes).withColumn("is_known", F.lit(True))
         marked = volumes.join(known, _PAIR, "left")
         totals = marked.groupBy("product_id").agg(
             F.sum("lines").alias("num_lines"),

@@ -10,7 +10,6 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from cartcast.operators.joins import rows_with_keys
 from cartcast.sources.filesystem import child_names, is_complete
 from cartcast.sources.keyed_table import KeyedTable
 from cartcast.sources.literals import no_rows
@@ -94,7 +93,7 @@ def accumulate(
     if table.version >= 0:
         batch_totals = materialize(batch_totals, "batch-totals")
         batch_totals = (
-            rows_with_keys(table.read(), batch_totals, table.keys)
+            table.lookup(batch_totals)
             .unionByName(batch_totals)
             .groupBy(*table.keys)
             .agg(*[combine(name).alias(name) for name, combine in combiners.items()])

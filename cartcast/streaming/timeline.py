@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cartcast.features.orders import place_on_timeline
 from cartcast.functions.eval_sets import is_prior
-from cartcast.operators.joins import rows_with_keys
 from cartcast.sources import schemas
 from cartcast.sources.keyed_table import KeyedTable
 from cartcast.streaming.runner import Pace, is_applied, read_stream, run_stream
@@ -18,9 +17,9 @@ _TIMELINE_SCHEMA = (
 )
 
 
-def timeline_changes(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+def timeline_changes(timeline: KeyedTable, arrived: DataFrame) -> DataFrame:
     """The timeline rows of the arrived orders, and of the stored orders that they displace."""
-    affected = materialize(rows_with_keys(stored, arrived, ["user_id"]), "affected-orders")
+    affected = materialize(timeline.lookup(arrived, on=["user_id"]), "affected-orders")
     placed = place_on_timeline(affected.select(*_ORDER_FACTS).union(arrived.select(*_ORDER_FACTS)))
     return placed.join(affected, ["order_id", *_PLACE], "left_anti")
 
@@ -34,7 +33,7 @@ def stream_order_timeline(
 
     def place(arrived: DataFrame, batch_no: int) -> None:
         if not is_applied(timeline, batch_no):
-            timeline.upsert(timeline_changes(timeline.read(), arrived), version=batch_no)
+            timeline.upsert(timeline_changes(timeline, arrived), version=batch_no)
 
     orders = read_stream(spark, data_dir, schemas.ORDERS, pace).where(is_prior())
     run_stream(orders.select(*_ORDER_FACTS), f"{folder}/checkpoints/order_timeline", place, pace)

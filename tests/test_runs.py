@@ -111,6 +111,8 @@ def test_retraining_carries_on_after_a_stop_without_redoing_finished_stages(
     assert finished.items() <= after_second.items()
 
     assert tuples(retraining.retrain(spark, delivery, str(output))) == expected
+    with pytest.raises(ValueError, match="Use a new folder"):
+        retraining.retrain(spark, f"{tmp_path}/another delivery", str(output))
     assert modification_times(output) == after_second
 
 

@@ -37,6 +37,16 @@ def test_a_keyed_table_behaves_like_a_dictionary_across_snapshots(spark, tmp_pat
     assert len(list(tmp_path.glob("*-snapshot"))) == 2
 
 
+def test_a_lookup_sees_only_the_newest_version_of_each_row(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"])
+    table.replace(literal_rows(spark, [(1, "a"), (2, "a"), (3, "b")], SCHEMA))
+    table.upsert(literal_rows(spark, [(1, "b"), (3, "a"), (4, "a")], SCHEMA))
+    table.upsert(literal_rows(spark, [(4, "c")], SCHEMA))
+    batch = literal_rows(spark, [(1, "a"), (1, "a"), (9, "a")], SCHEMA)
+    assert tuples(table.lookup(batch)) == [(1, "b")]
+    assert tuples(table.lookup(batch, on=["value"])) == [(2, "a"), (3, "a")]
+
+
 def test_a_failed_upsert_leaves_the_table_as_it_was(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"])
     table.replace(literal_rows(spark, [(1, "kept")], SCHEMA))

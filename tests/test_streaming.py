@@ -1,6 +1,10 @@
+import time
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from cartcast.concurrency import map_concurrently
 from cartcast.ingest import sql as ingest_sql
 from cartcast.sources import keyed_table
 from cartcast.sources.tables import Tables, write_parquet
@@ -52,6 +56,16 @@ def test_batches_a_stop_and_late_files_do_not_change_the_result(spark, tmp_path,
     assert_matches_sql(job(spark, folder, output, FILE_BY_FILE), folder, JOBS[job])
 
 
+def test_batches_too_large_to_broadcast_give_the_same_result(spark, tight_limits, tmp_path):
+    shop = messy_shop()
+    folder = write_tables(tmp_path, **{name: rows[0::2] for name, rows in shop.items()})
+    for name, rows in shop.items():
+        add_file(folder, name, rows[1::2])
+    results = map_concurrently(spark, lambda job: job(spark, folder, pace=FILE_BY_FILE), JOBS)
+    for result, expected in zip(results, JOBS.values()):
+        assert_matches_sql(result, folder, expected)
+
+
 def test_a_half_written_batch_is_loaded_once_and_can_feed_the_next_stream(
     spark, messy_dir, tmp_path, monkeypatch
 ):
@@ -99,6 +113,28 @@ def test_lines_wait_for_their_order_and_a_late_line_reorders_the_basket(spark, t
     assert baskets() == [(1, 7, 4, 4, [10, 30, 20])]
 
 
+def test_a_polling_stream_takes_in_files_until_it_is_stopped(spark, tmp_path):
+    folder = write_tables(tmp_path, user_orders=[order(1, 7, 1)])
+    arguments = spark, folder, f"{tmp_path}/out", Pace(poll_interval="100 milliseconds")
+    # A file must appear whole, so it is written elsewhere and then linked in.
+    add_file(tmp_path / "staging", "user_orders", [order(2, 7, 2, 3.0)])
+    (staged,) = tmp_path.glob("staging/*/*.parquet")
+    with ThreadPoolExecutor(1) as pool:
+        job = pool.submit(timeline.stream_order_timeline, *arguments)
+        while not (spark.streams.active or job.done()):
+            time.sleep(0.1)
+        (query,) = spark.streams.active
+        try:
+            query.processAllAvailable()
+            (tmp_path / "user_orders.parquet" / "late.parquet").hardlink_to(staged)
+            # The first wait may end on a listing that began before the file was there.
+            for _ in range(2):
+                query.processAllAvailable()
+        finally:
+            query.stop()
+    assert tuples(job.result()) == [(1, 7, 1, 1, 0.0), (2, 7, 2, 2, 3.0)]
+
+
 def test_a_table_that_is_ahead_of_its_stream_is_an_error(spark, tmp_path):
     table = keyed_table.KeyedTable(spark, str(tmp_path), "key long", ["key"])
     table.upsert(table.read(), version=3)
