@@ -40,8 +40,9 @@ def resampled_f1(
     users = train_rows.groupBy("user_id").agg(
         *[F.count_if(condition).alias(name) for name, condition in counted.items()]
     )
+    # The users are about to be multiplied, so they are spread afresh rather than by their size.
     drawn = (
-        users.repartition(task_count(users.sparkSession), "user_id")
+        users.repartition(task_count(users.sparkSession), F.xxhash64("user_id"))
         .withColumn("resample", F.explode(F.sequence(F.lit(1), F.lit(resamples))))
         .withColumn("weight", poisson_of_mean_one(uniform("bootstrap", 0, "user_id", "resample")))
         .groupBy("resample")

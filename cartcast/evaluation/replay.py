@@ -6,7 +6,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartcast.features.orders import prior_timeline
+from cartcast.features.orders import history_lengths
 from cartcast.features.purchases import basket_products
 from cartcast.features.sequences import dated_purchases, number_purchases
 from cartcast.functions.arithmetic import total, whole_quotient
@@ -68,30 +68,20 @@ def backtest(orders: DataFrame, prior_lines: DataFrame, percent: int = HABIT_PER
     work follows the number of purchases, not orders times products.
     """
     purchases = number_purchases(dated_purchases(orders, prior_lines))
-    count, position = F.col("purchase_no"), F.col("history_position")
-    covered_before = whole_quotient(100 * (count - 1), percent)
-    first = F.greatest(position, covered_before + 1)
-    last = F.least(whole_quotient(100 * count, percent), F.col("last_position") - 1)
-    purchase_events = F.array(
-        _event(position - 1, bought=1, hits=(position - 1 <= covered_before).cast("int")),
-        F.when(first <= last, _event(first, predicted=1)),
-        F.when(first <= last, _event(last + 1, predicted=-1)),
-    )
-    events = purchases.select(F.inline(purchase_events))
-    order_events = prior_timeline(orders).select(F.inline(F.array(_event(position - 1, orders=1))))
     per_length = (
-        events.union(order_events)
+        _purchase_events(purchases, percent)
+        .union(_order_events(orders))
         .where(F.col("history_orders") > 0)
         .groupBy("history_orders")
         .agg(F.lit(0).alias("series"), *[total(name).alias(name) for name in _EVENT_COUNTS])
     )
     predicted = F.col("predicted_so_far")
     return (
-        cumulate(per_length, "series", "history_orders", ["predicted"])
-        .where(F.col("orders") > 0)
+        cumulate(per_length, "series", "history_orders", ["orders", "predicted"])
+        .where(F.col("orders_so_far") > 0)
         .select(
             "history_orders",
-            F.col("orders").alias("num_orders"),
+            F.col("orders_so_far").alias("num_orders"),
             predicted.alias("predicted"),
             "bought",
             "hits",
@@ -100,6 +90,29 @@ def backtest(orders: DataFrame, prior_lines: DataFrame, percent: int = HABIT_PER
     )
 
 
+def _purchase_events(numbered_purchases: DataFrame, percent: int) -> DataFrame:
+    """Each purchase as bought, perhaps as a hit, and as the stretch for which it is predicted."""
+    count, position = F.col("purchase_no"), F.col("history_position")
+    covered_before = whole_quotient(100 * (count - 1), percent)
+    first = F.greatest(position, covered_before + 1)
+    last = F.least(whole_quotient(100 * count, percent), F.col("last_position") - 1)
+    events = F.array(
+        _event(position - 1, bought=1, hits=(position - 1 <= covered_before).cast("int")),
+        F.when(first <= last, _event(first, predicted=1)),
+        F.when(first <= last, _event(last + 1, predicted=-1)),
+    )
+    return numbered_purchases.select(F.inline(events))
+
+
+def _order_events(orders: DataFrame) -> DataFrame:
+    """Each user as the stretch of history lengths they reach, and a blank for every length."""
+    lengths, length = history_lengths(orders), F.col("uf_num_orders")
+    stretch = F.array(_event(F.lit(1).cast("long"), orders=1), _event(length, orders=-1))
+    every_length = orders.sparkSession.range(lengths.agg(F.max(length)).first()[0] or 0)
+    blanks = every_length.select(F.inline(F.array(_event(F.col("id")))))
+    return lengths.select(F.inline(stretch)).union(blanks)
+
+
 def _event(history_orders: Column, **counts: Column | int) -> Column:
     """What to add to the ``_EVENT_COUNTS`` at one history length."""
     amounts = [F.lit(counts.get(name, 0)).alias(name) for name in _EVENT_COUNTS]

@@ -5,7 +5,12 @@ from pyspark.sql import functions as F
 
 from cartcast.features.orders import prior_timeline
 from cartcast.features.purchases import basket_products, prior_purchases
-from cartcast.operators.sequences import SLICE, with_group_totals, with_running_totals
+from cartcast.operators.sequences import (
+    SLICE,
+    stored_if_sliced,
+    with_group_totals,
+    with_running_totals,
+)
 
 PAIR = ("user_id", "product_id")
 IN_HISTORY = ("history_position",)
@@ -17,9 +22,10 @@ def dated_purchases(orders: DataFrame, prior_lines: DataFrame) -> DataFrame:
     ``last_position`` is the place of the user's last prior order.
     """
     timeline = with_group_totals(prior_timeline(orders), ["user_id"], {"last_position": F.lit(1)})
-    return prior_purchases(timeline, basket_products(prior_lines)).select(
+    purchases = prior_purchases(timeline, basket_products(prior_lines)).select(
         *PAIR, SLICE, "history_position", "last_position", "days_since_first_order"
     )
+    return stored_if_sliced(purchases, "dated-purchases")
 
 
 def number_purchases(purchases: DataFrame) -> DataFrame:

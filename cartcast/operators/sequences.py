@@ -18,6 +18,7 @@ from cartcast.settings import HOT_GROUP_ROWS, task_count
 from cartcast.workspace import materialize
 
 SLICE = "slice"
+_IN_USE = {"has_hot_groups": True}
 
 
 def slice_hot_groups(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
@@ -39,7 +40,13 @@ def slice_hot_groups(rows: DataFrame, key: str, order: Sequence[str]) -> DataFra
     ranges = rows.where(is_hot).repartitionByRange(slices, key, *order)
     # The ranges come from a sample. Storing them keeps every later step on the same cuts.
     sliced = materialize(ranges.withColumn(SLICE, F.spark_partition_id()), "hot-groups")
-    return rows.where(~is_hot | F.isnull(key)).unionByName(sliced, allowMissingColumns=True)
+    others = rows.where(~is_hot | F.isnull(key))
+    return others.unionByName(sliced, allowMissingColumns=True).withMetadata(SLICE, _IN_USE)
+
+
+def stored_if_sliced(rows: DataFrame, label: str) -> DataFrame:
+    """Store costly rows if they have slices, because each function below then reads them twice."""
+    return materialize(rows, label) if rows.schema[SLICE].metadata == _IN_USE else rows
 
 
 def with_running_totals(

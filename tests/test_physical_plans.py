@@ -11,6 +11,7 @@ from cartcast.features.orders import order_timeline
 from cartcast.features.purchases import user_product_stats
 from cartcast.insights.buy_again import buy_again_top10
 from cartcast.insights.categories import approx_buyer_reach
+from cartcast.insights.habits import purchase_streaks
 from cartcast.insights.reorder_rates import reorder_rate_drivers
 from cartcast.models.baseline import baseline_score_buckets
 from cartcast.settings import BROADCAST_ROWS
@@ -46,6 +47,11 @@ def test_model_rows_need_no_python_no_nested_loop_and_no_second_scan_of_lines(sp
     assert not re.search("Python|Cartesian|NestedLoop|Expand|order_products_prior", plan)
 
 
+def test_a_hot_user_does_not_cause_a_second_scan_of_the_lines(spark, messy_dir, tight_limits):
+    plan = plan_of(purchase_streaks(spark, messy_dir), "formatted")
+    assert "dated-purchases" in plan and "order_products_prior" not in plan
+
+
 def test_nothing_is_broadcast_beyond_the_size_limits(spark, sample_dir, configure):
     configure({BROADCAST_ROWS.key: 1000, "spark.sql.autoBroadcastJoinThreshold": -1})
     assert "Broadcast" not in plan_of(model_rows(Tables(spark, sample_dir)))
