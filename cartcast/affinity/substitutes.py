@@ -17,7 +17,7 @@ from cartcast.affinity.pairs import (
     strong_links,
     with_basket_counts,
 )
-from cartcast.features.purchases import prior_purchases
+from cartcast.functions.eval_sets import is_prior
 from cartcast.operators.graphs import both_directions
 from cartcast.operators.neighbours import nearest_in_group
 from cartcast.operators.sequences import slice_hot_groups, with_running_totals
@@ -58,12 +58,13 @@ def _small_numbers(product_ids: DataFrame) -> DataFrame:
     return materialize(numbered.select("product_id", F.col("number").cast("int")), "numbers")
 
 
-def find_substitutes(lines: DataFrame, products: DataFrame, count: int = SUBSTITUTES) -> DataFrame:
-    """For each product, those of its aisle with the most similar vectors.
+def find_substitutes(
+    baskets: DataFrame, products: DataFrame, count: int = SUBSTITUTES
+) -> DataFrame:
+    """For each product in the stored baskets, those of its aisle with the most similar vectors.
 
     Products that are mostly bought together are companions, and are never offered for each other.
     """
-    baskets = stored_baskets(lines, MIN_LINK_BASKETS)
     pairs = with_basket_counts(shared_baskets(baskets, MIN_LINK_BASKETS), baskets)
     pairs = materialize(pairs, "pairs")
     companions = (
@@ -99,4 +100,5 @@ def product_substitutes(spark: SparkSession, data_dir: str) -> DataFrame:
     """List up to five products that could replace each product in a predicted basket."""
     tables = Tables(spark, data_dir)
     catalogued = tables.prior_lines.join(tables.products, "product_id", "left_semi")
-    return find_substitutes(prior_purchases(tables.orders, catalogued), tables.products)
+    baskets = stored_baskets(catalogued, MIN_LINK_BASKETS, tables.orders.where(is_prior()))
+    return find_substitutes(baskets, tables.products)

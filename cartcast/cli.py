@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cartcast.affinity import itemsets, network, pairs, recommendations, shoppers, substitutes
 from cartcast.audits import histories, integrity
-from cartcast.evaluation import baseline_quality, feature_checks, model_quality, replay
+from cartcast.evaluation import baseline_quality, diagnostics, model_quality, replay
 from cartcast.features import candidates, exchange, history, orders, purchases, rewind
 from cartcast.ingest import catalog_history, deliveries, files, order_merge, stats_refresh
 from cartcast.insights import buy_again, categories, habits, reorder_rates
@@ -92,11 +92,11 @@ JOBS = (
     model_quality.model_order_f1_sweep,
     model_quality.model_error_slices,
     model_quality.model_gain_interval,
-    feature_checks.null_profile,
-    feature_checks.feature_auc,
-    feature_checks.feature_correlations,
-    feature_checks.train_test_drift,
-    feature_checks.candidate_recency_curve,
+    diagnostics.null_profile,
+    diagnostics.feature_auc,
+    diagnostics.feature_correlations,
+    diagnostics.train_test_drift,
+    diagnostics.candidate_recency_curve,
     replay.buy_again_ranking_quality,
     replay.rolling_backtest,
     # reports

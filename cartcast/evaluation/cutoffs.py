@@ -72,7 +72,8 @@ def choose_cutoff(buckets: DataFrame, train_lines: DataFrame) -> CutoffChoice:
     share = train_totals(train_lines).select("reorder_share").scalar()
     scores = pooled_scores("selected", "hits", F.col("reorder_share"))
     sweep = materialize(counts.withColumn("reorder_share", share).withColumns(scores), "sweep")
-    best = sweep.where(F.isnotnull("f1")).orderBy(F.desc("f1"), "cutoff").first()
+    # Equal fractions can differ in their last bit, and must still count as a tie.
+    best = sweep.where(F.isnotnull("f1")).orderBy(F.round("f1", 13).desc(), "cutoff").first()
     if best is None:
         logger.warning("No cutoff selects a product that was bought.")
         return CutoffChoice(sweep.withColumn("is_best", F.lit(False)))

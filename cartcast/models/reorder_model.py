@@ -31,7 +31,7 @@ MODEL_SEED = 0
 
 _ROW_KEY = ("order_id", "product_id")
 _CLASS_CHANCES = "class_chances"
-_SLOTS_SCHEMA = "slot int, feature string, median_value double"
+_SLOTS_SCHEMA = "slot int, feature string, median_value double, trees_id string"
 # Declaring both classes keeps a model binary even if its rows happen to show only one.
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 _FEWEST_ROWS_PER_TASK, _MOST_ROWS_PER_TASK = 50_000, 500_000
@@ -69,7 +69,8 @@ class ReorderModel:
 
     def save(self, spark: SparkSession, path: str) -> DataFrame:
         """Replace the boosted-tree model at ``path``; return its stored features and medians."""
-        slots = [(slot, *entry) for slot, entry in enumerate(self.medians.items(), start=1)]
+        entries = enumerate(self.medians.items(), start=1)
+        slots = [(slot, *entry, self.classifier.uid) for slot, entry in entries]
         self.classifier.write().overwrite().save(f"{path}/trees")
         return write_parquet(literal_rows(spark, slots, _SLOTS_SCHEMA).coalesce(1), f"{path}/slots")
 
@@ -78,10 +79,12 @@ class ReorderModel:
         return is_complete(spark, f"{path}/slots")
 
     @classmethod
-    def load(cls, spark: SparkSession, path: str) -> "ReorderModel":
+    def load(cls, spark: SparkSession, path: str) -> Self:
         slots = sorted(spark.read.schema(_SLOTS_SCHEMA).parquet(f"{path}/slots").collect())
-        medians = {slot.feature: slot.median_value for slot in slots}
-        return cls(medians, GBTClassificationModel.load(f"{path}/trees"))
+        trees = GBTClassificationModel.load(f"{path}/trees")
+        if {slot.trees_id for slot in slots} != {trees.uid}:
+            raise OSError(f"The model at {path} was not saved completely.")
+        return cls({slot.feature: slot.median_value for slot in slots}, trees)
 
 
 class TrainingSet:

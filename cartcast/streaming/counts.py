@@ -1,5 +1,7 @@
 """Purchase counts, kept current while basket lines arrive."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +14,7 @@ from cartcast.streaming.runner import Pace, accumulate, is_applied, read_stream,
 from cartcast.workspace import materialize, output_folder
 
 _PAIR = ["user_id", "product_id"]
+_LINE = schemas.TYPED_TABLES[schemas.PRIOR_LINES].names
 _PRODUCT_TOTALS = dict.fromkeys(("num_lines", "num_reorders", "num_users"), F.sum)
 _PAIR_TOTALS = {
     "num_lines": F.sum,
@@ -22,7 +25,9 @@ _PAIR_TOTALS = {
 }
 
 
-def _counts_table(spark: SparkSession, path: str, keys: list[str], counts=()) -> KeyedTable:
+def _counts_table(
+    spark: SparkSession, path: str, keys: list[str], counts: Iterable[str] = ()
+) -> KeyedTable:
     return KeyedTable(spark, path, ", ".join(f"{name} long" for name in (*keys, *counts)), keys)
 
 
@@ -61,12 +66,21 @@ def stream_product_counts(
 def stream_user_product_state(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
-    """Keep purchase counts per user and product current, counting a redelivered line once."""
+    """Keep purchase counts per user and product current, counting a redelivered line once.
+
+    The lines seen so far are a stored table. A streaming ``dropDuplicates`` would have to hold all
+    of them as state for ever, and would send every copy of a line to the same task.
+    """
     tables = Tables(spark, data_dir)
     folder = output_folder(spark, output_dir)
     state = _counts_table(spark, f"{folder}/user_product_state", _PAIR, _PAIR_TOTALS)
+    seen = _counts_table(spark, f"{folder}/seen_lines", _LINE)
 
-    def count(lines: DataFrame, batch_no: int) -> None:
+    def count(arrived: DataFrame, batch_no: int) -> None:
+        if is_applied(seen, batch_no):
+            return
+        unseen = arrived.distinct().join(seen.lookup(arrived), _LINE, "left_anti")
+        lines = materialize(unseen, "unseen-lines")
         purchases = prior_purchases(narrow_to(tables.orders, lines, ["order_id"]), lines)
         totals = purchases.groupBy(*_PAIR).agg(
             F.count("*").alias("num_lines"),
@@ -75,9 +89,11 @@ def stream_user_product_state(
             F.max("order_number").alias("last_order_number"),
             F.sum("add_to_cart_order").alias("cart_order_sum"),
         )
+        # The lines go last: until they are stored, a replay still finds them unseen.
         accumulate(state, totals, _PAIR_TOTALS, batch_no)
+        seen.upsert(lines, version=batch_no)
 
-    first_deliveries = read_stream(spark, data_dir, schemas.PRIOR_LINES, pace).dropDuplicates()
-    run_stream(first_deliveries, f"{folder}/checkpoints/user_product_state", count, pace)
+    arriving = read_stream(spark, data_dir, schemas.PRIOR_LINES, pace)
+    run_stream(arriving, f"{folder}/checkpoints/user_product_state", count, pace)
     mean_position = F.col("cart_order_sum") / F.col("num_lines")
     return state.read().withColumn("avg_cart_order", mean_position).drop("cart_order_sum")

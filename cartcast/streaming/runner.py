@@ -55,8 +55,8 @@ def run_stream(
 ) -> None:
     """Hand every batch and its number to ``apply_batch``, and wait for the stream to end.
 
-    A batch is stored first and read back in the caller's session. It can then be used more than
-    once, and its joins get the adaptive skew handling that a stateful streaming plan goes without.
+    A batch is stored first and read back in the caller's session. It can then be counted and used
+    more than once at little cost, and its joins are planned like those of any batch job.
     """
     spark = stream.sparkSession
 

@@ -1,7 +1,7 @@
 import numpy as np
 import pytest
 
-from cartcast.evaluation import baseline_quality, feature_checks, replay, sql
+from cartcast.evaluation import baseline_quality, diagnostics, replay, sql
 from cartcast.evaluation.cutoffs import choose_cutoff
 from cartcast.models.sql import BASELINE_ROWS, BASELINE_SWEEP
 from cartcast.sources.literals import literal_rows
@@ -13,11 +13,11 @@ from tests.sessions import frame
 JOBS = {
     baseline_quality.mean_order_f1_sweep: sql.MEAN_ORDER_F1,
     baseline_quality.held_out_coverage: sql.HELD_OUT_COVERAGE,
-    feature_checks.null_profile: sql.NULL_PROFILE,
-    feature_checks.feature_auc: sql.FEATURE_AUC,
-    feature_checks.feature_correlations: sql.FEATURE_CORRELATIONS,
-    feature_checks.train_test_drift: sql.TRAIN_TEST_DRIFT,
-    feature_checks.candidate_recency_curve: sql.RECENCY_CURVE,
+    diagnostics.null_profile: sql.NULL_PROFILE,
+    diagnostics.feature_auc: sql.FEATURE_AUC,
+    diagnostics.feature_correlations: sql.FEATURE_CORRELATIONS,
+    diagnostics.train_test_drift: sql.TRAIN_TEST_DRIFT,
+    diagnostics.candidate_recency_curve: sql.RECENCY_CURVE,
     replay.buy_again_ranking_quality: sql.RANKING_QUALITY,
     replay.rolling_backtest: sql.ROLLING_BACKTEST,
 }

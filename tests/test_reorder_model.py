@@ -179,6 +179,14 @@ def test_the_stored_model_scores_as_the_fitted_one(
     assert list(loaded.medians.items()) == list(final_model.medians.items())
 
 
+def test_trees_and_medians_of_different_fits_are_not_loaded(spark, final_model, tmp_path):
+    slots = final_model.save(spark, f"{tmp_path}/whole")
+    final_model.classifier.save(f"{tmp_path}/mixed/trees")
+    slots.withColumn("trees_id", F.lit("an earlier fit")).write.parquet(f"{tmp_path}/mixed/slots")
+    with pytest.raises(OSError, match="not saved completely"):
+        ReorderModel.load(spark, f"{tmp_path}/mixed")
+
+
 def test_any_feature_may_be_null_when_scoring(final_model, sample_rows):
     row = sample_rows.limit(1)
     nulls = row.withColumns(dict.fromkeys(FEATURES, F.lit(None).cast("double")))

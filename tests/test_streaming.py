@@ -113,6 +113,15 @@ def test_lines_wait_for_their_order_and_a_late_line_reorders_the_basket(spark, t
     assert baskets() == [(1, 7, 4, 4, [10, 30, 20])]
 
 
+def test_a_line_delivered_again_in_a_later_run_counts_once(spark, tmp_path):
+    lines = basket(1, 50) * 1000
+    folder = write_tables(tmp_path, user_orders=[order(1, 7, 4)], order_products_prior=lines)
+    counts.stream_user_product_state(spark, folder, f"{tmp_path}/out")
+    add_file(folder, "order_products_prior", basket(1, 50, 50))
+    state = counts.stream_user_product_state(spark, folder, f"{tmp_path}/out")
+    assert tuples(state) == [(7, 50, 2, 0, 4, 4, 1.5)]
+
+
 def test_a_polling_stream_takes_in_files_until_it_is_stopped(spark, tmp_path):
     folder = write_tables(tmp_path, user_orders=[order(1, 7, 1)])
     arguments = spark, folder, f"{tmp_path}/out", Pace(poll_interval="100 milliseconds")
