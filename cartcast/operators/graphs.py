@@ -7,7 +7,7 @@ Lineage is cut by storing the state in the shared scratch space.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartcast.operators.joins import broadcast_if_small
+from cartcast.operators.joins import broadcast_if_small, group_summary
 from cartcast.workspace import materialize
 
 _ITERATIONS_PER_CHECKPOINT = 5
@@ -36,7 +36,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def _with_least_neighbour(links: DataFrame) -> DataFrame:
-    return links.join(links.groupBy("src").agg(F.min("dst").alias("least")), "src")
+    return links.join(group_summary(links, ["src"], F.min("dst").alias("least")), "src")
 
 
 def _large_star(links: DataFrame) -> DataFrame:

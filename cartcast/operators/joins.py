@@ -23,6 +23,16 @@ def shuffle_join(
     return left.join(right.hint("merge"), on if isinstance(on, str) else list(on), how)
 
 
+def group_summary(rows: DataFrame, keys: Sequence[str], *measures: Column) -> DataFrame:
+    """``rows.groupBy(*keys).agg(*measures)``, made ready to be joined to rows with a hot key.
+
+    Adaptive execution splits a skewed join only if both sides come straight from a shuffle. The
+    extra grouping column, a function of the keys, gives the summary a shuffle of its own.
+    """
+    spread = F.hash(*keys).alias("_spread")
+    return rows.groupBy(*keys, spread).agg(*measures).drop("_spread")
+
+
 def broadcast_if_small(rows: DataFrame, at_most_rows: int) -> DataFrame:
     """Broadcast ``rows`` if their counted bound is small; otherwise leave them to a shuffle join.
 

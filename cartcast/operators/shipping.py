@@ -1,10 +1,25 @@
 """Getting a module's Python functions to the executors."""
 
+import pickle
 import sys
 
-from pyspark import cloudpickle
+from pyspark import Broadcast, cloudpickle
+from pyspark.sql import SparkSession
 
 
 def ship_with_tasks(module_name: str) -> None:
     """Send the module's functions with each task, so executors need not install the package."""
     cloudpickle.register_pickle_by_value(sys.modules[module_name])
+
+
+class _WithItsClass:
+    def __init__(self, value: object):
+        self.value = value
+
+    def __reduce__(self):
+        return pickle.loads, (cloudpickle.dumps(self.value),)
+
+
+def broadcast_object(spark: SparkSession, value: object) -> Broadcast:
+    """Broadcast an object of a shipped module. Spark alone would send only its class's name."""
+    return spark.sparkContext.broadcast(_WithItsClass(value))

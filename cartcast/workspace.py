@@ -6,7 +6,9 @@ Only folders created here, under random names, are ever deleted.
 """
 
 import tempfile
+import threading
 import uuid
+from collections import Counter
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
@@ -18,6 +20,10 @@ from cartcast.sources.filesystem import resolve
 
 _open_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_cleaning_writes: Counter[SparkSession] = Counter()
+_cleaning_lock = threading.Lock()
+
 
 def shared_root(spark: SparkSession) -> str:
     """The cluster's checkpoint folder. Only a local session may go without one."""
@@ -68,9 +74,33 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{parent}/{label}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def _releasing_shuffle_files(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop a query's shuffle files when it ends, unless the session says otherwise.
+
+    Once a result is stored they are dead, but would fill the executors' disks until some later
+    garbage collection.
+    """
+    with _cleaning_lock:
+        is_ours = _cleaning_writes[spark] > 0 or spark.conf.get(_SHUFFLE_CLEANUP, None) is None
+        if is_ours:
+            _cleaning_writes[spark] += 1
+            spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        with _cleaning_lock:
+            if is_ours:
+                _cleaning_writes[spark] -= 1
+                if _cleaning_writes[spark] == 0:
+                    del _cleaning_writes[spark]
+                    spark.conf.unset(_SHUFFLE_CLEANUP)
+
+
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute ``rows`` now, store them in scratch space and return the stored copy."""
     spark = rows.sparkSession
     path = scratch_path(spark, label)
-    rows.write.parquet(path)
+    with _releasing_shuffle_files(spark):
+        rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
