@@ -5,12 +5,18 @@ from pyspark.sql import functions as F
 
 from cartcast.operators.graphs import connected_components
 from cartcast.operators.joins import group_summary, shuffle_join
+from cartcast.workspace import materialize
 
 
 def with_component_id(nodes: DataFrame, edges: DataFrame) -> DataFrame:
-    """Add ``component_id``: the smallest ``least_id`` that ``edges`` connect each ``node`` to."""
+    """Add ``component_id``: the smallest ``least_id`` that ``edges`` connect each ``node`` to.
+
+    ``is_first`` marks the one node of each component that has this id and the least ``key``.
+    """
     roots = connected_components(edges.where(F.col("src") != F.col("dst")))
     members = shuffle_join(nodes, roots, "node", "left")
-    members = members.withColumn("component", F.coalesce("component", "node"))
-    names = group_summary(members, ["component"], F.min("least_id").alias("component_id"))
-    return shuffle_join(members, names, "component").drop("component")
+    members = materialize(members.withColumn("component", F.coalesce("component", "node")), "members")
+    first = F.min(F.struct(F.isnull("least_id"), "least_id", "key")).alias("first")
+    named = shuffle_join(members, group_summary(members, ["component"], first), "component")
+    results = {"component_id": F.col("first.least_id"), "is_first": F.col("first.key") == F.col("key")}
+    return named.withColumns(results).drop("component", "first")

@@ -7,14 +7,22 @@ from pyspark.sql import functions as F
 
 from cartcast.llm.embedding_dedup import embedding_duplicates
 from cartcast.llm.frames import digest
+from cartcast.llm.html_extraction import extract_main_text, fit_block_labeller
+from cartcast.llm.jaccard_join import jaccard_components
 from cartcast.llm.mixing import cyclic_weights, mix_sources
 from cartcast.llm.packing import pack_documents
+from cartcast.llm.quality import fit_line_labeller, judge_quality
 from cartcast.llm.sharding import assign_shards
+from cartcast.llm.substring_dedup import remove_repeated_passages
+from cartcast.llm.suffix_array_dedup import remove_repeated_bytes
 from cartcast.llm.text import text_bytes
+from cartcast.llm.toxicity import ToxicityFilter, fit_toxicity_filter
+from cartcast.llm.training import is_held_out
 from cartcast.sources.tables import table_path
 
 COSINE_THRESHOLD = 0.93
 TOKENIZER_FILE, SEQUENCE_TOKENS, END_OF_DOCUMENT = "word_bpe_49k.json", 4096, 2
+REPEATED_BYTES, REPEATED_WORDS = 400, 35
 WEIGHT_CYCLE, MIX_BUDGET, MAX_COPIES = (3, 1, 2), 1.5, 2
 SHARDS, RECORD_HEADER_BYTES = 24, 8
 
@@ -23,6 +31,16 @@ def corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labels that models may learn from. A fifth is held out to judge them by."""
+    return corpus_table(spark, data_dir, "labels").where(~is_held_out())
+
+
+def production_toxicity_filter(spark: SparkSession, data_dir: str) -> ToxicityFilter:
+    docs = corpus_table(spark, data_dir, "documents")
+    return fit_toxicity_filter(docs, training_labels(spark, data_dir))
+
+
 def production_mix(docs: DataFrame) -> DataFrame:
     return mix_sources(docs, cyclic_weights(docs, WEIGHT_CYCLE), MIX_BUDGET, MAX_COPIES)
 
@@ -54,6 +72,54 @@ def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
     return production_pieces(corpus_table(spark, data_dir, "documents"), tokenizer_dir).drop("ids")
 
 
+def repeated_byte_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show what is left of each document without the 400-byte strings that occur twice."""
+    docs = corpus_table(spark, data_dir, "documents").select("doc_id", "text")
+    return remove_repeated_bytes(docs, REPEATED_BYTES).select(
+        "doc_id",
+        "n_bytes",
+        "n_removed",
+        F.size("removed_spans").cast("long").alias("n_spans"),
+        F.sha2("kept_bytes", 256).alias("kept_sha256"),
+    )
+
+
+def repeated_passage_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show what is left of each document without the 35-word passages that occur twice."""
+    docs = corpus_table(spark, data_dir, "documents").select("doc_id", "text")
+    return remove_repeated_passages(docs, REPEATED_WORDS, single_spaces=True).select(
+        "doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256")
+    )
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents that share at least 80% of their five-word shingles."""
+    docs = corpus_table(spark, data_dir, "documents").select("doc_id", "text")
+    return jaccard_components(docs).select("doc_id", "n_shingles", "component_id")
+
+
+def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure every document, and keep those that pass the base rules and have enough content."""
+    docs = corpus_table(spark, data_dir, "documents").select("doc_id", "text")
+    labeller = fit_line_labeller(docs, training_labels(spark, data_dir))
+    return judge_quality(docs, labeller).drop("text", "content_text")
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extract the article of every web page."""
+    pages = corpus_table(spark, data_dir, "pages").select("page_id", "url", "html")
+    return extract_main_text(pages, fit_block_labeller(pages)).drop("html")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document for toxicity; decide at one half, and at its language's threshold."""
+    docs = corpus_table(spark, data_dir, "documents").select("doc_id", "text", "lang")
+    scored = production_toxicity_filter(spark, data_dir).apply(docs)
+    predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
+    held_out = is_held_out().alias("held_out")
+    return scored.select("doc_id", held_out, "score", predicted, "threshold", "rejected")
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the words that a mix of 150% of the corpus takes from each document."""
     mixed = production_mix(corpus_table(spark, data_dir, "documents"))

@@ -3,7 +3,7 @@
 A word is a maximal run of characters other than ASCII white space.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple, Self
 
 import numpy as np
@@ -12,7 +12,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from cartcast.llm.arrays import GOLDEN, bounds_of, ranges, scramble, slices_by_weight
+from cartcast.llm.arrays import GOLDEN, bounds_of, count_within, ranges, scramble, slices_by_weight
 
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 
@@ -31,16 +31,37 @@ def text_bytes(text: Column | str) -> Column:
 
 
 def text_slices(texts: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> Iterator[slice]:
-    """Cut a batch between texts into chunks of about the given size."""
-    sizes = pc.binary_length(texts).fill_null(0).to_numpy()
+    """Cut a batch between its texts, or lists of hashes, into chunks of about the given size."""
+    if pa.types.is_list(texts.type):
+        sizes = 8 * texts.value_lengths().to_numpy().astype(np.int64)
+    else:
+        sizes = pc.binary_length(texts).fill_null(0).to_numpy()
     return slices_by_weight(sizes + 1, chunk_bytes)
 
 
 def chunks(
-    batches: Iterable[pa.RecordBatch], chunk_bytes: int = CHUNK_BYTES
+    batches: Iterable[pa.RecordBatch], chunk_bytes: int = CHUNK_BYTES, column: str = "text"
 ) -> Iterator[pa.RecordBatch]:
-    """The rows of batches with a ``text`` column, in chunks of about the given size."""
-    return (batch[part] for batch in batches for part in text_slices(batch["text"], chunk_bytes))
+    """The rows of the batches, in chunks whose ``column`` has about the given size."""
+    return (batch[part] for batch in batches for part in text_slices(batch[column], chunk_bytes))
+
+
+def chunked_udf(
+    compute: Callable[..., dict], fields: str, chunk_bytes: int = CHUNK_BYTES
+) -> Callable[..., Column]:
+    """An Arrow UDF of a text and further columns, whose result is a struct of the ``fields``.
+
+    ``compute`` takes a chunk of each column and returns an array per field.
+    """
+
+    def on_batch(*columns: pa.Array) -> pa.Array:
+        parts = text_slices(columns[0], chunk_bytes)
+        results = (compute(*(column[part] for column in columns)) for part in parts)
+        return pa.concat_arrays([pa.record_batch(result).to_struct_array() for result in results])
+
+    # Spark would copy a deterministic call into every filter on its result, and run each copy.
+    udf = F.arrow_udf(on_batch, f"struct<{fields}>").asNondeterministic()
+    return lambda text, *others: udf(text_bytes(text), *others)
 
 
 def binary_array(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
@@ -116,6 +137,15 @@ class Texts(NamedTuple):
         capitals = in_range(self.data, "A", "Z").view(np.uint8)
         return self._replace(data=self.data + capitals * np.uint8(32))
 
+    def single_spaced(self) -> Self:
+        """Each text's words joined by one space."""
+        words = self.words()
+        gaps = np.delete(words.ends, words.bounds[words.bounds > 0] - 1)
+        data, is_dropped = self.data.copy(), is_space(self.data)
+        data[gaps], is_dropped[gaps] = ord(" "), False
+        dropped_before = bounds_of(count_within(is_dropped, self.bounds))
+        return self._replace(data=data[~is_dropped], bounds=self.bounds - dropped_before)
+
     def words(self) -> Words:
         inside = np.concatenate(([False], ~is_space(self.data), [False]))
         opens, closes = inside[1:] > inside[:-1], inside[1:] < inside[:-1]
