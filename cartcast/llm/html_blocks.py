@@ -26,6 +26,7 @@ _IMPLIED_ENDS = {
     "tr": ("td", "th", "tr"),
 }
 _NEVER_OPEN = frozenset(("html", "body", "hr"))
+_TAG_START = re.compile("<[a-zA-Z/!?]")
 _NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 # A reference with thousands of digits is invalid, but too long for Python to read as a number.
 _shorten_references = partial(re.compile(r"&#(?=\d{9})0*(\d{1,8})\d*").sub, r"&#\1")
@@ -42,8 +43,9 @@ class Block(NamedTuple):
 
 def leaf_blocks(html: str | None) -> list[Block]:
     """The page's blocks in order, with references decoded and white space collapsed."""
-    reader = _BlockReader()
-    reader.feed(_shorten_references(html or ""))
+    reader, html = _BlockReader(), _shorten_references(html or "")
+    unfinished_tag = _TAG_START.search(html, html.rfind(">") + 1)
+    reader.feed(html[: unfinished_tag.start()] if unfinished_tag else html)
     reader.close()
     reader.end_block()
     return reader.blocks
@@ -84,6 +86,10 @@ class _BlockReader(HTMLParser):
             if self._open["a"]:
                 self._linked += len(data.strip())
 
+    def parse_marked_section(self, start: int, report: int = 1) -> int:
+        """Browsers read ``<![...]>`` as a comment, where the base class may refuse it."""
+        return self.parse_bogus_comment(start, report)
+
     def end_block(self) -> None:
         if self._pieces and (text := " ".join("".join(self._pieces).split())):
             self.blocks.append(Block(text, *self._stack[-1][1:], min(self._linked / len(text), 1)))

@@ -2,7 +2,7 @@
 
 import re
 from collections import Counter, defaultdict
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from itertools import combinations
 
 import numpy as np
@@ -60,3 +60,16 @@ def least_reachable(count: int, pairs: Iterable[tuple[int, int]]) -> list[int]:
         low, high = sorted(map(root, pair))
         parents[high] = low
     return [root(node) for node in range(count)]
+
+
+def assert_gradients_match(loss: Callable[[], float], weights: dict, gradients: dict) -> None:
+    """Compare the largest entries of each gradient with finite differences."""
+    for name, gradient in gradients.items():
+        values = weights[name].reshape(-1)
+        for place in np.argsort(-np.abs(gradient), axis=None)[:12]:
+            values[place] += 1e-5
+            above = loss()
+            values[place] -= 2e-5
+            below = loss()
+            values[place] += 1e-5
+            np.testing.assert_allclose(gradient.flat[place], (above - below) / 2e-5, 1e-3, 1e-7)
