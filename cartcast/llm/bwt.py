@@ -14,7 +14,7 @@ import numpy as np
 
 from cartcast.llm.arrays import bounds_of, changes, ranges, run_bounds
 
-# A byte b is the symbol b + 1. The end of a string equals nothing, not even another end.
+# The value v is the symbol v + 1. The end of a string equals nothing, not even another end.
 END = 0
 
 
@@ -34,7 +34,7 @@ class Merged(NamedTuple):
 
 
 def terminated(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The symbols and bounds of byte strings with an end mark after each."""
+    """The symbols and bounds of strings of values below 65,535, with an end mark after each."""
     symbols = np.insert(data.astype(np.uint16) + 1, bounds[1:], END)
     return symbols, bounds + np.arange(len(bounds))
 

@@ -61,7 +61,7 @@ class Symbols(Protocol):
 class RepeatSearch:
     """How to read texts, and the index that finds the repeats among segments.
 
-    ``index`` takes whole groups of segments (text, copies, and lead: the symbols before the
+    ``index`` takes whole groups of segments (anchor, text, copies, and lead: the symbols before the
     anchor) and the window. It returns the row, start and end of the spans that repeats cover.
     """
 

@@ -10,7 +10,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartcast.llm.arrays import bounds_of, covered, ranges, run_bounds, sums, union_of, window_hashes
+from cartcast.llm.arrays import (
+    bounds_of,
+    changes,
+    covered,
+    ranges,
+    run_bounds,
+    sums,
+    union_of,
+    window_hashes,
+)
 from cartcast.llm.bwt import build_shard, merge_transforms, terminated
 from cartcast.llm.frames import unpacked
 from cartcast.llm.repeats import GROUP_SEGMENTS, RepeatSearch, Spans, flat_spans, with_spans
@@ -59,7 +68,10 @@ def remove_repeated_bytes(
 
 def repeated_spans(segments: pa.RecordBatch, min_length: int) -> Spans:
     """What the repeated intervals of the segments' merged transform cover."""
-    symbols, bounds = terminated(*Texts.of(segments["text"]))
+    texts = Texts.of(segments["text"])
+    # Repeats never span two anchors. In alphabets of their own, their suffixes part at once.
+    alphabets = (np.cumsum(changes(segments["anchor"].to_numpy())) % 255 << 8).astype(np.uint16)
+    symbols, bounds = terminated(texts.data | alphabets.repeat(np.diff(texts.bounds)), texts.bounds)
     lengths = np.diff(bounds)
     # Segments of one anchor go to different shards, which leaves their long ties to the merge.
     deals = [slice(first, None, SHARDS_PER_MERGE) for first in range(SHARDS_PER_MERGE)]
