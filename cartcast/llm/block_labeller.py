@@ -43,7 +43,8 @@ class PageVectors(NamedTuple):
         items = [[f">{tag}", *sorted(path)] for tag, path in paths]
         buckets = [crc32(item.encode()) % PATH_BUCKETS for path in items for item in path]
 
-        words = Texts.of(pa.array([block.text for block in blocks], pa.large_string())).lower().words()
+        texts = pa.array([block.text for block in blocks], pa.large_string())
+        words = Texts.of(texts).lower().words()
         counts = np.diff(words.bounds)
         cells = owners(words.bounds) * WORD_BUCKETS + (words.hashes() % WORD_BUCKETS).astype(int)
         bags = np.bincount(cells, minlength=len(blocks) * WORD_BUCKETS).reshape(-1, WORD_BUCKETS)
@@ -96,9 +97,9 @@ class BlockLabeller:
     def gradients(self, pages: PageVectors, labels: np.ndarray) -> Parameters:
         """Of the mean log loss over the blocks."""
         chances, inputs, passes = self._forward(pages)
-        errors = (chances - labels) / len(labels)
+        errors, output = (chances - labels) / len(labels), self.weights["output"]
         at_drive, at_recurrent = zip(
-            *(run.gradients(np.outer(errors, out)) for run, out in zip(passes, self.weights["output"]))
+            *(run.gradients(np.outer(errors, out)) for run, out in zip(passes, output))
         )
         at_inputs = sum(drive @ matrix.T for drive, matrix in zip(at_drive, self.weights["input"]))
         at_paths = np.zeros((len(pages.path_bounds) - 1, PATH_DIMENSIONS), at_inputs.dtype)

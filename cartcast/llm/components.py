@@ -15,8 +15,10 @@ def with_component_id(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """
     roots = connected_components(edges.where(F.col("src") != F.col("dst")))
     members = shuffle_join(nodes, roots, "node", "left")
-    members = materialize(members.withColumn("component", F.coalesce("component", "node")), "members")
+    members = members.withColumn("component", F.coalesce("component", "node"))
+    members = materialize(members, "members")
     first = F.min(F.struct(F.isnull("least_id"), "least_id", "key")).alias("first")
     named = shuffle_join(members, group_summary(members, ["component"], first), "component")
-    results = {"component_id": F.col("first.least_id"), "is_first": F.col("first.key") == F.col("key")}
+    is_first = F.col("first.key") == F.col("key")
+    results = {"component_id": F.col("first.least_id"), "is_first": is_first}
     return named.withColumns(results).drop("component", "first")

@@ -42,7 +42,7 @@ class LinearChainCrf:
         return model
 
     def decode(self, features: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-        """Each item's state on the best path of its chain, by Viterbi. The lower state wins ties."""
+        """Each item's state on its chain's best path, by Viterbi. The lower state wins a tie."""
         best = _sweep(self._scores(features), self.transitions, time_steps(bounds), np.max)
         states = best.argmax(axis=1)
         for later, items in pairwise(time_steps(bounds, backward=True)):

@@ -136,7 +136,8 @@ def _compare_in_tiles(nodes: DataFrame, threshold: float, block_rows: int) -> Da
     )
     tile = [*space, "low", "high"]
     tiles = tiled.repartition(task_count(nodes.sparkSession), *tile).groupBy(*tile)
-    return tiles.applyInArrow(lambda rows: _compare_tile(rows, threshold), from_arrow_schema(_LINKS))
+    schema = from_arrow_schema(_LINKS)
+    return tiles.applyInArrow(lambda rows: _compare_tile(rows, threshold), schema)
 
 
 def _compare_tile(tile: pa.Table, threshold: float) -> pa.Table:

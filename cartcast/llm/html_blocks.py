@@ -115,6 +115,6 @@ def _path_items(tag: str, attributes: list[tuple[str, str | None]]) -> list[str]
     if "-" in tag:
         names.append(tag)
     for name, value in attributes:
-        if name == "hidden" or (name == "style" and "display:none" in (value or "").replace(" ", "")):
+        if name == "hidden" or (name == "style" and re.search(r"display:\s*none", value or "")):
             names.append("hidden")
     return [tag, *(f".{part.lower()}" for name in names for part in _NAME_PARTS.findall(name))]

@@ -17,7 +17,9 @@ SAMPLE = SampleBound(rows=300, bytes=8 << 20)
 OTHER_LAYOUTS = 1500
 
 
-def fit_block_labeller(pages: DataFrame, sample: SampleBound = SAMPLE, seed: int = 0) -> BlockLabeller:
+def fit_block_labeller(
+    pages: DataFrame, sample: SampleBound = SAMPLE, seed: int = 0
+) -> BlockLabeller:
     """Fit on a ``sample`` of the pages' ``html``, which needs no labels (see ``page_examples``).
 
     Pages that are labelled by hand can be given to ``BlockLabeller.fit`` instead.

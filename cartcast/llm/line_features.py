@@ -54,7 +54,8 @@ class Lines:
         self.word_bounds = np.append(word_edges[filled], len(words.starts))
         self.bounds = np.searchsorted(self.starts, texts.bounds)
 
-        unbroken = binary_array(texts.data[~is_break], edges - bounds_of(count_within(is_break, edges)))
+        breaks_before = bounds_of(count_within(is_break, edges))
+        unbroken = binary_array(texts.data[~is_break], edges - breaks_before)
         codes = unbroken.dictionary_encode().indices.to_numpy()[filled]
         _, firsts = np.unique(owners(self.bounds) * len(edges) + codes, return_index=True)
         self.is_duplicate = np.ones(len(filled), bool)
@@ -63,7 +64,8 @@ class Lines:
         self._word_hashes = words.hashes()
         self.word_is_repeated = self._in_repeated_windows()
         places = ranges(0, self.word_counts).view(np.uint64)
-        self.hashes = sums(scramble(self._word_hashes + places * GOLDEN), self.word_bounds, np.uint64)
+        placed_words = scramble(self._word_hashes + places * GOLDEN)
+        self.hashes = sums(placed_words, self.word_bounds, np.uint64)
 
     @property
     def word_counts(self) -> np.ndarray:
@@ -101,7 +103,7 @@ class Lines:
             "is_first": is_first,
             "is_last": np.roll(is_first, -1),
         }
-        intervals = [np.searchsorted(edges, measures[name], "right") for name, edges in _EDGES.items()]
+        intervals = [np.digitize(measures[name], edges) for name, edges in _EDGES.items()]
         return np.column_stack(intervals) + _FIRST_FEATURES
 
     def _in_repeated_windows(self) -> np.ndarray:

@@ -16,7 +16,9 @@ class LstmPass(NamedTuple):
     tape: list[tuple[np.ndarray, ...]]
 
     @classmethod
-    def run(cls, drive: np.ndarray, recurrent: np.ndarray, bounds: np.ndarray, backward: bool) -> Self:
+    def run(
+        cls, drive: np.ndarray, recurrent: np.ndarray, bounds: np.ndarray, backward: bool
+    ) -> Self:
         """``drive`` is each item's part of the input, forget and output gates and the candidate."""
         units = len(recurrent)
         outputs, tape = np.zeros((len(drive), units), drive.dtype), []

@@ -50,7 +50,8 @@ def labelled_by_markup(blocks: Sequence[Block]) -> Example:
     in_main = [free and not block.path.isdisjoint(MAIN) for free, block in zip(is_free, blocks)]
     if any(in_main):
         return Example(blocks, in_main)
-    return Example(blocks, [free and block.link_share < 0.5 for free, block in zip(is_free, blocks)])
+    is_prose = [free and block.link_share < 0.5 for free, block in zip(is_free, blocks)]
+    return Example(blocks, is_prose)
 
 
 def other_layouts(examples: Sequence[Example], count: int, seed: int) -> list[Example]:
@@ -88,23 +89,28 @@ class _Composer:
         for _ in range(random.choice((0, 1, 1, 2, 3, 5, 8, 12))):
             tags = random.choice(_ARTICLE_PARTS)
             for _ in range(random.randint(1, 3) if tags[-1] in ("p", "li", "td") else 1):
-                most_words = None if tags[-1] in ("p", "div", "pre", "blockquote") else 16
+                most_words = 0 if tags[-1] in ("p", "div", "pre", "blockquote") else 16
                 yield self._block(main, tags, most_words, 0.4 * random.random() ** 6), True
             if is_named and self._maybe(0.15):
-                yield from self._around(random.choice((ADVERTS, SIDEBARS, FORMS, NOTICES)), main, True)
+                insert = random.choice((ADVERTS, SIDEBARS, FORMS, NOTICES))
+                yield from self._around(insert, main, True)
         yield self._block(main, ["p"]), True
         if is_named and self._maybe(0.4):
             yield from self._around(random.choice((COMMENTS, SIDEBARS, FOOTERS, MENUS)), main, True)
         yield from around(COMMENTS, SIDEBARS, ADVERTS, FORMS, NOTICES, MENUS)
         yield from around(FOOTERS)
 
-    def _around(self, part: list[str], outer: set[str], is_named: bool) -> Iterator[tuple[Block, bool]]:
-        """Blocks that are not content. Without a name, only links and a copyright give them away."""
+    def _around(
+        self, part: list[str], outer: set[str], is_named: bool
+    ) -> Iterator[tuple[Block, bool]]:
+        """Blocks that are not content. Without a name, only links or a copyright give them away."""
         random = self._random
         path = outer | (self._named(part) if is_named else {"div"})
         if part is FOOTERS:
             block = self._block(path, [random.choice(("p", "div"))], 14, 0.3 * random.random() ** 3)
-            yield block._replace(text=f"© {block.text}") if not is_named or self._maybe() else block, False
+            if not is_named or self._maybe():
+                block = block._replace(text=f"© {block.text}")
+            yield block, False
         elif part is MENUS or not is_named or (part is SIDEBARS and self._maybe()):
             tags = random.choice((["ul", "li"], ["ul", "li"], ["div"], ["p"]))
             for _ in range(random.randint(1, 5)):
@@ -118,14 +124,14 @@ class _Composer:
                 tags = random.choice([*_ARTICLE_PARTS, *[own_tag] * 6])
                 if part is HEADERS and self._maybe():
                     tags = ["h1"]
-                yield self._block(path, tags, random.choice((8, 25, None))), False
+                yield self._block(path, tags, random.choice((8, 25, 0))), False
 
     def _named(self, names: list[str]) -> set[str]:
         name = names[0] if self._maybe(0.25) else self._random.choice(names)
         return {"div", name} if name.startswith(".") else {name}
 
     def _block(
-        self, path: set[str], tags: list[str], most_words: int | None = None, link_share: float = 0.0
+        self, path: set[str], tags: list[str], most_words: int = 0, link_share: float = 0.0
     ) -> Block:
         text = self._random.choice(self._texts)
         if most_words:

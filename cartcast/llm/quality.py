@@ -19,7 +19,7 @@ from cartcast.llm.crf import LinearChainCrf
 from cartcast.llm.frames import packed, unpacked
 from cartcast.llm.line_features import FEATURE_COUNT, Lines
 from cartcast.llm.text import binary_array, chunked_udf
-from cartcast.llm.training import SampleBound, bounded_sample, labelled
+from cartcast.llm.training import SampleBound, labelled, sample_per_label
 
 # Boilerplate has two states, as junk runs on for many lines and a stock line stands alone.
 STATES = CONTENT, STOCK, JUNK = range(3)
@@ -68,9 +68,7 @@ def fit_line_labeller(
     Null labels and those of unknown documents are ignored. Without any, every line is content.
     """
     examples = labelled(docs.select("doc_id", "text"), labels, "quality")
-    good, poor = (
-        bounded_sample(examples.where(F.col("label") == label), "text", sample) for label in (1, 0)
-    )
+    poor, good = sample_per_label(examples, sample)
     return LineLabeller.fit(good, poor)
 
 
@@ -92,7 +90,8 @@ def judge_quality(
     rows = packed(docs, found=chunked_udf(labeller.measure, fields)(F.col("text")))
     found = F.col("found")
     words = found["n_words"]
-    base_failed = (words < LEAST_WORDS) | (100 * found["n_repeat_words"] > MOST_REPEATED_PERCENT * words)
+    is_repetitive = 100 * found["n_repeat_words"] > MOST_REPEATED_PERCENT * words
+    base_failed = (words < LEAST_WORDS) | is_repetitive
     content_share = found["content_words"] / F.greatest(words, F.lit(1))
     return unpacked(
         rows,

@@ -67,7 +67,9 @@ def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("vec_id", "n_links", "component_id", "kept")
 
 
-def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def packed_pieces(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Show where each piece of each document lies in sequences of 4,096 tokens."""
     return production_pieces(corpus_table(spark, data_dir, "documents"), tokenizer_dir).drop("ids")
 

@@ -76,14 +76,18 @@ class RepeatSearch:
         choices = self.window - shortest + 1
         return sorted({shortest, self.window + 1 - math.isqrt(2 * choices), self.window})
 
-    def cut(self, batches: Iterator[pa.RecordBatch], anchor_length: int) -> Iterator[pa.RecordBatch]:
+    def cut(
+        self, batches: Iterator[pa.RecordBatch], anchor_length: int
+    ) -> Iterator[pa.RecordBatch]:
         """A row per segment. A run of equal ones, as in periodic text, is one that is stretched."""
         for chunk in chunks(batches):
             symbols = self.read(Texts.of(chunk["text"]))
             if len(symbols.values) < self.window:
                 continue
             hashes = symbols.hashes(anchor_length)
-            row, starts, ends, anchors = _segments(hashes, symbols.bounds, self.window, anchor_length)
+            row, starts, ends, anchors = _segments(
+                hashes, symbols.bounds, self.window, anchor_length
+            )
             content = memoryview(symbols.values)
             spans = zip(starts.tolist(), ends.tolist())
             digests = b"".join([xxhash.xxh3_128_digest(content[start:end]) for start, end in spans])
@@ -164,7 +168,9 @@ def _spans(search: RepeatSearch, texts: DataFrame, anchor_lengths: list[int]) ->
     )
 
 
-def _distinct_segments(search: RepeatSearch, shared: DataFrame, texts: DataFrame, can_split: bool) -> DataFrame:
+def _distinct_segments(
+    search: RepeatSearch, shared: DataFrame, texts: DataFrame, can_split: bool
+) -> DataFrame:
     """Each distinct segment once, with its text taken from one of its occurrences."""
     distinct = shared.groupBy("segment", "anchor", "length", "lead").agg(
         F.sum("copies").alias("copies"), F.min(F.struct("key", "start")).alias("source")

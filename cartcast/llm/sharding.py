@@ -192,4 +192,4 @@ def _shard_of_groups(groups: DataFrame, placements: Sequence[Placement]) -> Data
     plan = literal_rows(groups.sparkSession, placements, "low long, high long, shard int")
     by_block = plan.withColumn("block", F.explode(F.sequence(block("low"), block("high"))))
     matched = shuffle_join(groups.withColumn("block", block("rank")), by_block, "block")
-    return matched.where(F.col("rank").between(F.col("low"), F.col("high"))).select("group", "shard")
+    return matched.where("rank BETWEEN low AND high").select("group", "shard")

@@ -69,7 +69,8 @@ links AS (
     HAVING 100 * count(*) >= 80 * (a.size + b.size - count(*))
 ),
 {_REACHABLE}
-SELECT id AS doc_id, (SELECT count(*) FROM shingles WHERE shingles.id = components.id) AS n_shingles,
+SELECT id AS doc_id,
+       (SELECT count(*) FROM shingles WHERE shingles.id = components.id) AS n_shingles,
        component_id
 FROM components
 """

@@ -27,7 +27,8 @@ from cartcast.llm.text import Texts, binary_array, chunked_udf, eight_bytes
 
 SHARDS_PER_MERGE = 16
 
-_CUT = "n_bytes long, n_removed long, removed_spans array<struct<start: long, end: long>>, kept binary"
+_SPANS = "array<struct<start: long, end: long>>"
+_CUT = f"n_bytes long, n_removed long, removed_spans {_SPANS}, kept binary"
 
 
 class _Bytes:
@@ -97,7 +98,8 @@ def _cut_spans(column: pa.Array, spans: pa.Array) -> dict[str, pa.Array | np.nda
     row = np.searchsorted(spaced, starts, side="right") - 1
     span_bounds = np.searchsorted(starts, spaced)
     n_bytes, n_removed = np.diff(texts.bounds), sums(ends - starts, span_bounds)
-    merged = pa.StructArray.from_arrays([starts - spaced[row], ends - spaced[row]], ["start", "end"])
+    within_text = {"start": starts - spaced[row], "end": ends - spaced[row]}
+    merged = pa.record_batch(within_text).to_struct_array()
     kept = texts.data[~covered(starts - row, ends - row, len(texts.data))]
     return {
         "n_bytes": n_bytes,

@@ -31,8 +31,9 @@ _FOLDED = np.array(
     + list(range(128, 256)),
     np.uint8,
 )
+_WIDTHS = np.repeat(FILTER_WIDTHS, FILTERS_PER_WIDTH)
 # All filters are stored at the greatest width. This zeroes what the narrower ones do not see.
-_REACH = np.arange(_WIDEST * DIMENSIONS) < DIMENSIONS * np.repeat(FILTER_WIDTHS, FILTERS_PER_WIDTH)[:, None]
+_REACH = np.arange(_WIDEST * DIMENSIONS) < DIMENSIONS * _WIDTHS[:, None]
 
 
 class Encoded(NamedTuple):
@@ -87,12 +88,13 @@ class TextCnn:
         encoded = Encoded.of(texts)
         responses = self.layers["filters"] @ self._windows(encoded).T
         peaks = np.maximum.reduceat(responses, encoded.bounds[:-1], axis=1).T
-        return 1 / (1 + np.exp(-self._logits(self._activations(peaks)).clip(-700, 700).astype("f8")))
+        logits = self._logits(self._activations(peaks)).astype(np.float64)
+        return np.exp(-np.logaddexp(0, -logits))
 
     def gradients(
         self, batch: Encoded, labels: np.ndarray
     ) -> tuple[Parameters, np.ndarray, np.ndarray]:
-        """Of the mean log loss: for the layers, and for the embeddings as buckets and their rows."""
+        """Of the mean log loss: for the layers, and for the embeddings as buckets and rows."""
         windows = self._windows(batch)
         responses = self.layers["filters"] @ windows.T
         spans = pairwise(batch.bounds.tolist())

@@ -32,7 +32,7 @@ class TextEncoder:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids end to end, and the bounds of each text's. A null text has none."""
-        by_word, whole = self._tokenize(pa.array(_PROBE.split())), self._tokenize(pa.array([_PROBE]))
+        by_word, whole = (self._tokenize(pa.array(probe)) for probe in (_PROBE.split(), [_PROBE]))
         if by_word.values != whole.values:
             encoded = self._tokenize(texts.fill_null(""))
             return encoded.values.to_numpy(), encoded.offsets.to_numpy()

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from cartcast.llm.frames import packed, unpacked
 from cartcast.llm.text import chunked_udf
 from cartcast.llm.text_cnn import TextCnn
-from cartcast.llm.training import SampleBound, bounded_sample, labelled
+from cartcast.llm.training import SampleBound, labelled, sample_per_label
 from cartcast.operators.joins import broadcast_if_small
 from cartcast.operators.shipping import broadcast_object
 from cartcast.workspace import materialize
@@ -58,7 +58,7 @@ def fit_toxicity_filter(
     Without a toxic example, nothing is rejected.
     """
     examples = labelled(docs.select("doc_id", "text", "lang"), labels, "toxic")
-    texts = [bounded_sample(examples.where(F.col("label") == label), "text", sample) for label in (0, 1)]
+    texts = sample_per_label(examples, sample)
     network = TextCnn.fit(pa.concat_arrays(texts), np.repeat([0, 1], list(map(len, texts))), seed)
     shared = broadcast_object(docs.sparkSession, network)
     scored = examples.select("lang", "label", _score(shared).alias("score"))
@@ -71,15 +71,18 @@ def calibrated_thresholds(scored: DataFrame, least_examples: int = LEAST_EXAMPLE
     histogram = scored.groupBy("lang", step).agg(
         F.sum("label").alias("toxic"), F.count("*").alias("rows")
     )
-    tried = histogram.withColumn("cut", F.explode(F.sequence(F.lit(1), F.lit(_THRESHOLD_STEPS - 1))))
+    cuts = F.sequence(F.lit(1), F.lit(_THRESHOLD_STEPS - 1))
+    tried = histogram.withColumn("cut", F.explode(cuts))
     is_rejected = (F.col("step") >= F.col("cut")).cast("int")
     toxic, clean = F.sum("toxic"), F.sum("rows") - F.sum("toxic")
-    f1 = F.try_divide(2 * F.sum(is_rejected * F.col("toxic")), F.sum(is_rejected * F.col("rows")) + toxic)
+    hits, rejected = F.sum(is_rejected * F.col("toxic")), F.sum(is_rejected * F.col("rows"))
+    f1 = F.try_divide(2 * hits, rejected + toxic)
     sweep = tried.groupBy("lang", (F.col("cut") / _THRESHOLD_STEPS).alias("threshold")).agg(
         f1.alias("f1"), F.least(toxic, clean).alias("examples")
     )
     distance = F.abs(F.col("threshold") - DEFAULT_THRESHOLD)
-    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("f1"), distance, "threshold"))
+    preference = Window.partitionBy("lang").orderBy(F.desc("f1"), distance, "threshold")
+    place = F.row_number().over(preference)
     best = sweep.where(F.col("examples") >= least_examples).withColumn("place", place)
     return best.where(F.col("place") == 1).select("lang", "threshold")
 

@@ -28,7 +28,7 @@ def is_held_out() -> Column:
 
 
 def labelled(docs: DataFrame, labels: DataFrame, column: str) -> DataFrame:
-    """Store the documents that have a ``label`` of 0 or 1. Of several labels, the greatest counts."""
+    """Store the documents that have a ``label`` of 0 or 1. Of several, the greatest counts."""
     known = labels.where(F.col(column).cast("int").isin(0, 1)).groupBy("doc_id")
     known = materialize(known.agg(F.max(column).cast("int").alias("label")), "labels")
     return materialize(docs.join(broadcast_if_small(known, known.count()), "doc_id"), "labelled")
@@ -48,6 +48,12 @@ def bounded_sample(rows: DataFrame, text: str, bound: SampleBound) -> pa.Array:
     return sample.sort_by("lot")[text].combine_chunks()
 
 
+def sample_per_label(examples: DataFrame, bound: SampleBound) -> list[pa.Array]:
+    """A bounded sample of the texts with label 0, and one of those with label 1."""
+    of_labels = (examples.where(F.col("label") == label) for label in (0, 1))
+    return [bounded_sample(rows, "text", bound) for rows in of_labels]
+
+
 def sigmoid(values: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(0.5 * values)
 

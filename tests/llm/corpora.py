@@ -30,7 +30,7 @@ def edited(rng: random.Random, text: str, edits: int) -> str:
 
 
 def documents(spark: SparkSession, texts: Iterable[str | None], ids: Iterable = None) -> DataFrame:
-    """The texts in three partitions, numbered by ``position``, and by ``doc_id`` if no ids given."""
+    """The texts in three partitions, numbered by ``position``, which is also the default id."""
     texts = list(texts)
     rows = [
         (id_, text, [None, "en"][place % 2], [None, "a", "b"][place % 3], len(text or ""), place)

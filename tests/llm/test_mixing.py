@@ -48,7 +48,7 @@ def test_odd_rows_and_a_hot_source_meet_their_targets_in_any_layout(spark, confi
         mixed = mix_sources(spread, cyclic_weights(spread, (3, 1, 2)), budget=1.5, fan_in=8)
         results.append(frame(mixed, "doc_id", "source", "text", "copies"))
     assert results[0].equals(results[1]) and len(results[0]) == len(rows) + 1
-    assert results[0]["size"].tolist() == [len(words_of(text)) for text in results[0].text.fillna("")]
+    assert all(results[0]["size"] == results[0].text.fillna("").map(words_of).map(len))
     assert_meets_targets(results[0])
     assert repeat_copies(mixed).count() == results[0].copies.sum()
 
@@ -65,7 +65,8 @@ def test_short_and_long_documents_have_the_same_chance(spark):
 def test_a_budget_beyond_the_ceilings_takes_all_of_the_weighted_sources(spark):
     docs = literal_rows(spark, [(1, "a", "x y"), (2, "b", "z")], SCHEMA)
     weights = literal_rows(spark, [("a", 1), ("c", 1)], "source string, weight int")
-    assert tuples(mix_sources(docs, weights, budget=9).select("target", "copies")) == [(0, 0), (4, 2)]
+    mixed = mix_sources(docs, weights, budget=9)
+    assert tuples(mixed.select("target", "copies")) == [(0, 0), (4, 2)]
     with pytest.raises(ValueError, match="fan_in"):
         mix_sources(docs, weights, fan_in=1)
 

@@ -50,7 +50,8 @@ def test_the_fill_is_the_best_subset_sum(lengths, room):
 
 def test_minimum_slack_fills_bins_that_greedy_choices_would_not():
     sequences = plan_sequences([5, 4, 4, 3, 2, 2], capacity=10, max_slack=10)
-    assert [sorted(piece.length for piece in found) for found in sequences] == [[2, 3, 5], [2, 4, 4]]
+    lengths = [sorted(piece.length for piece in sequence) for sequence in sequences]
+    assert lengths == [[2, 3, 5], [2, 4, 4]]
 
 
 @given(st.lists(st.integers(1, 70), max_size=30), st.integers(0, 3))
@@ -58,7 +59,8 @@ def test_a_plan_holds_every_token_once_with_little_slack(doc_tokens, max_slack):
     sequences = plan_sequences(doc_tokens, 32, max_slack)
     pieces = [piece for sequence in sequences for piece in sequence]
     placed = [(doc, start + step) for doc, start, length in pieces for step in range(length)]
-    assert sorted(placed) == [(doc, at) for doc, count in enumerate(doc_tokens) for at in range(count)]
+    tokens = [(doc, place) for doc, count in enumerate(doc_tokens) for place in range(count)]
+    assert sorted(placed) == tokens
     slack = [32 - sum(piece.length for piece in sequence) for sequence in sequences]
     assert min(slack, default=0) >= 0 and sum(room > max_slack for room in slack) <= 1
 
@@ -79,7 +81,8 @@ def test_pieces_and_sequences_give_back_every_row_even_if_one_is_a_third_of_them
     ids = [None, None, *range(len(texts) - 2), *[7] * 200]
     texts += [prose(rng, 45)] * 200
     docs = with_clashing_columns(documents(spark, texts, ids), "length")
-    stored = materialize(pack_documents(docs, tokenizer_path(), 256, 2, pool_bytes=40_000), "pieces")
+    packed = pack_documents(docs, tokenizer_path(), 256, 2, pool_bytes=40_000)
+    stored = materialize(packed, "pieces")
     pieces = frame(stored, "row_id", "start").fillna({"doc_id": -1})
     assert_gapless(pieces, "row_id", "start")
     assert_gapless(pieces, "sequence_id", "offset")

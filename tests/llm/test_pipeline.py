@@ -6,7 +6,13 @@ import pytest
 import corpus_pipeline
 from cartcast.llm.queries import REPEATED_WORDS
 from cartcast.workspace import materialize
-from tests.llm.brute_force import least_reachable, repeat_masks, shingles_of, similar_pairs, words_of
+from tests.llm.brute_force import (
+    least_reachable,
+    repeat_masks,
+    shingles_of,
+    similar_pairs,
+    words_of,
+)
 from tests.llm.corpora import ODD_TEXTS, documents, prose, stored_table, with_clashing_columns
 from tests.sessions import frame
 

@@ -43,7 +43,9 @@ def test_the_tightest_packing_keeps_to_the_number_of_shards(sizes, shards):
     assert all(load <= sum(sizes) / shards + sizes[0] for load in loads.values())
 
 
-def test_odd_rows_and_an_oversized_group_in_shards_of_a_fixed_capacity(spark, tight_limits, tmp_path):
+def test_odd_rows_and_an_oversized_group_in_shards_of_a_fixed_capacity(
+    spark, tight_limits, tmp_path
+):
     rng, capacity = random.Random(0), 60_000
     texts = [*ODD_TEXTS * 2, *(prose(rng, rng.randrange(400)) for _ in range(300)), "y" * 40_001]
     texts += ["hot " * 200] * 150

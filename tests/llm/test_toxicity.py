@@ -38,7 +38,7 @@ def test_the_gradients_agree_with_finite_differences():
 def test_wider_filters_learn_a_phrase_whose_words_are_harmless_alone():
     rng, labels = random.Random(1), np.arange(700) % 2
     middles = ["lost and then get", "and then get lost"]
-    texts = pa.array([f"{prose(rng, 8, 40)} {middles[label]} {prose(rng, 8, 40)}" for label in labels])
+    texts = pa.array([f"{prose(rng, 8, 40)} {middles[one]} {prose(rng, 8, 40)}" for one in labels])
     network = TextCnn.fit(texts[:600], labels[:600])
     assert np.mean((network.scores(texts[600:]) >= 0.5) == labels[600:]) >= 0.95
 
@@ -59,7 +59,8 @@ def test_insults_are_found_anywhere_in_any_case_and_odd_rows_are_scored(spark):
 
 def test_without_labels_nothing_is_rejected(spark):
     docs = documents(spark, ODD_TEXTS)
-    assert not any(in_order(fit_toxicity_filter(docs, no_rows(spark, LABELS)).apply(docs))["rejected"])
+    toxicity = fit_toxicity_filter(docs, no_rows(spark, LABELS))
+    assert not any(in_order(toxicity.apply(docs))["rejected"])
 
 
 def test_each_language_with_enough_examples_gets_its_own_threshold(spark):
