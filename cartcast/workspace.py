@@ -8,8 +8,9 @@ Only folders created here, under random names, are ever deleted.
 import tempfile
 import threading
 import uuid
+import warnings
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from pathlib import Path
@@ -30,6 +31,8 @@ def shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
+        if configured.startswith("file:") and not context.master.startswith("local"):
+            warnings.warn(f"{configured} must be the same folder on every machine.", stacklevel=1)
         return configured.rstrip("/")
     if not context.master.startswith("local"):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach.")
@@ -56,7 +59,10 @@ def output_folder(spark: SparkSession, output_dir: str | None) -> str:
 
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[str]:
-    """Yield a new folder that takes everything materialized in the block, and then remove it."""
+    """Yield a new folder that takes everything materialized in the block, and then remove it.
+
+    Wrap a job and the write of its result in one, to free its scratch space at once.
+    """
     path = session_folder(spark, "scratch")
     token = _open_scope.set(path)
     try:
@@ -97,10 +103,20 @@ def _releasing_shuffle_files(spark: SparkSession) -> Iterator[None]:
                     spark.conf.unset(_SHUFFLE_CLEANUP)
 
 
-def materialize(rows: DataFrame, label: str) -> DataFrame:
+def materialize_only(spark: SparkSession, build: Callable[[], DataFrame], label: str) -> DataFrame:
+    """Materialize what ``build`` returns, and free everything that it stored on the way."""
+    path = scratch_path(spark, label)
+    with scratch_scope(spark):
+        return _store(build(), path)
+
+
+def materialize(rows: DataFrame, label: str, partition_by: str | None = None) -> DataFrame:
     """Compute ``rows`` now, store them in scratch space and return the stored copy."""
+    return _store(rows, scratch_path(rows.sparkSession, label), partition_by)
+
+
+def _store(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
     spark = rows.sparkSession
-    path = scratch_path(spark, label)
     with _releasing_shuffle_files(spark):
-        rows.write.parquet(path)
+        rows.write.parquet(path, partitionBy=partition_by)
     return spark.read.schema(rows.schema).parquet(path)
