@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartcast.operators.joins import shuffle_join
+from cartcast.operators.joins import fan_out_join, group_summary, shuffle_join
 from cartcast.operators.shipping import ship_with_tasks
 from cartcast.operators.tiles import facing_each_block, with_blocks
 from cartcast.settings import FAN_OUT_ROWS, task_count
@@ -23,6 +23,7 @@ from cartcast.workspace import materialize
 ship_with_tasks(__name__)
 
 _ROUNDING = 1e-9
+_BAND_KEYS = "id long, size int, bucket long"
 
 
 @dataclass(frozen=True)
@@ -40,7 +41,7 @@ class Banding:
         return cls(length, math.ceil(math.log(miss_chance, band_differs)) if band_differs else 1)
 
     def keys(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """From batches of ``id`` and non-empty ``items`` to batches of ``id`` and ``bucket``."""
+        """From batches of ``id`` and non-empty ``items`` to ``id``, ``size`` and ``bucket``."""
         seeds = _mix(np.arange(1, self.bands * self.length + 1, dtype=np.uint64))
         for batch in batches:
             encoded = batch["items"].flatten().dictionary_encode()
@@ -51,7 +52,7 @@ class Banding:
                 key = np.zeros(len(starts), dtype=np.uint64)
                 for seed in band_seeds:
                     key = _mix(key ^ np.minimum.reduceat(_mix(items ^ seed).take(codes), starts))
-                yield pa.record_batch([batch["id"], key.view(np.int64)], ["id", "bucket"])
+                yield pa.record_batch({"id": batch["id"], "size": sizes, "bucket": key.view("i8")})
 
 
 def _mix(values: np.ndarray) -> np.ndarray:
@@ -73,8 +74,9 @@ def similar_sets(sets: DataFrame, threshold: float, miss_chance: float = 0.02) -
     originals = sets.join(copies.where(F.col("id") != F.col("original")), "id", "left_anti")
 
     banding = Banding.choose(sets.count(), threshold, miss_chance)
-    hashed = originals.select("id", "items").mapInArrow(banding.keys, "id long, bucket long")
-    verified = _matches_in_buckets(materialize(hashed, "band-keys"), sets, threshold)
+    hashed = originals.select("id", "items").mapInArrow(banding.keys, _BAND_KEYS)
+    candidates = candidate_pairs(materialize(hashed, "band-keys"), threshold)
+    verified = _verify(candidates, sets, threshold)
     for end in ("id", "other_id"):
         verified = _extend_to_copies(verified, end, copies)
     between_sets = verified.withColumns(
@@ -88,11 +90,8 @@ def similar_sets(sets: DataFrame, threshold: float, miss_chance: float = 0.02) -
 
 def _copies(sets: DataFrame) -> DataFrame:
     """The owners of sets that occur more than once, each with the least owner as ``original``."""
-    repeated = (
-        sets.groupBy("fingerprint")
-        .agg(F.min("id").alias("original"), F.count("*").alias("owners"))
-        .where(F.col("owners") > 1)
-    )
+    measures = F.min("id").alias("original"), F.count("*").alias("owners")
+    repeated = group_summary(sets, ["fingerprint"], *measures).where(F.col("owners") > 1)
     size = F.size("items").cast("long").alias("shared")
     return materialize(sets.join(repeated, "fingerprint").select("id", "original", size), "copies")
 
@@ -111,21 +110,31 @@ def _meet(blocked: DataFrame, group: str, *shown: str) -> DataFrame:
     return shuffle_join(spread, others, tile).where(F.col("id") < F.col("other_id"))
 
 
-def _matches_in_buckets(band_keys: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
-    """Sets are compared inside the join, so only those that are similar enough make a row."""
-    members = shuffle_join(_in_blocks(band_keys, "bucket"), sets.select("id", "items"), "id")
-    shared = F.size(F.array_intersect("items", "other_items")).cast("long")
-    sizes = F.size("items") + F.size("other_items")
-    similarity = shared / (sizes - shared)
-    return (
-        _meet(members, "bucket", "items")
-        .where(shared * (1 + threshold) >= sizes * threshold - _ROUNDING)
-        .select("id", "other_id", shared.alias("shared"), similarity.alias("similarity"))
-        .distinct()
+def candidate_pairs(band_keys: DataFrame, threshold: float) -> DataFrame:
+    """Each pair of ids that shares a bucket, once, unless the sizes alone rule it out."""
+    smaller, larger = F.least("size", "other_size"), F.greatest("size", "other_size")
+    met = _meet(_in_blocks(band_keys, "bucket"), "bucket", "size")
+    return met.where(smaller >= larger * threshold - _ROUNDING).select("id", "other_id").distinct()
+
+
+def _verify(candidates: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+    for end in ("", "other_"):
+        items = sets.select("id", "items").toDF(f"{end}id", f"{end}items")
+        candidates = shuffle_join(candidates, items, f"{end}id")
+    compared = candidates.select(
+        "id",
+        "other_id",
+        F.size(F.array_intersect("items", "other_items")).cast("long").alias("shared"),
+        (F.size("items") + F.size("other_items")).alias("sizes"),
     )
+    shared, sizes = F.col("shared"), F.col("sizes")
+    similar = compared.where(shared * (1 + threshold) >= sizes * threshold - _ROUNDING)
+    return similar.withColumn("similarity", shared / (sizes - shared)).drop("sizes")
 
 
 def _extend_to_copies(pairs: DataFrame, end: str, copies: DataFrame) -> DataFrame:
-    """Repeat each pair for every owner of the set at one of its ends."""
-    owners = copies.select(F.col("original").alias(end), F.col("id").alias("owner"))
-    return pairs.join(owners, end, "left").withColumn(end, F.coalesce("owner", end)).drop("owner")
+    """Repeat each pair for every further owner of the set at one of its ends."""
+    pairs = materialize(pairs, "similar-pairs")
+    further = copies.where("id != original").select("original", "id").toDF(end, "owner")
+    repeated = fan_out_join(pairs, further, end, "owner").drop(end).withColumnRenamed("owner", end)
+    return pairs.unionByName(repeated)

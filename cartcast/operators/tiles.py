@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cartcast.operators.joins import group_summary
+
 
 def with_blocks(
     members: DataFrame, group: Sequence[str], member_id: str, block_rows: int
@@ -14,7 +16,7 @@ def with_blocks(
     A tile compares one block with another, so a crowded group becomes many tasks of the same
     size. Members who are alone in their group have nothing to be compared with and are left out.
     """
-    sizes = members.groupBy(*group).count().where(F.col("count") > 1)
+    sizes = group_summary(members, group, F.count("*").alias("count")).where(F.col("count") > 1)
     blocks = sizes.select(*group, F.ceil(F.col("count") / block_rows).alias("blocks"))
     block = F.pmod(F.xxhash64(member_id), "blocks")
     return members.join(blocks, list(group)).withColumn("block", block)

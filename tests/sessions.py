@@ -31,6 +31,22 @@ def plan_of(rows: DataFrame, mode: str = "simple") -> str:
     return text.getvalue()
 
 
+def metric_total(collected: DataFrame, operator: str, metric: str) -> int:
+    """The sum of a metric over the operators of that name, in the plan that was run."""
+
+    def total(node) -> int:
+        name = node.nodeName()
+        if name == "AdaptiveSparkPlan":
+            return total(node.executedPlan())
+        if name.endswith("QueryStage"):
+            return total(node.plan())
+        children = (node.children().apply(place) for place in range(node.children().size()))
+        own = node.metrics().apply(metric).value() if name == operator else 0
+        return own + sum(map(total, children))
+
+    return total(collected._jdf.queryExecution().executedPlan())
+
+
 def as_arrow(rows: DataFrame | pa.Table) -> pa.Table:
     return rows if isinstance(rows, pa.Table) else rows.toArrow()
 

@@ -15,12 +15,12 @@ from cartcast.operators.cooccurrence import count_pairs
 from cartcast.operators.correlation import pairwise_correlations
 from cartcast.operators.joins import fan_out_join
 from cartcast.operators.neighbours import nearest_in_group
-from cartcast.operators.set_similarity import Banding, similar_sets
-from cartcast.settings import FAN_OUT_ROWS
+from cartcast.operators.set_similarity import Banding, candidate_pairs, similar_sets
+from cartcast.settings import BUFFER_ITEMS, FAN_OUT_ROWS, HOT_GROUP_ROWS
 from cartcast.sources.literals import literal_rows
 from tests.comparing import assert_same_rows
 from tests.made_up import BIG
-from tests.sessions import frame, tuples
+from tests.sessions import frame, metric_total, tuples
 
 SETS = "id long, items array<long>"
 
@@ -88,19 +88,24 @@ def test_pair_counts_are_exact(spark, any_limits, min_count):
     assert tuples(count_pairs(literal_rows(spark, sets.items(), SETS), "id", min_count)) == expected
 
 
-def test_a_giant_set_is_looked_up_instead_of_paired(spark):
+def test_the_rare_items_of_a_giant_set_are_not_paired(spark):
     # Pairing a million items would take hours.
     sets = spark.range(5).selectExpr("id", "sequence(1L, if(id = 0, 1000000, 2)) AS items")
     assert tuples(count_pairs(sets, "id", 5)) == [(1, 2, 5)]
 
 
-def test_lossy_pair_counts_fall_short_by_no_more_than_the_tolerance(spark, any_limits):
-    sets = random_sets(1500, seed=3)
-    counts = Counter(pair for items in sets.values() for pair in combinations(items, 2))
-    lossy = count_pairs(literal_rows(spark, sets.items(), SETS), "id", tolerance=0.01)
-    found = {(item, other): count for item, other, count in lossy.collect()}
-    assert 0 < len(found) < len(counts)
-    assert all(0 <= counts[pair] - found.get(pair, 0) <= 0.01 * counts.total() for pair in counts)
+def test_huge_sets_are_counted_exactly_and_only_common_pairs_leave_a_task(spark, configure):
+    configure({"spark.sql.shuffle.partitions": 64, BUFFER_ITEMS.key: 5000, HOT_GROUP_ROWS.key: 50})
+    rng = random.Random(3)
+    huge = [sorted(rng.sample(range(3000), 300)) for _ in range(20)]
+    sets = [*huge, *random_sets(3000, seed=3).values()]
+    counts = Counter(pair for items in sets for pair in combinations(items, 2))
+    expected = sorted((*pair, count) for pair, count in counts.items() if count >= 4)
+    found = count_pairs(literal_rows(spark, enumerate(sets), SETS), "id", 4)
+    assert tuples(found) == expected
+    assert metric_total(found, "MapInArrow", "pythonNumRowsReceived") < 2 * len(expected)
+    shuffled = metric_total(found, "Exchange", "shuffleRecordsWritten")
+    assert 0 < shuffled < sum(map(len, sets)) < len(counts) / 10
 
 
 def test_components_join_long_chains_and_hubs(spark):
@@ -142,6 +147,22 @@ def test_similar_sets_are_exact_and_nearly_complete(spark, configure):
     assert (102, 103, 2, 0.5) in found
 
 
+def test_a_pair_is_a_candidate_once_and_only_if_its_sizes_allow(spark):
+    keys = [(id_, size, bucket) for id_, size in enumerate((10, 20, 21)) for bucket in range(30)]
+    found = candidate_pairs(literal_rows(spark, keys, "id long, size int, bucket long"), 0.5)
+    assert tuples(found) == [(0, 1), (1, 2)]
+
+
+def test_the_pairs_of_a_set_with_a_third_of_the_owners_are_made_by_many_tasks(spark, tight_limits):
+    variants = [[*range(10), 100 + number] for number in range(20)]
+    sets = [list(range(10))] * 40 + variants + [[1000 + number] for number in range(60)]
+    pairs = similar_sets(literal_rows(spark, enumerate(sets), SETS), 0.5)
+    found = frame(pairs.withColumn("task", F.spark_partition_id()))
+    assert len(found) == 60 * 59 // 2
+    for part in (found[found.other_id < 40], found[(found.id < 40) & (found.other_id >= 40)]):
+        assert part.task.value_counts(normalize=True).max() < 0.4
+
+
 @pytest.mark.parametrize("set_count", [0, 10**3, 10**6, 10**9])
 def test_banding_keeps_its_miss_chance_at_any_size(set_count):
     banding = Banding.choose(set_count, threshold=0.5, miss_chance=0.02)
