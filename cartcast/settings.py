@@ -25,8 +25,8 @@ FAN_OUT_ROWS = Setting("spark.cartcast.fanOutRows", 128)
 # A narrow table known to have at most this many rows is broadcast.
 BROADCAST_ROWS = Setting("spark.cartcast.broadcastRows", 1_000_000)
 
-# Into how many stripes pair counting cuts the products. A basket is shuffled at most once to each.
-PAIR_STRIPES = Setting("spark.cartcast.pairStripes", 32)
+# About the most rows in one bucket of an upserted table, which is what looking up a key reads.
+BUCKET_ROWS = Setting("spark.cartcast.bucketRows", 2_000_000)
 
 # The most array elements that a numpy step works on at once.
 BUFFER_ITEMS = Setting("spark.cartcast.bufferItems", 4_000_000)

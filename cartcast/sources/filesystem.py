@@ -11,10 +11,28 @@ def resolve(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    filesystem, location = resolve(spark, path)
+    return filesystem.exists(location)
+
+
+def any_matches(spark: SparkSession, pattern: str) -> bool:
+    filesystem, location = resolve(spark, pattern)
+    return bool(filesystem.globStatus(location))
+
+
 def is_complete(spark: SparkSession, path: str) -> bool:
     """Whether a Spark write to this folder was committed."""
-    filesystem, marker = resolve(spark, f"{path}/{SUCCESS_MARKER}")
-    return filesystem.exists(marker)
+    return exists(spark, f"{path}/{SUCCESS_MARKER}")
+
+
+def publish(spark: SparkSession, finished_path: str, unused_path: str) -> None:
+    """Give a finished folder its lasting name."""
+    filesystem, source = resolve(spark, finished_path)
+    _, target = resolve(spark, unused_path)
+    filesystem.mkdirs(target.getParent())
+    if filesystem.exists(target) or not filesystem.rename(source, target):
+        raise OSError(f"{finished_path} could not be published as {unused_path}.")
 
 
 def child_names(spark: SparkSession, path: str) -> list[str]:

@@ -1,4 +1,8 @@
-"""Parquet tables in a data folder: ``<folder>/<name>.parquet``, a file or a folder of files."""
+"""Parquet tables in a data folder: ``<folder>/<name>.parquet``, a file or a folder of files.
+
+Batch jobs also take ``catalog:<database>`` in place of an input folder, and then read the tables by
+name from the session's catalog. ``catalog:`` alone means its temporary views and current database.
+"""
 
 from collections.abc import Sequence
 
@@ -7,7 +11,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cartcast.sources import schemas
-from cartcast.sources.filesystem import child_names, is_complete
+from cartcast.sources.filesystem import any_matches, child_names, is_complete, uri_prefix
+
+CATALOG = "catalog:"
+# A stream appends to a table in folders named like this, beside the files of a bulk load.
+BATCH_FOLDER = "batch={}"
 
 
 def table_path(folder: str, name: str) -> str:
@@ -17,7 +25,17 @@ def table_path(folder: str, name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read an input table with its declared schema, leaving out any partition columns."""
     schema = schemas.SCHEMAS[name]
-    return spark.read.schema(schema).parquet(table_path(data_dir, name)).select(*schema.names)
+    if data_dir.startswith(CATALOG):
+        database = data_dir.removeprefix(CATALOG)
+        return cast_to(spark.table(f"{database}.{name}" if database else name), schema)
+    return read_parquet(spark, table_path(data_dir, name), schema)
+
+
+def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The rows of a bulk load together with all batches that a stream has appended since."""
+    has_batches = any_matches(spark, f"{path}/{BATCH_FOLDER.format('*')}")
+    reader = spark.read.schema(schema).option("recursiveFileLookup", has_batches)
+    return reader.parquet(path).select(*schema.names)
 
 
 class Tables:
@@ -30,6 +48,12 @@ class Tables:
     def __getitem__(self, name: str) -> DataFrame:
         return read_table(self.spark, self.data_dir, name)
 
+    @property
+    def location(self) -> str:
+        """Where the tables are, however the folder was spelt."""
+        is_catalog = self.data_dir.startswith(CATALOG)
+        return self.data_dir if is_catalog else uri_prefix(self.spark, self.data_dir)
+
     def create_views(self) -> None:
         """Make each table that the folder holds available to ``spark.sql`` under its name."""
         present = child_names(self.spark, self.data_dir)

@@ -2,44 +2,56 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cartcast.features.candidates import attach_orders, held_out_orders, model_rows_for
+from cartcast.features.columns import MODEL_TABLE_SCHEMA
 from cartcast.features.history import history_features
 from cartcast.functions.eval_sets import is_test
 from cartcast.models.baskets import SERVING_CUTOFF, chosen_products
 from cartcast.models.reorder_model import ReorderModel, fit_final_model
 from cartcast.models.scoring import model_path
-from cartcast.operators.joins import narrow_to
 from cartcast.sources import schemas
-from cartcast.sources.filesystem import is_complete
-from cartcast.sources.tables import Tables, table_path, write_parquet
+from cartcast.sources.keyed_table import KeyedTable
+from cartcast.sources.tables import Tables
 from cartcast.streaming.runner import Pace, append_batch, read_appended, read_stream, run_stream
 from cartcast.workspace import materialize, output_folder, scratch_scope
 
 HISTORY_FEATURES = "history_features"
 LIVE_PREDICTIONS = "live_predictions"
+_OF_THE_ORDER = (
+    "order_id",
+    "eval_set",
+    "reordered",
+    "upf_days_since_last_order",
+    "upf_orders_since_last_order",
+)
+_HISTORY_KEY = ("user_id", "product_id")
+_HISTORY_SCHEMA = StructType(
+    [field for field in MODEL_TABLE_SCHEMA if field.name not in _OF_THE_ORDER]
+)
 _PREDICTION_SCHEMA = "order_id long, user_id long, candidates long, products string"
 
 
-def prepare_serving(spark: SparkSession, data_dir: str, folder: str) -> None:
-    """Store the history features and the final model in ``folder``, where they are missing."""
+def prepare_serving(spark: SparkSession, data_dir: str, folder: str) -> KeyedTable:
+    """Store the history features and the final model where they are missing; return the former."""
     tables = Tables(spark, data_dir)
-    history_path = table_path(folder, HISTORY_FEATURES)
+    history = KeyedTable(spark, f"{folder}/{HISTORY_FEATURES}", _HISTORY_SCHEMA, _HISTORY_KEY)
     with scratch_scope(spark):
-        if not is_complete(spark, history_path):
-            history = history_features(tables.orders, tables.prior_lines, tables.products)
-            write_parquet(history, history_path)
+        if history.version < 0:
+            history.replace(history_features(tables.orders, tables.prior_lines, tables.products))
         if not ReorderModel.is_saved(spark, model_path(folder)):
             held_out = held_out_orders(tables.orders, tables.train_lines, tables.products)
-            rows = model_rows_for(spark.read.parquet(history_path), held_out)
+            rows = model_rows_for(history.read(), held_out)
             fit_final_model(materialize(rows, "model-rows")).save(spark, model_path(folder))
+    return history
 
 
 def predict_orders(
-    orders: DataFrame, history: DataFrame, model: ReorderModel, cutoff: int
+    orders: DataFrame, history: KeyedTable, model: ReorderModel, cutoff: int
 ) -> DataFrame:
     """A basket for each of the stored ``orders``, also for those whose user has no history."""
-    candidates = attach_orders(narrow_to(history, orders, ["user_id"]), orders)
+    candidates = attach_orders(history.lookup(orders, on=["user_id"]), orders)
     baskets = (
         model.score(candidates)
         .groupBy("order_id")
@@ -59,8 +71,7 @@ def stream_basket_predictions(
 ) -> DataFrame:
     """Append a predicted basket for each arriving test order, from stored features and model."""
     folder = output_folder(spark, output_dir)
-    prepare_serving(spark, data_dir, folder)
-    history = spark.read.parquet(table_path(folder, HISTORY_FEATURES))
+    history = prepare_serving(spark, data_dir, folder)
     model = ReorderModel.load(spark, model_path(folder))
 
     def predict(orders: DataFrame, batch_no: int) -> None:

@@ -5,16 +5,18 @@ same number and the same rows; every write carries that number and is skipped if
 committed. A job started again with the same output folder therefore carries on where it stopped.
 """
 
+import uuid
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from cartcast.sources.filesystem import child_names, is_complete
+from cartcast.sources.filesystem import exists, is_complete, publish
 from cartcast.sources.keyed_table import KeyedTable
 from cartcast.sources.literals import no_rows
 from cartcast.sources.schemas import SCHEMAS
-from cartcast.sources.tables import table_path, write_parquet
+from cartcast.sources.tables import BATCH_FOLDER, read_parquet, table_path, write_parquet
 from cartcast.workspace import materialize, scratch_scope
 
 # Spark would otherwise ignore a file that is a week older than the newest it has seen.
@@ -102,15 +104,20 @@ def accumulate(
 
 
 def append_batch(rows: DataFrame, folder: str, name: str, batch_no: int) -> None:
-    """Add a batch's rows to a table as the partition ``batch``, unless they are already there."""
-    path = f"{table_path(folder, name)}/batch={batch_no}"
+    """Add a batch's rows to a table, unless they are already there.
+
+    They are written outside the table and then moved in, so no reader sees a part of a batch.
+    """
+    path = f"{table_path(folder, name)}/{BATCH_FOLDER.format(batch_no)}"
     if not is_complete(rows.sparkSession, path):
-        write_parquet(rows, path)
+        pending = f"{folder}/_pending/{name}-{batch_no}-{uuid.uuid4().hex}"
+        write_parquet(rows, pending)
+        publish(rows.sparkSession, pending, path)
 
 
 def read_appended(spark: SparkSession, folder: str, name: str, schema: str) -> DataFrame:
-    """All rows that have been appended to a table."""
+    """All rows that have been loaded into a table or appended to it."""
     path = table_path(folder, name)
-    if not child_names(spark, path):
+    if not exists(spark, path):
         return no_rows(spark, schema)
-    return spark.read.schema(schema).parquet(path).drop("batch")
+    return read_parquet(spark, path, StructType.fromDDL(schema))

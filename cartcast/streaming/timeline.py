@@ -10,6 +10,7 @@ from cartcast.streaming.runner import Pace, is_applied, read_stream, run_stream
 from cartcast.workspace import materialize, output_folder
 
 _ORDER_FACTS = ["order_id", "user_id", "eval_set", "order_number", "days_since_prior_order"]
+_KEY = ["user_id", "order_id"]
 _PLACE = ["history_position", "days_since_first_order"]
 _TIMELINE_SCHEMA = (
     "order_id long, user_id long, eval_set string, order_number long, "
@@ -29,7 +30,7 @@ def stream_order_timeline(
 ) -> DataFrame:
     """Keep the stored timeline current, correcting later orders when an earlier one comes late."""
     folder = output_folder(spark, output_dir)
-    timeline = KeyedTable(spark, f"{folder}/order_timeline", _TIMELINE_SCHEMA, ["order_id"])
+    timeline = KeyedTable(spark, f"{folder}/order_timeline", _TIMELINE_SCHEMA, _KEY)
 
     def place(arrived: DataFrame, batch_no: int) -> None:
         if not is_applied(timeline, batch_no):

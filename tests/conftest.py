@@ -18,7 +18,7 @@ TIGHT_LIMITS = {
     settings.HOT_GROUP_ROWS.key: 12,
     settings.FAN_OUT_ROWS.key: 2,
     settings.BROADCAST_ROWS.key: 0,
-    settings.PAIR_STRIPES.key: 3,
+    settings.BUCKET_ROWS.key: 300,
     settings.BUFFER_ITEMS.key: 100,
     "spark.sql.autoBroadcastJoinThreshold": -1,
     "spark.sql.execution.arrow.maxRecordsPerBatch": 20,

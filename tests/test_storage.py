@@ -8,10 +8,14 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from cartcast.concurrency import map_concurrently
+from cartcast.features.history import user_features
+from cartcast.features.sql import USER_FEATURES
+from cartcast.settings import BUCKET_ROWS
 from cartcast.sources import tables
 from cartcast.sources.keyed_table import KeyedTable
 from cartcast.sources.literals import literal_rows
 from cartcast.workspace import materialize, scratch_scope, shared_root
+from tests.comparing import assert_matches_sql
 from tests.made_up import add_file, basket
 from tests.sessions import tuples
 
@@ -47,6 +51,22 @@ def test_a_lookup_sees_only_the_newest_version_of_each_row(spark, tmp_path):
     assert tuples(table.lookup(batch, on=["value"])) == [(2, "a"), (3, "a")]
 
 
+def test_small_batches_read_and_rewrite_only_a_part_of_a_large_table(spark, configure, tmp_path):
+    configure({BUCKET_ROWS.key: 500})
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], max_changes=3)
+    table.replace(spark.range(10_000).selectExpr("id AS key", "'old' AS value"))
+    for batch_no in range(20):
+        written = literal_rows(spark, [(batch_no, "new"), (9_999, str(batch_no))], SCHEMA)
+        table.upsert(written, literal_rows(spark, [(5_000 + batch_no,)], "key long"))
+    found = table.lookup(literal_rows(spark, zip((3, 50, 5_003, 9_999)), "key int"))
+    assert tuples(found) == [(3, "new"), (50, "old"), (9_999, "19")]
+    assert table.read().count() == 10_000 - 20
+    assert len(list(tmp_path.glob("*-snapshot/bucket=*"))) == 32
+    assert len([file for file in found.inputFiles() if "-snapshot" in file]) <= 4
+    assert len([file for file in found.inputFiles() if "-changes" in file]) <= 4
+    assert spark.read.parquet(f"{tmp_path}/*-changes").count() < 400
+
+
 def test_a_failed_upsert_leaves_the_table_as_it_was(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"])
     table.replace(literal_rows(spark, [(1, "kept")], SCHEMA))
@@ -78,6 +98,18 @@ def test_the_tables_of_a_folder_can_be_queried_in_sql(spark, tmp_path):
     assert session.sql("SELECT max(product_id) FROM order_products_train").first()[0] == 20
 
 
+def test_jobs_can_read_tables_by_name(spark, messy_dir):
+    session = spark.newSession()
+    tables.Tables(session, messy_dir).create_views()
+    assert_matches_sql(user_features(session, "catalog:"), messy_dir, USER_FEATURES)
+
+
+def test_storing_a_step_leaves_the_sessions_settings_as_they_were(spark):
+    before = spark.conf.getAll
+    map_concurrently(spark, lambda n: materialize(spark.range(n).distinct(), "step"), range(3))
+    assert spark.conf.getAll == before
+
+
 def test_a_scratch_scope_removes_what_it_and_its_threads_stored_and_nothing_else(spark):
     def files_of(rows):
         return [Path(uri.removeprefix("file://")) for uri in rows.inputFiles()]

@@ -6,12 +6,23 @@ from pyspark.errors import StreamingQueryException
 
 from cartcast.concurrency import map_concurrently
 from cartcast.ingest import sql as ingest_sql
+from cartcast.ingest.files import ingest_csv_folder
 from cartcast.sources import keyed_table
+from cartcast.sources.schemas import TYPED_TABLES
 from cartcast.sources.tables import Tables, write_parquet
 from cartcast.streaming import assembly, counts, ingest, runner, sql, timeline
 from cartcast.streaming.runner import Pace
 from tests.comparing import assert_matches_sql, run_sql
-from tests.made_up import add_file, basket, messy_shop, order, write_tables
+from tests.made_up import (
+    add_file,
+    basket,
+    csv_file,
+    csv_record,
+    messy_shop,
+    order,
+    write_csv_delivery,
+    write_tables,
+)
 from tests.sessions import tuples
 
 JOBS = {
@@ -79,6 +90,7 @@ def test_a_half_written_batch_is_loaded_once_and_can_feed_the_next_stream(
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="the test"):
         patch.setattr(runner, "write_parquet", leave_orders_uncommitted)
         ingest.stream_ingest_files(spark, messy_dir, str(tmp_path))
+    assert not list(tmp_path.glob("user_orders.parquet/*"))
     ingest.stream_ingest_files(spark, messy_dir, str(tmp_path))
 
     orders = f"SELECT * EXCLUDE (file_name, line_no) FROM ({ingest_sql.DELIVERED_ORDERS})"
@@ -89,6 +101,18 @@ def test_a_half_written_batch_is_loaded_once_and_can_feed_the_next_stream(
     assert placed.count() == run_sql(str(tmp_path), sql.NUMBERED_TIMELINE).num_rows
 
 
+def test_a_stream_and_its_restart_add_to_a_bulk_load(spark, tmp_path):
+    output, orders = f"{tmp_path}/out", [order(number, 7, number) for number in (1, 2, 3)]
+    loaded = {**dict.fromkeys(TYPED_TABLES, []), "user_orders": orders[:1]}
+    ingest_csv_folder(spark, write_csv_delivery(tmp_path / "bulk", loaded), output)
+    for name, row in zip("ab", orders[1:]):
+        add_file(tmp_path, "raw_csv_lines", csv_file(name, "user_orders", 1, csv_record(row)))
+        ingest.stream_ingest_files(spark, str(tmp_path), output)
+    assert tuples(Tables(spark, output).orders) == orders
+    streamed = timeline.stream_order_timeline(spark, output)
+    assert tuples(streamed.select("order_id")) == [(1,), (2,), (3,)]
+
+
 def test_a_late_order_rewrites_only_the_orders_after_it(spark, tmp_path):
     early = [order(1, 7, 1), order(3, 7, 3, 2.0), order(4, 8, 1)]
     folder, output = write_tables(tmp_path, user_orders=early), f"{tmp_path}/out"
