@@ -21,32 +21,43 @@ from cartcast.functions.eval_sets import is_prior
 from cartcast.operators.graphs import both_directions
 from cartcast.operators.neighbours import nearest_in_group
 from cartcast.operators.sequences import slice_hot_groups, with_running_totals
-from cartcast.settings import task_count
 from cartcast.sources.literals import no_rows
 from cartcast.sources.tables import Tables
 from cartcast.workspace import materialize
 
 SUBSTITUTES = 5
 DIMENSIONS = 32
-_PAIRS_PER_BLOCK = 50_000
+ITERATIONS = 15
+BLOCKS = 8
+# A pair's rating is discounted as if it had this many further baskets that showed nothing.
+_DOUBTED_BASKETS = 2
 
 
-def product_vectors(pairs: DataFrame, all_baskets: int, dimensions: int = DIMENSIONS) -> DataFrame:
-    """A ``vector`` for each product that some other accompanies more often than chance would."""
+def product_vectors(
+    pairs: DataFrame,
+    all_baskets: int,
+    dimensions: int = DIMENSIONS,
+    iterations: int = ITERATIONS,
+    blocks: int = BLOCKS,
+) -> DataFrame:
+    """A ``vector`` for each product that some other accompanies more often than chance would.
+
+    The fit alternates ``iterations`` times over ``blocks`` blocks of products. Its random start is
+    drawn per block, which is why their number is a parameter and not taken from the session.
+    """
     spark = pairs.sparkSession
     lift = F.col("weight") / F.col("src_baskets") * all_baskets / F.col("dst_baskets")
-    above_chance = pairs.where(lift > 1).select("src", "dst", F.log(lift).alias("rating"))
-    company = both_directions(above_chance)
-    entries = company.count()
-    if entries == 0:
+    rating = F.log(lift) * F.col("weight") / (F.col("weight") + _DOUBTED_BASKETS)
+    company = both_directions(pairs.where(lift > 1).select("src", "dst", rating.alias("rating")))
+    if company.isEmpty():
         return no_rows(spark, "product_id long, vector array<float>")
 
     numbers = _small_numbers(company.select(F.col("src").alias("product_id")).distinct())
     as_user, as_item = numbers.toDF("src", "user"), numbers.toDF("dst", "item")
-    ratings = company.join(as_user, "src").join(as_item, "dst")
-    factorisation = ALS(rank=dimensions, maxIter=6, implicitPrefs=True, regParam=0.1, seed=0)
-    factorisation.setNumBlocks(min(entries // _PAIRS_PER_BLOCK + 1, task_count(spark)))
-    factors = factorisation.fit(ratings).userFactors.toDF("number", "vector")
+    ratings = company.join(as_user, "src").join(as_item, "dst").select("user", "item", "rating")
+    laid_out = ratings.repartition(blocks, "user").sortWithinPartitions("user", "item")
+    fit = ALS(rank=dimensions, maxIter=iterations, implicitPrefs=True, regParam=0.1, seed=0)
+    factors = fit.setNumBlocks(blocks).fit(laid_out).userFactors.toDF("number", "vector")
     return factors.join(numbers, "number").select("product_id", "vector")
 
 
@@ -64,11 +75,11 @@ def find_substitutes(
     """For each product in the stored baskets, those of its aisle with the most similar vectors.
 
     Products that are mostly bought together are companions, and are never offered for each other.
+    A product without a substitute, such as one that is only bought alone, has one row of nulls.
     """
-    pairs = with_basket_counts(shared_baskets(baskets, MIN_LINK_BASKETS), baskets)
-    pairs = materialize(pairs, "pairs")
+    pairs = materialize(with_basket_counts(shared_baskets(baskets, 1), baskets), "pairs")
     companions = (
-        both_directions(strong_links(pairs))
+        both_directions(strong_links(pairs.where(F.col("weight") >= MIN_LINK_BASKETS)))
         .groupBy(F.col("src").alias("product_id"))
         .agg(F.collect_list("dst").alias("companions"))
     )
@@ -88,8 +99,11 @@ def find_substitutes(
         {"id": "product_id", "rank": "list_rank", "other_id": "substitute_id"}
     )
     names = products.select("product_id", "product_name")
-    named = listed.join(names, "product_id").join(
-        names.toDF("substitute_id", "substitute_name"), "substitute_id"
+    bought = baskets.select(F.explode("items").alias("product_id")).distinct()
+    named = (
+        bought.join(names, "product_id")
+        .join(listed, "product_id", "left")
+        .join(names.toDF("substitute_id", "substitute_name"), "substitute_id", "left")
     )
     return named.select(
         "product_id", "product_name", "list_rank", "substitute_id", "substitute_name", "similarity"
@@ -100,5 +114,5 @@ def product_substitutes(spark: SparkSession, data_dir: str) -> DataFrame:
     """List up to five products that could replace each product in a predicted basket."""
     tables = Tables(spark, data_dir)
     catalogued = tables.prior_lines.join(tables.products, "product_id", "left_semi")
-    baskets = stored_baskets(catalogued, MIN_LINK_BASKETS, tables.orders.where(is_prior()))
+    baskets = stored_baskets(catalogued, 1, tables.orders.where(is_prior()))
     return find_substitutes(baskets, tables.products)

@@ -148,3 +148,33 @@ def test_substitutes_keep_the_same_company_but_not_each_others(spark, tmp_path):
     assert len(best) == 16 and all(best.substitute_id == best.product_id ^ 1)
     assert all(mains.substitute_id % 10 < 2)
     assert all(sides.substitute_id // 10 != sides.product_id // 10)
+
+
+def test_planted_substitutes_are_found_among_thousands_of_products_in_any_session(
+    spark, configure, tmp_path
+):
+    # 400 meals as above. The second brand of every fourth is bought only twice, and the product
+    # -1 only ever alone.
+    rng, baskets = random.Random(1), [[-1]]
+    for meal in range(0, 4000, 10):
+        for brand, count in enumerate((8, 8 if meal % 40 else 2)):
+            sides = range(meal + 2, meal + 8)
+            baskets += [[meal + brand, *rng.sample(sides, 3)] for _ in range(count)]
+    lines = [line for id_, held in enumerate(baskets) for line in basket(id_, *held)]
+    folder = write_tables(
+        tmp_path,
+        user_orders=[order(id_, id_, 1) for id_ in range(len(baskets))],
+        order_products_prior=lines,
+        products=[(id_, None, 2 * (id_ // 500) + (id_ % 10 > 1), 1) for id_ in range(-1, 4000)],
+    )
+    lists = []
+    for partitions in (4, 8):
+        configure({"spark.sql.shuffle.partitions": partitions})
+        found = substitutes.product_substitutes(spark, folder)
+        lists.append(tuples(found.select("product_id", "list_rank", "substitute_id")))
+    assert lists[0] == lists[1]
+    assert {row[0] for row in lists[0]} == {product for held in baskets for product in held}
+    assert lists[0][0] == (-1, None, None)
+    best = {product: other for product, place, other in lists[0] if place == 1}
+    for brands in (range(0, 4000, 10), range(1, 4000, 40)):
+        assert np.mean([best.get(brand) == brand ^ 1 for brand in brands]) >= 0.9
