@@ -30,6 +30,7 @@ from cartcast.session import build_session
 from cartcast.sources.tables import write_table
 from cartcast.streaming import assembly, counts, ingest, predictions, timeline
 from cartcast.streaming.runner import Pace
+from cartcast.workspace import scratch_scope
 
 JOBS = (
     # whole runs
@@ -128,6 +129,13 @@ JOBS = (
     timeline.stream_order_timeline,
 )
 
+# Keyword arguments of jobs that are passed on as they are given.
+_OPTIONS = {
+    "run_dir": {"help": "the folder of a run's prediction file, whose model is to be used"},
+    "tune_trees": {"action": "store_true", "help": "cross-validate the trees' parameters"},
+    "skip_unmatched": {"action": "store_true", "help": "list and skip files that name no table"},
+}
+
 
 def _takes(job: Callable, parameter: str) -> bool:
     return parameter in inspect.signature(job).parameters
@@ -166,27 +174,32 @@ def build_parser() -> argparse.ArgumentParser:
         if _takes(job, "pace"):
             command.add_argument("--files-per-batch", type=int, help="the most files in one batch")
             command.add_argument("--poll-interval", help="keep looking for files, this often")
+        for name, settings in _OPTIONS.items():
+            if _takes(job, name):
+                command.add_argument(f"--{name.replace('_', '-')}", **settings)
     return parser
 
 
 def run(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     """Run the chosen job. One that stores nothing itself is stored as a table of its name."""
     job = arguments.job
-    if not _takes(job, "output_dir"):
-        return write_table(job(spark, arguments.input_dir), arguments.output_dir, job.__name__)
-    options = {}
+    options = {name: getattr(arguments, name) for name in _OPTIONS if _takes(job, name)}
     if _takes(job, "single_file"):
         options["single_file"] = not arguments.many_files
     if _takes(job, "pace"):
         options["pace"] = Pace(arguments.files_per_batch, arguments.poll_interval)
-    return job(spark, arguments.input_dir, arguments.output_dir, **options)
+    if _takes(job, "output_dir"):
+        return job(spark, arguments.input_dir, arguments.output_dir, **options)
+    result = job(spark, arguments.input_dir, **options)
+    return write_table(result, arguments.output_dir, job.__name__)
 
 
 def main(argv: Sequence[str] | None = None) -> None:
     arguments = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("cartcast").setLevel(logging.INFO)
-    with build_session(f"cartcast {arguments.job.__name__}", dict(arguments.conf)) as spark:
+    session = build_session(f"cartcast {arguments.job.__name__}", dict(arguments.conf))
+    with session as spark, scratch_scope(spark):
         result = run(spark, arguments)
         if arguments.show:
             result.show(arguments.show)

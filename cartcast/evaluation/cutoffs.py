@@ -30,6 +30,13 @@ class CutoffChoice:
     f1: float | None = None
     reorder_share: float | None = None
 
+    def at(self, cutoff: int | None) -> "CutoffChoice":
+        """The same sweep, at a cutoff that was chosen on other rows."""
+        if cutoff is None or self.cutoff is None:
+            return CutoffChoice(self.sweep)
+        row = self.sweep.where(F.col("cutoff") == cutoff).first()
+        return CutoffChoice(self.sweep, cutoff, row.f1 or 0.0, self.reorder_share)
+
 
 def score_buckets(train_rows: DataFrame, bucket: Column) -> DataFrame:
     """Rows and bought rows per ``score_bucket``."""

@@ -1,12 +1,22 @@
-"""How the reorder model does on validation users: where it errs, and whether it earns its keep."""
+"""How the reorder model does on validation users: where it errs, and whether it earns its keep.
+
+Given a ``run_dir``, a report judges the parameters of that run's model. It refits them on the fit
+users, because the published model itself has seen every train user.
+"""
+
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartcast.concurrency import map_concurrently
 from cartcast.evaluation.bootstrap import gain_interval
-from cartcast.evaluation.cutoffs import order_f1_sweep, score_buckets
+from cartcast.evaluation.cutoffs import CutoffChoice, order_f1_sweep, score_buckets
 from cartcast.features.candidates import stored_train_rows
 from cartcast.models.baseline import baseline_bucket, baseline_cutoff
+from cartcast.models.published import parameters_of
+from cartcast.models.reorder_model import fit_reorder_model
+from cartcast.models.splits import split_by_user
 from cartcast.models.validation import holdout_scores, model_cutoff, probability_bucket
 from cartcast.sources.tables import Tables
 from cartcast.workspace import materialize
@@ -50,31 +60,51 @@ def error_slices(scored: DataFrame, cutoff: int | None) -> DataFrame:
     )
 
 
-def model_score_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
+def _unseen_scores(tables: Tables, run_dir: str | None) -> DataFrame:
+    return holdout_scores(stored_train_rows(tables), parameters_of(tables.spark, run_dir))
+
+
+def model_score_buckets(
+    spark: SparkSession, data_dir: str, *, run_dir: str | None = None
+) -> DataFrame:
     """Show how often validation users really bought at each level of the model's probability."""
-    scored = holdout_scores(stored_train_rows(Tables(spark, data_dir)))
-    buckets = score_buckets(scored, probability_bucket())
+    buckets = score_buckets(_unseen_scores(Tables(spark, data_dir), run_dir), probability_bucket())
     return buckets.withColumn("observed_rate", F.col("positives") / F.col("num_rows"))
 
 
-def model_order_f1_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+def model_order_f1_sweep(
+    spark: SparkSession, data_dir: str, *, run_dir: str | None = None
+) -> DataFrame:
     """Judge the model's cutoffs by mean F1 per validation order, against the whole real basket."""
     tables = Tables(spark, data_dir)
-    scored = holdout_scores(stored_train_rows(tables))
-    return order_f1_sweep(scored, probability_bucket(), tables.train_lines)
+    return order_f1_sweep(_unseen_scores(tables, run_dir), probability_bucket(), tables.train_lines)
 
 
-def model_error_slices(spark: SparkSession, data_dir: str) -> DataFrame:
+def model_error_slices(
+    spark: SparkSession, data_dir: str, *, run_dir: str | None = None
+) -> DataFrame:
     """Find the departments and kinds of shopper that the model serves worst at its best cutoff."""
     tables = Tables(spark, data_dir)
-    scored = materialize(holdout_scores(stored_train_rows(tables)), "validation-scores")
+    scored = materialize(_unseen_scores(tables, run_dir), "validation-scores")
     return error_slices(scored, model_cutoff(scored, tables.train_lines).cutoff)
 
 
-def model_gain_interval(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Put error bars on the F1 that the model gains over the baseline, each at its best cutoff."""
+def model_gain_interval(
+    spark: SparkSession, data_dir: str, *, run_dir: str | None = None
+) -> DataFrame:
+    """Put error bars on the F1 that the model gains over the baseline on validation users.
+
+    Both cutoffs are chosen on the fit users, so the users that are judged have decided nothing.
+    """
     tables = Tables(spark, data_dir)
-    scored = materialize(holdout_scores(stored_train_rows(tables)), "validation-scores")
-    model = probability_bucket(), model_cutoff(scored, tables.train_lines)
-    baseline = baseline_bucket(), baseline_cutoff(scored, tables.train_lines)
-    return gain_interval(scored, model, baseline)
+    train_rows = stored_train_rows(tables)
+    model = fit_reorder_model(split_by_user(train_rows)[0], parameters_of(spark, run_dir))
+    seen, unseen = split_by_user(model.score(train_rows))
+    unseen = materialize(unseen, "validation-scores")
+
+    def on_unseen_users(choose: Callable[[DataFrame, DataFrame], CutoffChoice]) -> CutoffChoice:
+        return choose(unseen, tables.train_lines).at(choose(seen, tables.train_lines).cutoff)
+
+    choosers = model_cutoff, baseline_cutoff
+    of_model, of_baseline = map_concurrently(spark, on_unseen_users, choosers)
+    return gain_interval(unseen, (probability_bucket(), of_model), (baseline_bucket(), of_baseline))

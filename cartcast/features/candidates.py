@@ -14,6 +14,8 @@ from cartcast.sources.tables import Tables, table_path, write_parquet, write_tab
 from cartcast.workspace import output_folder, scratch_path, scratch_scope
 
 MODEL_TABLE = "model_table"
+# A stored model table names the tables it was built from in its schema, under this key.
+_SOURCE = "built_from"
 
 
 def attach_orders(history: DataFrame, upcoming_orders: DataFrame) -> DataFrame:
@@ -66,22 +68,28 @@ def read_model_table(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(MODEL_TABLE_SCHEMA).parquet(table_path(folder, MODEL_TABLE))
 
 
-def reused_model_table(spark: SparkSession) -> DataFrame | None:
-    """The stored model table that the session has been told to reuse, if any."""
-    folder = spark.conf.get(MODEL_TABLE_DIR, None)
-    return read_model_table(spark, folder) if folder else None
+def reused_model_table(tables: Tables) -> DataFrame | None:
+    """The stored model table that the session has been told to reuse, if it is of these tables."""
+    spark, folder = tables.spark, tables.spark.conf.get(MODEL_TABLE_DIR, None)
+    if not folder:
+        return None
+    stored_schema = spark.read.parquet(table_path(folder, MODEL_TABLE)).schema
+    source = stored_schema["user_id"].metadata.get(_SOURCE)
+    if source != tables.location:
+        raise ValueError(f"The model table in {folder} is of {source}, not of {tables.location}.")
+    return read_model_table(spark, folder)
 
 
 def model_rows(tables: Tables) -> DataFrame:
     """The model table of a data folder, for a caller that reads it once."""
-    reused = reused_model_table(tables.spark)
+    reused = reused_model_table(tables)
     return build_model_table(tables) if reused is None else reused
 
 
 def stored_model_rows(tables: Tables, eval_sets: Sequence[str] = ("train", "test")) -> DataFrame:
     """Model table rows in storage, for a caller that reads them repeatedly."""
     is_wanted = F.col("eval_set").isin(*eval_sets)
-    reused = reused_model_table(tables.spark)
+    reused = reused_model_table(tables)
     if reused is not None:
         return reused.where(is_wanted)
     path = scratch_path(tables.spark, "model-rows")
@@ -95,6 +103,8 @@ def stored_train_rows(tables: Tables) -> DataFrame:
 
 def model_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Build the model table, replace the stored one and return what was stored."""
+    tables, folder = Tables(spark, data_dir), output_folder(spark, output_dir)
     with scratch_scope(spark):
-        rows = build_model_table(Tables(spark, data_dir))
-        return write_table(rows, output_folder(spark, output_dir), MODEL_TABLE)
+        rows = build_model_table(tables).withMetadata("user_id", {_SOURCE: tables.location})
+        write_table(rows, folder, MODEL_TABLE)
+    return read_model_table(spark, folder)

@@ -1,6 +1,8 @@
 """Features that describe the past: of a user, of a product, and of the two together."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cartcast.features.columns import FEATURE_GROUPS
@@ -16,26 +18,34 @@ from cartcast.sources.tables import Tables
 from cartcast.workspace import materialize
 
 
-def with_user_features(volumes: DataFrame, spans: DataFrame) -> DataFrame:
-    """Add the ``uf_`` features to catalogued purchase volumes, given the users' order spans.
-
-    No user has more rows here than the catalogue has products, so the window cannot be skewed.
-    """
-    user = Window.partitionBy("user_id")
+def _user_totals(per_user: Callable[[Column], Column] = lambda total: total) -> dict[str, Column]:
+    """Aggregates of a user's catalogued purchase volumes, for a grouping or through a window."""
     reorders, later_lines = F.sum("reordered_lines"), F.sum("lines_after_first_order")
-    totals = {
-        "user_lines": F.sum("lines").over(user),
-        "uf_perc_reorder": F.try_divide(reorders.over(user), later_lines.over(user)),
-        "uf_num_products": F.count("*").over(user),
-        "uf_num_aisles": F.size(F.collect_set("aisle_id").over(user)).cast("long"),
-        "uf_num_departments": F.size(F.collect_set("department_id").over(user)).cast("long"),
+    return {
+        "user_lines": per_user(F.sum("lines")),
+        "uf_perc_reorder": F.try_divide(per_user(reorders), per_user(later_lines)),
+        "uf_num_products": per_user(F.count("*")),
+        "uf_num_aisles": F.size(per_user(F.collect_set("aisle_id"))).cast("long"),
+        "uf_num_departments": F.size(per_user(F.collect_set("department_id"))).cast("long"),
     }
+
+
+def _with_user_rates(totals: DataFrame, spans: DataFrame) -> DataFrame:
     orders = F.col("uf_num_orders")
     rates = {
         "uf_num_products_per_order": F.col("user_lines") / orders,
         "uf_avg_days_bw_orders": F.col("uf_days_bw_first_last_order") / orders,
     }
-    return shuffle_join(volumes.withColumns(totals), spans, "user_id").withColumns(rates)
+    return shuffle_join(totals, spans, "user_id").withColumns(rates)
+
+
+def with_user_features(volumes: DataFrame, spans: DataFrame) -> DataFrame:
+    """Add the ``uf_`` features to catalogued purchase volumes, given the users' order spans.
+
+    No user has more rows here than the catalogue has products, so the window cannot be skewed.
+    """
+    totals = _user_totals(lambda total: total.over(Window.partitionBy("user_id")))
+    return _with_user_rates(volumes.withColumns(totals), spans)
 
 
 def describe_products(volumes: DataFrame, orders: DataFrame) -> DataFrame:
@@ -111,8 +121,10 @@ def user_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Describe how each user shops: rhythm, basket size, reorder share and variety."""
     tables = Tables(spark, data_dir)
     volumes = with_categories(purchase_volumes(tables.orders, tables.prior_lines), tables.products)
-    described = with_user_features(volumes, user_spans(prior_timeline(tables.orders)))
-    return described.select("user_id", *FEATURE_GROUPS["user"]).distinct()
+    totals = [total.alias(name) for name, total in _user_totals().items()]
+    spans = user_spans(prior_timeline(tables.orders))
+    described = _with_user_rates(volumes.groupBy("user_id").agg(*totals), spans)
+    return described.select("user_id", *FEATURE_GROUPS["user"])
 
 
 def product_features(spark: SparkSession, data_dir: str) -> DataFrame:

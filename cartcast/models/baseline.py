@@ -24,7 +24,7 @@ PURCHASE_RATE = "upf_perc_all_orders"
 
 def baseline_candidates(tables: Tables) -> DataFrame:
     """The model table's rows with at least the keys, the label and the purchase rate's terms."""
-    reused = reused_model_table(tables.spark)
+    reused = reused_model_table(tables)
     if reused is not None:
         return reused
     catalogued = tables.prior_lines.join(tables.products, "product_id", "left_semi")

@@ -18,6 +18,7 @@ from cartcast.features.candidates import stored_model_rows
 from cartcast.functions.eval_sets import is_test
 from cartcast.functions.id_lists import id_list
 from cartcast.models.baseline import PURCHASE_RATE, baseline_candidates
+from cartcast.models.published import PublishedModel
 from cartcast.models.reorder_model import fit_final_model
 from cartcast.operators.shipping import ship_with_tasks
 from cartcast.settings import task_count
@@ -71,7 +72,13 @@ def expected_f1_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
     return best_baskets(test_rows, PURCHASE_RATE)
 
 
-def model_expected_f1_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each test order its own basket size, from the reorder model's probabilities."""
+def model_expected_f1_baskets(
+    spark: SparkSession, data_dir: str, *, run_dir: str | None = None
+) -> DataFrame:
+    """Give each test order its own basket size, from the reorder model's probabilities.
+
+    The model is the one published in ``run_dir``, or else a new one with the default parameters.
+    """
     rows = stored_model_rows(Tables(spark, data_dir))
-    return best_baskets(fit_final_model(rows).score(rows.where(is_test())), "probability")
+    model = PublishedModel.load(spark, run_dir).model if run_dir else fit_final_model(rows)
+    return best_baskets(model.score(rows.where(is_test())), "probability")

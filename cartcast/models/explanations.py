@@ -7,6 +7,7 @@ out once per leaf and looked up per row.
 """
 
 from collections.abc import Iterator
+from dataclasses import replace
 from functools import reduce
 
 import numpy as np
@@ -15,10 +16,12 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from cartcast.features.candidates import stored_model_rows
-from cartcast.functions.eval_sets import is_test
-from cartcast.models.baskets import SERVING_CUTOFF
+from cartcast.functions.eval_sets import is_test, is_train
+from cartcast.models.baskets import reaches
 from cartcast.models.inputs import filled_values
+from cartcast.models.published import PublishedModel
 from cartcast.models.reorder_model import ReorderModel, fit_final_model
+from cartcast.models.validation import holdout_scores, model_cutoff
 from cartcast.sources.literals import literal_value
 from cartcast.sources.tables import Tables
 from cartcast.workspace import scratch_scope
@@ -38,7 +41,7 @@ def with_contributions(model: ReorderModel, rows: DataFrame) -> DataFrame:
         by_leaf = literal_value(credits.tolist(), "array<array<double>>")
         per_tree.append(by_leaf[leaves[number].cast("int")])
 
-    with_leaves = ReorderModel(model.medians, model.classifier.copy().setLeafCol("leaves"))
+    with_leaves = replace(model, classifier=model.classifier.copy().setLeafCol("leaves"))
     base = sum(scale * nodes[0].prediction for nodes, scale in zip(trees, scales))
     summed = reduce(lambda left, right: F.zip_with(left, right, lambda a, b: a + b), per_tree)
     added = {"base_log_odds": F.lit(base), "contributions": summed}
@@ -46,11 +49,12 @@ def with_contributions(model: ReorderModel, rows: DataFrame) -> DataFrame:
 
 
 def main_reasons(
-    model: ReorderModel, rows: DataFrame, cutoff: int = SERVING_CUTOFF, reasons: int = REASONS
+    model: ReorderModel, rows: DataFrame, cutoff: int | None, reasons: int = REASONS
 ) -> DataFrame:
     """For each candidate that reaches ``cutoff`` / 100, the features that raised it the most.
 
-    ``contribution`` is in log-odds, and ``feature_value`` is the value the model saw.
+    ``contribution`` is in log-odds, and ``feature_value`` is the value the model saw. The first
+    reason is always given, even if no feature raised the candidate.
     """
     names = F.lit(list(model.medians))
     by_size = F.transform(
@@ -60,7 +64,7 @@ def main_reasons(
     slot = F.col("reason.slot")
     return (
         with_contributions(model, rows)
-        .where(F.col("probability") >= cutoff / 100)
+        .where(reaches("probability", cutoff))
         .select("*", F.posexplode(strongest).alias("place", "reason"))
         .select(
             "order_id",
@@ -71,7 +75,7 @@ def main_reasons(
             filled_values(model.medians)[slot].alias("feature_value"),
             F.col("contributions")[slot].alias("contribution"),
         )
-        .where(F.col("contribution") > 0)
+        .where((F.col("contribution") > 0) | (F.col("reason_rank") == 1))
     )
 
 
@@ -98,7 +102,19 @@ def _leaf_credits(nodes: dict[int, Row], node_id: int, credits: np.ndarray) -> I
         yield from _leaf_credits(nodes, child_id, moved)
 
 
-def explain_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Name the three features that did most to put each product into a predicted test basket."""
-    rows = stored_model_rows(Tables(spark, data_dir))
-    return main_reasons(fit_final_model(rows), rows.where(is_test()))
+def explain_predictions(
+    spark: SparkSession, data_dir: str, *, run_dir: str | None = None
+) -> DataFrame:
+    """Name the three features that did most to put each product into a predicted test basket.
+
+    With ``run_dir``, these are the products in that run's prediction file. Without, a model with
+    the default parameters is fitted, and its cutoff is chosen on the validation users.
+    """
+    tables = Tables(spark, data_dir)
+    rows = stored_model_rows(tables)
+    if run_dir:
+        model, cutoff = PublishedModel.load(spark, run_dir)
+    else:
+        cutoff = model_cutoff(holdout_scores(rows.where(is_train())), tables.train_lines).cutoff
+        model = fit_final_model(rows)
+    return main_reasons(model, rows.where(is_test()), cutoff)

@@ -31,10 +31,11 @@ MODEL_SEED = 0
 
 _ROW_KEY = ("order_id", "product_id")
 _CLASS_CHANCES = "class_chances"
-_SLOTS_SCHEMA = "slot int, feature string, median_value double, trees_id string"
+_SLOTS_SCHEMA = "slot int, feature string, median_value double, trees_id string, fit_rows long"
 # Declaring both classes keeps a model binary even if its rows happen to show only one.
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
-_FEWEST_ROWS_PER_TASK, _MOST_ROWS_PER_TASK = 50_000, 500_000
+_SMALL_TASK_ROWS, _MOST_ROWS_PER_TASK = 50_000, 500_000
+_NOTHING_LEARNT = "There are rows to score, but no train rows to fit a model on."
 
 
 class TreeParameters(NamedTuple):
@@ -60,17 +61,29 @@ class ReorderModel:
 
     medians: dict[str, float]
     classifier: ProbabilisticClassificationModel
+    fit_rows: int
+
+    @property
+    def parameters(self) -> TreeParameters:
+        trees = self.classifier
+        settings = trees.getMinInstancesPerNode(), trees.getMaxDepth(), trees.getStepSize()
+        return TreeParameters(*settings)
 
     def score(self, rows: DataFrame, name: str = "probability") -> DataFrame:
-        """Add the chance that each candidate is bought. Works on streams as well."""
+        """Add the chance that each candidate is bought. Works on streams as well.
+
+        A model that had no rows to learn from fails on the first row that it is asked about.
+        """
         scored = self.classifier.transform(with_vector(rows, self.medians))
         chance = vector_to_array(_CLASS_CHANCES)[1]
+        if not self.fit_rows:
+            chance = F.raise_error(_NOTHING_LEARNT).cast("double")
         return scored.withColumn(name, chance).drop(VECTOR, _CLASS_CHANCES)
 
     def save(self, spark: SparkSession, path: str) -> DataFrame:
         """Replace the boosted-tree model at ``path``; return its stored features and medians."""
         entries = enumerate(self.medians.items(), start=1)
-        slots = [(slot, *entry, self.classifier.uid) for slot, entry in entries]
+        slots = [(slot, *entry, self.classifier.uid, self.fit_rows) for slot, entry in entries]
         self.classifier.write().overwrite().save(f"{path}/trees")
         return write_parquet(literal_rows(spark, slots, _SLOTS_SCHEMA).coalesce(1), f"{path}/slots")
 
@@ -84,23 +97,23 @@ class ReorderModel:
         trees = GBTClassificationModel.load(f"{path}/trees")
         if {slot.trees_id for slot in slots} != {trees.uid}:
             raise OSError(f"The model at {path} was not saved completely.")
-        return cls({slot.feature: slot.median_value for slot in slots}, trees)
+        return cls({slot.feature: slot.median_value for slot in slots}, trees, slots[0].fit_rows)
 
 
 class TrainingSet:
     """Labelled model table rows as cached vectors, on which any number of models can be fitted.
 
     Use it in a ``with`` block, which releases the cache. MLlib places its splits by a sample that
-    depends on row order. The rows are therefore laid out by their key, so that the same rows give
-    the same model, also after an executor is lost.
+    depends on row order. The rows are therefore laid out by their key and their number alone, so
+    that the same rows give the same model on any cluster, also after an executor is lost.
     """
 
-    def __init__(self, stored_rows: DataFrame, fits_at_once: int = 1):
-        spark, row_count = stored_rows.sparkSession, stored_rows.count()
-        if row_count == 0:
-            logger.warning("There are no rows to learn from, so the model will expect no purchase.")
-            stored_rows, row_count = _blank_example(spark), 1
-        tasks = _tasks_per_fit(row_count, spark.sparkContext.defaultParallelism / fits_at_once)
+    def __init__(self, stored_rows: DataFrame):
+        self.row_count = stored_rows.count()
+        if self.row_count == 0:
+            logger.warning("There are no rows to learn from, so the model can score none.")
+            stored_rows = _blank_example(stored_rows.sparkSession)
+        tasks = _tasks_per_fit(self.row_count)
         self.medians = learn_medians(stored_rows)
         laid_out = stored_rows.repartition(tasks, *_ROW_KEY).sortWithinPartitions(*_ROW_KEY)
         label = F.col("reordered").cast("double").alias("label", metadata=_TWO_CLASSES)
@@ -124,25 +137,25 @@ class TrainingSet:
             examples = sliced.transform(examples).select("label", F.col("kept").alias(VECTOR))
         fitted = classifier.fit(examples)
         fitted.setProbabilityCol(_CLASS_CHANCES).setRawPredictionCol("").setPredictionCol("")
-        return ReorderModel({name: self.medians[name] for name in features}, fitted)
+        return ReorderModel({name: self.medians[name] for name in features}, fitted, self.row_count)
 
 
 def _blank_example(spark: SparkSession) -> DataFrame:
-    """One unbought candidate of all zeros. MLlib refuses to fit on nothing."""
+    """A placeholder, as MLlib refuses to fit on nothing. Its model never scores a row."""
     return spark.range(1).withColumns(dict.fromkeys((*_ROW_KEY, *FEATURES, "reordered"), F.lit(0)))
 
 
-def _tasks_per_fit(row_count: int, cores: float) -> int:
-    """Enough tasks to fill a fit's share of the cores. More cost time at every level of a tree."""
-    wanted = min(row_count / _FEWEST_ROWS_PER_TASK, cores)
-    return math.ceil(max(wanted, row_count / _MOST_ROWS_PER_TASK))
+def _tasks_per_fit(row_count: int) -> int:
+    """Tasks grow in size as well as in number at first, as each costs time at every tree level."""
+    growing = math.isqrt(row_count // _SMALL_TASK_ROWS)
+    return max(growing, math.ceil(row_count / _MOST_ROWS_PER_TASK), 1)
 
 
 def fit_reorder_model(
-    stored_rows: DataFrame, parameters: TreeParameters = TreeParameters(), fits_at_once: int = 1
+    stored_rows: DataFrame, parameters: TreeParameters = TreeParameters()
 ) -> ReorderModel:
     """Fit medians and boosted trees on labelled model table rows."""
-    with TrainingSet(stored_rows, fits_at_once) as training:
+    with TrainingSet(stored_rows) as training:
         return training.fit(parameters.classifier())
 
 
@@ -152,5 +165,5 @@ def fit_final_model(
     """Fit on all train rows of a model table. Test rows alone are an error, not a blind guess."""
     train_rows = stored_rows.where(is_train())
     if train_rows.isEmpty() and not stored_rows.isEmpty():
-        raise ValueError("There are test rows to score, but no train rows to fit a model on.")
+        raise ValueError(_NOTHING_LEARNT)
     return fit_reorder_model(train_rows, parameters)

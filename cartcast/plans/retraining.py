@@ -15,8 +15,10 @@ from pyspark.sql import functions as F
 from cartcast.features.candidates import model_table, read_model_table
 from cartcast.functions.eval_sets import is_train
 from cartcast.ingest.files import ingest_csv_folder
-from cartcast.models.reorder_model import TreeParameters
-from cartcast.models.validation import holdout_scores, model_cutoff
+from cartcast.models.reorder_model import TreeParameters, fit_reorder_model
+from cartcast.models.splits import split_by_user
+from cartcast.models.tuning import TUNING_REPORT, TuningResult, tune
+from cartcast.models.validation import model_cutoff
 from cartcast.plans.prediction import CUTOFF_SWEEP, refit_and_publish
 from cartcast.sources.filesystem import child_names, is_complete
 from cartcast.sources.literals import literal_rows
@@ -38,13 +40,15 @@ class Run:
     input_dir: str
     output_dir: str
     single_file: bool = True
+    tune_trees: bool = False
+    skip_unmatched: bool = False
 
     def folder(self, name: str) -> str:
         return f"{self.output_dir}/{name}"
 
 
 def ingest_stage(run: Run) -> int:
-    report = ingest_csv_folder(run.spark, run.input_dir, run.folder("ingest"))
+    report = ingest_csv_folder(run.spark, run.input_dir, run.folder("ingest"), run.skip_unmatched)
     return report.agg(F.sum("loaded_rows")).first()[0]
 
 
@@ -55,16 +59,26 @@ def features_stage(run: Run) -> int:
 def cutoff_stage(run: Run) -> int:
     train_rows = read_model_table(run.spark, run.folder("features")).where(is_train())
     train_lines = Tables(run.spark, run.folder("ingest")).train_lines
-    choice = model_cutoff(holdout_scores(train_rows), train_lines)
+    fit_rows, validate_rows = split_by_user(train_rows)
+    if run.tune_trees:
+        tuned = tune(fit_rows)
+    else:
+        default = TreeParameters()
+        tuned = TuningResult({default: None}, default, fit_reorder_model(fit_rows, default))
+    write_table(tuned.report(run.spark), run.folder("cutoff"), TUNING_REPORT)
+    choice = model_cutoff(tuned.model.score(validate_rows), train_lines)
     return write_table(choice.sweep, run.folder("cutoff"), CUTOFF_SWEEP).count()
 
 
 def predict_stage(run: Run) -> int:
-    sweep = run.spark.read.parquet(table_path(run.folder("cutoff"), CUTOFF_SWEEP))
-    cutoff = sweep.where("is_best").agg(F.min("cutoff")).first()[0]
+    def best_of(report: str) -> DataFrame:
+        return run.spark.read.parquet(table_path(run.folder("cutoff"), report)).where("is_best")
+
+    cutoff = best_of(CUTOFF_SWEEP).agg(F.min("cutoff")).first()[0]
+    parameters = TreeParameters(*best_of(TUNING_REPORT).select(*TreeParameters._fields).first())
     rows = read_model_table(run.spark, run.folder("features"))
     folder = run.folder("predict")
-    return refit_and_publish(rows, TreeParameters(), cutoff, folder, run.single_file).count()
+    return refit_and_publish(rows, parameters, cutoff, folder, run.single_file).count()
 
 
 # Each stage stores its output and returns the number of rows in it.
@@ -82,12 +96,16 @@ def retrain(
     output_dir: str,
     single_file: bool = True,
     stages: Mapping[str, Callable[[Run], int]] = STAGES,
+    tune_trees: bool = False,
+    skip_unmatched: bool = False,
 ) -> DataFrame:
     """Go from a folder of CSV files to the prediction file, carrying on after any earlier stop.
 
-    Returns one row per stage, with the attempt that finished it and the rows it stored.
+    Returns one row per stage, with the attempt that finished it and the rows it stored. With
+    ``tune_trees`` the trees' parameters are cross-validated; otherwise they are the default ones.
     """
-    run = Run(spark, input_dir.rstrip("/"), output_dir.rstrip("/"), single_file)
+    folders = input_dir.rstrip("/"), output_dir.rstrip("/")
+    run = Run(spark, *folders, single_file, tune_trees, skip_unmatched)
     _check_same_delivery(run)
     records = {stage: run.folder(f"progress/finished/{stage}") for stage in stages}
     attempt = None

@@ -4,13 +4,13 @@ from pathlib import Path
 
 import pytest
 
-from cartcast import cli
+from cartcast import cli, workspace
 from cartcast.features.sql import USER_ORDER_STATS
 from cartcast.models.sql import BASELINE_BUCKETS, FEATURE_VECTORS
 from cartcast.settings import MODEL_TABLE_DIR
 from cartcast.sources.filesystem import child_names
 from tests.comparing import assert_matches_sql
-from tests.made_up import add_file, order, write_tables
+from tests.made_up import add_file, messy_shop, order, write_tables
 
 
 @pytest.fixture
@@ -38,7 +38,7 @@ def test_the_readme_lists_every_job():
 
 def test_every_job_takes_a_session_an_input_folder_and_perhaps_an_output_folder():
     for job in cli.JOBS:
-        session, _, *others = inspect.signature(job).parameters
+        session, _, *others = inspect.getfullargspec(job).args
         assert (session, others[:1]) in [("spark", []), ("spark", ["output_dir"])]
 
 
@@ -54,9 +54,15 @@ def test_a_report_is_stored_under_its_name(spark, command, messy_dir, tmp_path,
     [("feature_vectors", FEATURE_VECTORS), ("baseline_score_buckets", BASELINE_BUCKETS)],
     ids=["model", "baseline"],
 )
-def test_a_stored_model_table_can_be_reused(spark, command, messy_dir, tmp_path, job, sql):
-    command("model_table", messy_dir, tmp_path)
-    command(job, tmp_path / "no tables", tmp_path, "--conf", f"{MODEL_TABLE_DIR}={tmp_path}")
+def test_a_stored_model_table_can_be_reused_for_its_own_tables_only(
+    spark, command, messy_dir, tmp_path, job, sql
+):
+    folder, reuse = write_tables(tmp_path / "in", **messy_shop()), f"{MODEL_TABLE_DIR}={tmp_path}"
+    command("model_table", folder, tmp_path)
+    add_file(folder, "order_products_prior", messy_shop()["order_products_prior"][::2])
+    with pytest.raises(ValueError, match="not of"):
+        command(job, messy_dir, tmp_path, "--conf", reuse)
+    command(job, f"{folder}/", tmp_path, "--conf", reuse)
     assert_matches_sql(spark.read.parquet(f"{tmp_path}/{job}.parquet"), messy_dir, sql)
 
 
@@ -66,6 +72,12 @@ def test_the_chosen_cutoff_is_reported(command, messy_dir, tmp_path, caplog):
     assert "Chose the cutoff" in caplog.text
 
 
+def test_a_command_frees_its_scratch_space(spark, command, messy_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(workspace, "shared_root", lambda _: f"{tmp_path}/scratch")
+    command("product_pair_rules", messy_dir, tmp_path)
+    assert child_names(spark, f"{tmp_path}/scratch") == []
+
+
 def test_a_stream_can_be_paced(spark, command, tmp_path):
     folder = write_tables(tmp_path, user_orders=[order(1, 1, 1)])
     add_file(folder, "user_orders", [order(2, 1, 2)])

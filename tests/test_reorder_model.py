@@ -2,16 +2,26 @@
 
 import numpy as np
 import pytest
+from pyspark import SparkContext
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from cartcast.evaluation import model_quality
 from cartcast.features.columns import FEATURES
 from cartcast.functions.eval_sets import is_test, is_train
-from cartcast.models import comparison, expected_f1, explanations, scoring, sql, validation
-from cartcast.models.baskets import SERVING_CUTOFF
+from cartcast.models import (
+    comparison,
+    expected_f1,
+    explanations,
+    reorder_model,
+    scoring,
+    sql,
+    validation,
+)
 from cartcast.models.reorder_model import ReorderModel, fit_final_model, fit_reorder_model
 from cartcast.models.splits import split_by_user, user_fold
 from cartcast.models.tuning import auc_of_models
+from cartcast.settings import CONCURRENT_JOBS
 from tests.comparing import assert_same_rows, run_sql
 from tests.measures import auc, bootstrap_weights, pooled_f1
 from tests.sessions import frame
@@ -76,9 +86,8 @@ def assert_rivals_the_purchase_rate(probabilities, rows):
     assert auc(probabilities[rows.index], rows.reordered) >= baseline - 0.01
 
 
-def best_selection(rows, buckets, reorder_share):
-    selections = [buckets >= cutoff for cutoff in range(1, 99)]
-    return max(selections, key=lambda chosen: pooled_f1(rows, chosen, reorder_share))
+def best_cutoff(rows, buckets, reorder_share):
+    return max(range(1, 99), key=lambda cutoff: pooled_f1(rows, buckets >= cutoff, reorder_share))
 
 
 def test_validation_scores_cover_all_train_rows_and_hold_up_on_new_users(scores, train_frame):
@@ -97,6 +106,22 @@ def test_the_fit_rows_alone_in_any_layout_give_the_same_model(sample_rows, score
     assert auc_of_models([model], validate_rows) == pytest.approx([expected_auc])
 
 
+def test_a_fit_over_several_tasks_does_not_depend_on_the_cluster(
+    sample_rows, configure, monkeypatch
+):
+    monkeypatch.setattr(reorder_model, "_SMALL_TASK_ROWS", 1000)
+    found = []
+    for size in (2, 7):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", size)
+        configure({"spark.sql.shuffle.partitions": size, CONCURRENT_JOBS.key: size})
+        with reorder_model.TrainingSet(sample_rows.where(is_train()).repartition(size)) as training:
+            assert training.examples.rdd.getNumPartitions() > 3
+            assert training.examples.count() == sample_rows.where(is_train()).count()
+            model = training.fit(reorder_model.TreeParameters().classifier())
+        found.append(frame(model.score(sample_rows), *KEY).probability)
+    np.testing.assert_allclose(*found, rtol=1e-12)
+
+
 def test_each_fold_is_scored_by_a_model_of_the_others(on_sample, sample_rows, train_frame):
     found = frame(on_sample(validation.out_of_fold_scores), *KEY)
     assert found[KEY].equals(train_frame[KEY])
@@ -136,7 +161,7 @@ def test_mean_order_f1_counts_first_time_products_as_misses(on_sample, sample_di
 
 def test_error_slices_divide_up_the_validation_rows(on_sample, unseen, reorder_share):
     found = frame(on_sample(model_quality.model_error_slices), "slice")
-    chosen = best_selection(unseen, unseen.score_bucket, reorder_share)
+    chosen = unseen.score_bucket >= best_cutoff(unseen, unseen.score_bucket, reorder_share)
     rows = unseen.assign(num_rows=1, selected=chosen, hits=chosen * unseen.reordered)
     counts = ["num_rows", "selected", "hits"]
 
@@ -153,11 +178,16 @@ def test_error_slices_divide_up_the_validation_rows(on_sample, unseen, reorder_s
         np.testing.assert_allclose(reported, expected)
 
 
-def test_the_gain_interval_agrees_with_a_paired_bootstrap(on_sample, unseen, reorder_share):
+def test_the_gain_interval_agrees_with_a_paired_bootstrap_at_the_fit_users_cutoffs(
+    on_sample, scores, train_frame, unseen, reorder_share
+):
     (found,) = frame(on_sample(model_quality.model_gain_interval)).itertuples()
-    rate_buckets = np.floor(100 * unseen.upf_perc_all_orders + 0.5 + 1e-9)
-    model = best_selection(unseen, unseen.score_bucket, reorder_share)
-    baseline = best_selection(unseen, rate_buckets, reorder_share)
+    is_fit = scores.side == "fit"
+    rate_buckets = np.floor(100 * train_frame.upf_perc_all_orders + 0.5 + 1e-9)
+    model, baseline = (
+        buckets[~is_fit] >= best_cutoff(train_frame[is_fit], buckets[is_fit], reorder_share)
+        for buckets in (np.floor(100 * scores.probability + 0.5), rate_buckets)
+    )
 
     def gain(weights=None):
         model_f1 = pooled_f1(unseen, model, reorder_share, weights)
@@ -206,6 +236,8 @@ def test_a_feature_without_values_and_a_single_label_can_be_fitted(sample_rows):
 def test_test_rows_without_train_rows_are_an_error(sample_rows):
     with pytest.raises(ValueError, match="no train rows"):
         fit_final_model(sample_rows.where(is_test()))
+    with pytest.raises(PySparkException, match="no train rows"):
+        fit_reorder_model(sample_rows.limit(0)).score(sample_rows).collect()
 
 
 def test_empty_tables_give_a_sweep_without_a_best_cutoff(spark, empty_dir, caplog):
@@ -248,7 +280,8 @@ def test_contributions_add_up_to_the_log_odds(final_model, sample_rows):
 
 def test_every_predicted_product_gets_its_strongest_reasons(on_sample, final_scores):
     found = frame(on_sample(explanations.explain_predictions), *KEY, "reason_rank")
-    predicted = final_scores[final_scores.probability >= SERVING_CUTOFF / 100]
+    (cutoff,) = frame(on_sample(validation.tune_model_cutoff)).query("is_best").cutoff
+    predicted = final_scores[final_scores.probability >= cutoff / 100]
     assert found[found.reason_rank == 1][KEY].values.tolist() == predicted[KEY].values.tolist()
     assert found.reason_rank.max() == explanations.REASONS
     assert found.groupby(KEY).contribution.is_monotonic_decreasing.all()

@@ -4,20 +4,24 @@ import pandas as pd
 import pytest
 
 from cartcast import workspace
+from cartcast.evaluation.model_quality import model_score_buckets
 from cartcast.evaluation.sql import HELD_OUT_COVERAGE
 from cartcast.features.candidates import model_table, read_model_table
 from cartcast.features.sql import MODEL_TABLE
 from cartcast.functions.eval_sets import is_test, is_train
 from cartcast.models import tuning
+from cartcast.models.explanations import explain_predictions
+from cartcast.models.published import parameters_of
 from cartcast.models.reorder_model import ReorderModel, TreeParameters, fit_reorder_model
 from cartcast.models.scoring import model_path
 from cartcast.models.splits import split_by_user, user_fold
+from cartcast.models.sql import SWEEP_OF_BUCKETS
 from cartcast.plans import retraining
 from cartcast.plans.prediction import predict_test_baskets
 from cartcast.sources.filesystem import child_names
 from cartcast.sources.schemas import TYPED_TABLES
 from cartcast.streaming import predictions
-from tests.comparing import assert_matches_sql, run_sql
+from tests.comparing import assert_matches_sql, assert_same_rows, run_sql
 from tests.made_up import add_file, messy_shop, write_csv_delivery, write_tables
 from tests.measures import auc, baskets_from_scores
 from tests.sessions import frame, tuples
@@ -64,6 +68,13 @@ def test_the_full_run_publishes_the_tuned_models_baskets(spark, sample_dir, monk
     assert rates[is_listed].mean() >= 2 * rates[~is_listed].mean()
     assert 0.5 <= is_listed.mean() / train.reordered.mean() <= 3
 
+    explained = explain_predictions(spark, sample_dir, run_dir=str(output)).where("reason_rank = 1")
+    listed = [(id_, int(item)) for id_, items in returned.items() for item in (items or "").split()]
+    assert tuples(explained.select("order_id", "product_id")) == sorted(listed)
+    buckets = model_score_buckets(spark, sample_dir, run_dir=str(output)).toArrow()
+    sweep = spark.read.parquet(f"{output}/cutoff_sweep.parquet")
+    assert_same_rows(sweep, run_sql(sample_dir, SWEEP_OF_BUCKETS, buckets=buckets))
+
 
 def test_tuning_averages_the_auc_over_folds_of_the_fit_users(spark, messy_dir, tmp_path):
     report = tuples(tuning.tune_reorder_model(spark, messy_dir, str(tmp_path)))
@@ -116,6 +127,14 @@ def test_retraining_carries_on_after_a_stop_without_redoing_finished_stages(
     assert modification_times(output) == after_second
 
 
+def test_retraining_can_publish_tuned_parameters(spark, tmp_path, monkeypatch):
+    chosen = TreeParameters(25, 2, 0.2)
+    monkeypatch.setattr(retraining, "tune", lambda rows: tuning.tune(rows, [chosen]))
+    delivery = write_csv_delivery(tmp_path / "in", messy_shop())
+    retraining.retrain(spark, delivery, f"{tmp_path}/out", tune_trees=True)
+    assert parameters_of(spark, f"{tmp_path}/out/predict") == chosen
+
+
 def test_streamed_predictions_equal_batch_scoring_and_appear_once(spark, tmp_path):
     shop, output = messy_shop(), tmp_path / "out"
     late = [row for row in shop["user_orders"][::2] if row[2] == "test"]
