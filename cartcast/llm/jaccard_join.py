@@ -3,9 +3,9 @@
 1. Screen. A text with more segments of its own than it could differ in has no partner.
 2. Index. The other distinct texts list their segments' subsets and one-deletion neighbourhoods.
 3. Allocate. Each text chooses the cheapest look-ups that are sure to find every smaller partner.
-4. Verify. Each text is compared with one pivot from its lists, which connects a group of near
-   copies in linear work. It is then compared, in tiles, with every cell of texts that its lists
-   reach and that it is not connected to yet. Pairs never leave a tile.
+4. Verify. Each text is compared with one pivot, which connects a group of near copies in linear
+   work and sorts the texts into cells. Wherever a look-up leads from one cell to another, the texts
+   that it concerns in the smaller are compared with the larger, in tiles. No pair leaves a tile.
 """
 
 from collections.abc import Iterator
@@ -32,7 +32,7 @@ BLOCK_SHINGLES, _SET_WEIGHT = 1 << 18, 256
 _PROFILE = "key binary, size long, band long, differences long, signatures array<long>"
 _POSTINGS = (
     "node long, band int, spare_steps int, segment int, signature long, is_deletion boolean, "
-    "is_indexed boolean"
+    "is_indexed boolean, is_filled boolean"
 )
 
 
@@ -91,7 +91,11 @@ def _text_classes(
     shingles = chunked_udf(lambda text: _shingles(text, shingle_words), "tokens array<long>")
     chosen = texts.drop("doc_id").join(broadcast_if_small(nodes, nodes.count()), "key").distinct()
     sets = materialize(chosen.select("node", shingles(F.col("text")).tokens.alias("tokens")), "sets")
-    edges = _links(sets, *_index_and_probes(sets, threshold), threshold, block_shingles)
+    postings = _useful_postings(sets, threshold)
+    cells = _cells(sets, postings, threshold)
+    followers = cells.where(~F.col("cell.is_stray")).select("node", "cell.pivot")
+    verified = _verify(_seats(cells, postings), sets, threshold, block_shingles)
+    edges = materialize(verified.union(followers), "links")
 
     distinct = profiles.groupBy("key", "size").agg(F.min("doc_id").alias("least_id"))
     distinct = materialize(shuffle_join(distinct, nodes, "key", "left"), "distinct-texts")
@@ -151,24 +155,26 @@ def _possible_partners(profiles: DataFrame) -> DataFrame:
     return ranked(least, "share", "key").select("key", F.col("rank").alias("node"))
 
 
-def _index_and_probes(sets: DataFrame, threshold: Threshold) -> tuple[DataFrame, DataFrame]:
-    """The inverted lists as (list, node), and the chosen look-ups as (list, node, leader).
-
-    A signature has two lists: the sets that have it whole, and those that have it after a deletion.
-    Sets are listed in their own band only. A signature of one set, or only of deletions, is of no
-    use to anyone and is left out.
-    """
+def _useful_postings(sets: DataFrame, threshold: Threshold) -> DataFrame:
+    """Every set's signatures, but for those of one set alone and those of deletions alone."""
     spread = sets.repartition(task_count(sets.sparkSession), "node")
     postings = spread.mapInArrow(lambda batches: _postings(batches, threshold), _POSTINGS)
-    is_deletion = F.col("is_deletion")
-    is_useful = ((F.count("*") > 1) & ~F.bool_and(is_deletion)).alias("is_useful")
+    is_useful = ((F.count("*") > 1) & ~F.bool_and("is_deletion")).alias("is_useful")
     useful = group_summary(postings, ["signature"], is_useful).where("is_useful")
-    postings = materialize(shuffle_join(postings, useful, "signature", "left_semi"), "postings")
+    return materialize(shuffle_join(postings, useful, "signature", "left_semi"), "postings")
+
+
+def _index_and_probes(postings: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The inverted lists and the chosen look-ups, both as (list, node).
 
+    A signature has two lists: the sets that have it whole, and those that have it after a deletion.
+    Sets are listed in their own band only.
+    """
+    is_deletion = F.col("is_deletion")
     wholes, deletions = F.col("signature"), F.bitwise_not("signature")
     own_list = F.when(is_deletion, deletions).otherwise(wholes)
     index = postings.where("is_indexed").select(own_list.alias("list"), "node")
-    lists = group_summary(index, ["list"], F.count("*").alias("length"), F.min("node").alias("leader"))
+    lists = group_summary(index, ["list"], F.count("*").alias("length"))
 
     def look_up(step: int, target: Column) -> Column:
         return F.struct(F.lit(step).alias("step"), target.alias("list"))
@@ -179,7 +185,7 @@ def _index_and_probes(sets: DataFrame, threshold: Threshold) -> tuple[DataFrame,
     itself = ((F.col("step") == 1) & F.col("is_indexed")).cast("int")
     priced = shuffle_join(postings.select("*", offers), lists, "list")
     priced = priced.withColumn("cost", F.col("length") - itself).where(F.col("cost") > 0)
-    return index, materialize(allocate(priced).select("list", "node", "leader"), "probes")
+    return index, materialize(allocate(priced).select("list", "node"), "probes")
 
 
 def allocate(look_ups: DataFrame) -> DataFrame:
@@ -216,43 +222,54 @@ def _postings(batches: Iterator[pa.RecordBatch], threshold: Threshold) -> Iterat
                     "signature": np.concatenate((part.signatures, part.deletions())).view(np.int64),
                     "is_deletion": np.arange(len(row)) >= len(part.signatures),
                     "is_indexed": np.full(len(row), part.is_own_band),
+                    "is_filled": part.filled[segment],
                 }
             )
 
 
-def _links(
-    sets: DataFrame, index: DataFrame, probes: DataFrame, threshold: Threshold, block_shingles: int
-) -> DataFrame:
-    """Verified links (src, dst), enough of them to connect all that is connected.
+def _cells(sets: DataFrame, postings: DataFrame, threshold: Threshold) -> DataFrame:
+    """Each set's ``size`` and ``cell``. Its pivot is the least holder of most of its subsets.
 
     The sets that follow a pivot make two cells: those that are similar to it, and so connected
     among themselves, and the strays.
     """
-    leaders = probes.groupBy("node").agg(F.min("leader").alias("leader"))
-    led = shuffle_join(sets, leaders, "node", "left").withColumn("pivot", F.least("node", "leader"))
+    subsets = postings.where(F.col("is_filled") & ~F.col("is_deletion")).select("signature", "node")
+    leaders = group_summary(subsets, ["signature"], F.min("node").alias("leader"))
+    votes = shuffle_join(subsets, leaders, "signature").groupBy("node", "leader").count()
+    winner = F.min(F.struct(-F.col("count"), "leader"))["leader"].alias("pivot")
+    led = shuffle_join(sets, votes.groupBy("node").agg(winner), "node", "left")
+    led = led.withColumn("pivot", F.coalesce("pivot", "node"))
+
     sizes = [F.size(name).cast("long") for name in ("tokens", "pivot_tokens")]
     shared = F.size(F.array_intersect("tokens", "pivot_tokens")).cast("long")
     is_stray = (F.col("pivot") != F.col("node")) & ~threshold.is_reached(shared, *sizes)
     cells = shuffle_join(led, sets.toDF("pivot", "pivot_tokens"), "pivot").select(
         "node", F.struct("pivot", is_stray.alias("is_stray")).alias("cell"), sizes[0].alias("size")
     )
-    cells = materialize(cells, "cells")
-
-    homes = cells.select("node", "cell.*")
-    reached = shuffle_join(index, homes, "node").groupBy("list", "pivot", "is_stray")
-    reached = reached.agg(F.when(F.count("*") == 1, F.min("node")).alias("only_member"))
-    probing = shuffle_join(probes, homes.toDF("node", "own_pivot", "strayed"), "node")
-    is_connected = (F.col("pivot") == F.col("own_pivot")) & ~(F.col("is_stray") | F.col("strayed"))
-    visits = (
-        shuffle_join(probing, reached, "list")
-        .where(~is_connected & ~F.col("only_member").eqNullSafe(F.col("node")))
-        .select("node", F.struct("pivot", "is_stray").alias("cell"))
-        .distinct()
-    )
-    visitors = shuffle_join(visits, cells.drop("cell"), "node").withColumn("is_member", F.lit(False))
-    seats = materialize(visitors, "visitors").unionByName(cells.withColumn("is_member", F.lit(True)))
-    followers = cells.where(~F.col("cell.is_stray")).select("node", "cell.pivot")
-    return materialize(_verify(seats, sets, threshold, block_shingles).union(followers), "links")
+    return materialize(cells, "cells")
+
+
+def _seats(cells: DataFrame, postings: DataFrame) -> DataFrame:
+    """For each ``cell``, its members at an end of any look-up, and the sets that must visit it."""
+    index, probes = _index_and_probes(postings)
+    found = shuffle_join(index, group_summary(probes, ["list"], F.count("*")), "list", "left_semi")
+    ends = probes.withColumn("asks", F.lit(True)).union(found.withColumn("asks", F.lit(False)))
+    crowds = group_summary(cells, ["cell"], F.count("*").alias("crowd"))
+    homes = shuffle_join(cells, crowds, "cell").select("node", "size", "crowd", "cell.*")
+    ends = materialize(shuffle_join(ends, homes, "node"), "look-up-ends")
+
+    standing = F.struct("crowd", "pivot", "is_stray")
+    cell = F.struct("pivot", "is_stray").alias("cell")
+    alone = F.when(F.min("node") == F.max("node"), F.min("node")).alias("only_node")
+    hosts = ends.groupBy("list", "asks", "crowd", "pivot", "is_stray").agg(alone)
+    other_end = (~F.col("asks")).alias("asks")
+    hosts = hosts.select("list", other_end, standing.alias("host"), cell, "only_node")
+    with_other_strays = F.col("is_stray") & ~F.col("only_node").eqNullSafe(F.col("node"))
+    must_visit = (standing < F.col("host")) | ((standing == F.col("host")) & with_other_strays)
+    visits = shuffle_join(ends, hosts, ["list", "asks"]).where(must_visit)
+    members = ends.select("node", "size", cell, F.lit(True).alias("is_member"))
+    seats = members.union(visits.select("node", "size", "cell", F.lit(False)))
+    return materialize(seats.distinct(), "seats")
 
 
 def _verify(seats: DataFrame, sets: DataFrame, threshold: Threshold, block_shingles: int) -> DataFrame:

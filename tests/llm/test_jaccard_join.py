@@ -42,7 +42,7 @@ def borderline_texts() -> list[str | None]:
     return rng.sample(texts, len(texts))
 
 
-@given(st.lists(st.none() | st.text("aAb ", max_size=24), min_size=1, max_size=6), st.integers(1, 5))
+@given(st.lists(st.none() | st.text("aAb ", max_size=24), min_size=1), st.integers(1, 5))
 @settings(deadline=None)
 def test_overlaps_count_shared_shingles(texts, length):
     sets = Sets.of_shingles(Texts.of(pa.array(texts, pa.string())), length)
@@ -53,7 +53,9 @@ def test_overlaps_count_shared_shingles(texts, length):
 
 @given(st.integers(1, 300), st.integers(0, 80), st.integers(0, 80), st.integers(30, 100))
 @settings(max_examples=300)
-def test_similar_sets_meet_in_a_band_that_allows_for_their_differences(shared, fewer, more, percent):
+def test_similar_sets_meet_in_a_band_that_allows_for_their_differences(
+    shared, fewer, more, percent
+):
     threshold, sizes = Threshold(percent), np.array([shared + fewer, shared + fewer + more])
     if threshold.is_reached(shared, *sizes):
         sets = Sets(np.zeros(sizes.sum(), np.uint64), np.append(0, sizes.cumsum()))
@@ -71,7 +73,9 @@ def test_allocation_drops_the_dearest_steps_and_never_a_first_before_its_second(
     assert tuples(chosen.select("segment", "step")) == [(2, 1), (2, 2)]
 
 
-@pytest.mark.parametrize(("words", "percent", "limits"), [(5, 80, "tight_limits"), (2, 45, "spark")])
+@pytest.mark.parametrize(
+    ("words", "percent", "limits"), [(5, 80, "tight_limits"), (2, 45, "spark")]
+)
 def test_components_equal_brute_force(spark, request, words, percent, limits):
     request.getfixturevalue(limits)
     texts = borderline_texts()
@@ -86,11 +90,13 @@ def test_a_large_group_of_near_copies_is_connected_without_comparing_its_pairs(s
     rng, stored = random.Random(4), {}
     original, materialize = prose(rng, 200), jaccard_join.materialize
     monkeypatch.setattr(
-        jaccard_join, "materialize", lambda rows, name: stored.setdefault(name, materialize(rows, name))
+        jaccard_join,
+        "materialize",
+        lambda rows, name: stored.setdefault(name, materialize(rows, name)),
     )
     texts = [*(edited(rng, original, 1) for _ in range(600)), *[original] * 600]
     assert set(in_order(jaccard_components(documents(spark, texts)))["component_id"]) == {0}
-    assert stored["visitors"].count() < 60 and stored["links"].count() < 1200
+    assert stored["seats"].where("NOT is_member").count() < 60 and stored["links"].count() < 1200
 
 
 def test_exactly_one_row_of_a_group_stays_whatever_the_ids(spark):
