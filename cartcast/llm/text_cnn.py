@@ -6,14 +6,14 @@ its strongest response, and a logistic layer reads these. A few words can so dec
 """
 
 from dataclasses import dataclass
-from itertools import compress, pairwise
+from itertools import pairwise
 from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 
-from cartcast.llm.arrays import bounds_of, owners, ranges, scramble
+from cartcast.llm.arrays import bounds_of, changes, owners, scramble
 from cartcast.llm.text import Texts, text_slices
 from cartcast.llm.training import Adam, Parameters, sigmoid
 
@@ -24,7 +24,7 @@ FILTER_WIDTHS, FILTERS_PER_WIDTH = (1, 2, 3), 4
 _WIDEST = max(FILTER_WIDTHS)
 _PADDING = 1 << BUCKET_BITS
 _STEPS, _BATCH_TEXTS, _DENSE_RATE, _EMBEDDING_RATE = 600, 32, 0.01, 0.2
-_BLAME_ROUNDS, _ALIBI_WEIGHT, _PRIOR_TRIALS, _START_SCALE = 10, 2, 1, 3
+_BLAME_PASSES, _ALIBI_WEIGHT, _PRIOR_TRIALS, _START_SCALE = 10, 2, 1, 3
 # ASCII letters in lower case, digits and other scripts as they are, and the rest as spaces.
 _FOLDED = np.array(
     [ord(chr(code).lower()) if chr(code).isalnum() else 32 for code in range(128)]
@@ -52,11 +52,6 @@ class Encoded(NamedTuple):
         buckets = np.insert(views.astype(np.int32), ends, _PADDING, axis=1)
         return cls(buckets, bounds_of(np.diff(words.bounds) + _WIDEST))
 
-    def take(self, rows: np.ndarray) -> Self:
-        lengths = np.diff(self.bounds)[rows]
-        buckets = self.buckets[:, ranges(self.bounds[rows], lengths)]
-        return self._replace(buckets=buckets, bounds=bounds_of(lengths))
-
 
 @dataclass(frozen=True)
 class TextCnn:
@@ -113,16 +108,12 @@ class TextCnn:
         return of_layers, buckets.ravel(), np.tile(at_words, (len(buckets), 1))
 
     def _train(self, texts: pa.Array, labels: np.ndarray, random: np.random.Generator) -> None:
-        parts = [Encoded.of(texts[part]) for part in text_slices(texts)]
-        examples = Encoded(
-            np.concatenate([part.buckets for part in parts], axis=1),
-            bounds_of(np.concatenate([np.diff(part.bounds) for part in parts])),
-        )
-        self.embeddings[:_PADDING, 0] = _START_SCALE * _evidence(examples, labels)[:_PADDING]
+        self.embeddings[:_PADDING, 0] = _START_SCALE * _evidence(texts, labels)[:_PADDING]
         optimizer = Adam(self.layers, _DENSE_RATE)
         for _ in range(_STEPS):
             rows = random.integers(len(labels), size=_BATCH_TEXTS)
-            of_layers, buckets, of_buckets = self.gradients(examples.take(rows), labels[rows])
+            batch = Encoded.of(texts.take(rows))
+            of_layers, buckets, of_buckets = self.gradients(batch, labels[rows])
             optimizer.step(of_layers)
             np.subtract.at(self.embeddings, buckets, _EMBEDDING_RATE * of_buckets)
             self.embeddings[_PADDING] = 0
@@ -138,22 +129,25 @@ class TextCnn:
         return (activations * self.layers["output"]).sum(axis=1) + self.layers["output_bias"]
 
 
-def _evidence(examples: Encoded, labels: np.ndarray) -> np.ndarray:
+def _evidence(texts: pa.Array, labels: np.ndarray) -> np.ndarray:
     """A start for the embeddings: the chance that each bucket alone gives a text label 1.
 
     Max pooling passes gradient to one window per filter, which from a random start is rarely the
     one that matters. Here each text with label 1 shares the blame among its buckets, again and
     again, so that buckets which explain many such texts clear the bystanders.
     """
-    spans = pairwise(examples.bounds.tolist())
-    present = [np.unique(examples.buckets[:, first:last]) for first, last in spans]
-    in_others = np.concatenate(list(compress(present, labels == 0)))
-    suspects = list(compress(present, labels))
-    text, bucket = owners(bounds_of(list(map(len, suspects)))), np.concatenate(suspects)
-    size = _PADDING + 1
-    blame = np.bincount(bucket, minlength=size)
-    trials = blame + _ALIBI_WEIGHT * np.bincount(in_others, minlength=size) + _PRIOR_TRIALS
-    for _ in range(_BLAME_ROUNDS):
-        chances = (blame / trials)[bucket]
-        blame = np.bincount(bucket, chances / np.bincount(text, chances)[text], size)
+    blame, alibis, suspects = np.zeros(_PADDING + 1), np.zeros(_PADDING + 1), []
+    for part in text_slices(texts):
+        encoded = Encoded.of(texts[part])
+        pairs = np.sort(owners(encoded.bounds) << 32 | encoded.buckets, axis=None)
+        text, bucket = np.array(np.divmod(pairs[changes(pairs)], 1 << 32), np.int32)
+        is_suspect = labels[part][text] == 1
+        np.add.at(blame, bucket[is_suspect], 1.0)
+        np.add.at(alibis, bucket[~is_suspect], 1.0)
+        suspects.append((text[is_suspect], bucket[is_suspect]))
+    trials = blame + _ALIBI_WEIGHT * alibis + _PRIOR_TRIALS
+    for _ in range(_BLAME_PASSES):
+        chances, blame = blame / trials, np.zeros_like(blame)
+        for text, bucket in suspects:
+            np.add.at(blame, bucket, chances[bucket] / np.bincount(text, chances[bucket])[text])
     return blame / trials

@@ -14,7 +14,8 @@ from cartcast.llm.text_cnn import TextCnn
 from cartcast.llm.training import SampleBound, labelled, sample_per_label
 from cartcast.operators.joins import broadcast_if_small
 from cartcast.operators.shipping import broadcast_object
-from cartcast.workspace import materialize
+from cartcast.sources.tables import write_parquet
+from cartcast.workspace import scratch_path, scratch_scope
 
 SAMPLE_PER_LABEL = SampleBound(rows=5000, bytes=20 << 20)
 DEFAULT_THRESHOLD = 0.5
@@ -57,12 +58,19 @@ def fit_toxicity_filter(
     ``labels`` has doc_id and toxic. Null labels and those of unknown documents are ignored.
     Without a toxic example, nothing is rejected.
     """
-    examples = labelled(docs.select("doc_id", "text", "lang"), labels, "toxic")
+    spark = docs.sparkSession
+    path = scratch_path(spark, "thresholds")
+    with scratch_scope(spark):
+        examples = labelled(docs.select("doc_id", "text", "lang"), labels, "toxic")
+        network = broadcast_object(spark, _fit_network(examples, sample, seed))
+        scored = examples.select("lang", "label", _score(network).alias("score"))
+        return ToxicityFilter(network, write_parquet(calibrated_thresholds(scored), path))
+
+
+def _fit_network(examples: DataFrame, sample: SampleBound, seed: int) -> TextCnn:
     texts = sample_per_label(examples, sample)
-    network = TextCnn.fit(pa.concat_arrays(texts), np.repeat([0, 1], list(map(len, texts))), seed)
-    shared = broadcast_object(docs.sparkSession, network)
-    scored = examples.select("lang", "label", _score(shared).alias("score"))
-    return ToxicityFilter(shared, materialize(calibrated_thresholds(scored), "thresholds"))
+    texts, labels = pa.concat_arrays(texts), np.repeat([0, 1], list(map(len, texts)))
+    return TextCnn.fit(texts, labels, seed)
 
 
 def calibrated_thresholds(scored: DataFrame, least_examples: int = LEAST_EXAMPLES) -> DataFrame:
