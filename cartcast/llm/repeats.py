@@ -13,6 +13,7 @@ for one task, they are cut again around longer anchors, and at last around whole
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 from typing import Protocol
 
 import numpy as np
@@ -26,7 +27,7 @@ from cartcast.llm.frames import digest, packed
 from cartcast.llm.text import Texts, binary_array, chunks, text_bytes
 from cartcast.operators.joins import group_summary, shuffle_join
 from cartcast.settings import task_count
-from cartcast.workspace import materialize
+from cartcast.workspace import materialize, materialize_only
 
 # The most distinct segments of one anchor that are indexed together.
 GROUP_SEGMENTS = 512
@@ -138,36 +139,43 @@ def with_spans(docs: DataFrame, search: RepeatSearch) -> DataFrame:
     texts = docs.where(F.octet_length("text") >= search.window).select(
         key.alias("key"), text_bytes("text").alias("text"), F.lit(1).cast("long").alias("copies")
     )
-    found = materialize(_spans(search, texts, search.anchor_lengths()), "repeated-spans")
+    find = partial(_spans, search, texts, search.anchor_lengths())
+    found = materialize_only(docs.sparkSession, find, "repeated-spans")
     spans = group_summary(found, ["key"], F.collect_set(F.struct("start", "end")).alias("spans"))
     return shuffle_join(packed(docs, key=key), spans, "key", "left").drop("key")
 
 
 def _spans(search: RepeatSearch, texts: DataFrame, anchor_lengths: list[int]) -> DataFrame:
     """The covered spans (key, start, end) of texts that each occur ``copies`` times."""
-    anchor_length, *longer = anchor_lengths
-    cut = texts.mapInArrow(lambda batches: search.cut(batches, anchor_length), _OCCURRENCES)
-    occurrences = materialize(cut, "occurrences")
-    totals = group_summary(occurrences, ["anchor"], F.sum("copies").alias("total"))
-    shared = shuffle_join(occurrences, totals.where(F.col("total") > 1), "anchor", "left_semi")
-    shared = materialize(shared, "shared-occurrences")
-    segments = materialize(_distinct_segments(search, shared, texts, bool(longer)), "segments")
+    spark, (anchor_length, *longer) = texts.sparkSession, anchor_lengths
+    find_shared = partial(_shared_occurrences, search, texts, anchor_length)
+    shared = materialize_only(spark, find_shared, "shared-occurrences")
+    fetch_segments = partial(_distinct_segments, search, shared, texts, bool(longer))
+    segments = materialize_only(spark, fetch_segments, "segments")
 
-    groups = segments.where(~F.col("is_crowded"))
-    groups = groups.repartition(task_count(texts.sparkSession), "anchor")
+    groups = segments.where(~F.col("is_crowded")).repartition(task_count(spark), "anchor")
     found = groups.sortWithinPartitions("anchor").mapInArrow(
         search.index_groups, "key binary, start int, end int"
     )
     crowded = segments.where("is_crowded").select("key", "text", "copies")
     if longer and not crowded.isEmpty():
-        found = found.union(_spans(search, crowded, longer))
-    return shuffle_join(shared, found.toDF("segment", "first", "last"), "segment").select(
+        found = found.union(materialize(_spans(search, crowded, longer), "crowded-spans"))
+    found = materialize(found.toDF("segment", "first", "last"), "segment-spans")
+    return shuffle_join(shared, found, "segment").select(
         "key",
         (F.col("start") + F.col("first")).alias("start"),
         (F.col("start") + F.col("last") + F.col("stretch")).alias("end"),
     )
 
 
+def _shared_occurrences(search: RepeatSearch, texts: DataFrame, anchor_length: int) -> DataFrame:
+    """Where the segments lie whose anchor occurs more than once."""
+    cut = texts.mapInArrow(lambda batches: search.cut(batches, anchor_length), _OCCURRENCES)
+    occurrences = materialize(cut, "occurrences")
+    totals = group_summary(occurrences, ["anchor"], F.sum("copies").alias("total"))
+    return shuffle_join(occurrences, totals.where(F.col("total") > 1), "anchor", "left_semi")
+
+
 def _distinct_segments(
     search: RepeatSearch, shared: DataFrame, texts: DataFrame, can_split: bool
 ) -> DataFrame:
