@@ -9,6 +9,7 @@
 """
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +24,7 @@ from cartcast.llm.signatures import Sets, Threshold, overlaps, spare_segments
 from cartcast.llm.text import WORD_PATTERN, Texts, chunked_udf, chunks, text_bytes
 from cartcast.operators.joins import broadcast_if_small, group_summary, shuffle_join
 from cartcast.settings import task_count
-from cartcast.workspace import materialize
+from cartcast.workspace import materialize, materialize_only
 
 SHINGLE_WORDS, SIMILARITY_PERCENT = 5, 80
 # One side of a tile holds about this many shingles. A set counts as 256 more than it has.
@@ -80,29 +81,47 @@ def _text_classes(
     """Per distinct text with words: key, size, least_id, component_id and is_first."""
     if shingle_words < 1 or not 0 < threshold.percent <= 100:
         raise ValueError("Shingles need a word, and the similarity must be 1 to 100 percent.")
+    spark = docs.sparkSession
     texts = docs.select("doc_id", _text_key().alias("key"), text_bytes("text").alias("text"))
+
+    def classify() -> DataFrame:
+        screen = partial(_screened_texts, texts, shingle_words, threshold)
+        distinct, is_alone = materialize_only(spark, screen, "texts"), F.col("node").isNull()
+        nodes = distinct.where(~is_alone)
+        edges = _links(_stored_sets(texts, nodes, shingle_words), threshold, block_shingles)
+        alone = {"component_id": F.col("least_id"), "is_first": F.lit(True)}
+        singles = distinct.where(is_alone).withColumns(alone)
+        return with_component_id(nodes, edges).unionByName(singles)
+
+    return materialize_only(spark, classify, "classes")
+
+
+def _screened_texts(texts: DataFrame, shingle_words: int, threshold: Threshold) -> DataFrame:
+    """Per distinct text with words: key, size, least_id, and a node if it may have a partner."""
     profiles = texts.mapInArrow(
         lambda batches: _profiles(batches, shingle_words, threshold),
         f"doc_id {texts.schema[0].dataType.simpleString()}, {_PROFILE}",
     )
     profiles = materialize(profiles, "profiles")
+    distinct = profiles.groupBy("key", "size").agg(F.min("doc_id").alias("least_id"))
+    return shuffle_join(distinct, _possible_partners(profiles), "key", "left")
+
 
-    nodes = _possible_partners(profiles)
+def _stored_sets(texts: DataFrame, nodes: DataFrame, shingle_words: int) -> DataFrame:
+    wanted = broadcast_if_small(nodes.select("key", "node"), nodes.count())
+    chosen = texts.join(wanted, "key").select("node", "text").distinct()
     shingles = chunked_udf(lambda text: _shingles(text, shingle_words), "tokens array<long>")
-    chosen = texts.drop("doc_id").join(broadcast_if_small(nodes, nodes.count()), "key").distinct()
-    sets = materialize(chosen.select("node", shingles(F.col("text")).tokens.alias("tokens")), "sets")
+    tokens = shingles(F.col("text"))["tokens"].alias("tokens")
+    return materialize(chosen.select("node", tokens), "sets")
+
+
+def _links(sets: DataFrame, threshold: Threshold, block_shingles: int) -> DataFrame:
+    """Verified links (src, dst), enough of them to connect all that is connected."""
     postings = _useful_postings(sets, threshold)
     cells = _cells(sets, postings, threshold)
     followers = cells.where(~F.col("cell.is_stray")).select("node", "cell.pivot")
     verified = _verify(_seats(cells, postings), sets, threshold, block_shingles)
-    edges = materialize(verified.union(followers), "links")
-
-    distinct = profiles.groupBy("key", "size").agg(F.min("doc_id").alias("least_id"))
-    distinct = materialize(shuffle_join(distinct, nodes, "key", "left"), "distinct-texts")
-    is_alone = F.col("node").isNull()
-    alone = {"component_id": F.col("least_id"), "is_first": F.lit(True)}
-    linked = with_component_id(distinct.where(~is_alone), edges)
-    return materialize(linked.unionByName(distinct.where(is_alone).withColumns(alone)), "classes")
+    return materialize(verified.union(followers), "links")
 
 
 def _profiles(
@@ -142,7 +161,9 @@ def _possible_partners(profiles: DataFrame) -> DataFrame:
     """
     owned = profiles.withColumn("owner", F.xxhash64("key", "band"))
     listed = owned.select("owner", F.explode("signatures").alias("signature"))
-    lists = listed.groupBy("signature").agg(F.min("owner").alias("owner"), F.max("owner").alias("last"))
+    lists = listed.groupBy("signature").agg(
+        F.min("owner").alias("owner"), F.max("owner").alias("last")
+    )
     private = lists.where(F.col("owner") == F.col("last")).groupBy("owner").count()
     texts = owned.groupBy("owner").agg(
         F.collect_set("key").alias("keys"), F.max("differences").alias("differences")
@@ -197,7 +218,8 @@ def allocate(look_ups: DataFrame) -> DataFrame:
     cost, of_set = F.col("cost"), ("node", "band")
     of_segment = Window.partitionBy(*of_set, "segment")
     first, second = (F.sum(F.when(F.col("step") == step, cost)).over(of_segment) for step in (1, 2))
-    priced = look_ups.repartition("node").withColumn("prices", F.array(first, F.greatest(first, second)))
+    prices = F.array(first, F.greatest(first, second))
+    priced = look_ups.repartition("node").withColumn("prices", prices)
     steps = priced.withColumn("counted_step", F.explode(F.sequence("step", F.lit(2))))
     price = F.element_at("prices", F.col("counted_step"))
     dearest = Window.partitionBy(*of_set).orderBy(price.desc(), F.desc("counted_step"), "segment")
@@ -210,7 +232,8 @@ def _postings(batches: Iterator[pa.RecordBatch], threshold: Threshold) -> Iterat
     for chunk in chunks(batches, column="tokens"):
         sets, nodes = _sets(chunk["tokens"]), chunk["node"].to_numpy()
         for part in threshold.partitions(sets):
-            needed = threshold.differences_to_smaller(np.diff(sets.bounds)[part.rows], part.band) + 1
+            sizes = np.diff(sets.bounds)[part.rows]
+            needed = threshold.differences_to_smaller(sizes, part.band) + 1
             segment = np.concatenate((np.arange(len(part.signatures)), part.segment))
             row = owners(part.bounds)[segment]
             yield pa.record_batch(
@@ -272,7 +295,9 @@ def _seats(cells: DataFrame, postings: DataFrame) -> DataFrame:
     return materialize(seats.distinct(), "seats")
 
 
-def _verify(seats: DataFrame, sets: DataFrame, threshold: Threshold, block_shingles: int) -> DataFrame:
+def _verify(
+    seats: DataFrame, sets: DataFrame, threshold: Threshold, block_shingles: int
+) -> DataFrame:
     """Compare every block of a cell's members with every block of its visitors."""
     is_member = F.col("is_member")
 
