@@ -20,6 +20,7 @@ from cartcast.llm.frames import packed, unpacked
 from cartcast.llm.line_features import FEATURE_COUNT, Lines
 from cartcast.llm.text import binary_array, chunked_udf
 from cartcast.llm.training import SampleBound, labelled, sample_per_label
+from cartcast.workspace import scratch_scope
 
 # Boilerplate has two states, as junk runs on for many lines and a stock line stands alone.
 STATES = CONTENT, STOCK, JUNK = range(3)
@@ -67,8 +68,9 @@ def fit_line_labeller(
 
     Null labels and those of unknown documents are ignored. Without any, every line is content.
     """
-    examples = labelled(docs.select("doc_id", "text"), labels, "quality")
-    poor, good = sample_per_label(examples, sample)
+    with scratch_scope(docs.sparkSession):
+        examples = labelled(docs.select("doc_id", "text"), labels, "quality")
+        poor, good = sample_per_label(examples, sample)
     return LineLabeller.fit(good, poor)
 
 
