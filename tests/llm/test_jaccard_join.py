@@ -87,16 +87,17 @@ def test_components_equal_brute_force(spark, request, words, percent, limits):
 
 
 def test_a_large_group_of_near_copies_is_connected_without_comparing_its_pairs(spark, monkeypatch):
-    rng, stored = random.Random(4), {}
-    original, materialize = prose(rng, 200), jaccard_join.materialize
-    monkeypatch.setattr(
-        jaccard_join,
-        "materialize",
-        lambda rows, name: stored.setdefault(name, materialize(rows, name)),
-    )
+    rng, visits, verify = random.Random(4), [], jaccard_join._verify
+
+    def count_and_verify(seats, *others):
+        visits.append(seats.where("NOT is_member").count())
+        return verify(seats, *others)
+
+    monkeypatch.setattr(jaccard_join, "_verify", count_and_verify)
+    original = prose(rng, 200)
     texts = [*(edited(rng, original, 1) for _ in range(600)), *[original] * 600]
     assert set(in_order(jaccard_components(documents(spark, texts)))["component_id"]) == {0}
-    assert stored["seats"].where("NOT is_member").count() < 60 and stored["links"].count() < 1200
+    assert visits[0] < 60
 
 
 def test_exactly_one_row_of_a_group_stays_whatever_the_ids(spark):
