@@ -1,8 +1,8 @@
 """Burrows-Wheeler transforms of string collections, and their merge by interleave refinement.
 
 Each shard sorts only its own suffixes. The merge (Holt and McMillan, 2014) reads nothing but the
-shards' transforms: given an interleave of their rows that is right for the first h symbols, a
-stable pass by preceding symbol gives one that is right for h + 1. The pass in which two neighbours
+shards' transforms: given an interleave of their rows that is right for the first h symbols, one
+step back through the transforms gives one that is right for h + 1. The pass in which two neighbours
 part is their longest common prefix (Egidi and Manzini, 2017). A block of rows can only part if the
 block that follows it in the text has just done so, and so each pass visits only those.
 """
@@ -50,9 +50,8 @@ def build_shard(symbols: np.ndarray, positions: np.ndarray) -> Shard:
         ranks[suffixes] = np.maximum.accumulate(places * opens)
         tied = np.flatnonzero(~(opens & np.append(opens[1:], True)))
         places, suffixes = places[tied], suffixes[tied]
-        keys = ranks[suffixes] * len(own) + ranks[suffixes + span]
-        by_key = np.argsort(keys)
-        suffixes, opens, span = suffixes[by_key], changes(keys[by_key]), 2 * span
+        *halves, suffixes = _in_order(ranks[suffixes], ranks[suffixes + span], suffixes, len(own))
+        opens, span = changes(*halves), 2 * span
         order[places] = suffixes
     return Shard(own[order - 1], positions[order])
 
@@ -65,33 +64,50 @@ def merge_transforms(transforms: Sequence[np.ndarray], depth: int) -> Merged:
         [np.argsort(shard, kind="stable") + offset for shard, offset in zip(transforms, offsets)]
     )
     places = np.arange(len(before))
-    preceding = np.empty_like(following)
+    preceding = np.empty(len(before), np.int32)
     preceding[following] = places
 
     first = before[following]
     rows = np.argsort(first, kind="stable")
-    interleave, first = rows.copy(), first[rows]
+    first = first[rows]
     opens = changes(first) | (first == END)
-    common_prefixes = np.where(opens, 0, depth)
+    common_prefixes = np.where(opens, 0, depth).astype(np.int32)
     blocks = np.maximum.accumulate(places * opens)
-    block_of_row = np.empty_like(rows)
+    block_of_row = np.empty(len(rows), np.int32)
     block_of_row[rows] = blocks
 
+    # A block is named after its first place. ``rows`` have just parted, into these ``blocks``.
     for common in range(1, depth):
-        symbols = before[rows]
-        by_symbol = np.argsort(symbols, kind="stable")[np.count_nonzero(symbols == END) :]
-        rows = preceding[rows[by_symbol]]
-        old_blocks = block_of_row[rows]
-        was_first = changes(old_blocks)
-        parts = changes(blocks[by_symbol]) & ~was_first
-        if not parts.any():
+        rows = preceding.take(rows)
+        old_blocks, blocks, rows = _in_order(block_of_row.take(rows), blocks, rows, len(before))
+        edges = run_bounds(changes(old_blocks, blocks))
+        old_blocks = old_blocks.take(edges[:-1])
+        is_first = changes(old_blocks)
+        parted = np.flatnonzero(~(is_first & np.append(is_first[1:], True)))
+        if not len(parted):
             break
-        edges = run_bounds(was_first)
-        parted = np.flatnonzero(np.logical_or.reduceat(parts, edges[:-1]))
-        starts, sizes = edges[parted], edges[parted + 1] - edges[parted]
-        moved, places = ranges(starts, sizes), ranges(old_blocks[starts], sizes)
-        rows, parts = rows[moved], parts[moved]
-        blocks = np.maximum.accumulate(places * (parts | was_first[moved]))
-        interleave[places], block_of_row[rows] = rows, blocks
-        common_prefixes[places[parts]] = common
-    return Merged(interleave, common_prefixes)
+        starts, is_first = edges.take(parted), is_first.take(parted)
+        sizes = edges.take(parted + 1) - starts
+        places = old_blocks.take(parted) + starts - np.maximum.accumulate(starts * is_first)
+        rows, blocks = rows.take(ranges(starts, sizes)), places.repeat(sizes)
+        block_of_row[rows] = blocks.astype(np.int32)
+        common_prefixes[places.compress(~is_first)] = common
+    rows = np.arange(len(before))
+    return Merged(_in_order(block_of_row, rows, rows, len(before))[2], common_prefixes)
+
+
+def _in_order(
+    major: np.ndarray, minor: np.ndarray, rows: np.ndarray, size: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Triples of numbers below ``size``, sorted. Where they fit, each is sorted as one integer."""
+    bits = size.bit_length()
+    if 3 * bits > 63:
+        order = np.lexsort((rows, minor, major))
+        return major[order], minor[order], rows[order]
+    keys = major.astype(np.int64)
+    for part in (minor, rows):
+        keys <<= bits
+        keys |= part
+    keys.sort()
+    low = (1 << bits) - 1
+    return keys >> 2 * bits, keys >> bits & low, keys & low

@@ -32,7 +32,7 @@ from cartcast.workspace import materialize, materialize_only
 # The most distinct segments of one anchor that are indexed together.
 GROUP_SEGMENTS = 512
 # Groups are indexed side by side up to about this much text.
-INDEX_BYTES = 1 << 19
+INDEX_BYTES = 1 << 18
 
 _POSITION = np.uint64((1 << 32) - 1)
 _OCCURRENCES = (
