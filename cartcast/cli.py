@@ -20,12 +20,13 @@ from cartcast.models import (
     explanations,
     inputs,
     next_order,
+    no_reorder,
     scoring,
     splits,
     tuning,
     validation,
 )
-from cartcast.plans import prediction, retraining
+from cartcast.plans import prediction, rehearsal, retraining, warehouse
 from cartcast.session import build_session
 from cartcast.sources.tables import write_table
 from cartcast.streaming import assembly, counts, ingest, predictions, timeline
@@ -36,6 +37,8 @@ JOBS = (
     # whole runs
     prediction.predict_test_baskets,
     retraining.retrain,
+    rehearsal.score_prediction_file,
+    warehouse.rebuild_named_tables,
     # loading
     files.ingest_csv_folder,
     catalog_history.product_catalog_history,
@@ -77,6 +80,7 @@ JOBS = (
     inputs.feature_vectors,
     next_order.next_basket_size,
     next_order.next_order_gap,
+    no_reorder.no_reorder_chance,
     scoring.train_model,
     scoring.score_stored,
     scoring.score_with_saved_model,

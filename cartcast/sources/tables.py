@@ -4,7 +4,7 @@ Batch jobs also take ``catalog:<database>`` in place of an input folder, and the
 name from the session's catalog. ``catalog:`` alone means its temporary views and current database.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -90,6 +90,17 @@ class Tables:
         return self[schemas.DELIVERED_LINES]
 
 
+class NamedTables(Tables):
+    """Input tables that the session knows under the given names."""
+
+    def __init__(self, spark: SparkSession, names: Mapping[str, str]):
+        super().__init__(spark, CATALOG)
+        self.names = names
+
+    def __getitem__(self, name: str) -> DataFrame:
+        return cast_to(self.spark.table(self.names[name]), schemas.SCHEMAS[name])
+
+
 def cast_to(rows: DataFrame, schema: StructType) -> DataFrame:
     """The schema's columns in its order and types. Fractions are cut toward zero."""
     return rows.select(*[F.col(field.name).cast(field.dataType) for field in schema])
