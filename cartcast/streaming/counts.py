@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartcast.features.purchases import prior_purchases, purchase_volumes, with_categories
-from cartcast.operators.joins import narrow_to
 from cartcast.sources import schemas
 from cartcast.sources.keyed_table import KeyedTable
 from cartcast.sources.tables import Tables
+from cartcast.streaming.order_lookup import OrderLookup
 from cartcast.streaming.runner import Pace, accumulate, is_applied, read_stream, run_stream
 from cartcast.workspace import materialize, output_folder
 
@@ -36,6 +36,7 @@ def stream_product_counts(
 ) -> DataFrame:
     """Keep each catalogued product's lines, reorders and exact number of buyers current."""
     tables = Tables(spark, data_dir)
+    lookup = OrderLookup(tables)
     folder = output_folder(spark, output_dir)
     counts = _counts_table(spark, f"{folder}/product_counts", ["product_id"], _PRODUCT_TOTALS)
     buyers = _counts_table(spark, f"{folder}/product_buyers", _PAIR)
@@ -43,7 +44,7 @@ def stream_product_counts(
     def count(lines: DataFrame, batch_no: int) -> None:
         if is_applied(buyers, batch_no):
             return
-        volumes = purchase_volumes(narrow_to(tables.orders, lines, ["order_id"]), lines)
+        volumes = purchase_volumes(lookup.orders_for(lines), lines)
         volumes = materialize(volumes, "batch-volumes")
         known = buyers.lookup(volumes).withColumn("is_known", F.lit(True))
         marked = volumes.join(known, _PAIR, "left")
@@ -71,7 +72,7 @@ def stream_user_product_state(
     The lines seen so far are a stored table. A streaming ``dropDuplicates`` would have to hold all
     of them as state for ever, and would send every copy of a line to the same task.
     """
-    tables = Tables(spark, data_dir)
+    lookup = OrderLookup(Tables(spark, data_dir))
     folder = output_folder(spark, output_dir)
     state = _counts_table(spark, f"{folder}/user_product_state", _PAIR, _PAIR_TOTALS)
     seen = _counts_table(spark, f"{folder}/seen_lines", _LINE)
@@ -81,7 +82,7 @@ def stream_user_product_state(
             return
         unseen = arrived.distinct().join(seen.lookup(arrived), _LINE, "left_anti")
         lines = materialize(unseen, "unseen-lines")
-        purchases = prior_purchases(narrow_to(tables.orders, lines, ["order_id"]), lines)
+        purchases = prior_purchases(lookup.orders_for(lines), lines)
         totals = purchases.groupBy(*_PAIR).agg(
             F.count("*").alias("num_lines"),
             F.sum("reordered").alias("num_reorders"),
