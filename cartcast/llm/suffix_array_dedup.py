@@ -81,7 +81,7 @@ def repeated_spans(segments: pa.RecordBatch, min_length: int) -> Spans:
 
     positions = np.concatenate([shard.positions for shard in shards])[merged.interleave]
     copies = np.repeat(np.minimum(segments["copies"].to_numpy(), 2).astype(np.int8), lengths)
-    copies[covered(bounds[1:] - min_length, bounds[1:], len(symbols))] = 0
+    copies[covered(bounds[1:] - np.minimum(lengths, min_length), bounds[1:], len(symbols))] = 0
     intervals = run_bounds(merged.common_prefixes < min_length)
     is_repeated = sums(copies[positions], intervals) > 1
     starts = np.sort(positions[np.repeat(is_repeated, np.diff(intervals))])
