@@ -42,6 +42,11 @@ def count_within(flags: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return np.diff(np.searchsorted(np.flatnonzero(flags), bounds))
 
 
+def is_among(values: np.ndarray, sorted_values: np.ndarray) -> np.ndarray:
+    """Whether each value is one of the sorted ones. Fast even where those are many."""
+    return np.searchsorted(sorted_values, values, "right") > np.searchsorted(sorted_values, values)
+
+
 def changes(*columns: np.ndarray) -> np.ndarray:
     """Whether each row is the first, or differs from the one before in any column."""
     changed = np.zeros(len(columns[0]), bool)

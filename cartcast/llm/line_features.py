@@ -82,8 +82,8 @@ class Lines:
             "n_repeat_words": count_within(self.word_is_repeated, self.words.bounds),
         }
 
-    def features(self, stock_lines: np.ndarray) -> np.ndarray:
-        """A row of feature numbers per line. ``stock_lines`` are hashes of widely used lines."""
+    def features(self, is_stock: np.ndarray) -> np.ndarray:
+        """A row of feature numbers per line. ``is_stock`` flags the widely used lines."""
         data, words = self.texts.data, self.word_counts
         byte_bounds = np.append(self.starts, len(data))
         word_bytes = sums(self.words.ends - self.words.starts, self.word_bounds)
@@ -99,7 +99,7 @@ class Lines:
             "stutter_share": count_within(~changes(self._word_hashes), self.word_bounds) / words,
             "ends_a_sentence": _is_any(data[self.words.ends[self.word_bounds[1:] - 1] - 1], b".?!"),
             "is_duplicate": self.is_duplicate,
-            "is_stock": np.isin(self.hashes, stock_lines),
+            "is_stock": is_stock,
             "is_first": is_first,
             "is_last": np.roll(is_first, -1),
         }

@@ -14,12 +14,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartcast.llm.arrays import bounds_of, covered, owners, sums
+from cartcast.llm.arrays import bounds_of, covered, is_among, owners, sums
 from cartcast.llm.crf import LinearChainCrf
 from cartcast.llm.frames import packed, unpacked
 from cartcast.llm.line_features import FEATURE_COUNT, Lines
+from cartcast.llm.stock_lines import find_stock_lines, sorted_hashes, with_stock_lines
 from cartcast.llm.text import binary_array, chunked_udf
 from cartcast.llm.training import SampleBound, labelled, sample_per_label
+from cartcast.settings import BROADCAST_ROWS
 from cartcast.workspace import scratch_scope
 
 # Boilerplate has two states, as junk runs on for many lines and a stock line stands alone.
@@ -27,38 +29,44 @@ STATES = CONTENT, STOCK, JUNK = range(3)
 SAMPLE_PER_LABEL = SampleBound(rows=1500, bytes=3 << 20)
 LEAST_WORDS, MOST_REPEATED_PERCENT, LEAST_CONTENT_SHARE = 10, 20, 0.25
 
-# A stock line has at most this many words, and is found in at least this many sampled documents.
-_STOCK_WORDS, _STOCK_DOCUMENTS = 25, 3
 _COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+_FIELDS = ", ".join(f"{name} long" for name in (*_COUNTS, "content_words")) + ", content binary"
 
 
 @dataclass(frozen=True)
 class LineLabeller:
     field: LinearChainCrf
-    stock_lines: np.ndarray
+    stock_lines: DataFrame
 
     @classmethod
-    def fit(cls, good: pa.Array, poor: pa.Array) -> Self:
+    def fit(cls, good: pa.Array, poor: pa.Array, stock_lines: DataFrame) -> Self:
         lines = Lines(pa.concat_arrays([good, poor]))
-        stock_lines = _stock_lines(lines)
+        hashes = pa.table({"line": np.unique(lines.hashes).view(np.int64)})
+        sampled = F.broadcast(stock_lines.sparkSession.createDataFrame(hashes))
+        known = sorted_hashes(stock_lines.join(sampled, "line", "left_semi"))
+        is_stock = is_among(lines.hashes, known)
         is_poor = owners(lines.bounds) >= len(good)
-        is_stock = lines.is_duplicate | np.isin(lines.hashes, stock_lines)
-        states = np.select([is_stock, is_poor], [STOCK, JUNK], CONTENT)
-        features, shape = lines.features(stock_lines), (FEATURE_COUNT, len(STATES))
+        states = np.select([lines.is_duplicate | is_stock, is_poor], [STOCK, JUNK], CONTENT)
+        features, shape = lines.features(is_stock), (FEATURE_COUNT, len(STATES))
         return cls(LinearChainCrf.fit(features, lines.bounds, states, shape), stock_lines)
 
-    def measure(self, texts: pa.Array) -> dict[str, np.ndarray | pa.Array]:
-        """Each text's counts, its content lines and the number of their words."""
-        lines = Lines(texts)
-        is_content = self.field.decode(lines.features(self.stock_lines), lines.bounds) == CONTENT
-        data = lines.texts.data
-        content = data[covered(lines.starts[is_content], lines.ends[is_content], len(data))]
-        content_bytes = sums((lines.ends - lines.starts) * is_content, lines.bounds)
-        return {
-            **lines.text_counts(),
-            "content_words": sums(lines.word_counts * is_content, lines.bounds),
-            "content": binary_array(content, bounds_of(content_bytes)),
-        }
+    def measure(self, docs: DataFrame) -> DataFrame:
+        """Each ``row`` beside what was ``found`` in its text.
+
+        Few stock lines are sent to every task, which saves shuffling the texts. More are joined.
+        """
+        spark, field, rows = docs.sparkSession, self.field, packed(docs, text=F.col("text"))
+        if self.stock_lines.count() <= BROADCAST_ROWS.of(spark):
+            known = spark.sparkContext.broadcast(sorted_hashes(self.stock_lines))
+            found = chunked_udf(lambda texts: _measure(field, texts, known.value), _FIELDS)
+            return rows.select("row", found("text").alias("found"))
+
+        def measure_joined(texts: pa.Array, stock: pa.Array) -> dict:
+            return _measure(field, texts, np.unique(stock.flatten().to_numpy().view(np.uint64)))
+
+        found = chunked_udf(measure_joined, _FIELDS)
+        joined = with_stock_lines(rows, self.stock_lines)
+        return joined.select("row", found("text", "stock").alias("found"))
 
 
 def fit_line_labeller(
@@ -67,11 +75,14 @@ def fit_line_labeller(
     """Fit on a ``sample`` of the documents of each ``quality``, 1 for good and 0 for poor.
 
     Null labels and those of unknown documents are ignored. Without any, every line is content.
+
+    The sample gives only the weights. Stock lines are counted over all documents, labelled or not,
+    and stored in scratch space, so use the labeller within the scratch scope it was fitted in.
     """
     with scratch_scope(docs.sparkSession):
         examples = labelled(docs.select("doc_id", "text"), labels, "quality")
         poor, good = sample_per_label(examples, sample)
-    return LineLabeller.fit(good, poor)
+    return LineLabeller.fit(good, poor, find_stock_lines(docs))
 
 
 def judge_quality(
@@ -88,8 +99,7 @@ def judge_quality(
     A null text is empty: its counts and share are 0, and it fails. Every row is judged alone,
     whatever its other columns hold. Columns named like a result are replaced.
     """
-    fields = ", ".join(f"{name} long" for name in (*_COUNTS, "content_words")) + ", content binary"
-    rows = packed(docs, found=chunked_udf(labeller.measure, fields)(F.col("text")))
+    rows = labeller.measure(docs)
     found = F.col("found")
     words = found["n_words"]
     is_repetitive = 100 * found["n_repeat_words"] > MOST_REPEATED_PERCENT * words
@@ -105,13 +115,18 @@ def judge_quality(
     )
 
 
-def _stock_lines(lines: Lines) -> np.ndarray:
-    """Hashes of the short lines that recur in documents whose text is mostly their own."""
-    is_original = ~lines.is_duplicate
-    _, line_ids = np.unique(lines.hashes, return_inverse=True)
-    recurs = np.bincount(line_ids, is_original)[line_ids] > 1
-    words = lines.word_counts
-    is_mostly_own = 2 * sums(words * recurs, lines.bounds) < sums(words, lines.bounds)
-    counted = is_original & is_mostly_own[owners(lines.bounds)] & (words <= _STOCK_WORDS)
-    hashes, documents = np.unique(lines.hashes[counted], return_counts=True)
-    return hashes[documents >= _STOCK_DOCUMENTS]
+def _measure(
+    field: LinearChainCrf, texts: pa.Array, sorted_stock: np.ndarray
+) -> dict[str, np.ndarray | pa.Array]:
+    """Each text's counts, its content lines and the number of their words."""
+    lines = Lines(texts)
+    features = lines.features(is_among(lines.hashes, sorted_stock))
+    is_content = field.decode(features, lines.bounds) == CONTENT
+    data = lines.texts.data
+    content = data[covered(lines.starts[is_content], lines.ends[is_content], len(data))]
+    content_bytes = sums((lines.ends - lines.starts) * is_content, lines.bounds)
+    return {
+        **lines.text_counts(),
+        "content_words": sums(lines.word_counts * is_content, lines.bounds),
+        "content": binary_array(content, bounds_of(content_bytes)),
+    }
