@@ -43,5 +43,6 @@ def model_table_json_import(
     """Hand the model table over through a temporary JSON export, ending as typed training input."""
     with scratch_scope(spark) as scratch:
         export_path = f"{scratch}/model_table.json"
-        write_json_export(model_rows(Tables(spark, data_dir)), export_path)
+        with scratch_scope(spark):
+            write_json_export(model_rows(Tables(spark, data_dir)), export_path, compressed=True)
         return import_model_table(spark, export_path, output_folder(spark, output_dir))

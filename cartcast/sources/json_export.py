@@ -8,11 +8,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import IntegralType, StringType, StructField, StructType
 
 from cartcast.sources.tables import cast_to, replacing_writer
+from cartcast.workspace import releasing_shuffle_files
 
+# Every line repeats all field names, so plain text is many times the size of the table. One task
+# reads a whole gzip file, which is why files are kept short.
+_GZIP = {"compression": "gzip", "zlib.compress.level": "TWO", "maxRecordsPerFile": 250_000}
 
-def write_json_export(rows: DataFrame, path: str) -> None:
-    """Replace the export at ``path``."""
-    replacing_writer(cast_to(rows, _as_exported(rows.schema))).json(path, ignoreNullFields=True)
+
+def write_json_export(rows: DataFrame, path: str, compressed: bool = False) -> None:
+    """Replace the export at ``path``, if ``compressed`` by gzipped files."""
+    writer = replacing_writer(cast_to(rows, _as_exported(rows.schema)))
+    if compressed:
+        writer = writer.options(**_GZIP)
+    with releasing_shuffle_files(rows.sparkSession):
+        writer.json(path, ignoreNullFields=True)
 
 
 def read_json_export(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

@@ -185,3 +185,14 @@ def test_import_fails_on_a_damaged_line(spark, tmp_path):
     (tmp_path / "export.json").write_text('{"user_id": "1", "product_id"')
     with pytest.raises(Py4JJavaError, match="MALFORMED_RECORD"):
         exchange.import_model_table(spark, f"{tmp_path}/export.json", f"{tmp_path}/out")
+
+
+def test_the_temporary_export_is_compressed(spark, sample_dir, monkeypatch):
+    def sizes_of_export(spark, path, _):
+        stored = spark.read.format("binaryFile").load(path).selectExpr("sum(length)")
+        text = spark.read.text(path).selectExpr("sum(length(value))")
+        return stored.first()[0], text.first()[0]
+
+    monkeypatch.setattr(exchange, "import_model_table", sizes_of_export)
+    stored, text = exchange.model_table_json_import(spark, sample_dir)
+    assert 0 < stored < text / 5
