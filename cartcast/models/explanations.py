@@ -41,7 +41,8 @@ def with_contributions(model: ReorderModel, rows: DataFrame) -> DataFrame:
         by_leaf = literal_value(credits.tolist(), "array<array<double>>")
         per_tree.append(by_leaf[leaves[number].cast("int")])
 
-    with_leaves = replace(model, classifier=model.classifier.copy().setLeafCol("leaves"))
+    showing_leaves = model.classifier.copy().setLeafCol("leaves")
+    with_leaves = replace(model, classifier=showing_leaves, scorer=None)
     base = sum(scale * nodes[0].prediction for nodes, scale in zip(trees, scales))
     summed = reduce(lambda left, right: F.zip_with(left, right, lambda a, b: a + b), per_tree)
     added = {"base_log_odds": F.lit(base), "contributions": summed}

@@ -32,9 +32,13 @@ def learn_medians(rows: DataFrame, features: Sequence[str] = FEATURES) -> dict[s
     return {name: found[name] for name in features}
 
 
+def filled_value(name: str, medians: Mapping[str, float]) -> Column:
+    return F.coalesce(feature_value(name), F.lit(medians[name]))
+
+
 def filled_values(medians: Mapping[str, float]) -> Column:
     """An array of the features named in ``medians``, in that order, with nulls filled."""
-    return F.array(*[F.coalesce(feature_value(name), F.lit(medians[name])) for name in medians])
+    return F.array(*[filled_value(name, medians) for name in medians])
 
 
 def with_vector(rows: DataFrame, medians: Mapping[str, float]) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import logging
 import math
+import threading
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple, Self
@@ -17,9 +18,14 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartcast.concurrency import map_concurrently
 from cartcast.features.columns import FEATURES
 from cartcast.functions.eval_sets import is_train
-from cartcast.models.inputs import VECTOR, learn_medians, with_vector
+from cartcast.models.boosted_model import as_mllib_model, threshold_sample, thresholds_of
+from cartcast.models.boosting import Recipe, boost
+from cartcast.models.inputs import VECTOR, filled_value, learn_medians, with_vector
+from cartcast.models.tree_scoring import TreeScorer
+from cartcast.settings import CACHED_FIT_ROWS
 from cartcast.sources.filesystem import is_complete
 from cartcast.sources.literals import literal_rows
 from cartcast.sources.tables import write_parquet
@@ -36,6 +42,11 @@ _SLOTS_SCHEMA = "slot int, feature string, median_value double, trees_id string,
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 _SMALL_TASK_ROWS, _MOST_ROWS_PER_TASK = 50_000, 500_000
 _NOTHING_LEARNT = "There are rows to score, but no train rows to fit a model on."
+# A large fit keeps every core busy, so two at once would only compete for memory.
+_large_fit_turn = threading.Lock()
+
+# A classifier, and the features to fit it on.
+Fit = tuple[ProbabilisticClassifier, Sequence[str]]
 
 
 class TreeParameters(NamedTuple):
@@ -45,6 +56,10 @@ class TreeParameters(NamedTuple):
     max_depth: int = 5
     step_size: float = 0.1
 
+    @classmethod
+    def of(cls, trees: GBTClassifier | GBTClassificationModel) -> Self:
+        return cls(trees.getMinInstancesPerNode(), trees.getMaxDepth(), trees.getStepSize())
+
     def classifier(self) -> GBTClassifier:
         return GBTClassifier(
             maxIter=TREES,
@@ -57,23 +72,28 @@ class TreeParameters(NamedTuple):
 
 @dataclass(frozen=True)
 class ReorderModel:
-    """A fitted classifier with the fill value of each of its features, in slot order."""
+    """A fitted classifier with the fill value of each of its features, in slot order.
+
+    The boosted trees of a large training set also have a ``scorer``, which gives the same chances.
+    """
 
     medians: dict[str, float]
     classifier: ProbabilisticClassificationModel
     fit_rows: int
+    scorer: TreeScorer | None = None
 
     @property
     def parameters(self) -> TreeParameters:
-        trees = self.classifier
-        settings = trees.getMinInstancesPerNode(), trees.getMaxDepth(), trees.getStepSize()
-        return TreeParameters(*settings)
+        return TreeParameters.of(self.classifier)
 
     def score(self, rows: DataFrame, name: str = "probability") -> DataFrame:
         """Add the chance that each candidate is bought. Works on streams as well.
 
         A model that had no rows to learn from fails on the first row that it is asked about.
         """
+        if self.scorer:
+            values = [filled_value(feature, self.medians) for feature in self.medians]
+            return rows.withColumn(name, self.scorer.chance(values))
         scored = self.classifier.transform(with_vector(rows, self.medians))
         chance = vector_to_array(_CLASS_CHANCES)[1]
         if not self.fit_rows:
@@ -97,15 +117,21 @@ class ReorderModel:
         trees = GBTClassificationModel.load(f"{path}/trees")
         if {slot.trees_id for slot in slots} != {trees.uid}:
             raise OSError(f"The model at {path} was not saved completely.")
-        return cls({slot.feature: slot.median_value for slot in slots}, trees, slots[0].fit_rows)
+        fit_rows, scorer = slots[0].fit_rows, None
+        if fit_rows > CACHED_FIT_ROWS.of(spark):
+            nodes = spark.read.parquet(f"{path}/trees/data").select("treeID", "nodeData")
+            scorer = TreeScorer(nodes.collect(), trees.treeWeights)
+        return cls({slot.feature: slot.median_value for slot in slots}, trees, fit_rows, scorer)
 
 
 class TrainingSet:
-    """Labelled model table rows as cached vectors, on which any number of models can be fitted.
+    """Labelled model table rows on which any number of models can be fitted.
 
     Use it in a ``with`` block, which releases the cache. MLlib places its splits by a sample that
     depends on row order. The rows are therefore laid out by their key and their number alone, so
     that the same rows give the same model on any cluster, also after an executor is lost.
+
+    Only a small set is cached as vectors. A large one gets its boosted trees from histograms.
     """
 
     def __init__(self, stored_rows: DataFrame):
@@ -113,14 +139,15 @@ class TrainingSet:
         if self.row_count == 0:
             logger.warning("There are no rows to learn from, so the model can score none.")
             stored_rows = _blank_example(stored_rows.sparkSession)
-        tasks = _tasks_per_fit(self.row_count)
+        self._rows, self._spark = stored_rows, stored_rows.sparkSession
+        self._is_large = self.row_count > CACHED_FIT_ROWS.of(self._spark)
         self.medians = learn_medians(stored_rows)
-        laid_out = stored_rows.repartition(tasks, *_ROW_KEY).sortWithinPartitions(*_ROW_KEY)
         label = F.col("reordered").cast("double").alias("label", metadata=_TWO_CLASSES)
-        self.examples = with_vector(laid_out, self.medians).select(label, VECTOR)
+        self.examples = with_vector(self._laid_out(stored_rows), self.medians).select(label, VECTOR)
 
     def __enter__(self) -> Self:
-        self.examples.persist()
+        if not self._is_large:
+            self.examples.persist()
         return self
 
     def __exit__(self, *_) -> None:
@@ -130,14 +157,68 @@ class TrainingSet:
         self, classifier: ProbabilisticClassifier, features: Sequence[str] = FEATURES
     ) -> ReorderModel:
         """Fit the classifier on all features, or on some of them."""
-        examples = self.examples
+        return self.fit_all([(classifier, features)])[0]
+
+    def fit_all(self, fits: Sequence[Fit]) -> list[ReorderModel]:
+        """Fit each classifier on its features. Boosted trees share passes over a large set."""
+        if not self._is_large:
+            fitted = map_concurrently(self._spark, self._fit_on_vectors, fits)
+        else:
+            with _large_fit_turn:
+                boosted = iter(self._boost([fit for fit in fits if _is_plain_boosting(fit[0])]))
+                fitted = [
+                    next(boosted) if _is_plain_boosting(fit[0]) else self._fit_on_vectors(fit)
+                    for fit in fits
+                ]
+        models = []
+        for (model, scorer), (_, features) in zip(fitted, fits):
+            model.setProbabilityCol(_CLASS_CHANCES).setRawPredictionCol("").setPredictionCol("")
+            medians = {name: self.medians[name] for name in features}
+            models.append(ReorderModel(medians, model, self.row_count, scorer))
+        return models
+
+    def _laid_out(self, rows: DataFrame) -> DataFrame:
+        tasks = _tasks_per_fit(self.row_count)
+        return rows.repartition(tasks, *_ROW_KEY).sortWithinPartitions(*_ROW_KEY)
+
+    def _fit_on_vectors(self, fit: Fit) -> tuple[ProbabilisticClassificationModel, None]:
+        (classifier, features), examples = fit, self.examples
         if tuple(features) != FEATURES:
-            slots = [FEATURES.index(name) for name in features]
-            sliced = VectorSlicer(inputCol=VECTOR, outputCol="kept", indices=slots)
+            sliced = VectorSlicer(inputCol=VECTOR, outputCol="kept", indices=_slots(features))
             examples = sliced.transform(examples).select("label", F.col("kept").alias(VECTOR))
-        fitted = classifier.fit(examples)
-        fitted.setProbabilityCol(_CLASS_CHANCES).setRawPredictionCol("").setPredictionCol("")
-        return ReorderModel({name: self.medians[name] for name in features}, fitted, self.row_count)
+        return classifier.fit(examples), None
+
+    def _boost(self, fits: Sequence[Fit]) -> list[tuple[GBTClassificationModel, TreeScorer]]:
+        if not fits:
+            return []
+        values = [filled_value(name, self.medians).alias(name) for name in FEATURES]
+        keys = self._laid_out(self._rows.select(*_ROW_KEY))
+        drawn = F.broadcast(threshold_sample(keys, self.row_count, MODEL_SEED))
+        sample = self._rows.join(drawn, list(_ROW_KEY), "left_semi").select(*values).toArrow()
+        thresholds = [thresholds_of(column.to_numpy(), self.row_count) for column in sample.columns]
+        recipes = [Recipe(_slots(features), *TreeParameters.of(trees)) for trees, features in fits]
+        examples = self._rows.select(*values, "reordered")
+        forests = boost(examples, self.row_count, thresholds, recipes, TREES)
+        return map_concurrently(
+            self._spark,
+            lambda parts: as_mllib_model(self._spark, *parts, thresholds),
+            zip([classifier for classifier, _ in fits], recipes, forests),
+        )
+
+
+def _slots(features: Sequence[str]) -> list[int]:
+    return [FEATURES.index(name) for name in features]
+
+
+def _is_plain_boosting(classifier: ProbabilisticClassifier) -> bool:
+    """Whether these are boosted trees with no other settings than ``TreeParameters`` give them."""
+    if not isinstance(classifier, GBTClassifier) or not classifier.getMaxDepth():
+        return False
+    given, plain = (
+        {param.name: value for param, value in trees.extractParamMap().items()}
+        for trees in (classifier, TreeParameters.of(classifier).classifier())
+    )
+    return given == plain
 
 
 def _blank_example(spark: SparkSession) -> DataFrame:

@@ -1,15 +1,23 @@
 """Exact rank statistics from counts per distinct value."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartcast.functions.arithmetic import total
 from cartcast.operators.sequences import slice_hot_groups, with_group_totals, with_running_totals
+from cartcast.operators.shipping import ship_with_tasks
 from cartcast.sources.literals import literal_rows
 from cartcast.workspace import materialize
 
+ship_with_tasks(__name__)
+
+_COUNTED_AT_ONCE = 200_000
+_VALUE_COUNTS = "column_no int, value double, rows long"
+
 
 def cumulate(histogram: DataFrame, key: str, value: str, counts: Sequence[str]) -> DataFrame:
     """Add each count's running sum along ``value`` and its total, per ``key``.
@@ -28,10 +36,12 @@ def column_medians(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
     Unlike a quantile sketch, the result does not depend on the order in which rows arrive.
     """
+    present, missing = (F.when(has("value"), F.col("rows")) for has in (F.isnotnull, F.isnull))
     histogram = (
-        rows.select(_each_value(columns))
+        rows.select(*[F.col(name).cast("double") for name in columns])
+        .mapInArrow(_count_values, _VALUE_COUNTS)
         .groupBy("column_no", F.zeroifnull("value").alias("level"))
-        .agg(F.count("value").alias("present"), F.count_if(F.isnull("value")).alias("missing"))
+        .agg(total(present).alias("present"), total(missing).alias("missing"))
     )
     half_reached = 2 * F.col("present_so_far") >= F.greatest("present_in_all", F.lit(1))
     return _per_column(
@@ -94,6 +104,26 @@ def compare_samples(rows: DataFrame, columns: Sequence[str], in_first: Column) -
     )
 
 
+def _count_values(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Partial counts of each column's values, without making a row of every cell."""
+
+    def counted(waiting: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for number, column in enumerate(pa.Table.from_batches(waiting).columns):
+            values, rows = column.value_counts().flatten()
+            numbers = np.full(len(values), number, np.int32)
+            yield pa.record_batch({"column_no": numbers, "value": values, "rows": rows})
+
+    waiting, held = [], 0
+    for batch in batches:
+        waiting.append(batch)
+        held += len(batch)
+        if held >= _COUNTED_AT_ONCE:
+            yield from counted(waiting)
+            waiting, held = [], 0
+    if held:
+        yield from counted(waiting)
+
+
 def _each_value(columns: Sequence[str]) -> Column:
     """A row per column, with its index ``column_no`` and its ``value`` as a double."""
     return F.posexplode(F.array(*columns).cast("array<double>")).alias("column_no", "value")
