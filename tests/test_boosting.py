@@ -5,7 +5,9 @@ import pytest
 from pyspark.ml.classification import GBTClassifier
 
 from cartcast.functions.eval_sets import is_train
+from cartcast.models import reorder_model, tuning
 from cartcast.models.reorder_model import ReorderModel, TreeParameters, fit_reorder_model
+from cartcast.models.splits import user_fold
 from tests.sessions import frame
 
 KEY = ["order_id", "product_id"]
@@ -27,6 +29,20 @@ def treat_as_large(configure, monkeypatch):
     return switch
 
 
+@pytest.fixture
+def fitted_together(monkeypatch):
+    """How many models each run of the boosting has fitted."""
+    counts, boost = [], reorder_model.boost
+
+    def counting(*arguments):
+        forests = boost(*arguments)
+        counts.append(len(forests))
+        return forests
+
+    monkeypatch.setattr(reorder_model, "boost", counting)
+    return counts
+
+
 def chances(model, rows):
     return frame(model.score(rows), *KEY).probability
 
@@ -44,3 +60,13 @@ def test_a_large_set_gets_mllibs_model_in_any_layout(spark, train_rows, treat_as
     loaded = ReorderModel.load(spark, str(tmp_path))
     assert loaded.parameters == parameters
     assert chances(loaded, train_rows).equals(chances(found, train_rows))
+
+
+def test_a_folds_grid_shares_its_passes(train_rows, treat_as_large, fitted_together):
+    grid = [TreeParameters(25, 1, 0.2), TreeParameters(10, 2, 0.1)]
+    alone = {point: fit_reorder_model(train_rows.where(user_fold(2) != 1), point) for point in grid}
+    treat_as_large()
+    found = tuning.fit_on_other_folds(train_rows, grid, 2)
+    assert fitted_together == [2, 2]
+    for point, model in alone.items():
+        np.testing.assert_allclose(chances(found[1, point], train_rows), chances(model, train_rows))
