@@ -3,7 +3,6 @@
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.sql import DataFrame, SparkSession
 
-from cartcast.concurrency import map_concurrently
 from cartcast.features.candidates import stored_train_rows
 from cartcast.features.columns import FEATURE_GROUPS, FEATURES
 from cartcast.models.reorder_model import (
@@ -40,8 +39,8 @@ def ablation_table(fit_rows: DataFrame, validate_rows: DataFrame) -> DataFrame:
         for group, dropped in {"none": (), **FEATURE_GROUPS}.items()
     }
     with TrainingSet(fit_rows) as training:
-        models = map_concurrently(
-            spark, lambda names: training.fit(TreeParameters().classifier(), names), kept.values()
+        models = training.fit_all(
+            [(TreeParameters().classifier(), names) for names in kept.values()]
         )
     areas = dict(zip(kept, auc_of_models(models, validate_rows)))
     rows = [
@@ -60,7 +59,7 @@ def fit_rivals(fit_rows: DataFrame) -> dict[str, ReorderModel]:
         "p_logistic": LogisticRegression(regParam=0.001, tol=1e-4),
     }
     with TrainingSet(fit_rows) as training:
-        models = map_concurrently(fit_rows.sparkSession, training.fit, classifiers.values())
+        models = training.fit_all([(classifier, FEATURES) for classifier in classifiers.values()])
     return dict(zip(classifiers, models))
 
 

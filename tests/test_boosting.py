@@ -5,9 +5,9 @@ import pytest
 from pyspark.ml.classification import GBTClassifier
 
 from cartcast.functions.eval_sets import is_train
-from cartcast.models import reorder_model, tuning
+from cartcast.models import comparison, reorder_model, tuning
 from cartcast.models.reorder_model import ReorderModel, TreeParameters, fit_reorder_model
-from cartcast.models.splits import user_fold
+from cartcast.models.splits import split_by_user, user_fold
 from tests.sessions import frame
 
 KEY = ["order_id", "product_id"]
@@ -70,3 +70,12 @@ def test_a_folds_grid_shares_its_passes(train_rows, treat_as_large, fitted_toget
     assert fitted_together == [2, 2]
     for point, model in alone.items():
         np.testing.assert_allclose(chances(found[1, point], train_rows), chances(model, train_rows))
+
+
+def test_the_ablations_share_their_passes(train_rows, treat_as_large, fitted_together, monkeypatch):
+    monkeypatch.setattr(comparison, "TreeParameters", lambda: TreeParameters(max_depth=2))
+    expected = frame(comparison.ablation_table(*split_by_user(train_rows)), "dropped_group")
+    treat_as_large()
+    found = frame(comparison.ablation_table(*split_by_user(train_rows)), "dropped_group")
+    assert fitted_together == [5]
+    np.testing.assert_allclose(found.auc, expected.auc)
