@@ -8,6 +8,7 @@ Equal sets are hashed and compared once, however many owners they have.
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -16,14 +17,17 @@ from pyspark.sql import functions as F
 
 from cartcast.operators.joins import fan_out_join, group_summary, shuffle_join
 from cartcast.operators.shipping import ship_with_tasks
+from cartcast.operators.spreading import tasks_for
 from cartcast.operators.tiles import facing_each_block, with_blocks
-from cartcast.settings import FAN_OUT_ROWS, task_count
+from cartcast.settings import BUFFER_ITEMS, FAN_OUT_ROWS, task_count
 from cartcast.workspace import materialize
 
 ship_with_tasks(__name__)
 
 _ROUNDING = 1e-9
 _BAND_KEYS = "id long, size int, bucket long"
+_PARCELS = "band int, part int, id binary, size binary, bucket binary"
+_PARCEL_TYPES = {"id": np.int64, "size": np.int32, "bucket": np.int64}
 
 
 @dataclass(frozen=True)
@@ -73,8 +77,9 @@ def similar_sets(sets: DataFrame, threshold: float, miss_chance: float = 0.02) -
     copies = _copies(sets)
     originals = sets.join(copies.where(F.col("id") != F.col("original")), "id", "left_anti")
 
-    banding = Banding.choose(sets.count(), threshold, miss_chance)
-    hashed = originals.select("id", "items").mapInArrow(banding.keys, _BAND_KEYS)
+    set_count = sets.count()
+    banding = Banding.choose(set_count, threshold, miss_chance)
+    hashed = shared_band_keys(originals, set_count, banding)
     candidates = candidate_pairs(materialize(hashed, "band-keys"), threshold)
     verified = _verify(candidates, sets, threshold)
     for end in ("id", "other_id"):
@@ -88,6 +93,58 @@ def similar_sets(sets: DataFrame, threshold: float, miss_chance: float = 0.02) -
     return between_copies.unionByName(between_sets)
 
 
+def shared_band_keys(sets: DataFrame, set_count: int, banding: Banding) -> DataFrame:
+    """The ``id``, ``size`` and ``bucket`` of those band keys that at least two sets have.
+
+    Most keys belong to one set only. They are shuffled once, in parcels, and never become rows.
+    Each band is cut by key into parts that fit a buffer.
+    """
+    spark = sets.sparkSession
+    parts = len(_PARCEL_TYPES) * set_count // BUFFER_ITEMS.of(spark) + 1
+    return (
+        sets.select("id", "items")
+        .mapInArrow(partial(_parcels, banding, parts), _PARCELS)
+        .repartition(tasks_for(spark, set_count * banding.bands), "band", "part")
+        .groupBy("band", "part")
+        .applyInArrow(_shared_keys, _BAND_KEYS)
+    )
+
+
+def _parcels(
+    banding: Banding, parts: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for number, keys in enumerate(banding.keys(batches)):
+        columns = {name: keys[name].to_numpy().astype(kind) for name, kind in _PARCEL_TYPES.items()}
+        part_of_key = (columns["bucket"] % parts).astype(np.int32)
+        order = np.argsort(part_of_key, kind="stable")
+        used, starts = np.unique(part_of_key[order], return_index=True)
+        packed = {
+            name: list(map(_by_byte, np.split(values[order], starts[1:])))
+            for name, values in columns.items()
+        }
+        band = np.full(len(used), number % banding.bands, np.int32)
+        yield pa.record_batch({"band": band, "part": used, **packed})
+
+
+def _by_byte(numbers: np.ndarray) -> bytes:
+    """All first bytes, then all second ones and so on, so that the high bytes compress away."""
+    return numbers.view(np.uint8).reshape(-1, numbers.itemsize).T.tobytes()
+
+
+def _from_bytes(packed: list[bytes], kind: type) -> np.ndarray:
+    width = np.dtype(kind).itemsize
+    planes = np.hstack([np.frombuffer(piece, np.uint8).reshape(width, -1) for piece in packed])
+    return np.frombuffer(planes.T.tobytes(), kind)
+
+
+def _shared_keys(parcels: pa.Table) -> pa.Table:
+    columns = {
+        name: _from_bytes(parcels[name].to_pylist(), kind) for name, kind in _PARCEL_TYPES.items()
+    }
+    _, bucket_no, members = np.unique(columns["bucket"], return_inverse=True, return_counts=True)
+    return pa.table(columns).filter(members[bucket_no] > 1)
+
+
 def _copies(sets: DataFrame) -> DataFrame:
     """The owners of sets that occur more than once, each with the least owner as ``original``."""
     measures = F.min("id").alias("original"), F.count("*").alias("owners")

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from cartcast.operators import graphs, histograms, sequences
+from cartcast.operators import graphs, histograms, sequences, set_similarity
 from cartcast.operators.cooccurrence import count_pairs
 from cartcast.operators.correlation import pairwise_correlations
 from cartcast.operators.joins import fan_out_join
@@ -211,3 +211,14 @@ def test_rank_statistics_with_ties_and_nulls(spark):
     assert tuples(areas) == [("score", 2, 2, 2.5 / 4), ("unset", 0, 0, None)]
     drift = histograms.compare_samples(table, columns, label)
     assert tuples(drift) == [("score", 2, 2, 1.0, 0.5, 0.5), ("unset", 0, 0, None, None, None)]
+
+
+def test_only_the_band_keys_that_sets_share_become_rows(spark, any_limits):
+    rng = random.Random(0)
+    rows = [(BIG - id_, sorted(rng.sample(range(40), 6))) for id_ in range(120)]
+    sets, banding = literal_rows(spark, rows, SETS), Banding(length=3, bands=5)
+    every = tuples(sets.mapInArrow(banding.keys, "id long, size int, bucket long"))
+    members = Counter(bucket for *_, bucket in every)
+    shared = [key for key in every if members[key[-1]] > 1]
+    assert 0 < len(shared) < len(every)
+    assert tuples(set_similarity.shared_band_keys(sets, len(rows), banding)) == shared
