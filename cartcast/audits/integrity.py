@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartcast.features.purchases import by_order
 from cartcast.functions.arithmetic import total
 from cartcast.functions.eval_sets import is_held_out, is_prior, is_train
 from cartcast.sources import schemas
@@ -30,7 +31,7 @@ def _with_listing(rows: DataFrame, listing: DataFrame, key: str, flag: str) -> D
 
 def _line_tallies(lines: DataFrame, products: DataFrame, name: str) -> DataFrame:
     """Per order, the struct ``name`` of its lines, unknown-product lines and repeated lines."""
-    per_product = lines.groupBy("order_id", "product_id").count()
+    per_product = by_order(lines).groupBy("order_id", "product_id").count()
     tally = F.struct(
         F.sum("count").alias("lines"),
         F.sum(F.when(F.isnull("is_listed"), F.col("count"))).alias("unknown"),

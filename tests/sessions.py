@@ -1,13 +1,18 @@
 """Helpers around the shared Spark session."""
 
 import io
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager, redirect_stdout
+from unittest.mock import patch
 
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from cartcast.settings import TASK_ROWS, task_count
+from cartcast.sources.schemas import PRIOR_LINES
+from cartcast.sources.tables import Tables
+
 
 @contextmanager
 def session_settings(spark: SparkSession, changes: Mapping[str, object]) -> Iterator[None]:
@@ -59,3 +64,18 @@ def tuples(rows: DataFrame) -> list[tuple]:
     """All rows, sorted with nulls first."""
     found = [tuple(row) for row in rows.collect()]
     return sorted(found, key=lambda row: [(value is not None, value) for value in row])
+
+
+def assert_takes_more_tasks(
+    spark: SparkSession, job: Callable, data_dir: str, table: str = PRIOR_LINES
+) -> None:
+    """With twice the rows that its tasks may hold, a job takes more and is unchanged."""
+    expected, rows = tuples(job(spark, data_dir)), Tables(spark, data_dir)[table]
+    frames, tasks = type(rows), task_count(spark)
+    with (
+        session_settings(spark, {TASK_ROWS.key: rows.count() // (2 * tasks)}),
+        patch.object(frames, "repartition", autospec=True, side_effect=frames.repartition) as dealt,
+    ):
+        found = tuples(job(spark, data_dir))
+    assert any(isinstance(call.args[1], int) and call.args[1] > tasks for call in dealt.mock_calls)
+    assert found == [pytest.approx(row) for row in expected]
