@@ -3,6 +3,7 @@
 import pytest
 
 from cartcast.audits.integrity import integrity_audit
+from cartcast.insights.categories import category_reorder_rollup
 from cartcast.operators.spreading import spread_groups
 from cartcast.settings import TASK_ROWS
 from tests.sessions import assert_takes_more_tasks
@@ -18,3 +19,7 @@ def test_a_hot_group_is_spread_like_all_other_rows(spark, configure):
 
 def test_the_audit_takes_more_tasks_for_more_lines(spark, messy_dir):
     assert_takes_more_tasks(spark, integrity_audit, messy_dir)
+
+
+def test_the_rollup_takes_more_tasks_for_more_lines(spark, messy_dir):
+    assert_takes_more_tasks(spark, category_reorder_rollup, messy_dir)
