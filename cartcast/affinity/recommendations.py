@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from cartcast.features.purchases import prior_purchases, with_categories
 from cartcast.operators.joins import broadcast_if_small
+from cartcast.operators.spreading import tasks_for
 from cartcast.operators.top_k import top_k
 from cartcast.sources.tables import Tables
 from cartcast.workspace import materialize
@@ -57,8 +58,10 @@ def _list_heads(owned: DataFrame, length: int) -> DataFrame:
         return F.struct(name.alias("list"), depth, in_aisle.alias("in_aisle"), skip.alias("skip"))
 
     aisle, size = F.col("aisle_id").cast("string"), F.count("*")
+    # The same tasks go on to rank all these places, so they are sized by the most there can be.
+    tasks = tasks_for(owned.sparkSession, 2 * (length + 1) * owned.count())
     per_user = (
-        owned.repartition("user_id")
+        owned.repartition(tasks, "user_id")
         .groupBy("user_id", "aisle_id")
         .agg(head(aisle, size, size, F.collect_list("product_id")).alias("head"))
         .groupBy("user_id")

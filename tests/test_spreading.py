@@ -2,6 +2,7 @@
 
 import pytest
 
+from cartcast.affinity.recommendations import first_time_recommendations
 from cartcast.audits.integrity import integrity_audit
 from cartcast.insights.categories import category_reorder_rollup
 from cartcast.operators.spreading import spread_groups
@@ -23,3 +24,7 @@ def test_the_audit_takes_more_tasks_for_more_lines(spark, messy_dir):
 
 def test_the_rollup_takes_more_tasks_for_more_lines(spark, messy_dir):
     assert_takes_more_tasks(spark, category_reorder_rollup, messy_dir)
+
+
+def test_recommendations_take_more_tasks_for_more_lines(spark, messy_dir):
+    assert_takes_more_tasks(spark, first_time_recommendations, messy_dir)
