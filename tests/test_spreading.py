@@ -2,6 +2,7 @@
 
 import pytest
 
+from cartcast.affinity.pairs import approx_heavy_pairs
 from cartcast.affinity.recommendations import first_time_recommendations
 from cartcast.audits.integrity import integrity_audit
 from cartcast.insights.categories import category_reorder_rollup
@@ -28,3 +29,7 @@ def test_the_rollup_takes_more_tasks_for_more_lines(spark, messy_dir):
 
 def test_recommendations_take_more_tasks_for_more_lines(spark, messy_dir):
     assert_takes_more_tasks(spark, first_time_recommendations, messy_dir)
+
+
+def test_heavy_pairs_take_more_tasks_for_more_lines(spark, messy_dir):
+    assert_takes_more_tasks(spark, approx_heavy_pairs, messy_dir)
