@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartcast.features.orders import HISTORY_ORDER
-from cartcast.features.purchases import basket_sizes
+from cartcast.features.purchases import basket_sizes, by_order
 from cartcast.functions.arithmetic import clamp
 from cartcast.functions.eval_sets import is_held_out, is_prior, is_test, is_train
 from cartcast.models.splits import FIT, user_side
@@ -55,6 +55,7 @@ def _regress(
 
 def predict_sizes(orders: DataFrame, prior_lines: DataFrame, train_lines: DataFrame) -> DataFrame:
     """The predicted number of different products in each held-out order of a known user."""
+    prior_lines, train_lines = by_order(prior_lines), by_order(train_lines)
     size = F.coalesce("basket_size", F.lit(0))
     prior = shuffle_join(orders.where(is_prior()), basket_sizes(prior_lines), "order_id", "left")
     held_out = orders.where(is_held_out())

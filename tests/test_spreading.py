@@ -6,6 +6,7 @@ from cartcast.affinity.pairs import approx_heavy_pairs
 from cartcast.affinity.recommendations import first_time_recommendations
 from cartcast.audits.integrity import integrity_audit
 from cartcast.insights.categories import category_reorder_rollup
+from cartcast.models.next_order import next_basket_size
 from cartcast.operators.spreading import spread_groups
 from cartcast.settings import TASK_ROWS
 from tests.sessions import assert_takes_more_tasks
@@ -33,3 +34,7 @@ def test_recommendations_take_more_tasks_for_more_lines(spark, messy_dir):
 
 def test_heavy_pairs_take_more_tasks_for_more_lines(spark, messy_dir):
     assert_takes_more_tasks(spark, approx_heavy_pairs, messy_dir)
+
+
+def test_basket_sizes_take_more_tasks_for_more_lines(spark, messy_dir):
+    assert_takes_more_tasks(spark, next_basket_size, messy_dir)
