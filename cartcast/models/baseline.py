@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from cartcast.evaluation.cutoffs import CutoffChoice, choose_cutoff, score_buckets
 from cartcast.features.candidates import held_out_orders, reused_model_table, with_labels
 from cartcast.features.orders import history_lengths
-from cartcast.features.purchases import prior_purchases
+from cartcast.features.purchases import by_order, prior_purchases
 from cartcast.functions.arithmetic import rounded_percent
 from cartcast.functions.eval_sets import is_test, is_train
 from cartcast.models.baskets import predicted_baskets, publish_baskets
@@ -27,7 +27,7 @@ def baseline_candidates(tables: Tables) -> DataFrame:
     reused = reused_model_table(tables)
     if reused is not None:
         return reused
-    catalogued = tables.prior_lines.join(tables.products, "product_id", "left_semi")
+    catalogued = by_order(tables.prior_lines).join(tables.products, "product_id", "left_semi")
     lines = prior_purchases(tables.orders, catalogued).groupBy("user_id", "product_id").count()
     history = shuffle_join(lines, history_lengths(tables.orders), "user_id")
     upcoming = held_out_orders(tables.orders, tables.train_lines, tables.products)

@@ -6,6 +6,7 @@ from cartcast.affinity.pairs import approx_heavy_pairs
 from cartcast.affinity.recommendations import first_time_recommendations
 from cartcast.audits.integrity import integrity_audit
 from cartcast.insights.categories import category_reorder_rollup
+from cartcast.models.baseline import baseline_cutoff_sweep
 from cartcast.models.next_order import next_basket_size
 from cartcast.operators.spreading import spread_groups
 from cartcast.settings import TASK_ROWS
@@ -38,3 +39,7 @@ def test_heavy_pairs_take_more_tasks_for_more_lines(spark, messy_dir):
 
 def test_basket_sizes_take_more_tasks_for_more_lines(spark, messy_dir):
     assert_takes_more_tasks(spark, next_basket_size, messy_dir)
+
+
+def test_the_baseline_takes_more_tasks_for_more_lines(spark, messy_dir):
+    assert_takes_more_tasks(spark, baseline_cutoff_sweep, messy_dir)
