@@ -7,6 +7,7 @@ from unittest.mock import patch
 
 import pandas as pd
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from cartcast.settings import TASK_ROWS, task_count

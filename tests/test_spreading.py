@@ -1,7 +1,5 @@
 """Steps that take more tasks for more rows, whatever the session's number of partitions."""
 
-import pytest
-
 from cartcast.affinity.pairs import approx_heavy_pairs
 from cartcast.affinity.recommendations import first_time_recommendations
 from cartcast.audits.integrity import integrity_audit
