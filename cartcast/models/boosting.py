@@ -4,6 +4,7 @@ MLlib caches several objects per row for every fit. Here a row is one byte per f
 for all the models of a training set, and one Spark job adds a level to the current tree of each.
 The thresholds, the loss and the rule for splitting are MLlib's, and so is the resulting model.
 Residuals are summed as whole numbers, so the trees do not depend on how the rows are partitioned.
+Of two features that split a node equally well the first wins, where MLlib leaves it to rounding.
 """
 
 import itertools
