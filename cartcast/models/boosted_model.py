@@ -79,11 +79,7 @@ def as_mllib_model(
         "numFeatures": len(recipe.slots),
         "numTrees": len(trees),
     }
-    nodes = [
-        (tree_no, node)
-        for tree_no, root in enumerate(trees)
-        for node in _saved_nodes(root, 0, recipe.slots, thresholds)
-    ]
+    nodes = saved_trees(trees, recipe.slots, thresholds)
     with scratch_scope(spark) as scratch:
         for name, form, rows, schema in (
             ("metadata", "text", [(json.dumps(metadata),)], "value string"),
@@ -95,6 +91,17 @@ def as_mllib_model(
     return model, TreeScorer(nodes, model.treeWeights)
 
 
+def saved_trees(
+    trees: Sequence[Node], slots: Sequence[int], thresholds: Sequence[np.ndarray]
+) -> list[tuple]:
+    """Every node as MLlib saves it, after the number of its tree."""
+    return [
+        (tree_no, node)
+        for tree_no, root in enumerate(trees)
+        for node in _saved_nodes(root, 0, slots, thresholds)
+    ]
+
+
 def _saved_nodes(
     node: Node, number: int, slots: Sequence[int], thresholds: Sequence[np.ndarray]
 ) -> Iterator[tuple]:

@@ -5,17 +5,21 @@ import math
 import threading
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from typing import NamedTuple, Self
 
+import numpy as np
 from pyspark.ml.classification import (
     GBTClassificationModel,
     GBTClassifier,
+    LogisticRegression,
     ProbabilisticClassificationModel,
     ProbabilisticClassifier,
+    RandomForestClassifier,
 )
 from pyspark.ml.feature import VectorSlicer
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartcast.concurrency import map_concurrently
@@ -23,7 +27,9 @@ from cartcast.features.columns import FEATURES
 from cartcast.functions.eval_sets import is_train
 from cartcast.models.boosted_model import as_mllib_model, threshold_sample, thresholds_of
 from cartcast.models.boosting import Recipe, boost
+from cartcast.models.forest import fit_forest
 from cartcast.models.inputs import VECTOR, filled_value, learn_medians, with_vector
+from cartcast.models.logistic import LinearScorer, fit_logistic
 from cartcast.models.tree_scoring import TreeScorer
 from cartcast.settings import CACHED_FIT_ROWS
 from cartcast.sources.filesystem import is_complete
@@ -75,12 +81,13 @@ class ReorderModel:
     """A fitted classifier with the fill value of each of its features, in slot order.
 
     The boosted trees of a large training set also have a ``scorer``, which gives the same chances.
+    A forest or a regression of such a set has only the scorer.
     """
 
     medians: dict[str, float]
-    classifier: ProbabilisticClassificationModel
+    classifier: ProbabilisticClassificationModel | None
     fit_rows: int
-    scorer: TreeScorer | None = None
+    scorer: TreeScorer | LinearScorer | None = None
 
     @property
     def parameters(self) -> TreeParameters:
@@ -131,7 +138,8 @@ class TrainingSet:
     depends on row order. The rows are therefore laid out by their key and their number alone, so
     that the same rows give the same model on any cluster, also after an executor is lost.
 
-    Only a small set is cached as vectors. A large one gets its boosted trees from histograms.
+    Only a small set is cached as vectors. A large one gets its trees from histograms, and its
+    regression from packed rows.
     """
 
     def __init__(self, stored_rows: DataFrame):
@@ -167,12 +175,13 @@ class TrainingSet:
             with _large_fit_turn:
                 boosted = iter(self._boost([fit for fit in fits if _is_plain_boosting(fit[0])]))
                 fitted = [
-                    next(boosted) if _is_plain_boosting(fit[0]) else self._fit_on_vectors(fit)
+                    next(boosted) if _is_plain_boosting(fit[0]) else self._fit_uncached(fit)
                     for fit in fits
                 ]
         models = []
         for (model, scorer), (_, features) in zip(fitted, fits):
-            model.setProbabilityCol(_CLASS_CHANCES).setRawPredictionCol("").setPredictionCol("")
+            if model is not None:
+                model.setProbabilityCol(_CLASS_CHANCES).setRawPredictionCol("").setPredictionCol("")
             medians = {name: self.medians[name] for name in features}
             models.append(ReorderModel(medians, model, self.row_count, scorer))
         return models
@@ -188,16 +197,40 @@ class TrainingSet:
             examples = sliced.transform(examples).select("label", F.col("kept").alias(VECTOR))
         return classifier.fit(examples), None
 
+    def _values(self) -> list[Column]:
+        return [filled_value(name, self.medians).alias(name) for name in FEATURES]
+
+    @cached_property
+    def _thresholds(self) -> list[np.ndarray]:
+        keys = self._laid_out(self._rows.select(*_ROW_KEY))
+        drawn = F.broadcast(threshold_sample(keys, self.row_count, MODEL_SEED))
+        drawn_rows = self._rows.join(drawn, list(_ROW_KEY), "left_semi")
+        sample = drawn_rows.select(self._values()).toArrow()
+        return [thresholds_of(column.to_numpy(), self.row_count) for column in sample.columns]
+
+    def _fit_uncached(
+        self, fit: Fit
+    ) -> tuple[ProbabilisticClassificationModel | None, TreeScorer | LinearScorer | None]:
+        classifier, features = fit
+        columns = [*self._values(), "reordered"]
+        if tuple(features) != FEATURES:
+            return self._fit_on_vectors(fit)
+        if _differs_only_in(classifier, LogisticRegression(), "regParam", "tol", "maxIter"):
+            examples, centres = self._rows.select(columns), list(self.medians.values())
+            return None, fit_logistic(classifier, examples, self.row_count, centres)
+        shape = "numTrees", "maxDepth", "minInstancesPerNode", "seed"
+        is_forest = _differs_only_in(classifier, RandomForestClassifier(), *shape)
+        if is_forest and classifier.getMaxDepth():
+            seed = F.xxhash64(F.lit(classifier.getSeed()), *_ROW_KEY)
+            examples = self._rows.select(*columns, seed)
+            return None, fit_forest(classifier, examples, self.row_count, self._thresholds)
+        return self._fit_on_vectors(fit)
+
     def _boost(self, fits: Sequence[Fit]) -> list[tuple[GBTClassificationModel, TreeScorer]]:
         if not fits:
             return []
-        values = [filled_value(name, self.medians).alias(name) for name in FEATURES]
-        keys = self._laid_out(self._rows.select(*_ROW_KEY))
-        drawn = F.broadcast(threshold_sample(keys, self.row_count, MODEL_SEED))
-        sample = self._rows.join(drawn, list(_ROW_KEY), "left_semi").select(*values).toArrow()
-        thresholds = [thresholds_of(column.to_numpy(), self.row_count) for column in sample.columns]
         recipes = [Recipe(_slots(features), *TreeParameters.of(trees)) for trees, features in fits]
-        examples = self._rows.select(*values, "reordered")
+        examples, thresholds = self._rows.select(*self._values(), "reordered"), self._thresholds
         forests = boost(examples, self.row_count, thresholds, recipes, TREES)
         return map_concurrently(
             self._spark,
@@ -214,11 +247,17 @@ def _is_plain_boosting(classifier: ProbabilisticClassifier) -> bool:
     """Whether these are boosted trees with no other settings than ``TreeParameters`` give them."""
     if not isinstance(classifier, GBTClassifier) or not classifier.getMaxDepth():
         return False
+    return _differs_only_in(classifier, TreeParameters.of(classifier).classifier())
+
+
+def _differs_only_in(
+    classifier: ProbabilisticClassifier, other: ProbabilisticClassifier, *free: str
+) -> bool:
     given, plain = (
-        {param.name: value for param, value in trees.extractParamMap().items()}
-        for trees in (classifier, TreeParameters.of(classifier).classifier())
+        {key.name: value for key, value in each.extractParamMap().items() if key.name not in free}
+        for each in (classifier, other)
     )
-    return given == plain
+    return isinstance(classifier, type(other)) and given == plain
 
 
 def _blank_example(spark: SparkSession) -> DataFrame:
