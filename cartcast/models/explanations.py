@@ -18,13 +18,13 @@ from pyspark.sql import functions as F
 from cartcast.features.candidates import stored_model_rows
 from cartcast.functions.eval_sets import is_test, is_train
 from cartcast.models.baskets import reaches
-from cartcast.models.inputs import filled_values
+from cartcast.models.inputs import filled_value, filled_values
 from cartcast.models.published import PublishedModel
 from cartcast.models.reorder_model import ReorderModel, fit_final_model
 from cartcast.models.validation import holdout_scores, model_cutoff
 from cartcast.sources.literals import literal_value
 from cartcast.sources.tables import Tables
-from cartcast.workspace import scratch_scope
+from cartcast.workspace import materialize, scratch_scope
 
 REASONS = 3
 
@@ -34,16 +34,28 @@ def with_contributions(model: ReorderModel, rows: DataFrame) -> DataFrame:
     trees = _tree_nodes(rows.sparkSession, model)
     # MLlib's boosted margin is half the log-odds.
     scales = [2 * weight for weight in model.classifier.treeWeights]
+    base = sum(scale * nodes[0].prediction for nodes, scale in zip(trees, scales))
+    nothing = np.zeros(len(model.medians))
+    credits = [dict(_leaf_credits(nodes, 0, nothing)) for nodes in trees]
+    if model.scorer:
+        by_node = [
+            scale * np.array([of_leaves.get(node_id, nothing) for node_id in sorted(nodes)])
+            for nodes, of_leaves, scale in zip(trees, credits, scales)
+        ]
+        values = [filled_value(name, model.medians) for name in model.medians]
+        summed = model.scorer.leaf_sums(by_node, values)
+        added = {"base_log_odds": F.lit(base), "contributions": summed}
+        return model.score(rows).withColumns(added)
+
     leaves = vector_to_array("leaves")
     per_tree = []
-    for number, (nodes, scale) in enumerate(zip(trees, scales)):
-        credits = scale * np.array(list(_leaf_credits(nodes, 0, np.zeros(len(model.medians)))))
-        by_leaf = literal_value(credits.tolist(), "array<array<double>>")
+    for number, (of_leaves, scale) in enumerate(zip(credits, scales)):
+        scaled = scale * np.array(list(of_leaves.values()))
+        by_leaf = literal_value(scaled.tolist(), "array<array<double>>")
         per_tree.append(by_leaf[leaves[number].cast("int")])
 
     showing_leaves = model.classifier.copy().setLeafCol("leaves")
-    with_leaves = replace(model, classifier=showing_leaves, scorer=None)
-    base = sum(scale * nodes[0].prediction for nodes, scale in zip(trees, scales))
+    with_leaves = replace(model, classifier=showing_leaves)
     summed = reduce(lambda left, right: F.zip_with(left, right, lambda a, b: a + b), per_tree)
     added = {"base_log_odds": F.lit(base), "contributions": summed}
     return with_leaves.score(rows).withColumns(added).drop("leaves")
@@ -63,6 +75,10 @@ def main_reasons(
     )
     strongest = F.slice(F.sort_array(by_size), 1, reasons)
     slot = F.col("reason.slot")
+    if model.scorer:
+        # Few candidates reach the cutoff, and Spark would work out the credits before it filters.
+        listed = model.score(rows).where(reaches("probability", cutoff))
+        rows = materialize(listed.drop("probability"), "listed-candidates")
     return (
         with_contributions(model, rows)
         .where(reaches("probability", cutoff))
@@ -91,11 +107,13 @@ def _tree_nodes(spark: SparkSession, model: ReorderModel) -> list[dict[int, Row]
     return trees
 
 
-def _leaf_credits(nodes: dict[int, Row], node_id: int, credits: np.ndarray) -> Iterator[np.ndarray]:
-    """The credits per feature at each leaf below a node, left to right as MLlib numbers them."""
+def _leaf_credits(
+    nodes: dict[int, Row], node_id: int, credits: np.ndarray
+) -> Iterator[tuple[int, np.ndarray]]:
+    """Each leaf below a node with its credits per feature, left to right as MLlib numbers them."""
     node = nodes[node_id]
     if node.leftChild < 0:
-        yield credits
+        yield node_id, credits
         return
     for child_id in (node.leftChild, node.rightChild):
         moved = credits.copy()

@@ -57,6 +57,16 @@ class TreeScorer:
 
         return F.arrow_udf(of_batch, "double")(*features)
 
+    def leaf_sums(self, by_node: Sequence[np.ndarray], features: Sequence[Column]) -> Column:
+        """The sum of the arrays at a row's leaves, given for each tree an array per node."""
+
+        def of_batch(*columns: pa.Array) -> pa.Array:
+            values = _as_matrix(columns)
+            sums = sum(table[tree.leaves(values)] for tree, table in zip(self._trees, by_node))
+            return pa.ListArray.from_arrays(sums.shape[1] * np.arange(len(sums) + 1), sums.ravel())
+
+        return F.arrow_udf(of_batch, "array<double>")(*features)
+
     def _chances(self, margins: np.ndarray) -> np.ndarray:
         return 1 / (1 + np.exp(-2 * margins))
 
