@@ -1,27 +1,40 @@
 """The model table: every held-out order paired with each product its user bought before."""
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cartcast.features.columns import MODEL_TABLE_SCHEMA
-from cartcast.features.history import history_features
+from cartcast.features.history import describe_products, history_features, user_histories
 from cartcast.functions.eval_sets import is_held_out, is_train
-from cartcast.operators.joins import fan_out_join, shuffle_join
+from cartcast.operators.joins import broadcast_if_small, fan_out_join, shuffle_join
 from cartcast.settings import MODEL_TABLE_DIR
 from cartcast.sources.tables import Tables, table_path, write_parquet, write_table
-from cartcast.workspace import output_folder, scratch_path, scratch_scope
+from cartcast.workspace import materialize, output_folder, scratch_path, scratch_scope
 
 MODEL_TABLE = "model_table"
 # A stored model table names the tables it was built from in its schema, under this key.
 _SOURCE = "built_from"
+_OF_THE_ORDER = ("order_id", "eval_set", "order_number", "days_since_prior_order")
+
+
+class Features(NamedTuple):
+    """The features of the past, a row per user and product, and the model table made of them."""
+
+    history: DataFrame
+    model_rows: DataFrame
 
 
 def attach_orders(history: DataFrame, upcoming_orders: DataFrame) -> DataFrame:
     """Pair each order with its user's history, adding how long ago each product was bought."""
+    return _with_recency(fan_out_join(history, upcoming_orders, "user_id", "order_id"))
+
+
+def _with_recency(candidates: DataFrame) -> DataFrame:
     idle_days = F.col("uf_days_bw_first_last_order") - F.col("upf_last_order_day")
-    return fan_out_join(history, upcoming_orders, "user_id", "order_id").withColumns(
+    return candidates.withColumns(
         {
             "upf_days_since_last_order": idle_days + F.col("days_since_prior_order"),
             "upf_orders_since_last_order": F.col("order_number") - F.col("upf_last_order_number"),
@@ -55,12 +68,32 @@ def model_rows_for(history: DataFrame, held_out: DataFrame) -> DataFrame:
     return with_labels(attach_orders(history, held_out)).select(*MODEL_TABLE_SCHEMA.names)
 
 
+def build_features(
+    orders: DataFrame, prior_lines: DataFrame, products: DataFrame, held_out: DataFrame
+) -> Features:
+    """Store the users' histories once, and derive both tables from them without a shuffle.
+
+    The held-out orders are joined first, while the rows still lie by user. A user with several
+    has a copy of their history for each, of which only one counts towards a product's popularity.
+    """
+    copy_no = F.row_number().over(Window.partitionBy("user_id").orderBy("order_id"))
+    upcoming = held_out.select("user_id", *_OF_THE_ORDER, "basket", copy_no.alias("copy_no"))
+    histories = user_histories(orders, prior_lines, products)
+    paired = fan_out_join(histories, upcoming, "user_id", "copy_no", "left")
+    stored = materialize(with_labels(paired), "purchase-summary")
+    once = stored.where(F.zeroifnull("copy_no") <= 1)
+    popularity = broadcast_if_small(describe_products(once, orders), products.count())
+    candidates = history_features(
+        stored.where(F.isnotnull("copy_no")), popularity, *_OF_THE_ORDER, "reordered"
+    )
+    rows = _with_recency(candidates).select(*MODEL_TABLE_SCHEMA.names)
+    return Features(history_features(once, popularity), rows)
+
+
 def build_model_table(tables: Tables) -> DataFrame:
     """Features and label of every candidate. Only the label depends on the train baskets."""
-    return model_rows_for(
-        history_features(tables.orders, tables.prior_lines, tables.products),
-        held_out_orders(tables.orders, tables.train_lines, tables.products),
-    )
+    held_out = held_out_orders(tables.orders, tables.train_lines, tables.products)
+    return build_features(tables.orders, tables.prior_lines, tables.products, held_out).model_rows
 
 
 def read_model_table(spark: SparkSession, folder: str) -> DataFrame:

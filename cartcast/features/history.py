@@ -15,7 +15,6 @@ from cartcast.features.purchases import (
 )
 from cartcast.operators.joins import broadcast_if_small, shuffle_join
 from cartcast.sources.tables import Tables
-from cartcast.workspace import materialize
 
 
 def _user_totals(per_user: Callable[[Column], Column] = lambda total: total) -> dict[str, Column]:
@@ -30,13 +29,13 @@ def _user_totals(per_user: Callable[[Column], Column] = lambda total: total) ->
     }
 
 
-def _with_user_rates(totals: DataFrame, spans: DataFrame) -> DataFrame:
+def _with_user_rates(totals: DataFrame, spans: DataFrame, how: str = "inner") -> DataFrame:
     orders = F.col("uf_num_orders")
     rates = {
         "uf_num_products_per_order": F.col("user_lines") / orders,
         "uf_avg_days_bw_orders": F.col("uf_days_bw_first_last_order") / orders,
     }
-    return shuffle_join(totals, spans, "user_id").withColumns(rates)
+    return shuffle_join(totals, spans, "user_id", how).withColumns(rates)
 
 
 def with_user_features(volumes: DataFrame, spans: DataFrame) -> DataFrame:
@@ -45,7 +44,7 @@ def with_user_features(volumes: DataFrame, spans: DataFrame) -> DataFrame:
     No user has more rows here than the catalogue has products, so the window cannot be skewed.
     """
     totals = _user_totals(lambda total: total.over(Window.partitionBy("user_id")))
-    return _with_user_rates(volumes.withColumns(totals), spans)
+    return _with_user_rates(volumes.withColumns(totals), spans, "left")
 
 
 def describe_products(volumes: DataFrame, orders: DataFrame) -> DataFrame:
@@ -94,18 +93,22 @@ def describe_user_products(stats: DataFrame, *carried: str) -> DataFrame:
     )
 
 
-def history_features(orders: DataFrame, prior_lines: DataFrame, products: DataFrame) -> DataFrame:
-    """All features of the past, one row per user and catalogued product in their prior orders.
+def user_histories(orders: DataFrame, prior_lines: DataFrame, products: DataFrame) -> DataFrame:
+    """The summary of each user's purchases of each catalogued product, with the user's features.
 
-    The basket lines are read once. Their summary is shuffled by user once, and that partitioning
-    serves the user features, the order spans and a caller's join with held-out orders.
+    The basket lines are read once. One shuffle by user serves the user features, the order spans
+    and a caller's join with held-out orders.
     """
-    timeline = place_on_timeline(orders)
-    summary = with_categories(purchase_summary(timeline, prior_lines), products)
-    summary = materialize(summary, "purchase-summary")
-    popularity = broadcast_if_small(describe_products(summary, orders), products.count())
-    bought_before = with_user_features(summary, user_spans(timeline)).where(F.col("num_orders") > 0)
-    carried = (*FEATURE_GROUPS["user"], *FEATURE_GROUPS["category"])
+    timeline, catalogue = place_on_timeline(orders), broadcast_if_small(products, products.count())
+    summary = with_categories(purchase_summary(timeline, prior_lines), catalogue)
+    described = with_user_features(summary, user_spans(timeline))
+    return described.drop("user_lines", "lines_after_first_order")
+
+
+def history_features(histories: DataFrame, popularity: DataFrame, *carried: str) -> DataFrame:
+    """All features of the past, for those rows of ``user_histories`` that prior orders hold."""
+    bought_before = histories.where((F.col("num_orders") > 0) & F.isnotnull("uf_num_orders"))
+    carried = (*FEATURE_GROUPS["user"], *FEATURE_GROUPS["category"], *carried)
     return describe_user_products(bought_before, *carried).join(popularity, "product_id")
 
 

@@ -7,8 +7,7 @@ order instead gives labelled candidates for every user with enough history, test
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartcast.features.candidates import held_out_orders, model_rows_for
-from cartcast.features.history import history_features
+from cartcast.features.candidates import build_features, held_out_orders
 from cartcast.features.orders import HISTORY_ORDER
 from cartcast.functions.eval_sets import is_prior
 from cartcast.operators.joins import keys_of
@@ -31,10 +30,9 @@ def rewind(
     undone = materialize(top_k(past, ["user_id"], latest_first, steps), "undone-orders")
     held_out = undone.where(F.col("rank") == steps).withColumn("eval_set", F.lit("train"))
     their_lines = prior_lines.join(keys_of(held_out, ["order_id"]), "order_id", "left_semi")
-    return model_rows_for(
-        history_features(past.join(undone, "order_id", "left_anti"), prior_lines, products),
-        held_out_orders(held_out, their_lines, products),
-    )
+    known = past.join(undone, "order_id", "left_anti")
+    labelled = held_out_orders(held_out, their_lines, products)
+    return build_features(known, prior_lines, products, labelled).model_rows
 
 
 def rewound_model_table(

@@ -52,4 +52,6 @@ def rebuild_named_tables(
         schemas.ORDERS: merge_order_deliveries(spark, data_dir, folder).drop("outcome"),
         schemas.PRODUCTS: current_products(tables.products, tables.delivered_lines),
     }
-    return before.union(run(2, delivered))
+    # A run reads its inputs many times, and a view would repeat the merge each time.
+    stored = {table: materialize(rows, table) for table, rows in delivered.items()}
+    return before.union(run(2, stored))

@@ -4,9 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cartcast.features.candidates import attach_orders, held_out_orders, model_rows_for
+from cartcast.features.candidates import (
+    attach_orders,
+    build_features,
+    held_out_orders,
+    model_rows_for,
+)
 from cartcast.features.columns import MODEL_TABLE_SCHEMA
-from cartcast.features.history import history_features
 from cartcast.functions.eval_sets import is_test
 from cartcast.models.baskets import SERVING_CUTOFF, chosen_products
 from cartcast.models.reorder_model import ReorderModel, fit_final_model
@@ -39,7 +43,9 @@ def prepare_serving(spark: SparkSession, data_dir: str, folder: str) -> KeyedTab
     history = KeyedTable(spark, f"{folder}/{HISTORY_FEATURES}", _HISTORY_SCHEMA, _HISTORY_KEY)
     with scratch_scope(spark):
         if history.version < 0:
-            history.replace(history_features(tables.orders, tables.prior_lines, tables.products))
+            held_out = held_out_orders(tables.orders, tables.train_lines, tables.products)
+            built = build_features(tables.orders, tables.prior_lines, tables.products, held_out)
+            history.replace(built.history)
         if not ReorderModel.is_saved(spark, model_path(folder)):
             held_out = held_out_orders(tables.orders, tables.train_lines, tables.products)
             rows = model_rows_for(history.read(), held_out)

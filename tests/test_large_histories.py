@@ -5,11 +5,16 @@ from unittest.mock import patch
 
 import pytest
 
+from cartcast.features.candidates import model_rows
 from cartcast.features.purchases import user_product_stats
+from cartcast.features.sql import MODEL_TABLE
 from cartcast.ingest.stats_refresh import gained_and_lost_pairs
+from cartcast.operators.joins import fan_out_join
 from cartcast.settings import BUCKET_ROWS, TASK_ROWS
 from cartcast.sources import keyed_table
 from cartcast.sources.keyed_table import KeyedTable
+from cartcast.sources.tables import Tables
+from tests.comparing import assert_matches_sql
 from tests.sessions import plan_of, tuples
 
 
@@ -48,3 +53,18 @@ def test_buckets_of_another_hash_can_still_be_looked_up(spark, tmp_path):
     rows.write.parquet(f"{tmp_path}/99-8-{0:012d}-{0:012d}-snapshot", partitionBy="bucket")
     table = KeyedTable(spark, str(tmp_path), "id long", ["id"])
     assert tuples(table.lookup(spark.range(3))) == [(0,), (1,), (2,)]
+
+
+def test_stored_histories_are_not_shuffled_again(spark, messy_dir, configure):
+    tables = Tables(spark, messy_dir)
+    configure({TASK_ROWS.key: tables.prior_lines.count() - 1})
+    rows = model_rows(tables)
+    assert not re.search("SortMergeJoin|Window", plan_of(rows))
+    assert_matches_sql(rows, messy_dir, MODEL_TABLE)
+
+
+def test_a_left_fan_out_keeps_only_rows_that_really_lack_a_partner(spark, tight_limits):
+    left = spark.range(6).selectExpr("nullif(id % 3, 2) AS key", "id")
+    right = spark.range(4).selectExpr("0L AS key", "id AS right_id")
+    found = fan_out_join(left, right, "key", "right_id", "left")
+    assert tuples(found) == tuples(left.join(right, "key", "left"))
