@@ -1,5 +1,7 @@
 """Predicting a basket for each test order as it arrives."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -15,6 +17,7 @@ from cartcast.functions.eval_sets import is_test
 from cartcast.models.baskets import SERVING_CUTOFF, chosen_products
 from cartcast.models.reorder_model import ReorderModel, fit_final_model
 from cartcast.models.scoring import model_path
+from cartcast.settings import BROADCAST_ROWS
 from cartcast.sources import schemas
 from cartcast.sources.keyed_table import KeyedTable
 from cartcast.sources.tables import Tables
@@ -41,14 +44,18 @@ def prepare_serving(spark: SparkSession, data_dir: str, folder: str) -> KeyedTab
     """Store the history features and the final model where they are missing; return the former."""
     tables = Tables(spark, data_dir)
     history = KeyedTable(spark, f"{folder}/{HISTORY_FEATURES}", _HISTORY_SCHEMA, _HISTORY_KEY)
+    has_model = ReorderModel.is_saved(spark, model_path(folder))
+    if has_model and history.version >= 0:
+        return history
     with scratch_scope(spark):
+        held_out = held_out_orders(tables.orders, tables.train_lines, tables.products)
         if history.version < 0:
-            held_out = held_out_orders(tables.orders, tables.train_lines, tables.products)
             built = build_features(tables.orders, tables.prior_lines, tables.products, held_out)
             history.replace(built.history)
-        if not ReorderModel.is_saved(spark, model_path(folder)):
-            held_out = held_out_orders(tables.orders, tables.train_lines, tables.products)
+            rows = built.model_rows
+        else:
             rows = model_rows_for(history.read(), held_out)
+        if not has_model:
             fit_final_model(materialize(rows, "model-rows")).save(spark, model_path(folder))
     return history
 
@@ -56,7 +63,26 @@ def prepare_serving(spark: SparkSession, data_dir: str, folder: str) -> KeyedTab
 def predict_orders(
     orders: DataFrame, history: KeyedTable, model: ReorderModel, cutoff: int
 ) -> DataFrame:
-    """A basket for each of the stored ``orders``, also for those whose user has no history."""
+    """A basket for each of the stored ``orders``, also for those whose user has no history.
+
+    A batch too large to broadcast would have the whole history shuffled. It is taken in parts by
+    user instead, one after the other, each of which reads only its own buckets.
+    """
+    limit = BROADCAST_ROWS.of(orders.sparkSession)
+    parts = 1 << (orders.count() // limit).bit_length() if limit else 1
+    if parts == 1:
+        return _predict_part(orders, history, model, cutoff)
+    part_no = F.pmod(F.hash("user_id"), F.lit(parts))
+    baskets = [
+        materialize(_predict_part(orders.where(part_no == no), history, model, cutoff), "baskets")
+        for no in range(parts)
+    ]
+    return reduce(DataFrame.union, baskets)
+
+
+def _predict_part(
+    orders: DataFrame, history: KeyedTable, model: ReorderModel, cutoff: int
+) -> DataFrame:
     candidates = attach_orders(history.lookup(orders, on=["user_id"]), orders)
     baskets = (
         model.score(candidates)
