@@ -18,9 +18,13 @@ from cartcast.affinity.pairs import (
     with_basket_counts,
 )
 from cartcast.functions.eval_sets import is_prior
+from cartcast.operators.factorising import alternate
 from cartcast.operators.graphs import both_directions
+from cartcast.operators.joins import broadcast_if_small
 from cartcast.operators.neighbours import nearest_in_group
 from cartcast.operators.sequences import slice_hot_groups, with_running_totals
+from cartcast.operators.spreading import tasks_for
+from cartcast.settings import BUFFER_ITEMS, CACHED_FIT_ROWS
 from cartcast.sources.literals import no_rows
 from cartcast.sources.tables import Tables
 from cartcast.workspace import materialize
@@ -53,12 +57,23 @@ def product_vectors(
         return no_rows(spark, "product_id long, vector array<float>")
 
     numbers = _small_numbers(company.select(F.col("src").alias("product_id")).distinct())
-    as_user, as_item = numbers.toDF("src", "user"), numbers.toDF("dst", "item")
-    ratings = company.join(as_user, "src").join(as_item, "dst").select("user", "item", "rating")
-    laid_out = ratings.repartition(blocks, "user").sortWithinPartitions("user", "item")
+    product_count, rating_count = numbers.count(), company.count()
+    lookup = broadcast_if_small(numbers, product_count)
+    as_user, as_item = lookup.toDF("src", "user"), lookup.toDF("dst", "item")
+    ratings = company.join(as_user, "src").join(as_item, "dst")
+    ratings = ratings.select("user", "item", F.col("rating").cast("float"))
     fit = ALS(rank=dimensions, maxIter=iterations, implicitPrefs=True, regParam=0.1, seed=0)
-    factors = fit.setNumBlocks(blocks).fit(laid_out).userFactors.toDF("number", "vector")
-    return factors.join(numbers, "number").select("product_id", "vector")
+    fit.setNumBlocks(blocks)
+    is_large = rating_count > CACHED_FIT_ROWS.of(spark)
+    if is_large and product_count * dimensions <= BUFFER_ITEMS.of(spark):
+        # MLlib's random start depends on the ids alone, so one rating for each is enough to get it.
+        ids = numbers.selectExpr("number AS user", "number AS item", "1F AS rating")
+        start, tasks = fit.setMaxIter(0).fit(ids).userFactors, tasks_for(spark, rating_count)
+        factors = alternate(ratings, tasks, start, iterations, fit.getRegParam())
+    else:
+        laid_out = ratings.repartition(blocks, "user").sortWithinPartitions("user", "item")
+        factors = fit.fit(laid_out).userFactors
+    return factors.toDF("number", "vector").join(numbers, "number").select("product_id", "vector")
 
 
 def _small_numbers(product_ids: DataFrame) -> DataFrame:
