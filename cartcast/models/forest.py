@@ -17,7 +17,7 @@ from pyspark.ml.classification import RandomForestClassifier
 from pyspark.sql import DataFrame
 
 from cartcast.models.boosted_model import saved_trees
-from cartcast.models.boosting import Block, Path, binned_blocks, grow
+from cartcast.models.boosting import Block, Node, Path, binned_blocks, grow
 from cartcast.models.tree_scoring import TreeScorer
 from cartcast.operators.shipping import ship_with_tasks
 
@@ -65,9 +65,20 @@ def fit_forest(
         roots = grow(blocks, thresholds, recipes, range(trees), _drawn_labels, _UNIT)
     finally:
         blocks.unpersist()
+    for root in roots:
+        _prune(root)
     return ForestScorer(saved_trees(roots, range(features), thresholds), [1 / trees] * trees)
 
 
+def _prune(node: Node) -> None:
+    """Merge sibling leaves that favour the same class, as MLlib does."""
+    for child in node.children:
+        _prune(child)
+    classes = {child.mean > 0 for child in node.children}
+    if len(classes) == 1 and not any(child.children for child in node.children):
+        node.children = []
+
+
 def _with_draws(trees: int, block: Block) -> Block:
     """Replace the rows' seeds by how often each tree takes them."""
     bins, signs, seed_bytes = block
