@@ -7,6 +7,7 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from cartcast.operators.matrices import as_matrix, matrix_row
 from cartcast.operators.shipping import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -29,11 +30,10 @@ class _Tree:
         self._depth = depths.max()
 
     def leaves(self, values: np.ndarray) -> np.ndarray:
-        """The node at which each row ends, given a line of values per feature."""
-        rows = np.arange(values.shape[1])
-        starts, nodes = self._slots * len(rows), np.zeros_like(rows)
+        """The node at which each row ends, given a line of values per row."""
+        starts, nodes = np.arange(len(values)) * values.shape[1], np.zeros(len(values), np.intp)
         for _ in range(self._depth):
-            goes_left = values.take(starts.take(nodes) + rows) <= self._bounds.take(nodes)
+            goes_left = values.take(starts + self._slots.take(nodes)) <= self._bounds.take(nodes)
             nodes = self._next.take(2 * nodes + goes_left)
         return nodes
 
@@ -49,27 +49,25 @@ class TreeScorer:
 
     def chance(self, features: Sequence[Column]) -> Column:
         """The chance of label 1, given the filled features in slot order."""
+        width = len(features)
 
-        def of_batch(*columns: pa.Array) -> pa.Array:
-            values = _as_matrix(columns)
+        def of_batch(rows: pa.Array) -> pa.Array:
+            values = as_matrix(rows.flatten(), width)
             margins = sum(tree.outputs.take(tree.leaves(values)) for tree in self._trees)
             return pa.array(self._chances(margins))
 
-        return F.arrow_udf(of_batch, "double")(*features)
+        return F.arrow_udf(of_batch, "double")(matrix_row(features))
 
     def leaf_sums(self, by_node: Sequence[np.ndarray], features: Sequence[Column]) -> Column:
         """The sum of the arrays at a row's leaves, given for each tree an array per node."""
+        width = len(features)
 
-        def of_batch(*columns: pa.Array) -> pa.Array:
-            values = _as_matrix(columns)
+        def of_batch(rows: pa.Array) -> pa.Array:
+            values = as_matrix(rows.flatten(), width)
             sums = sum(table[tree.leaves(values)] for tree, table in zip(self._trees, by_node))
             return pa.ListArray.from_arrays(sums.shape[1] * np.arange(len(sums) + 1), sums.ravel())
 
-        return F.arrow_udf(of_batch, "array<double>")(*features)
+        return F.arrow_udf(of_batch, "array<double>")(matrix_row(features))
 
     def _chances(self, margins: np.ndarray) -> np.ndarray:
         return 1 / (1 + np.exp(-2 * margins))
-
-
-def _as_matrix(columns: Sequence[pa.Array]) -> np.ndarray:
-    return np.array([column.to_numpy() for column in columns], float)
