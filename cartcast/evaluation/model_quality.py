@@ -85,7 +85,9 @@ def model_error_slices(
 ) -> DataFrame:
     """Find the departments and kinds of shopper that the model serves worst at its best cutoff."""
     tables = Tables(spark, data_dir)
-    scored = materialize(_unseen_scores(tables, run_dir), "validation-scores")
+    sliced_by = "department_id", "uf_num_orders", "upf_orders_since_last_order"
+    scored = _unseen_scores(tables, run_dir).select(*sliced_by, "reordered", "probability")
+    scored = materialize(scored, "validation-scores")
     return error_slices(scored, model_cutoff(scored, tables.train_lines).cutoff)
 
 

@@ -48,3 +48,7 @@ def test_trees_score_one_array_per_row(spark):
 
 def test_the_gain_stores_only_the_columns_that_it_judges_by(stored_by):
     assert len(stored_by(model_quality.model_gain_interval)) == 6
+
+
+def test_the_slices_store_only_the_columns_that_they_count(stored_by):
+    assert len(stored_by(model_quality.model_error_slices)) == 5
