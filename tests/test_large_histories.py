@@ -55,6 +55,12 @@ def test_buckets_of_another_hash_can_still_be_looked_up(spark, tmp_path):
     assert tuples(table.lookup(spark.range(3))) == [(0,), (1,), (2,)]
 
 
+def test_a_folder_that_names_its_hash_last_can_still_be_read(spark, tmp_path):
+    rows = spark.range(2).selectExpr("id", "false AS is_removed")
+    rows.write.parquet(f"{tmp_path}/2-1-{0:012d}-{0:012d}-murmur3-snapshot")
+    assert tuples(KeyedTable(spark, str(tmp_path), "id long", ["id"]).read()) == [(0,), (1,)]
+
+
 def test_stored_histories_are_not_shuffled_again(spark, messy_dir, configure):
     tables = Tables(spark, messy_dir)
     configure({TASK_ROWS.key: tables.prior_lines.count() - 1})
